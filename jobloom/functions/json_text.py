@@ -12,7 +12,7 @@ _STRICT = {
 }
 
 # Unicode noncharacters, which are set aside for a program's internal use.
-_SHIELD = "﷐﷯﷑"
+_SHIELD = "\ufdd0\ufdef\ufdd1"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
