@@ -13,10 +13,12 @@ _STRICT = {
 
 # Unicode noncharacters, which are set aside for a program's internal use.
 _SHIELD = "\ufdd0\ufdef\ufdd1"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _PLAIN_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
+# Far cheaper than stepping over strings, and it spares most documents that work.
+_MAY_HOLD_OTHER_NUMBER = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE][-+0-9eE]+)\s*[,}\]]"
 _SHIELDED = rf'"{_SHIELD}([-+.0-9eE]++){_SHIELD}"|{_SHIELD}'
 
 
@@ -43,8 +45,9 @@ def shield_literals(text: Column) -> Column:
     Read into a string field, 12345678.50 comes out as 1.23456785E7, and a string that holds JSON
     can no longer be told from an object.
     """
-    strings_marked = F.replace(text, F.lit('"{'), F.lit(f'"{_SHIELD}{{'))
-    return F.regexp_replace(strings_marked, _NEXT_OTHER_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
+    numbers_marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
+    marked = F.when(text.rlike(_MAY_HOLD_OTHER_NUMBER), numbers_marked).otherwise(text)
+    return F.replace(marked, F.lit('"{'), F.lit(f'"{_SHIELD}{{'))
 
 
 def unshield(text: Column) -> Column:

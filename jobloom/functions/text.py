@@ -18,10 +18,10 @@ MIN_TERM_LENGTH = 3
 
 # A tag ends on the line where it starts. The second branch steps over the rest of a line that has
 # no '>' and keeps it, so a long line full of '<' is scanned once and not once for each of them.
-_TAG = r"<[^>\n]*+>|(<[^\n]*+)"
+_TAG = r"<(?>[^>\n]*)>|(<[^\n]*)"
 # Both patterns leave a lone space alone: that is most matches, and replacing them changes nothing.
-_WHITE_SPACE = r"(?U)(?! \S)\s++"
-_TOKEN_GAP = r"(?! [\p{L}\p{N}])[^\p{L}\p{N}]++"
+_WHITE_SPACE = r"(?U)(?! \S)\s+"
+_TOKEN_GAP = r"(?! [\p{L}\p{N}])[^\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?](?<![.!?]{2})[.!?]*+ "
 
 
@@ -60,11 +60,6 @@ def is_stop_word(word: Column, stop_words: Collection[str] = STOP_WORDS) -> Colu
     return (F.length(word) < MIN_TERM_LENGTH) | word.isin(list(stop_words)) | only_digits
 
 
-def terms(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Column:
-    """The text's lower-cased tokens without the stop words, in order and with repeats."""
-    return F.filter(lower_words(text), lambda word: ~is_stop_word(word, stop_words))
-
-
 def contains_any(text: Column | str, phrases: Sequence[str]) -> Column:
     """Whether the text holds one of the phrases, ignoring case and word borders."""
     lowered = F.lower(text)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.times import month_of
 from jobloom.operators.rows import row_count, top_per_group
+from jobloom.session import task_count
 from jobloom.sources.scratch import materialize
 
 
@@ -68,6 +69,7 @@ def co_occurrences(jobs: DataFrame, min_jobs: int = 5) -> DataFrame:
     support = held.groupBy("keyword").agg(F.count("*").alias("jobs")).where(F.col("jobs") >= min_jobs)
     lists = (
         held.join(support, "keyword")
+        .repartition(task_count(jobs.sparkSession), "job_id")
         .groupBy("job_id")
         .agg(F.sort_array(F.collect_list(F.struct("keyword", "jobs"))).alias("listed"))
     )

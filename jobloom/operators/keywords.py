@@ -62,11 +62,16 @@ def sentence_tokens(
 ) -> DataFrame:
     """One row per sentence: its `tokens` as written and its `terms`."""
     split = F.posexplode(text.sentences(text.clean_html(text_col)))
-    return documents.select(id_col, split.alias("sentence_no", "sentence")).select(
-        id_col,
-        "sentence_no",
-        text.split_words(text.spaced_tokens("sentence")).alias("tokens"),
-        text.terms("sentence", stop_words).alias("terms"),
+    words = text.split_words(F.lower("spaced"))
+    return (
+        documents.select(id_col, split.alias("sentence_no", "sentence"))
+        .withColumn("spaced", text.spaced_tokens("sentence"))
+        .select(
+            id_col,
+            "sentence_no",
+            text.split_words("spaced").alias("tokens"),
+            F.filter(words, lambda word: ~text.is_stop_word(word, stop_words)).alias("terms"),
+        )
     )
 
 
@@ -74,7 +79,7 @@ def term_statistics(
     documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per document and term: its frequency, casing, position and variety of context."""
-    statistics = _statistics(_occurrences(documents, id_col, text_col, stop_words))
+    statistics = _statistics(_occurrences(_placed(documents, id_col, text_col), stop_words))
     return statistics.select(F.col("doc").alias(id_col), "term", *_STATISTICS)
 
 
@@ -82,7 +87,7 @@ def term_weights(
     documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per document and term: the five features and the `weight` that they give."""
-    weights = _weights(_statistics(_occurrences(documents, id_col, text_col, stop_words)))
+    weights = _weights(_statistics(_occurrences(_placed(documents, id_col, text_col), stop_words)))
     return weights.select(F.col("doc").alias(id_col), "term", *_FEATURES)
 
 
@@ -90,7 +95,7 @@ def keyword_candidates(
     documents: DataFrame, id_col: str, text_col: str, settings: KeywordSettings = KeywordSettings()
 ) -> DataFrame:
     """One row per document and phrase that scores within the threshold."""
-    return _candidates(documents, id_col, text_col, settings).select(
+    return _candidates(_placed(documents, id_col, text_col), settings).select(
         F.col("doc").alias(id_col), "keyword", "term_count", "occurrences", "sentence", "score"
     )
 
@@ -102,17 +107,15 @@ def extract_keywords(
 
     Ties go to the keyword that sorts first. A document without keywords gets an empty list.
     """
+    placed = _placed(documents, id_col, text_col)
     ranked = F.sort_array(F.collect_list(F.struct("score", "keyword", "sentence")))
-    best = (
-        _candidates(documents, id_col, text_col, settings)
-        .groupBy(*_DOCUMENT)
-        .agg(F.slice(ranked, 1, settings.limit).alias("best"))
-    )
+    best = F.slice(ranked, 1, settings.limit).alias("best")
+    found = _candidates(placed, settings).groupBy(*_DOCUMENT).agg(best)
+    # Both sides are partitioned alike. The hint keeps Spark from broadcasting the lists, whose
+    # size it estimates from that of the compressed text.
+    listed = placed.join(found.hint("merge"), _DOCUMENT, "left")
     entries = F.arrays_zip("best.keyword", "best.score", "best.sentence")
-    found = best.select(F.col("doc").alias(id_col), entries.alias("keywords"))
-    # Spark's size estimate for the lists is that of the compressed text, too low to broadcast on.
-    listed = documents.select(id_col).join(found.hint("merge"), id_col, "left")
-    return listed.withColumn("keywords", F.coalesce("keywords", F.array()))
+    return listed.select(F.col("doc").alias(id_col), F.coalesce(entries, F.array()).alias("keywords"))
 
 
 def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
@@ -122,15 +125,13 @@ def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
     return entries.select(id_col, rank.alias("keyword_rank"), "entry.*")
 
 
-def _occurrences(
-    documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str]
-) -> DataFrame:
+def _placed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    keyed = documents.select(F.xxhash64(id_col), id_col, text_col).toDF(*_DOCUMENT, "html")
+    return keyed.repartition(task_count(documents.sparkSession), "doc_hash")
+
+
+def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per token that is no stop word, with its neighbours in the sentence."""
-    placed = documents.select(
-        F.xxhash64(id_col).alias("doc_hash"),
-        F.col(id_col).alias("doc"),
-        F.col(text_col).alias("html"),
-    ).repartition(task_count(documents.sparkSession), "doc_hash")
     # Outer generators: for inner ones Spark adds a filter that would repeat all the splitting.
     tokens = (
         placed.select(*_DOCUMENT, text.sentences(text.clean_html("html")).alias("sentences"))
@@ -234,10 +235,8 @@ def _phrases(weights: DataFrame, settings: KeywordSettings) -> DataFrame:
     )
 
 
-def _candidates(
-    documents: DataFrame, id_col: str, text_col: str, settings: KeywordSettings
-) -> DataFrame:
-    weights = _weights(_statistics(_occurrences(documents, id_col, text_col, settings.stop_words)))
+def _candidates(placed: DataFrame, settings: KeywordSettings) -> DataFrame:
+    weights = _weights(_statistics(_occurrences(placed, settings.stop_words)))
     score = F.min("weight_product") / (F.count("*") * (1 + F.min("weight_sum")))
     # Half up by arithmetic; `round` would build a decimal from the text of every score.
     scale = 10.0**SCORE_DECIMALS

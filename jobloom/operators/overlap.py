@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.rows import with_new_ids
+from jobloom.session import task_count
 from jobloom.sources.scratch import materialize
 
 MAX_RESTS = 128
@@ -73,6 +74,7 @@ def _coded(documents: DataFrame) -> DataFrame:
     common = held.groupBy("word").agg(pairs).where(F.col("pairs") > 0)
     return (
         held.join(with_new_ids(common, ["word"], above=0, name="code"), "word")
+        .repartition(task_count(documents.sparkSession), "id")
         .groupBy("is_job", "id", "keyword_count")
         .agg(F.sort_array(F.collect_list(F.struct("pairs", "code")))["code"].alias("rest"))
         .withColumn("group", F.array().cast("array<bigint>"))

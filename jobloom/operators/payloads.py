@@ -84,13 +84,12 @@ def unpack(responses: DataFrame, platforms: Sequence[Platform] = STANDARD_PLATFO
         parsed[p.name]: F.when(is_one_of([p]) & is_object, F.from_json(element, p.posting_schema))
         for p in platforms
     }
-    fields = {
-        name: F.coalesce(
-            *(p.field(F.col(parsed[p.name]), name) for p in platforms if name in p.fields),
-            F.lit(None).cast(kind),
-        )
-        for name, kind in RAW_FIELDS.items()
-    }
+
+    def from_any_platform(name: str) -> Column:
+        options = [p.field_sql(parsed[p.name], name) for p in platforms if name in p.fields]
+        return F.expr(f"CAST(coalesce({', '.join([*options, 'NULL'])}) AS {RAW_FIELDS[name]})")
+
+    fields = {name: from_any_platform(name) for name in RAW_FIELDS}
     texts = {name: unshield(F.col(name)) for name, kind in RAW_FIELDS.items() if kind == "string"}
     return (
         computed_once(listed.drop("elements").withColumns(structs), **fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,10 +70,10 @@ class Platform:
 
     def posting_list(self, response: Column) -> Column:
         """The posting texts of a parsed response."""
-        return _follow(response, self.postings_at, "ARRAY<STRING>")
+        return reduce(Column.getField, filter(None, self.postings_at.split(".")), response)
 
-    def field(self, posting: Column, name: str) -> Column:
-        """A declared raw field of a parsed posting."""
+    def field_sql(self, posting: str, name: str) -> str:
+        """The SQL expression for a declared raw field, given the column of the parsed posting."""
         return _follow(posting, self.fields[name], RAW_FIELDS[name])
 
 
@@ -105,11 +106,11 @@ def _schema(types: Mapping[str, str]) -> str:
     return f"STRUCT<{declared}>"
 
 
-def _follow(value: Column, path: str, kind: str) -> Column:
+def _follow(value: str, path: str, kind: str) -> str:
     if not path:
         return value
     step, _, rest = path.partition(".")
     if not step.endswith(_FIRST):
-        return _follow(value[step], rest, kind)
-    first = F.get(value[step.removesuffix(_FIRST)], 0)
-    return _follow(F.from_json(first, _schema({rest: kind})), rest, kind) if rest else first
+        return _follow(f"{value}.`{step}`", rest, kind)
+    first = f"get({value}.`{step.removesuffix(_FIRST)}`, 0)"
+    return _follow(f"from_json({first}, '{_schema({rest: kind})}')", rest, kind) if rest else first

@@ -18,6 +18,7 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
         "escape": '"',
         "multiLine": "true",
         "quoteAll": "true",
+        "nullValue": "\uffff",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.operators.changes import UPDATABLE, apply_changes, net_changes, read_requests
 from jobloom.operators.keywords import KeywordSettings
+from jobloom.operators.scoring import PATH
 from jobloom.plans.analysis import score_waiting_jobs
 from jobloom.plans.editing import REJECTED_CHANGES, rejected
 from jobloom.schemas import JOBS, Table
@@ -39,10 +40,13 @@ def scoring_stream(
 ) -> DataStreamWriter:
     """Score each waiting job when its description arrives. A scored job no longer waits."""
 
+    def condense(batch: DataFrame) -> DataFrame:
+        return batch.select(PATH, "description").dropDuplicates([PATH])
+
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         score_waiting_jobs(transaction, batch, datetime.now(timezone.utc), settings)
 
-    return into_store(descriptions.select("description_path", "description"), store, "scoring", merge)
+    return into_store(descriptions, store, "scoring", merge, condense)
 
 
 def change_stream(changes: DataFrame, store: Store) -> DataStreamWriter:
