@@ -22,6 +22,7 @@ from jobloom.platforms import Criteria
 from jobloom.schemas import DESCRIPTIONS, JOB_CHANGES, PAYLOADS, RESUMES, SEARCH_PAGES, Table
 from jobloom.session import build_session
 from jobloom.sources.company_lists import read_list_files
+from jobloom.sources.description_files import read_description_files
 from jobloom.sources.inputs import read_for_parsing
 from jobloom.sources.landing import Landing
 from jobloom.sources.store import MissingTablesError, Store
@@ -53,6 +54,11 @@ class Commands:
         created = administration.create_tables(self.store)
         return f"created empty: {', '.join(created) or 'nothing'}"
 
+    def import_descriptions(self) -> str:
+        """Make a tree of one Parquet file per job the store's descriptions."""
+        files = read_description_files(self.spark, self.options.tree)
+        return f"descriptions: {administration.compact(self.store, DESCRIPTIONS, files).count()}"
+
     def health(self) -> DataFrame:
         """List the tables with their rows; fails if a required one is missing."""
         administration.require_tables(self.store)
@@ -142,7 +148,8 @@ class Commands:
 
     def _collector(self) -> Collector:
         options = self.options
-        criteria = Criteria(options.country, options.job_type, tuple(options.role or Criteria.roles))
+        roles = tuple(options.role or Criteria.roles)
+        criteria = Criteria(options.country, options.job_type, roles)
         return Collector.from_inputs(self.spark, self._inputs(), criteria)
 
 
@@ -150,7 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(method: Callable, filters: bool = False, timed: bool = False) -> argparse.ArgumentParser:
+    def add(
+        method: Callable, filters: bool = False, timed: bool = False
+    ) -> argparse.ArgumentParser:
         name, purpose = method.__name__.replace("_", "-"), method.__doc__
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(method=method)
@@ -175,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.collect_listed, filters=True).add_argument("lists", help="CSV file or folder")
     add(Commands.score, timed=True)
     add(Commands.match).add_argument("--matches", type=int, default=MATCHES_PER_RESUME)
+    add(Commands.import_descriptions).add_argument("tree", help="folder above the platforms")
     add(Commands.compact).add_argument("table")
     sql = add(Commands.sql)
     sql.add_argument("text")

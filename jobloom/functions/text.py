@@ -54,9 +54,25 @@ def lower_words(text: Column | str) -> Column:
     return split_words(F.lower(spaced_tokens(text)))
 
 
+def _starts_within(word: Column, first: str, last: str) -> Column:
+    """A look at the first character, which settles most tokens without running a pattern."""
+    return (word >= first) & (word < chr(ord(last) + 1))
+
+
+def is_capitalised(token: Column) -> Column:
+    """Whether a token starts with an upper-case letter."""
+    other_capital = ~_starts_within(token, "0", "z") & token.rlike(r"\A\p{Lu}")
+    return _starts_within(token, "A", "Z") | other_capital
+
+
+def is_acronym(token: Column) -> Column:
+    """Whether a token has an upper-case letter and no lower-case one."""
+    return ~_starts_within(token, "a", "z") & token.rlike(r"\A(?=\P{Ll}*\z)\P{Lu}*\p{Lu}")
+
+
 def is_stop_word(word: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """Whether a lower-cased token is too short, only digits, or a listed stop word."""
-    only_digits = F.ltrim(word, F.lit("0123456789")) == ""
+    only_digits = _starts_within(word, "0", "9") & word.rlike(r"\A[0-9]+\z")
     return (F.length(word) < MIN_TERM_LENGTH) | word.isin(list(stop_words)) | only_digits
 
 

@@ -30,9 +30,13 @@ def find_families(store: Store, descriptions: DataFrame, families: int = 12) ->
 
     Returns every description's `cluster`; null for one that has only very rare terms, or none.
     """
-    space = term_vectors(descriptions, [PATH], "description", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS)
+    space = term_vectors(
+        descriptions, [PATH], "description", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS
+    )
     if space.dimensions:
-        k_means = KMeans(k=families, maxIter=MAX_ITERATIONS, tol=1e-2, seed=0, predictionCol="cluster")
+        k_means = KMeans(
+            k=families, maxIter=MAX_ITERATIONS, tol=1e-2, seed=0, predictionCol="cluster"
+        )
         assigned = k_means.fit(space.vectors).transform(space.vectors)
     else:
         assigned = space.vectors.withColumn("cluster", F.lit(None))

@@ -1,7 +1,7 @@
 """Linear models over bags of tokens, trained by Spark ML.
 
-Each takes training rows and rows to predict, both with a `tokens` column. A model's size is fixed
-by its number of features, however many rows or different tokens there are.
+Each takes examples with `tokens`, `label` and `is_training`, learns from the training rows and
+returns the others. A model's size is fixed, however many rows or different tokens there are.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.sources.scratch import materialize
+
 FEATURES = 1 << 15
 MAX_ITERATIONS = 25
 # The weight of the L2 penalty, in training rows: it matters less the more rows there are.
@@ -28,37 +30,44 @@ def with_bigrams(words: Column | str) -> Column:
     return F.concat(words, pairs)
 
 
-def _featurize(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hasher.transform(rows)
+class _Problem:
+    """Examples hashed into features once, and what their training labels allow."""
 
+    def __init__(self, examples: DataFrame):
+        hasher = HashingTF(
+            numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features"
+        )
+        hashed = materialize(hasher.transform(examples).drop("tokens"), "examples")
+        self.training = hashed.where("is_training").selectExpr("features", "double(label) AS label")
+        self.others = hashed.where("NOT is_training")
+        size, self.mean_label, self.labels_vary = self.training.agg(
+            F.count("*"), F.avg("label"), F.min("label") < F.max("label")
+        ).first()
+        # Unscaled features, so that the penalty holds back rare tokens the most.
+        self.solver_settings = {
+            "regParam": PRIOR_STRENGTH / max(size, 1),
+            "standardization": False,
+            "maxIter": MAX_ITERATIONS,
+        }
 
-def _prepare(training: DataFrame) -> tuple[DataFrame, dict[str, object] | None, float | None]:
-    """The examples, the solver's settings (None if all labels are equal) and the mean label."""
-    examples = _featurize(training.select("tokens", F.col("label").cast("double")))
-    size, mean, varies = examples.agg(
-        F.count("*"), F.avg("label"), F.min("label") < F.max("label")
-    ).first()
-    if not varies:
-        return examples, None, mean
-    # Unscaled features, so that the penalty holds back rare tokens the most.
-    settings = {"regParam": PRIOR_STRENGTH / size, "standardization": False, "maxIter": MAX_ITERATIONS}
-    return examples, settings, mean
+    def constant(self, default: float) -> Column:
+        return F.lit(default if self.mean_label is None else self.mean_label)
 
 
-def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
+def classify(examples: DataFrame) -> DataFrame:
     """Add the `probability` that a row's boolean `label` is true."""
-    examples, settings, mean = _prepare(training)
-    if settings is None:
-        return rows.withColumn("probability", F.lit(0.5 if mean is None else mean))
-    scored = LogisticRegression(**settings).fit(examples).transform(_featurize(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    problem = _Problem(examples)
+    if not problem.labels_vary:
+        return problem.others.withColumn("probability", problem.constant(0.5))
+    model = LogisticRegression(**problem.solver_settings).fit(problem.training)
+    scored = model.transform(problem.others)
+    return scored.withColumn("probability", vector_to_array("probability")[1])
 
 
-def regress(training: DataFrame, rows: DataFrame, default: float) -> DataFrame:
+def regress(examples: DataFrame, default: float) -> DataFrame:
     """Add a `prediction` of the numeric `label`; `default` if there is nothing to learn from."""
-    examples, settings, mean = _prepare(training)
-    if settings is None:
-        return rows.withColumn("prediction", F.lit(default if mean is None else mean))
-    model = LinearRegression(solver="l-bfgs", **settings).fit(examples)
-    return model.transform(_featurize(rows)).drop("features")
+    problem = _Problem(examples)
+    if not problem.labels_vary:
+        return problem.others.withColumn("prediction", problem.constant(default))
+    model = LinearRegression(solver="l-bfgs", **problem.solver_settings).fit(problem.training)
+    return model.transform(problem.others)

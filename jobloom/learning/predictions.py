@@ -20,7 +20,6 @@ from jobloom.operators.applications import plain_status
 from jobloom.operators.scoring import PATH, with_path
 from jobloom.platforms import ROLES
 from jobloom.schemas import FULL_TIME, UNKNOWN_EMPLOYMENT
-from jobloom.sources.scratch import materialize
 
 # Yearly pay outside this range is taken for a typing or unit error.
 MIN_PAY, MAX_PAY = 10_000, 1_000_000
@@ -28,10 +27,13 @@ MIN_PAY, MAX_PAY = 10_000, 1_000_000
 _WAIT_STEPS = (0, 2, 4, 7, 10, 14, 20, 28, 40)
 
 
-def _split(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    is_training = F.col("label").isNotNull() & (F.col(time) < time_literal(cutoff)).eqNullSafe(True)
-    examples = materialize(rows.withColumn("is_training", is_training), "examples")
-    return examples.where("is_training"), examples.where("NOT is_training")
+def _split(rows: DataFrame, time: str, cutoff: datetime) -> DataFrame:
+    is_early = (F.col(time) < time_literal(cutoff)).eqNullSafe(True)
+    return rows.withColumn("is_training", is_early & F.col("label").isNotNull())
+
+
+def _words(text: str) -> Column:
+    return lower_words(F.coalesce(text, F.lit("")))
 
 
 def _tagged(name: str, value: Column | str) -> Column:
@@ -47,7 +49,7 @@ def _classify_descriptions(
     words = F.array_distinct(lower_words(clean_html("description")))
     texts = descriptions.select(PATH, words.alias("tokens"))
     examples = _split(texts.join(labelled, PATH).drop(PATH), "published_date", cutoff)
-    return classify(*examples).select("job_id", "label", "probability")
+    return classify(examples).select("job_id", "label", "probability")
 
 
 def predict_role(
@@ -71,8 +73,9 @@ def predict_pay(jobs: DataFrame, gazetteer: DataFrame, cutoff: datetime) -> Data
     Seniority, role and country multiply pay, so the model is linear in its logarithm.
     """
     known = F.when(F.col("compensation").between(MIN_PAY, MAX_PAY), F.col("compensation"))
-    place_words = F.transform(lower_words(F.concat_ws("", "location")), lambda w: F.concat(F.lit("@"), w))
-    place = F.when(F.col("country_code").isNull(), place_words).otherwise(_tagged("country", "country_code"))
+    place_words = F.transform(_words("location"), lambda word: F.concat(F.lit("@"), word))
+    country = _tagged("country", "country_code")
+    place = F.when(F.col("country_code").isNull(), place_words).otherwise(country)
     tokens = F.concat(with_bigrams("title_words"), _tagged("employment", "employment_type"), place)
     rows = (
         jobs.join(gazetteer, "location", "left")
@@ -85,7 +88,8 @@ def predict_pay(jobs: DataFrame, gazetteer: DataFrame, cutoff: datetime) -> Data
             tokens.alias("tokens"),
         )
     )
-    scored = regress(*_split(rows, "published_date", cutoff), default=math.log(MIN_PAY * MAX_PAY) / 2)
+    middle = math.log(MIN_PAY * MAX_PAY) / 2
+    scored = regress(_split(rows, "published_date", cutoff), default=middle)
     plausible = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_PAY)), F.lit(MAX_PAY))
     return scored.select("job_id", "known_pay", plausible.alias("predicted_pay"))
 
@@ -98,12 +102,12 @@ def predict_response(applications: DataFrame, jobs: DataFrame, cutoff: datetime)
         F.when(waited.isNull() | (waited < 0), "#wait=unknown"),
         *(F.when(waited >= days, f"#wait>={days}") for days in _WAIT_STEPS),
     )
-    tokens = F.concat(lower_words(F.concat_ws("", "notes")), F.array_compact(waits))
+    tokens = F.concat(_words("notes"), F.array_compact(waits))
     rows = decided.join(jobs.selectExpr("id AS job_id", "published_date"), "job_id").select(
         F.col("id").alias("application_id"),
         "applied_date",
         (plain_status() != "rejected").alias("label"),
         tokens.alias("tokens"),
     )
-    scored = classify(*_split(rows, "applied_date", cutoff))
+    scored = classify(_split(rows, "applied_date", cutoff))
     return scored.select("application_id", "label", "probability")

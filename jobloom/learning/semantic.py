@@ -47,7 +47,9 @@ def semantic_matches(
     documents = job_texts.selectExpr("true AS is_job", "id", "description AS text").union(
         resumes.selectExpr("false", "resume_id", "resume_text")
     )
-    space = term_vectors(documents, ["is_job", "id"], "text", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS)
+    space = term_vectors(
+        documents, ["is_job", "id"], "text", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS
+    )
     return nearest_jobs(materialize(embed(space, learn_basis(space)), "embeddings"), limit)
 
 
@@ -91,7 +93,8 @@ def _gram_product(space: TermVectors, basis: np.ndarray) -> np.ndarray:
         if touched.size:
             yield pa.record_batch({"index": touched, "sums": list(total[touched])})
 
-    parts = space.arrays.select("indices", "values").mapInArrow(partial_sums, "index bigint, sums array<double>")
+    matrix = space.arrays.select("indices", "values")
+    parts = matrix.mapInArrow(partial_sums, "index bigint, sums array<double>")
     added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
     rows = parts.groupBy("index").agg(added).toArrow()
     product = np.zeros(shape)
@@ -118,7 +121,8 @@ def nearest_jobs(embedded: DataFrame, limit: int = MATCHES_PER_RESUME) -> DataFr
     # Of jobs at the same point, only the first `limit` by id can ever be among anyone's best.
     jobs = top_per_group(embedded.where("is_job"), ["embedding"], ["id"], limit, "copy")
     cells = min(embedded.where("is_job").count() // JOBS_PER_CELL + 1, MAX_CELLS)
-    chosen = jobs.where("copy = 1").orderBy(F.xxhash64("id")).limit(cells).select("embedding")
+    places = embedded.where("is_job").select(F.xxhash64("embedding").alias("lot"), "embedding")
+    chosen = places.distinct().orderBy("lot").limit(cells)
     landmarks = np.array([row.embedding for row in chosen.collect()], dtype=np.float32)
     points = jobs.drop("copy").union(embedded.where(~F.col("is_job") & F.lit(len(landmarks) > 0)))
     tiles = _tiles(materialize(_with_cells(points, landmarks), "cells"))
@@ -141,7 +145,8 @@ def nearest_jobs(embedded: DataFrame, limit: int = MATCHES_PER_RESUME) -> DataFr
     found = tiles.groupBy("cell", "tile").applyInPandas(
         closest, "resume_id bigint, job_id bigint, similarity double"
     )
-    ranked = top_per_group(found, ["resume_id"], [F.desc("similarity"), "job_id"], limit, "match_rank")
+    closest_first = [F.desc("similarity"), "job_id"]
+    ranked = top_per_group(found, ["resume_id"], closest_first, limit, "match_rank")
     return ranked.select("resume_id", "match_rank", "job_id", "similarity")
 
 
@@ -162,8 +167,9 @@ def _with_cells(points: DataFrame, landmarks: np.ndarray) -> DataFrame:
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """Cut each cell into a grid, so that each of its jobs meets each of its visitors in one tile."""
+    """Cut each cell into a grid in which each job meets each visitor in exactly one tile."""
     is_job = F.col("is_job")
+    # At most MAX_CELLS rows.
     grids = placed.groupBy("cell").agg(
         F.ceil(F.count_if(is_job) / TILE_SIZE).alias("job_strips"),
         F.ceil(F.count_if(~is_job) / TILE_SIZE).alias("resume_strips"),
@@ -172,7 +178,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
     other_strips = F.col("job_strips") + F.col("resume_strips") - own_strips
     own, other = F.pmod(F.xxhash64("id"), own_strips), F.col("other")
     return (
-        placed.join(grids.where("job_strips > 0 AND resume_strips > 0"), "cell")
+        placed.join(F.broadcast(grids.where("job_strips > 0 AND resume_strips > 0")), "cell")
         .withColumn("other", F.explode(F.sequence(F.lit(0), other_strips - 1)))
         .withColumn("tile", F.when(is_job, F.array(own, other)).otherwise(F.array(other, own)))
         .select("cell", "tile", "is_job", "id", "embedding")

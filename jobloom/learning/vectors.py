@@ -41,9 +41,11 @@ def term_vectors(
     spark = documents.sparkSession
     words = F.array_distinct(lower_words(clean_html(text_col)))
     bags = materialize(documents.select(*key, words.alias("words")), "bags")
-    held = bags.select(*key, F.explode("words").alias("term"))
+    held = bags.select(F.explode("words").alias("term"))
     counted = held.groupBy("term").agg(F.count("*").alias("documents"))
-    frequent = counted.where(F.when(F.col("documents") >= min_documents, ~is_stop_word(F.col("term"))))
+    # Stop words are told apart here, once each, and not once per document.
+    is_kept = F.when(F.col("documents") >= min_documents, ~is_stop_word(F.col("term")))
+    frequent = counted.where(is_kept)
     frequent, total = side_by_side(spark, lambda: materialize(frequent, "terms"), bags.count)
     kept = frequent.where(F.col("documents") < total)
 
@@ -57,16 +59,18 @@ def term_vectors(
     weights = vocabulary.select("term", "index", weight.alias("weight"))
 
     length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda sum_, w: sum_ + w * w))
+    lengths = F.array_repeat(length, F.size("entries"))
     # Spark ML keeps a sparse vector in Parquet as this struct, so the files can be read as either.
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(dimensions).alias("size"),
         F.col("entries.index").alias("indices"),
-        F.zip_with("entries.weight", F.array_repeat(length, F.size("entries")), F.try_divide).alias("values"),
+        F.zip_with("entries.weight", lengths, F.try_divide).alias("values"),
     )
     rows = (
-        held.join(weights, "term")
-        .repartition(task_count(spark), *key)
+        bags.repartition(task_count(bags), *key)
+        .select(*key, F.explode("words").alias("term"))
+        .join(weights, "term")
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set(F.struct("index", "weight"))).alias("entries"))
         .select(*key, sparse.alias("features"))
@@ -74,6 +78,7 @@ def term_vectors(
     folder = scratch_folder(spark, "vectors")
     rows.write.parquet(folder)
     as_structs = spark.read.schema(rows.schema).parquet(folder)
-    as_vectors = spark.read.schema(rows.select(*key).schema.add("features", VectorUDT())).parquet(folder)
+    vector_schema = rows.select(*key).schema.add("features", VectorUDT())
+    as_vectors = spark.read.schema(vector_schema).parquet(folder)
     arrays = as_structs.select(*key, "features.indices", "features.values")
     return TermVectors(arrays, as_vectors, vocabulary, dimensions)

@@ -63,4 +63,5 @@ def funnel(applications: DataFrame, jobs: DataFrame, companies: DataFrame) -> Da
         )
     )
     positive = F.col("interviews") + F.col("offers")
-    return totals.withColumn("response_rate", F.try_divide(positive, positive + F.col("rejections")))
+    decided = positive + F.col("rejections")
+    return totals.withColumn("response_rate", F.try_divide(positive, decided))

@@ -11,16 +11,18 @@ from jobloom.functions.pay import stated_pay
 from jobloom.functions.text import clean_html
 from jobloom.operators.filters import judge
 from jobloom.operators.payloads import BOARD, FETCH_ORDER, postings_with_repeats, without_repeats
-from jobloom.operators.rows import first_per_group
+from jobloom.operators.rows import first_per_group, skew_join
 from jobloom.platforms import STANDARD_PLATFORMS, Criteria, Platform
 from jobloom.platforms.spec import is_one_of, per_platform
 from jobloom.schemas import FULL_TIME, JOB_KEY, POSTINGS, UNKNOWN_PAY, UNSCORED
+from jobloom.sources.description_files import description_path
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Per url, the plain text of the latest saved page that has content, as `description`."""
     loaded = pages.where(F.col("html").isNotNull())
-    return loaded.groupBy("url").agg(clean_html(F.max_by("html", "fetched_at")).alias("description"))
+    latest = F.max_by("html", "fetched_at")
+    return loaded.groupBy("url").agg(clean_html(latest).alias("description"))
 
 
 def to_canonical(
@@ -37,7 +39,7 @@ def to_canonical(
     paged = [platform for platform in platforms if platform.description_on_page]
     if paged and pages is not None:
         described = valid.where(is_one_of(paged)).drop("description")
-        described = described.join(page_texts(pages), "url", "left")
+        described = skew_join(described, page_texts(pages), "url", "left")
         inline = [platform for platform in platforms if not platform.description_on_page]
         valid = valid.where(is_one_of(inline)).unionByName(described)
 
@@ -91,19 +93,16 @@ def stamp_request(postings: DataFrame, criteria: Criteria) -> DataFrame:
 def of_known_companies(postings: DataFrame, companies: DataFrame) -> DataFrame:
     """The postings of boards that are in `companies`, with their `company_id`."""
     boards = companies.selectExpr("id AS company_id", "name AS company_code", "platform")
-    return postings.join(boards, BOARD)
+    return skew_join(postings, boards, BOARD)
 
 
 def first_sightings_as_jobs(postings: DataFrame) -> DataFrame:
     """The earliest posting per (company_id, platform_job_id), with all job columns but `id`."""
-    path = F.format_string(
-        "descriptions/%s/%s/%s.parquet", F.lower("platform"), "company_code", "platform_job_id"
-    )
     return first_per_group(postings, JOB_KEY, FETCH_ORDER).withColumns(
         {
             "published_date": F.coalesce("published_date", "fetched_at"),
             "compensation": stated_pay(F.col("compensation")),
-            "description_path": path,
+            "description_path": description_path(),
             "score": F.lit(UNSCORED),
         }
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import month_of
-from jobloom.operators.rows import row_count, top_per_group
+from jobloom.operators.rows import row_count, skew_join, top_per_group
 from jobloom.session import task_count
 from jobloom.sources.scratch import materialize
 
@@ -51,7 +51,8 @@ def frequent_keywords(jobs: DataFrame, min_share: float = 0.02) -> DataFrame:
 
     The counts are exact: next to the extraction they cost so little that a sketch saves nothing.
     """
-    counts = jobs.select(_keywords_and_total()).groupBy("keyword").agg(F.count("*").alias("job_count"))
+    held = jobs.select(_keywords_and_total())
+    counts = held.groupBy("keyword").agg(F.count("*").alias("job_count"))
     counts = materialize(counts, "keyword-counts")
     total = counts.where("keyword IS NULL").select("job_count").scalar()
     is_frequent = F.col("job_count") / F.col("total_jobs") >= min_share
@@ -66,10 +67,11 @@ def co_occurrences(jobs: DataFrame, min_jobs: int = 5) -> DataFrame:
     """
     jobs = materialize(jobs.select("job_id", "keywords"), "job-keywords")
     held = jobs.select("job_id", F.explode("keywords").alias("keyword"))
-    support = held.groupBy("keyword").agg(F.count("*").alias("jobs")).where(F.col("jobs") >= min_jobs)
+    support = held.groupBy("keyword").agg(F.count("*").alias("jobs"))
+    support = support.where(F.col("jobs") >= min_jobs)
     lists = (
-        held.join(support, "keyword")
-        .repartition(task_count(jobs.sparkSession), "job_id")
+        skew_join(held, support, "keyword")
+        .repartition(task_count(jobs), "job_id")
         .groupBy("job_id")
         .agg(F.sort_array(F.collect_list(F.struct("keyword", "jobs"))).alias("listed"))
     )

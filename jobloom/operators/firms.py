@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import digest
 from jobloom.operators.graphs import connected_components
+from jobloom.operators.rows import skew_join
+from jobloom.sources.scratch import materialize
 
 # Shorter descriptions are boilerplate that unrelated firms share.
 MIN_EVIDENCE_LENGTH = 200
@@ -27,14 +29,14 @@ def firm_groups(
     texts = descriptions.where(F.length("description") >= min_length).select(
         "description_path", digest("description").alias("text")
     )
-    by_job = (
-        jobs.join(texts, "description_path")
-        .select("company_id", F.concat("text", F.col("title").cast("binary")).alias("clue"))
-        .join(boards, "company_id", "left_semi")
+    by_job = jobs.join(texts, "description_path").select(
+        "company_id", F.concat("text", F.col("title").cast("binary")).alias("clue")
     )
-    clues = by_job.union(boards.select("company_id", digest(F.lower("name")))).distinct()
+    by_name = boards.select("company_id", digest(F.lower("name")))
+    clues = skew_join(by_job, boards, "company_id", "left_semi").union(by_name)
+    clues = materialize(clues.distinct(), "clues")
     hubs = clues.groupBy("clue").agg(F.min("company_id").alias("b"), F.count("*").alias("holders"))
-    links = clues.join(hubs.where("holders > 1"), "clue").selectExpr("company_id AS a", "b")
+    links = skew_join(clues, hubs.where("holders > 1"), "clue").selectExpr("company_id AS a", "b")
 
     components = connected_components(links).withColumnRenamed("node", "company_id")
     members = boards.join(components, "company_id", "left").withColumn(
@@ -43,5 +45,5 @@ def firm_groups(
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("platform").alias("platform_count")
     )
-    sized = members.join(groups, "group_id")
+    sized = skew_join(members, groups, "group_id")
     return sized.select("company_id", "group_id", "group_size", "platform_count")

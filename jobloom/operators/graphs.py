@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.operators.rows import skew_join, with_new_ids
+from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize
 
 # PageRank iterations between two saved states; a lost executor repeats at most this many.
@@ -24,11 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(links):
         # Large star: each node hands its larger neighbours to its smallest one.
         lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-        links = links.join(lowest, "low", "left").select(high, F.coalesce("lowest", low).alias("low"))
+        links = skew_join(links, lowest, "low", "left")
+        links = links.select(high, F.coalesce("lowest", low).alias("low"))
         # Small star: each node ties itself and its smaller neighbours to the smallest of them.
         lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
         moved = F.when(low == F.col("lowest"), high).otherwise(low)
-        links = links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+        links = skew_join(links, lowest, "high").select(moved, "lowest").toDF("high", "low")
         links = materialize(links.distinct(), "components")
     return links.toDF("node", "component")
 
@@ -42,22 +45,27 @@ def _are_stars(links: DataFrame) -> bool:
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node` of a graph with edge `weight`s: its `neighbours` and its `centrality`."""
-    both_ways = F.expr("stack(2, a, b, b, a) AS (node, target)")
-    arcs = materialize(edges.select(both_ways, "weight"), "arcs")
-    nodes = arcs.groupBy("node").agg(
+    both_ways = F.expr("stack(2, a, b, b, a) AS (node, neighbour)")
+    named_arcs = materialize(edges, "edges").select(both_ways, "weight")
+    nodes = named_arcs.groupBy("node").agg(
         F.sum("weight").alias("strength"), F.count("*").alias("neighbours")
     )
-    start = 1 / max(nodes.count(), 1)
-    ranks = nodes.withColumn("centrality", F.lit(start))
-    inflow = F.sum(F.col("centrality") * F.col("weight") / F.col("strength"))
-    # Arcs come in pairs, so a node's incoming arcs also give its strength and its degree.
-    totals = [
-        F.sum("weight").alias("strength"),
-        F.count("*").alias("neighbours"),
-        ((1 - damping) * start + damping * inflow).alias("centrality"),
-    ]
+    # The iterations run on numbers, which join and shuffle several times faster than names.
+    nodes = materialize(with_new_ids(nodes, ["node"], above=0), "nodes")
+    targets = nodes.selectExpr("node AS neighbour", "id AS target")
+    arcs = named_arcs.join(nodes, "node").join(targets, "neighbour")
+    arcs, size = side_by_side(
+        edges.sparkSession,
+        lambda: materialize(arcs.selectExpr("id", "target", "weight / strength AS share"), "arcs"),
+        nodes.count,
+    )
+
+    start = 1 / max(size, 1)
+    ranks = nodes.select("id", F.lit(start).alias("centrality"))
+    received = (1 - damping) * start + damping * F.sum(F.col("centrality") * F.col("share"))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_SAVE == 0:
             ranks = materialize(ranks, "ranks")
-        ranks = arcs.join(ranks, "node").groupBy(F.col("target").alias("node")).agg(*totals)
-    return ranks.select("node", "neighbours", "centrality")
+        flows = skew_join(arcs, ranks, "id")
+        ranks = flows.groupBy("target").agg(received).toDF("id", "centrality")
+    return nodes.join(ranks, "id").select("node", "neighbours", "centrality")

@@ -102,7 +102,8 @@ def lifecycles(
 
 def versions(payloads: DataFrame, platforms: Sequence[Platform] = STANDARD_PLATFORMS) -> DataFrame:
     """One row per edit of a posting: what it said, what `changed`, and from when to when."""
-    content = F.struct("title", "location", "employment", digest("description").alias("description"))
+    text = digest("description").alias("description")
+    content = F.struct("title", "location", "employment", text)
     seen = identified_postings(payloads, platforms).select(
         *POSTING_IDENTITY, *FETCH_ORDER, content.alias("content")
     )

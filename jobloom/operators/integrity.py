@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.lookup import constant
+from jobloom.operators.rows import skew_join
 from jobloom.schemas import COMPANIES, JOB_KEY, JOBS, Table
 
 # The limits that a canonical posting meets when it is stored; its board becomes a company's name.
@@ -51,7 +52,7 @@ def duplicate_jobs(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     keyed = jobs.dropna(subset=JOB_KEY)
     # Counting first is cheap, and leaves only the few duplicates to be gathered into lists.
     groups = (
-        keyed.join(repeated_keys(keyed, JOB_KEY), JOB_KEY, "left_semi")
+        skew_join(keyed, repeated_keys(keyed, JOB_KEY), JOB_KEY, "left_semi")
         .groupBy(*JOB_KEY)
         .agg(
             F.count("*").alias("job_count"),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, mul
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobloom.functions import text
@@ -24,8 +24,10 @@ from jobloom.session import task_count
 
 SCORE_DECIMALS = 6
 
-# A hash of the id leads the key, because sorts compare a leading number fastest.
-_DOCUMENT = ["doc_hash", "doc"]
+# Documents are hashed into lanes and numbered within them. Token rows carry these two numbers in
+# place of an id that may be a long path, and so also reach each sort already ordered by document.
+_DOCUMENT = ["doc_no", "lane"]
+_LANE_BITS = 40
 # A token's position holds its sentence's number above this bit and its own number below, so tokens
 # of different sentences are never adjacent.
 _SENTENCE_BIT = 32
@@ -79,15 +81,16 @@ def term_statistics(
     documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per document and term: its frequency, casing, position and variety of context."""
-    statistics = _statistics(_occurrences(_placed(documents, id_col, text_col), stop_words))
-    return statistics.select(F.col("doc").alias(id_col), "term", *_STATISTICS)
+    tokens = _with_statistics(_occurrences(_placed(documents, id_col, text_col), stop_words))
+    return tokens.where("is_first").select(F.col("doc").alias(id_col), "term", *_STATISTICS)
 
 
 def term_weights(
     documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per document and term: the five features and the `weight` that they give."""
-    weights = _weights(_statistics(_occurrences(_placed(documents, id_col, text_col), stop_words)))
+    tokens = _with_statistics(_occurrences(_placed(documents, id_col, text_col), stop_words))
+    weights = _with_weights(tokens.where("is_first"))
     return weights.select(F.col("doc").alias(id_col), "term", *_FEATURES)
 
 
@@ -95,7 +98,7 @@ def keyword_candidates(
     documents: DataFrame, id_col: str, text_col: str, settings: KeywordSettings = KeywordSettings()
 ) -> DataFrame:
     """One row per document and phrase that scores within the threshold."""
-    return _candidates(_placed(documents, id_col, text_col), settings).select(
+    return _candidates(_placed(documents, id_col, text_col), settings, "doc").select(
         F.col("doc").alias(id_col), "keyword", "term_count", "occurrences", "sentence", "score"
     )
 
@@ -111,11 +114,12 @@ def extract_keywords(
     ranked = F.sort_array(F.collect_list(F.struct("score", "keyword", "sentence")))
     best = F.slice(ranked, 1, settings.limit).alias("best")
     found = _candidates(placed, settings).groupBy(*_DOCUMENT).agg(best)
-    # Both sides are partitioned alike. The hint keeps Spark from broadcasting the lists, whose
-    # size it estimates from that of the compressed text.
-    listed = placed.join(found.hint("merge"), _DOCUMENT, "left")
+    found = found.toDF("of_no", "of_lane", "best")
+    # With the lane as its only key, the join reuses the partitioning and the lists stay in place.
+    same_document = F.expr("lane = of_lane AND doc_no - of_no = 0")
+    listed = placed.hint("shuffle_hash").join(found, same_document, "left")
     entries = F.arrays_zip("best.keyword", "best.score", "best.sentence")
-    return listed.select(F.col("doc").alias(id_col), F.coalesce(entries, F.array()).alias("keywords"))
+    return listed.select("doc", F.coalesce(entries, F.array())).toDF(id_col, "keywords")
 
 
 def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
@@ -126,15 +130,21 @@ def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
 
 
 def _placed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    keyed = documents.select(F.xxhash64(id_col), id_col, text_col).toDF(*_DOCUMENT, "html")
-    return keyed.repartition(task_count(documents.sparkSession), "doc_hash")
+    lane = F.pmod(F.xxhash64(id_col), F.lit(1 << _LANE_BITS))
+    in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("doc"))
+    return (
+        documents.select(lane, id_col, text_col)
+        .toDF("lane", "doc", "html")
+        .repartition(task_count(documents), "lane")
+        .withColumn("doc_no", F.shiftleft("lane", 63 - _LANE_BITS) + in_lane)
+    )
 
 
 def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per token that is no stop word, with its neighbours in the sentence."""
     # Outer generators: for inner ones Spark adds a filter that would repeat all the splitting.
     tokens = (
-        placed.select(*_DOCUMENT, text.sentences(text.clean_html("html")).alias("sentences"))
+        placed.withColumn("sentences", text.sentences(text.clean_html("html")))
         .withColumn("sentences_in_doc", F.size("sentences"))
         .select("*", F.posexplode_outer("sentences").alias("sentence_no", "sentence"))
         .withColumn("spaced", text.spaced_tokens("sentence"))
@@ -143,62 +153,66 @@ def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
     )
     index, token = F.col("index"), F.col("token")
     sentence_start = F.shiftleft(F.col("sentence_no").cast("bigint"), _SENTENCE_BIT)
-    # Most tokens start with a to z, which settles both questions without a pattern.
-    may_be_upper = ~F.ascii(token).between(ord("a"), ord("z"))
+    # Null-safe, or Spark would infer a not-null filter that splits every sentence a second time.
+    is_term = text.is_stop_word(F.col("term"), stop_words).eqNullSafe(False)
     return tokens.select(
         *_DOCUMENT,
+        "doc",
         "sentences_in_doc",
         "sentence_no",
         (sentence_start + index).alias("position"),
         F.get("words", index).alias("term"),
         F.get("words", index - 1).alias("left"),
         F.get("words", index + 1).alias("right"),
-        (may_be_upper & (index > 0) & token.rlike(r"\A\p{Lu}")).alias("is_capitalised"),
-        (may_be_upper & token.rlike(r"\A(?=\P{Lu}*+\p{Lu})\P{Ll}*+\z")).alias("is_acronym"),
-    ).where(~text.is_stop_word(F.col("term"), stop_words))
-
-
-def _statistics(occurrences: DataFrame) -> DataFrame:
-    gathered = occurrences.groupBy(*_DOCUMENT, "term").agg(
-        F.max("sentences_in_doc").alias("sentences_in_doc"),
-        F.count("*").alias("tf"),
-        F.count_if("is_capitalised").alias("tf_cap"),
-        F.count_if("is_acronym").alias("tf_acr"),
-        F.count("left").alias("with_left"),
-        F.count("right").alias("with_right"),
-        F.collect_list(F.struct("position", "sentence_no", "left", "right")).alias("seen"),
-    )
+        ((index > 0) & text.is_capitalised(token)).alias("is_capitalised"),
+        text.is_acronym(token).alias("is_acronym"),
+    ).where(is_term)
+
+
+def _with_statistics(occurrences: DataFrame) -> DataFrame:
+    """Add the statistics of each token's term, and whether it `is_first` of that term.
+
+    A window leaves the tokens in place for the phrases, where a grouping would need a join back.
+    """
+    term = Window.partitionBy(*_DOCUMENT, "term")
 
     def diversity(side: str) -> Column:
-        neighbours = F.col(f"with_{side}")
-        has_null = (neighbours < F.col("tf")).cast("int")
-        distinct = F.size(F.array_distinct(f"seen.{side}")) - has_null
-        return F.when(neighbours > 1, distinct / neighbours).otherwise(neighbours)
+        distinct = F.size(F.collect_set(side).over(term))
+        return distinct / F.greatest(F.count(side).over(term), F.lit(1))
 
-    numbers = F.col("seen.sentence_no")
-    held_by = F.when(F.col("tf") > 1, F.sort_array(F.array_distinct(numbers))).otherwise(numbers)
     count = F.size("held_by")
     middle = (F.get("held_by", F.shiftright(n, 1)) for n in (count - 1, count))
-    return gathered.withColumn("held_by", held_by).withColumns(
+    return occurrences.withColumns(
         {
-            "positions": F.col("seen.position"),
-            "sentence_count": count.cast("bigint"),
-            "median_sentence": reduce(add, middle) / 2,
+            "is_first": F.col("position") == F.min("position").over(term),
+            "tf": F.count("*").over(term),
+            "tf_cap": F.count_if("is_capitalised").over(term),
+            "tf_acr": F.count_if("is_acronym").over(term),
+            "held_by": F.sort_array(F.collect_set("sentence_no").over(term)),
             "left_diversity": diversity("left"),
             "right_diversity": diversity("right"),
         }
+    ).withColumns(
+        {"sentence_count": count.cast("bigint"), "median_sentence": reduce(add, middle) / 2}
     )
 
 
-def _weights(statistics: DataFrame) -> DataFrame:
-    document = Window.partitionBy(*_DOCUMENT)
+def _in_text_order() -> WindowSpec:
+    return Window.partitionBy(*_DOCUMENT).orderBy("position")
+
+
+def _with_weights(tokens: DataFrame) -> DataFrame:
+    # Ordered only so that it shares its sort with the window that forms the phrases.
+    document = _in_text_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tf, relatedness = F.col("tf"), F.col("relatedness")
+    per_term = F.when(F.col("is_first"), tf)
+    usual_tf = F.avg(per_term).over(document) + F.stddev_pop(per_term).over(document)
     diversity = F.col("left_diversity") + F.col("right_diversity")
-    features = statistics.withColumns(
+    features = tokens.withColumns(
         {
             "casing": F.greatest("tf_cap", "tf_acr") / (1 + F.ln(tf)),
             "placement": F.ln(F.ln(3 + F.col("median_sentence"))),
-            "frequency": tf / (F.avg(tf).over(document) + F.stddev_pop(tf).over(document)),
+            "frequency": tf / usual_tf,
             "relatedness": 1 + diversity * tf / F.max(tf).over(document),
             "spread": F.col("sentence_count") / F.col("sentences_in_doc"),
         }
@@ -207,46 +221,44 @@ def _weights(statistics: DataFrame) -> DataFrame:
     return features.withColumn("weight", relatedness * F.col("placement") / merit)
 
 
-def _phrases(weights: DataFrame, settings: KeywordSettings) -> DataFrame:
-    """Put the weighted terms back in text order and read off each run of adjacent ones."""
-    in_text_order = Window.partitionBy(*_DOCUMENT).orderBy("position")
-    word = F.struct("position", "term", "weight")
-    placed = weights.select(
-        *_DOCUMENT, "term", "weight", F.explode_outer("positions").alias("position")
-    )
-    ahead = {f"word{n}": F.lead(word, n).over(in_text_order) for n in range(1, settings.max_terms)}
+def _phrases(tokens: DataFrame, settings: KeywordSettings) -> DataFrame:
+    """One row per run of adjacent terms, with the score that it would have if it came only once."""
+    word = F.struct("position", "term", "tf", "weight")
+    steps = range(1, settings.max_terms)
+    ahead = {f"word{step}": F.lead(word, step).over(_in_text_order()) for step in steps}
     run = [word, *map(F.col, ahead)]
 
     def phrase(length: int) -> Column:
         words = run[:length]
-        is_unbroken = words[-1]["position"] == F.col("position") + (length - 1)
+        terms, counts, weights = ([w[name] for w in words] for name in ("term", "tf", "weight"))
+        single_score = reduce(mul, weights) / (1 + reduce(add, weights))
+        is_unbroken = run[length - 1]["position"] == F.col("position") + (length - 1)
+        # A phrase can't come more often than its rarest term, which rules out half of them early.
+        best_case = single_score / F.least(counts[0], *counts)
+        may_pass = is_unbroken & (best_case <= settings.threshold + 10.0**-SCORE_DECIMALS)
         return F.struct(
-            F.when(is_unbroken, F.concat_ws(" ", *(w["term"] for w in words))).alias("keyword"),
+            F.when(may_pass, F.concat_ws(" ", *terms)).alias("keyword"),
             F.lit(length).alias("term_count"),
-            reduce(mul, (w["weight"] for w in words)).alias("weight_product"),
-            reduce(add, (w["weight"] for w in words)).alias("weight_sum"),
+            single_score.alias("single_score"),
         )
 
     lengths = range(settings.min_terms, settings.max_terms + 1)
-    return (
-        placed.withColumns(ahead)
-        .select(*_DOCUMENT, "position", F.inline(F.array(*map(phrase, lengths))))
-        .where(F.col("keyword").isNotNull())
-    )
+    phrases = tokens.withColumns(ahead).select("*", F.inline(F.array(*map(phrase, lengths))))
+    return phrases.where(F.col("keyword").isNotNull())
 
 
-def _candidates(placed: DataFrame, settings: KeywordSettings) -> DataFrame:
-    weights = _weights(_statistics(_occurrences(placed, settings.stop_words)))
-    score = F.min("weight_product") / (F.count("*") * (1 + F.min("weight_sum")))
-    # Half up by arithmetic; `round` would build a decimal from the text of every score.
+def _candidates(placed: DataFrame, settings: KeywordSettings, *keep: str) -> DataFrame:
+    tokens = _with_weights(_with_statistics(_occurrences(placed, settings.stop_words)))
+    score = F.min("single_score") / F.count("*")
+    # Half up by arithmetic; Spark's own rounding would build a decimal from every score's text.
     scale = 10.0**SCORE_DECIMALS
     return (
-        _phrases(weights, settings)
-        .groupBy(*_DOCUMENT, "keyword")
+        _phrases(tokens, settings)
+        .groupBy(*_DOCUMENT, *keep, "keyword")
         .agg(
             F.min("term_count").alias("term_count"),
             F.count("*").alias("occurrences"),
-            F.shiftright(F.min("position"), _SENTENCE_BIT).cast("int").alias("sentence"),
+            F.min("sentence_no").alias("sentence"),
             (F.floor(score * scale + 0.5) / scale).alias("score"),
         )
         .where(F.col("score") <= settings.threshold)

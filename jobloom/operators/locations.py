@@ -28,7 +28,7 @@ def known_locations(gazetteer: DataFrame, country: str) -> DataFrame:
 
 
 def flag_wanted(rows: DataFrame, column: str, gazetteer: DataFrame, country: str) -> DataFrame:
-    """Add `<column>_wanted`: the gazetteer places the text in the country, or it is remote there."""
+    """Add `<column>_wanted`: the gazetteer puts the text in the country, or it is remote there."""
     text, place = F.col(column), F.col("_place")
     places = gazetteer.where(F.col("country_code") == country).selectExpr("location AS _place")
     wanted = place.isNotNull() | (text.isNotNull() & is_remote_in(text, country))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.overlap import MAX_RESTS, group_entries, threshold_weight
-from jobloom.operators.rows import top_per_group
+from jobloom.operators.rows import skew_join, top_per_group
 from jobloom.operators.scoring import job_keyword_sets, resume_keyword_sets
 from jobloom.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def keyword_documents(
 
 
 def overlap_columns(job_keywords: Column | str, resume_keywords: Column | str) -> dict[str, Column]:
-    """`shared_keywords`, `shared` and `match_score` of two lists of distinct lower-case keywords."""
+    """`shared`, `match_score` and `shared_keywords` of two lists of distinct keywords."""
     common = F.array_intersect(job_keywords, resume_keywords)
     return {
         "shared": F.size(common),
@@ -49,7 +49,11 @@ def match_one(job_sets: DataFrame, resume_set: DataFrame) -> DataFrame:
     resume = resume_set.select(F.struct("resume_id", "keywords")).scalar()
     paired = job_sets.withColumn("resume", resume).where(F.col("resume").isNotNull())
     return paired.withColumns(overlap_columns("keywords", "resume.keywords")).select(
-        "job_id", "resume.resume_id", F.size("keywords").alias("job_keywords"), "shared", "match_score"
+        "job_id",
+        "resume.resume_id",
+        F.size("keywords").alias("job_keywords"),
+        "shared",
+        "match_score",
     )
 
 
@@ -76,13 +80,13 @@ def best_jobs(
 
     seen = F.size("group") + F.size(F.array_intersect("job_rest", "rest"))
     by_score = [F.desc("match_score"), "job_id"]
-    met = jobs.join(resumes.select("group", "rest").distinct(), "group").select(
+    met = skew_join(jobs, resumes.select("group", "rest").distinct(), "group").select(
         "group", "rest", "job_id", (seen / F.col("keyword_count")).alias("match_score")
     )
     # A group never overrates a pair, so the true best are among the best of some group.
+    best_in_group = top_per_group(met, ["group", "rest"], by_score, limit, "place")
     candidates = (
-        top_per_group(met, ["group", "rest"], by_score, limit, "place")
-        .join(resumes, ["group", "rest"])
+        skew_join(best_in_group, resumes, ["group", "rest"])
         .groupBy("resume_id", "job_id")
         .agg(F.max("match_score").alias("match_score"))
     )
@@ -145,9 +149,7 @@ def best_resumes(
     in_rests = F.col("in_rests")
     weight = threshold_weight(depth, in_rests, F.col("needed"), max_depth)
     per_class = (
-        jobs.select(*job_class)
-        .distinct()
-        .join(resumes, "group")
+        skew_join(jobs.select(*job_class).distinct(), resumes, "group")
         .withColumn("in_rests", F.size(F.array_intersect("rest", "resume_rest")))
         .where(depth + in_rests >= F.col("needed"))
         .groupBy(*job_class)
@@ -157,7 +159,7 @@ def best_resumes(
         )
     )
     per_job = (
-        jobs.join(per_class, job_class)
+        skew_join(jobs, per_class, job_class)
         .groupBy(F.col("id").alias("job_id"), "keyword_count")
         .agg(F.sum("good_resumes").alias("good_resumes"), F.min("best").alias("best"))
     )
@@ -173,5 +175,6 @@ def keyword_gaps(matches: DataFrame, limit: int = 5) -> DataFrame:
         .groupBy("resume_id", "keyword")
         .agg(F.count("*").alias("job_count"))
     )
-    gaps = top_per_group(counted, ["resume_id"], [F.desc("job_count"), "keyword"], limit, "gap_rank")
+    by_demand = [F.desc("job_count"), "keyword"]
+    gaps = top_per_group(counted, ["resume_id"], by_demand, limit, "gap_rank")
     return gaps.select("resume_id", "gap_rank", "keyword", "job_count")

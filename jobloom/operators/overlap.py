@@ -67,14 +67,17 @@ def group_entries(
 def _coded(documents: DataFrame) -> DataFrame:
     """Each document's keywords that the other side has too, as numbers, from rare to common."""
     held = documents.select(
-        "is_job", "id", F.size("keywords").alias("keyword_count"), F.explode("keywords").alias("word")
+        "is_job",
+        "id",
+        F.size("keywords").alias("keyword_count"),
+        F.explode("keywords").alias("word"),
     )
     is_job = F.col("is_job")
     pairs = (F.count_if(is_job).cast("double") * F.count_if(~is_job)).alias("pairs")
     common = held.groupBy("word").agg(pairs).where(F.col("pairs") > 0)
     return (
         held.join(with_new_ids(common, ["word"], above=0, name="code"), "word")
-        .repartition(task_count(documents.sparkSession), "id")
+        .repartition(task_count(documents), "id")
         .groupBy("is_job", "id", "keyword_count")
         .agg(F.sort_array(F.collect_list(F.struct("pairs", "code")))["code"].alias("rest"))
         .withColumn("group", F.array().cast("array<bigint>"))

@@ -89,14 +89,16 @@ def unpack(responses: DataFrame, platforms: Sequence[Platform] = STANDARD_PLATFO
         options = [p.field_sql(parsed[p.name], name) for p in platforms if name in p.fields]
         return F.expr(f"CAST(coalesce({', '.join([*options, 'NULL'])}) AS {RAW_FIELDS[name]})")
 
-    fields = {name: from_any_platform(name) for name in RAW_FIELDS}
-    texts = {name: unshield(F.col(name)) for name, kind in RAW_FIELDS.items() if kind == "string"}
+    shielded = {f"_{name}": from_any_platform(name) for name in RAW_FIELDS}
+    fields = {
+        name: unshield(F.col(f"_{name}")) if kind == "string" else F.col(f"_{name}")
+        for name, kind in RAW_FIELDS.items()
+    }
+    extracted = listed.drop("elements").withColumns(structs).withColumns(shielded)
     return (
-        computed_once(listed.drop("elements").withColumns(structs), **fields)
-        .withColumns({**texts, "posting": unshield(element)})
-        .drop("_element", *structs)
-        .withColumn("published_date", parse_published(F.col("published")))
-        .withColumn("reason", _invalid_reason(platforms))
+        computed_once(extracted, **fields, published_date=parse_published(F.col("_published")))
+        .withColumns({"posting": unshield(element), "reason": _invalid_reason(platforms)})
+        .drop("_element", *structs, *shielded)
     )
 
 
@@ -161,5 +163,11 @@ def field_profile(
     )
     share = F.col("postings") / F.max("postings").over(Window.partitionBy("platform"))
     return counted.select(
-        "platform", "field", "json_type", "postings", share.alias("share"), "first_seen", "last_seen"
+        "platform",
+        "field",
+        "json_type",
+        "postings",
+        share.alias("share"),
+        "first_seen",
+        "last_seen",
     ).where(F.col("field").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # New ids are handed out in this many independent, interleaved sequences.
 ID_LANES = 1 << 16
+_MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -22,6 +23,22 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A join whose hot keys adaptive execution can always split over many tasks.
+
+    Spark splits them only if both sides come straight from the join's own shuffles and the next
+    step doesn't build on those. Next to a grouping by the same key, neither holds. A coalesce that
+    merges nothing hides the partitioning, and so restores both.
+    """
+
+    def detached(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+
+    return detached(detached(left).join(detached(right), on, how))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

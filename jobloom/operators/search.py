@@ -124,7 +124,8 @@ def classify_links(pages: DataFrame, patterns: DataFrame) -> DataFrame:
 def search_coverage(pages: DataFrame, platforms: Sequence[str], roles: Sequence[str]) -> DataFrame:
     """The planned searches, one per platform and role, next to those that were really run.
 
-    Roles are compared ignoring case. A planned search without pages has counts of 0.
+    Roles are compared ignoring case. A planned search without pages has counts of 0, and its
+    `task_name` can name the crawl that is missing.
     """
     planned = (
         pages.sparkSession.range(0, 1, 1, 1)
@@ -139,4 +140,5 @@ def search_coverage(pages: DataFrame, platforms: Sequence[str], roles: Sequence[
         F.max("fetched_at").alias("last_searched"),
     )
     blanks = {"planned": False, "searches": 0, "pages": 0, "results": 0}
-    return planned.join(run, SEARCHED, "full").fillna(blanks)
+    name = F.replace(F.concat_ws(" ", F.lit("search"), *SEARCHED), F.lit(" "), F.lit("_"))
+    return planned.join(run, SEARCHED, "full").fillna(blanks).withColumn("task_name", name)

@@ -59,21 +59,24 @@ def health_report(store: Store, required: Sequence[Table] = REQUIRED_TABLES) ->
     """One row per present or required table: its rows, its columns and OK, Empty or Missing."""
     snapshot = store.snapshot()
     required_names = {table.name for table in required}
-    counts = {table.name: (snapshot.read(table), list(table.columns)) for table in snapshot.tables()}
-    absent = (store.spark.range(0), None)
+    present = {table.name: table for table in snapshot.tables()}
 
     def line(name: str) -> DataFrame:
-        rows, columns = counts.get(name, absent)
-        return rows.agg(
+        if name in present:
+            rows, size = snapshot.read(present[name]), F.count("*")
+            columns = snapshot.column_names(present[name])
+        else:
+            rows, size, columns = store.spark.range(1), F.lit(None), None
+        return rows.select(
             F.lit(name).alias("table_name"),
             F.lit(name in required_names).alias("required"),
-            F.when(F.lit(name in counts), F.count("*")).alias("row_count"),
+            size.cast("bigint").alias("row_count"),
             F.lit(columns).cast("array<string>").alias("column_names"),
         )
 
     count = F.col("row_count")
     status = F.when(count > 0, "OK").when(count == 0, "Empty").otherwise("Missing")
-    lines = map(line, sorted(counts.keys() | required_names))
+    lines = map(line, sorted(present.keys() | required_names))
     return reduce(DataFrame.union, lines).withColumn("status", status)
 
 

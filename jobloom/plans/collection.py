@@ -88,7 +88,8 @@ class Collector:
         opened = open_responses(payloads.where(is_one_of(self.platforms)), self.platforms)
         is_broken = F.col("outcome") == "broken"
         opened = opened.withColumn("body", F.when(is_broken, F.col("body")))
-        judged = judge(unpack(opened, self.platforms), self.gazetteer, self.criteria, self.platforms)
+        listed = unpack(opened, self.platforms)
+        judged = judge(listed, self.gazetteer, self.criteria, self.platforms)
         is_invalid = F.col("reason").isNotNull()
         kept = judged.where(is_broken | is_invalid | F.col("selected")).select(
             *FETCH_ORDER,
@@ -104,8 +105,12 @@ class Collector:
 
     def postings(self, screened: DataFrame, companies: DataFrame) -> DataFrame:
         """The selected postings of known boards, in the canonical shape and with `company_id`."""
-        selected = screened.where(F.col("reason").isNull())
-        canonical = to_canonical(selected, self.pages, self.platforms, keep=["landed_at"])
+        selected, pages = selected_rows(screened), self.pages
+        if pages is not None:
+            # A run needs few of all the pages ever saved; only those are shuffled and cleaned.
+            paged = [platform for platform in self.platforms if platform.description_on_page]
+            pages = pages.join(selected.where(is_one_of(paged)), "url", "left_semi")
+        canonical = to_canonical(selected, pages, self.platforms, keep=["landed_at"])
         return of_known_companies(canonical, companies)
 
 
@@ -133,6 +138,11 @@ def work_list(
     )
 
 
+def selected_rows(screened: DataFrame) -> DataFrame:
+    """The screened rows that are wanted, valid postings."""
+    return screened.where(F.col("reason").isNull())
+
+
 def save_quarantine(transaction: Transaction, screened: DataFrame) -> DataFrame:
     """Set aside the screened rows that have a reason."""
     return transaction.append(QUARANTINE, screened.where(F.col("reason").isNotNull()))
@@ -185,7 +195,7 @@ def company_postings(snapshot: Snapshot, platform: str, company_code: str) -> Da
 
 
 def touch_companies(transaction: Transaction, postings: DataFrame) -> DataFrame:
-    """Move `updated_at` of the boards with postings up to their latest fetch, and return them."""
+    """Move `updated_at` of known boards up to their postings' latest fetch, and return them."""
     boards = postings.groupBy(F.col("company_code").alias("name"), "platform").agg(
         F.max("fetched_at").alias("seen_at")
     )
@@ -226,7 +236,7 @@ def collect(transaction: Transaction, payloads: DataFrame, collector: Collector)
         transaction.spark,
         lambda: save_new_jobs(transaction, postings),
         lambda: save_posting_files(transaction, postings),
-        lambda: touch_companies(transaction, postings),
+        lambda: touch_companies(transaction, selected_rows(screened)),
         lambda: save_quarantine(transaction, screened),
     )
     return collected
@@ -243,17 +253,19 @@ def run_collection(store: Store, payloads: DataFrame, collector: Collector) -> C
 
 
 def export_postings(store: Store, selected: DataFrame) -> DataFrame:
-    """Write the canonical postings of known boards as JSON, and sum up per company what is there."""
+    """Write the canonical postings of known boards as JSON, and sum them up per company."""
     with store.transaction() as transaction:
         postings = of_known_companies(selected, transaction.read(COMPANIES))
         written = save_posting_files(transaction, postings)
         touched = touch_companies(transaction, written).selectExpr("id AS company_id", "updated_at")
         (root,) = transaction.folders(POSTING_FILES)
-    totals = written.groupBy("company_id", "company_code", "platform", "platform_folder", "shard").agg(
+    company = ["company_id", "company_code", "platform"]
+    totals = written.groupBy(*company, *POSTING_FILES.partition_by).agg(
         F.count("*").alias("job_count"),
         F.sum(F.length("description")).alias("description_chars"),
         F.max("published_date").alias("latest_published"),
     )
-    path = F.format_string("%s/platform_folder=%s/shard=%d", F.lit(root), "platform_folder", "shard")
+    folders = (F.concat_ws("=", F.lit(name), name) for name in POSTING_FILES.partition_by)
+    path = F.concat_ws("/", F.lit(root), *folders)
     located = totals.join(touched, "company_id").withColumn("file_path", path)
     return located.drop(*POSTING_FILES.partition_by)

@@ -16,7 +16,6 @@ from jobloom.operators.rows import row_count
 from jobloom.operators.search import MAX_COMPANIES_PER_SEARCH
 from jobloom.plans.administration import highest_id
 from jobloom.schemas import COMPANIES, COMPANY_KEY, Table
-from jobloom.session import side_by_side
 from jobloom.sources.company_lists import COMPANY_CSV
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store, Transaction

@@ -62,7 +62,9 @@ def delete_jobs(store: Store, ids: DataFrame) -> int:
     with store.transaction() as transaction:
         jobs = transaction.read(JOBS)
         before, after = side_by_side(
-            store.spark, jobs.count, lambda: transaction.replace(JOBS, without_ids(jobs, ids)).count()
+            store.spark,
+            jobs.count,
+            lambda: transaction.replace(JOBS, without_ids(jobs, ids)).count(),
         )
     return before - after
 
@@ -97,7 +99,7 @@ def delete(store: Store, table: Table, ids: Ids) -> int:
 
 
 def get_or_create_companies(store: Store, payloads: DataFrame) -> DataFrame:
-    """The company of every fetched board, inserting the missing ones and flagging them `created`."""
+    """The company of every fetched board; missing ones are inserted and flagged `created`."""
     boards = payloads.groupBy(F.col("company_code").alias("name"), "platform").agg(
         F.min("fetched_at").alias("seen_at")
     )

@@ -39,16 +39,17 @@ class WeeklyCollection:
         self, store: Store, payloads: DataFrame, collector: Collector, until: date | None = None
     ):
         self._store = store
-        self._collector = collector
         finished = [date.fromisoformat(week) for week in store.snapshot().progress(_PROGRESS) or {}]
         week = week_of("landed_at")
         pending = payloads.where(~week.isin(finished) & (week < F.lit(until or date.max)))
-        screened = collector.screen(pending).withColumn("week", week)
-        fetches = pending.groupBy(week).agg(F.count_distinct("fetch_id"))
-        self._screened, per_week = side_by_side(
-            store.spark, lambda: materialize(screened, "screened", "week"), fetches.collect
+        self._screened, self._fetches = side_by_side(
+            store.spark,
+            lambda: _stored_by_week(collector.screen(pending), "screened"),
+            lambda: _rows_per_week(pending.select("fetch_id", "landed_at").distinct()),
         )
-        self._fetches: dict[date, int] = dict(sorted(per_week))
+        postings = collector.postings(self._screened, store.read(COMPANIES))
+        self._postings = _stored_by_week(postings, "postings")
+        self._selected = _rows_per_week(self._postings)
 
     def open_weeks(self) -> list[date]:
         """The Mondays of the weeks that are still to be published."""
@@ -59,16 +60,15 @@ class WeeklyCollection:
         """Write a week's descriptions, jobs and record, without publishing them."""
         transaction = self._store.begin()
         screened = self._screened.where(F.col("week") == week)
-        postings = self._collector.postings(screened, transaction.read(COMPANIES))
-        collected, selected, jobs_before, *_ = side_by_side(
+        postings = self._postings.where(F.col("week") == week)
+        collected, jobs_before, *_ = side_by_side(
             transaction.spark,
             lambda: save_new_jobs(transaction, postings),
-            postings.count,
             transaction.read(JOBS).count,
             lambda: touch_companies(transaction, postings),
             lambda: save_quarantine(transaction, screened),
         )
-        added = collected.jobs_added
+        selected, added = self._selected.get(week, 0), collected.jobs_added
         record = {week.isoformat(): [self._fetches[week], selected, added, jobs_before + added]}
         transaction.record(_PROGRESS, (transaction.progress(_PROGRESS) or {}) | record)
         return transaction
@@ -79,6 +79,14 @@ class WeeklyCollection:
             self._store.publish(self.write_week(week))
 
 
+def _stored_by_week(rows: DataFrame, purpose: str) -> DataFrame:
+    return materialize(rows.withColumn("week", week_of("landed_at")), purpose, "week")
+
+
+def _rows_per_week(rows: DataFrame) -> dict[date, int]:
+    return dict(sorted(rows.groupBy(week_of("landed_at")).count().collect()))
+
+
 def finished_runs(store: Store) -> DataFrame:
     """One row per finished week: its fetches, selected postings, new jobs and the jobs after it."""
     records = store.snapshot().progress(_PROGRESS) or {}

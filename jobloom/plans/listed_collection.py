@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.filters import judge
 from jobloom.operators.payloads import BOARD, is_good_fetch, open_responses, unpack
-from jobloom.operators.rows import first_per_group
+from jobloom.operators.rows import first_per_group, skew_join
 from jobloom.plans.collection import Collector
 from jobloom.schemas import Table
 from jobloom.session import side_by_side
@@ -31,7 +31,8 @@ def run_listed_collection(
     records = parse_lines(lines, [platform.name for platform in platforms])
     boards = records.where(F.col("reason").isNull()).select("company_code", "platform").distinct()
 
-    good = open_responses(payloads.join(boards, BOARD, "left_semi"), platforms).where(is_good_fetch())
+    listed = skew_join(payloads, boards, BOARD, "left_semi")
+    good = open_responses(listed, platforms).where(is_good_fetch())
     newest_first = [F.desc("fetched_at"), F.desc("fetch_id")]
     with store.transaction() as transaction:
         latest, _ = side_by_side(
@@ -39,11 +40,13 @@ def run_listed_collection(
             lambda: materialize(first_per_group(good.drop("body"), BOARD, newest_first), "latest"),
             lambda: transaction.replace(SKIPPED_LINES, records.where(F.col("reason").isNotNull())),
         )
-        judged = judge(unpack(latest, platforms), collector.gazetteer, collector.criteria, platforms)
+        postings = unpack(latest, platforms)
+        judged = judge(postings, collector.gazetteer, collector.criteria, platforms)
         written = transaction.replace(RAW_POSTINGS, _as_json_lines(judged.where("wanted")))
 
     owner = F.from_json("value", "platform STRING, company_code STRING").alias("owner")
-    counts = written.select(owner).select("owner.*").groupBy(*BOARD).agg(F.count("*").alias("job_count"))
+    owners = written.select(owner).select("owner.*")
+    counts = owners.groupBy(*BOARD).agg(F.count("*").alias("job_count"))
     return (
         boards.join(latest.select(*BOARD, "fetch_id"), BOARD, "left")
         .join(counts, BOARD, "left")

@@ -58,7 +58,8 @@ _CSV_RECORD = f"^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}$"
 COLLECT_LISTED_COMPANIES = using(
     """
     SELECT company_code, platform, fetch_id, coalesce(kept, 0) AS job_count
-    FROM boards LEFT JOIN latest USING (company_code, platform) LEFT JOIN wanted USING (fetch_id)""",
+    FROM boards LEFT JOIN latest USING (company_code, platform)
+    LEFT JOIN wanted USING (fetch_id)""",
     records=f"""
     SELECT [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
             FOR field IN [regexp_extract(line, '{_CSV_RECORD}', 1),
@@ -136,7 +137,8 @@ POSTING_LIFECYCLE = using(
 )
 
 _POSTING_WINDOW = """WINDOW posting AS (
-    PARTITION BY platform, company_code, platform_job_id ORDER BY fetched_at, fetch_id, posting_no)"""
+    PARTITION BY platform, company_code, platform_job_id
+    ORDER BY fetched_at, fetch_id, posting_no)"""
 _DIFFERENCES = ", ".join(
     f"if({name} IS DISTINCT FROM lag({name}) OVER posting, '{name}', NULL)"
     for name in ("title", "location", "employment", "description")

@@ -53,7 +53,8 @@ def discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_classified_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every link to a platform by its prefix, and export the boards as a CSV list."""
     pages = read_for_parsing(spark, data_dir, SEARCH_PAGES)
-    return export_companies(scratch_store(spark, data_dir), pages).toDF("company", "url", "platform")
+    exported = export_companies(scratch_store(spark, data_dir), pages)
+    return exported.toDF("company", "url", "platform")
 
 
 def get_or_create_companies(spark: SparkSession, data_dir: str) -> DataFrame:

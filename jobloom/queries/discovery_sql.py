@@ -40,7 +40,8 @@ SEARCH_COVERAGE = using(
     """
     SELECT platform, search_role, coalesce(planned, false) AS planned,
            coalesce(searches, 0) AS searches, coalesce(pages, 0) AS pages,
-           coalesce(results, 0)::BIGINT AS results, last_searched
+           coalesce(results, 0)::BIGINT AS results, last_searched,
+           replace('search ' || platform || ' ' || search_role, ' ', '_') AS task_name
     FROM plan FULL JOIN run USING (platform, search_role)""",
     plan=f"""
     SELECT platform, unnest({ROLES}) AS search_role, true AS planned

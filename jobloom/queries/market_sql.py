@@ -99,7 +99,8 @@ COMPANY_IDENTITY_GROUPS = """
         SELECT company_id, [title, description]
         FROM jobs JOIN job_descriptions USING (description_path)
         WHERE length(description) >= 200 AND company_id IN (SELECT id FROM companies)),
-    links AS (SELECT DISTINCT a.id AS source, b.id AS target FROM clues a JOIN clues b USING (clue)),
+    links AS (
+        SELECT DISTINCT a.id AS source, b.id AS target FROM clues a JOIN clues b USING (clue)),
     reach AS (
         SELECT id, id AS reached FROM companies
         UNION

@@ -23,7 +23,7 @@ from jobloom.schemas import (
     OPERATION_LOGS,
     REQUIRED_TABLES,
 )
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_for_parsing, read_input
 from jobloom.sources.store import scratch_store
 
 RECENT_JOBS_PER_COMPANY = """
@@ -86,7 +86,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_update_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all update requests, and return the columns that they can set of every job."""
     store = scratch_store(spark, data_dir, JOBS)
-    outcome = editing.update_jobs(store, read_input(spark, data_dir, JOB_CHANGES))
+    outcome = editing.update_jobs(store, read_for_parsing(spark, data_dir, JOB_CHANGES))
     return outcome.jobs.select("id", *UPDATABLE, "updated")
 
 

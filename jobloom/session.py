@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_BYTES_PER_TASK = 2 << 20
 
 
 def build_session(
@@ -38,13 +39,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(rows: DataFrame) -> int:
     """Partitions for a step that costs far more than the size of its input suggests.
 
-    Adaptive execution merges partitions by bytes, which would leave cores idle in such a step.
+    Adaptive execution merges partitions by bytes, which would leave cores idle in such a step. So
+    it gets every core, and beyond that grows with its input up to the session's partitions.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    ceiling = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(spark.sparkContext.defaultParallelism, min(estimate // _BYTES_PER_TASK, ceiling))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

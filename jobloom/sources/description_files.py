@@ -1,0 +1,28 @@
+"""Descriptions kept as one tiny Parquet file per job, under <platform>/<company>/."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobloom.schemas import DESCRIPTIONS
+
+
+def description_path() -> Column:
+    """The key of a posting's description, which has the form of such a file's path."""
+    parts = F.lower("platform"), "company_code", "platform_job_id"
+    return F.format_string("descriptions/%s/%s/%s.parquet", *parts)
+
+
+def read_description_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read a tree of files with `job_id` and `description` as rows of the descriptions table."""
+    files = spark.read.schema("job_id STRING, description STRING").parquet(f"{root}/*/*")
+    # Spark reports a file's path as a URI, in which a '+' is not a space.
+    folders = F.split(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")), "/")
+    filed = files.select(
+        F.url_decode(F.element_at(folders, -3)).alias("platform"),
+        F.url_decode(F.element_at(folders, -2)).alias("company_code"),
+        F.col("job_id").alias("platform_job_id"),
+        "description",
+    )
+    return DESCRIPTIONS.conform(filed.withColumn("description_path", description_path()))

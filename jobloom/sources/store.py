@@ -3,6 +3,8 @@
 A job writes its results to fresh folders and then publishes one numbered commit file. Readers
 follow the newest commit, so they see all of a job's tables change together or not at all, and a
 job that dies leaves only folders that nobody reads. Nothing is overwritten or deleted.
+Updates and deletes are written as batches of changed rows, which reads apply with a join until the
+table is compacted.
 
     <root>/_commits/000000000007.json
     <root>/<table>/<batch>/part-*.parquet
@@ -26,7 +28,7 @@ from jobloom.sources import files
 from jobloom.sources.inputs import input_path
 from jobloom.sources.scratch import scratch_folder
 
-# A table is rewritten once this many batches of changes wait to be applied on every read.
+# This many batches of changes to a table are folded into one, which keeps its read plan small.
 MAX_CHANGE_BATCHES = 32
 
 
@@ -83,12 +85,25 @@ class Snapshot:
         rows = self._scan(table, entry["rows"])
         if not entry["changes"]:
             return rows
-        changes = self._scan(_change_log(table), entry["changes"])
-        untouched = rows.join(changes, list(table.key), "left_anti").select(*table.columns)
-        if len(entry["changes"]) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("change_no"))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return untouched.union(changes.where("NOT is_delete").select(*table.columns))
+        changed_keys = self._scan(table, entry["changes"])
+        untouched = rows.join(changed_keys, list(table.key), "left_anti").select(*table.columns)
+        current = self._last_changes(table).where("NOT is_delete")
+        return untouched.union(current.select(*table.columns))
+
+    def column_names(self, table: Table) -> list[str]:
+        """The table's columns; for adopted Parquet files, those that the files really have."""
+        entry = self._entry(table)
+        if entry.get("adopted") and table.format == "parquet":
+            return self.spark.read.parquet(entry["rows"][0]).columns
+        return list(table.columns)
+
+    def _last_changes(self, table: Table) -> DataFrame:
+        folders = self._entry(table)["changes"]
+        changes = self._scan(_change_log(table), folders)
+        if len(folders) == 1:
+            return changes
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("change_no"))
+        return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
 
     def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
@@ -124,11 +139,11 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing files the table's content, without copying or ever changing them."""
-        self._commit["tables"][table.name] = _new_entry(table, [path])
+        self._commit["tables"][table.name] = _new_entry(table, [path]) | {"adopted": True}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content."""
-        self.adopt(table, self._write(table, rows))
+        self._commit["tables"][table.name] = _new_entry(table, [self._write(table, rows)])
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -148,9 +163,10 @@ class Transaction(Snapshot):
         if not table.key:
             raise ValueError(f"{table.name} has no key to change rows by")
         self.create(table)
-        if len(self._entry(table)["changes"]) >= MAX_CHANGE_BATCHES:
-            self.replace(table, self.read(table))
         changes = self._entry(table)["changes"]
+        if len(changes) >= MAX_CHANGE_BATCHES:
+            folded = self._last_changes(table).withColumn("change_no", F.lit(0))
+            changes[:] = [self._write(_change_log(table), folded)]
         is_delete = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         marked = rows.withColumns({"change_no": F.lit(len(changes)), "is_delete": is_delete})
         changes.append(self._write(_change_log(table), marked))

@@ -18,7 +18,13 @@ from jobloom.operators.history import RETENTION, identified_postings, merge_span
 from jobloom.operators.payloads import FETCH_ORDER, POSTING_IDENTITY, open_responses
 from jobloom.operators.rows import with_new_ids
 from jobloom.plans.administration import highest_id
-from jobloom.plans.collection import Collector, save_descriptions, save_quarantine, touch_companies
+from jobloom.plans.collection import (
+    Collector,
+    save_descriptions,
+    save_quarantine,
+    selected_rows,
+    touch_companies,
+)
 from jobloom.platforms import STANDARD_PLATFORMS, Platform
 from jobloom.schemas import COMPANIES, JOB_KEY, JOBS, Table
 from jobloom.session import side_by_side
@@ -80,7 +86,7 @@ def collect_stream(payloads: DataFrame, store: Store, collector: Collector) -> D
         side_by_side(
             store.spark,
             lambda: save_jobs(transaction, postings),
-            lambda: touch_companies(transaction, postings),
+            lambda: touch_companies(transaction, selected_rows(screened)),
             lambda: save_quarantine(transaction, screened),
         )
 

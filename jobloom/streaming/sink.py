@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.sources.landing import Landing
@@ -59,6 +60,7 @@ def backfill(
 
     The job is stopped after each delivery and resumes from its checkpoint for the next.
     """
-    for delivery in history.randomSplit([1.0] * deliveries, seed=0):
-        landing.deliver(delivery)
+    turn = F.pmod(F.xxhash64(*landing.table.key), F.lit(deliveries))
+    for delivery in range(deliveries):
+        landing.deliver(history.where(turn == delivery))
         drain(job(landing.stream()))

@@ -13,7 +13,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table of the folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

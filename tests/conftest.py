@@ -54,7 +54,9 @@ def frame(spark):
     def build(schema: Table | str, *rows: tuple | dict):
         columns = StructType.fromDDL(schema if isinstance(schema, str) else schema.ddl)
         records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+        return spark.createDataFrame(
+            pa.Table.from_pylist(records, to_arrow_schema(columns)), columns
+        )
 
     return build
 

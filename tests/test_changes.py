@@ -23,7 +23,9 @@ def test_a_request_is_rejected_whole_with_its_reason(frame):
         '{"compensation": "5"}': "wrong_type_compensation",
         '{"score": true, "title": "fine"}': "wrong_type_score",
     }
-    changes = frame(JOB_CHANGES, *((n, 1, "update", day(0), text) for n, text in enumerate(reasons)))
+    changes = frame(
+        JOB_CHANGES, *((n, 1, "update", day(0), text) for n, text in enumerate(reasons))
+    )
     assert dict(rows(read_requests(changes), "attributes", "reason")) == reasons
 
 

@@ -23,12 +23,16 @@ def test_health_fails_until_the_store_is_set_up(command):
     assert command("health").count("Empty") == 3
 
 
-def test_collecting_with_own_criteria_and_querying_the_result(spark, command, data_dir, expected, tmp_path):
+def test_collecting_with_own_criteria_and_querying_the_result(
+    spark, command, data_dir, expected, tmp_path
+):
     command("init", "--inputs", data_dir)
     said = command("collect", "--inputs", data_dir, "--country", "DE", "--role", "designer")
     last_id = expected("SELECT max(id) FROM jobs")[0][0]
     output = str(tmp_path / "new")
-    command("sql", "SELECT title FROM jobs WHERE id > :id", "--set", f"id={last_id}", "--output", output)
+    command(
+        "sql", "SELECT title FROM jobs WHERE id > :id", "--set", f"id={last_id}", "--output", output
+    )
     titles = [row.title.lower() for row in spark.read.parquet(output).collect()]
     assert said == f"jobs added: {len(titles)}\n"
     assert titles and all("designer" in title for title in titles)

@@ -60,7 +60,9 @@ def test_a_run_inserts_first_sightings_and_a_rerun_nothing(store, fill, frame, c
     assert rows(store.read(COMPANIES), "id", "updated_at") == [(1, day(2)), (2, None)]
     quarantine = rows(store.read(collection.QUARANTINE), "reason", "content")
     assert quarantine[0] == ("broken_response", '{"jobs": [')
-    assert [(reason, json.loads(text)) for reason, text in quarantine[1:]] == [("missing_id", ashby(None))]
+    assert [(reason, json.loads(text)) for reason, text in quarantine[1:]] == [
+        ("missing_id", ashby(None))
+    ]
     assert collection.company_postings(store.snapshot(), "Ashby", "acme").count() == 4
 
     assert collection.run_collection(store, responses, collector).jobs_added == 0
@@ -98,11 +100,13 @@ def test_a_crashed_week_shows_nothing_and_the_restart_finishes_it(
     assert rows(store.read(DESCRIPTIONS), "platform_job_id") == ["a", "b"]
 
 
-def test_listed_boards_are_saved_from_their_latest_good_fetch(spark, store, frame, collector, tmp_path):
+def test_listed_boards_are_saved_from_their_latest_good_fetch(
+    spark, store, frame, collector, tmp_path
+):
     listing = tmp_path / "companies.csv"
     listing.write_text(
-        'Company,URL,Platform\nacme,,Ashby\n"acme","u,v","Ashby"\n"a ""b""",u,Lever\n acme,u,Ashby\n'
-        'acme,u,ashby\n,u,Ashby\nshort,Ashby\nlong,u,Ashby,x\n"stray"x,u,Ashby\n\n'
+        'Company,URL,Platform\nacme,,Ashby\n"acme","u,v","Ashby"\n"a ""b""",u,Lever\n'
+        ' acme,u,Ashby\nacme,u,ashby\n,u,Ashby\nshort,Ashby\nlong,u,Ashby,x\n"stray"x,u,Ashby\n\n'
     )
     wanted = [ashby(None, extra={"pay": 1.5}), ashby("a")]
     responses = frame(
@@ -113,7 +117,9 @@ def test_listed_boards_are_saved_from_their_latest_good_fetch(spark, store, fram
     )
     lines = read_list_files(spark, str(listing))
     boards = listed_collection.run_listed_collection(store, lines, responses, collector)
-    assert rows(boards) == [(" acme", "Ashby", None, 0), ('a "b"', "Lever", None, 0), ("acme", "Ashby", 2, 2)]
+    assert rows(boards) == [
+        (" acme", "Ashby", None, 0), ('a "b"', "Lever", None, 0), ("acme", "Ashby", 2, 2)
+    ]
     saved = rows(store.read(listed_collection.RAW_POSTINGS), "value")
     assert [json.loads(line)["posting"] for line in saved] == wanted
     assert store.read(listed_collection.SKIPPED_LINES).where("reason = 'malformed'").count() == 4
@@ -188,7 +194,9 @@ def test_only_good_fetches_miss_or_close_a_posting(frame):
 def test_a_return_to_earlier_values_is_a_new_version(frame):
     edited = ashby("a", location=None, descriptionHtml="")
     seen = [(0, ashby("a")), (1, ashby("a")), (1.5, edited), (3, edited), (4, ashby("a"))]
-    responses = frame(PAYLOADS, *(fetch(n, [posting], at=at) for n, (at, posting) in enumerate(seen)))
+    responses = frame(
+        PAYLOADS, *(fetch(n, [posting], at=at) for n, (at, posting) in enumerate(seen))
+    )
     assert rows(history.versions(responses), "version_no", "changed", "valid_from", "valid_to") == [
         (1, [], day(0), day(1.5)),
         (2, ["location", "description"], day(1.5), day(4)),

@@ -67,7 +67,8 @@ def test_a_notice_is_left_only_when_a_company_is_new(store, fill, frame):
 
     news = [search_page(2, 1, "new", at=2), search_page(3, 1, "new", at=1, search_role="Analyst")]
     discovery.report_discovery(store, frame(SEARCH_PAGES, old_news, *news), day(0))
-    assert [row.value for row in store.read(discovery.DISCOVERY_NOTICES).collect() if row.value] == [
+    notice = store.read(discovery.DISCOVERY_NOTICES).collect()
+    assert [row.value for row in notice if row.value] == [
         "Job board discovery of 2025-03-03",
         "Companies added: 1",
         "Companies updated: 3",
@@ -79,8 +80,12 @@ def test_a_notice_is_left_only_when_a_company_is_new(store, fill, frame):
 
 def test_links_are_classified_by_every_pattern_whichever_search_found_them(store, frame):
     other = search_page(2, 1, platform="Other", url_pattern="https://o.example")
-    stray = search_page(3, 1, html=result_block("https://o.example/b,c/2") + result_block("https://o.example/b,c/1"))
-    exported = discovery.export_companies(store, frame(SEARCH_PAGES, search_page(1, 1, "a"), other, stray))
+    stray = search_page(
+        3, 1, html=result_block("https://o.example/b,c/2") + result_block("https://o.example/b,c/1")
+    )
+    exported = discovery.export_companies(
+        store, frame(SEARCH_PAGES, search_page(1, 1, "a"), other, stray)
+    )
     assert rows(exported) == [
         ("a", "https://jobs.lever.example/a", "Lever"),
         ("b,c", "https://o.example/b,c/1", "Other"),
@@ -89,7 +94,9 @@ def test_links_are_classified_by_every_pattern_whichever_search_found_them(store
 
 def test_get_or_create_returns_the_same_ids_on_a_rerun(store, fill, frame):
     fill(COMPANIES, company(1), company(2, "unfetched"))
-    fetched = frame(PAYLOADS, fetch(1, []), fetch(2, None, "Other", at=3), fetch(3, None, "Other", at=2))
+    fetched = frame(
+        PAYLOADS, fetch(1, []), fetch(2, None, "Other", at=3), fetch(3, None, "Other", at=2)
+    )
     first, second = (editing.get_or_create_companies(store, fetched) for _ in range(2))
     assert rows(first, "platform", "updated_at", "created") == [
         ("Ashby", None, False),

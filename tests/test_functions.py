@@ -105,7 +105,7 @@ def test_result_hrefs(apply):
         '<a href="outside">' + result_block("one") + result_block(""): ["one", ""],
         '<article data-testid="ad"><a href="ad"></a></article>': [],
         '<article class="wide" data-testid="result">\n<abbr href="no"></article>': [None],
-        '<article data-testid="result"><a id="1"><a data-href="no" href="b&amp;"></article>': ["b&amp;"],
+        '<article data-testid="result"><a id="1"><a x-href="no" href="&lt;"></article>': ["&lt;"],
         result_block("one") + '<article data-testid="result"><a href="cut off">': ["one"],
     }
     assert apply(links.result_hrefs, cases) == cases
@@ -117,7 +117,9 @@ def test_board_slug(apply):
         f"{PREFIX}/acme?src=web": "acme?src=web",
         f"{PREFIX}.org/acme": "acme",
     }
-    cases |= dict.fromkeys([None, PREFIX, f"{PREFIX}/", f"{PREFIX}//acme", f"{PREFIX.upper()}/acme"])
+    cases |= dict.fromkeys(
+        [None, PREFIX, f"{PREFIX}/", f"{PREFIX}//acme", f"{PREFIX.upper()}/acme"]
+    )
     assert apply(lambda href: links.board_slug(href, F.lit(PREFIX)), cases) == cases
 
 

@@ -34,7 +34,10 @@ def trades(frame):
     generator = random.Random(4)
     titles = [generator.choice(list(TRADES)) for _ in range(91)]
     texts = [" ".join(generator.sample(TRADES[title], 3)) for title in titles[:-1]] + [None]
-    jobs = (job(n, title=t, description_path=str(n), published_date=day(n)) for n, t in enumerate(titles))
+    jobs = (
+        job(number, title=title, description_path=str(number), published_date=day(number))
+        for number, title in enumerate(titles)
+    )
     filed = (description(str(number), text) for number, text in enumerate(texts))
     return frame(JOBS, *jobs), frame(DESCRIPTIONS, *filed), titles, texts
 
@@ -65,7 +68,8 @@ def test_pay_estimates_beat_the_median(spark, large_data_dir):
 
 def test_the_labels_of_predicted_rows_play_no_part(trades):
     jobs, descriptions, *_ = trades
-    retitled = jobs.withColumn("title", jobs.id.cast("string")).where("id >= 60").union(jobs.where("id < 60"))
+    later = jobs.where("id >= 60").withColumn("title", jobs.id.cast("string"))
+    retitled = jobs.where("id < 60").union(later)
     honest, tampered = (
         dict(rows(predictions.predict_role(given, descriptions, day(60)), "job_id", "probability"))
         for given in (jobs, retitled)
@@ -76,7 +80,9 @@ def test_the_labels_of_predicted_rows_play_no_part(trades):
 
 def test_models_with_nothing_to_learn_still_answer(frame, trades):
     jobs, descriptions, *_ = trades
-    assert set(rows(predictions.predict_full_time(jobs, descriptions, day(60)), "probability")) == {0.5}
+    assert set(rows(predictions.predict_full_time(jobs, descriptions, day(60)), "probability")) == {
+        0.5
+    }
     one_class = predictions.predict_role(jobs, descriptions, day(60), roles=["astronaut"])
     assert set(rows(one_class, "probability", "predicted")) == {(0, False)}
     pay = rows(predictions.predict_pay(jobs, frame(GAZETTEER), day(60)), "predicted_pay")
@@ -94,7 +100,8 @@ def test_clusters_are_tight_by_exactly_computed_vectors(spark, data_dir, expecte
     clusters = dict(learning.cluster_descriptions(spark, data_dir).collect())
     held = expected(keywords_sql.TERM_STATISTICS).to_pandas()
     documents = held.groupby("term").term.transform("size")
-    held = held.assign(weight=np.log(len(clusters) / documents))[documents.between(5, len(clusters) - 1)]
+    held["weight"] = np.log(len(clusters) / documents)
+    held = held[documents.between(5, len(clusters) - 1)]
     matrix = held.pivot(index="description_path", columns="term", values="weight").fillna(0)
     assert set(matrix.index) == {path for path, cluster in clusters.items() if cluster is not None}
 
@@ -127,7 +134,9 @@ def test_related_skills_match_without_an_equal_term(frame, trades):
     matches = rows(semantic.semantic_matches(jobs, descriptions, resumes, limit=18))
     trades_found = {(resume_id, titles[job_id]) for resume_id, _, job_id, _ in matches}
     assert len(matches) == 36 and trades_found == {(1, "Baker"), (2, "Data Engineer")}
-    assert any("yeast" not in texts[job_id] for resume_id, _, job_id, _ in matches if resume_id == 1)
+    assert any(
+        "yeast" not in texts[job_id] for resume_id, _, job_id, _ in matches if resume_id == 1
+    )
 
 
 def test_nothing_to_match_gives_no_rows(frame, trades):

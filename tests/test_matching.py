@@ -14,7 +14,9 @@ def keyword_sets(count, seed):
     generator = random.Random(seed)
     words = [f"k{number}" for number in range(40)]
     weights = [1 / (number + 1) for number in range(40)]
-    sets = [set(generator.choices(words, weights, k=generator.randint(1, 14))) for _ in range(count)]
+    sets = [
+        set(generator.choices(words, weights, k=generator.randint(1, 14))) for _ in range(count)
+    ]
     return dict(enumerate([*sets, *[sets[0]] * (count // 2), set(), {f"only{seed}"}]))
 
 
@@ -84,7 +86,8 @@ def test_one_side_alone_matches_nothing(documents):
 
 
 def test_one_resume_is_scored_against_every_job(frame):
-    jobs = frame("job_id bigint, keywords array<string>", (1, ["data", "sql"]), (2, ["data engineer"]), (3, []))
+    lists = [["data", "sql"], ["data engineer"], []]
+    jobs = frame("job_id bigint, keywords array<string>", *enumerate(lists, start=1))
     schema = "resume_id bigint, keywords array<string>"
     assert rows(matching.match_one(jobs, frame(schema, (7, ["data"])))) == [
         (1, 7, 2, 1, 0.5),

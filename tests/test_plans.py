@@ -35,7 +35,7 @@ def test_tokens_never_cross_the_network_and_text_is_cleaned_once(spark, data_dir
     plan = plan_of(keywords.keyword_candidates(spark, data_dir))
     assert shuffles(plan) == 1
     assert plan.rindex("Generate") < plan.index("Exchange")
-    assert plan.count("(?U)") == 1
+    assert plan.count("(?U)") == plan.count("lower(") == 1
 
 
 def test_all_platforms_share_one_scan_and_a_filter_parses_nothing_again(spark, data_dir):
@@ -53,4 +53,6 @@ def test_the_scoring_queue_reads_only_waiting_jobs(spark, data_dir):
 
 
 def test_log_tails_are_cut_before_the_shuffle(spark, data_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(store.recent_log_lines(spark, data_dir)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", plan_of(store.recent_log_lines(spark, data_dir))
+    )

@@ -72,7 +72,9 @@ def test_the_first_reason_counts_and_workable_needs_no_id(frame):
         ashby("c", publishedAt=""),
         ashby("", title="", jobUrl=""),
     ]
-    responses = frame(PAYLOADS, fetch(1, listed), fetch(2, [{"title": "t", "url": "u"}], "Workable"))
+    responses = frame(
+        PAYLOADS, fetch(1, listed), fetch(2, [{"title": "t", "url": "u"}], "Workable")
+    )
     found = rows(payloads.raw_postings(responses), "fetch_id", "posting_no", "reason")
     reasons = [reason for *_, reason in found]
     assert reasons == ["missing_id", "missing_title", "missing_url", "bad_date", None, None]
@@ -110,8 +112,9 @@ def verdicts(frame, judge, cases):
 
 
 def test_each_platform_has_its_own_location_rule(frame, gazetteer):
+    address = {"postalAddress": {"addressCountry": "USA"}}
     cases = [
-        ("Ashby", {"location": "Berlin", "address": {"postalAddress": {"addressCountry": "USA"}}}, True),
+        ("Ashby", {"location": "Berlin", "address": address}, True),
         ("Ashby", {"location": "REMOTE AUSTRIA"}, True),
         ("Ashby", {"location": "remote united states"}, False),
         ("Ashby", {"location": "Austin "}, False),
@@ -173,7 +176,9 @@ def test_a_declared_platform_works_next_to_the_standard_ones(frame, gazetteer):
     items = [item | {"sites": [{"address": {"town": town}}]} for town in ("Austin", "Berlin")]
     body = json.dumps({"page": {"items": items}})
     responses = frame(PAYLOADS, fetch(1, body, "Extra"), fetch(2, [ashby("a")]))
-    selected = canonical.select_postings(responses, gazetteer, platforms=(*STANDARD_PLATFORMS, extra))
+    selected = canonical.select_postings(
+        responses, gazetteer, platforms=(*STANDARD_PLATFORMS, extra)
+    )
     assert rows(selected, "platform", "platform_job_id", "location", "compensation") == [
         ("Ashby", "a", "Remote US", "-1"),
         ("Extra", "1", "Austin", "5"),
@@ -210,4 +215,6 @@ def test_near_miss_titles(frame):
 
 def test_known_locations_come_in_two_classes(gazetteer):
     known = locations.known_locations(gazetteer, "DE")
-    assert rows(known, "location", "in_country") == [("Austin", False), ("Berlin", True), ("USA", False)]
+    assert rows(known, "location", "in_country") == [
+        ("Austin", False), ("Berlin", True), ("USA", False)
+    ]

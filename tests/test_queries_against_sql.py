@@ -51,7 +51,11 @@ def test_query_equals_its_statement(spark, data_dir, expected, query, statement)
 @pytest.mark.parametrize(
     ("query", "statement", "is_new"),
     [
-        (discovery.discover_companies, discovery_sql.COMPANIES_AFTER_DISCOVERY, "outcome = 'added'"),
+        (
+            discovery.discover_companies,
+            discovery_sql.COMPANIES_AFTER_DISCOVERY,
+            "outcome = 'added'",
+        ),
         (discovery.get_or_create_companies, discovery_sql.COMPANIES_OF_FETCHED_BOARDS, "created"),
         (streams.stream_upsert_companies, streams_sql.SIGHTED_COMPANIES, "is_new"),
     ],

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobloom.operators import firms, graphs
-from jobloom.operators.rows import in_sequence, numbered_by_id, with_new_ids
+from jobloom.operators.rows import in_sequence, numbered_by_id, skew_join, with_new_ids
 from jobloom.schemas import COMPANIES, DESCRIPTIONS, JOBS
 from tests.samples import company, description, job, rows
 
@@ -55,6 +55,23 @@ def test_new_ids_are_unique_and_independent_of_the_partitioning(spark):
     assert once.exceptAll(again).isEmpty()
 
 
+def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark):
+    session = spark.newSession()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    events = session.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    sized = skew_join(events, events.groupBy("key").count(), "key")
+    totals = sized.groupBy("key").agg(F.max(F.col("id") + F.col("count")))
+    assert dict(totals.collect())[-1] == 59_999 + 40_000
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_a_star_and_loose_pairs(frame):
     generator = random.Random(9)
     nodes = generator.sample(range(10_000), 500)
@@ -86,14 +103,18 @@ def test_graphs_without_edges(frame):
 
 
 def test_firms_are_linked_by_name_or_by_a_long_identical_job(frame):
-    names = {1: "Acme", 2: "acme", 3: "renamed", 4: "short text", 5: "other title", 6: "via unknown"}
+    names = {
+        1: "Acme", 2: "acme", 3: "renamed", 4: "short text", 5: "other title", 6: "via unknown"
+    }
     companies = frame(COMPANIES, *(company(n, name, f"P{n % 2}") for n, name in names.items()))
     texts = {"long": "x" * 200, "copy": "x" * 200, "short": "x" * 199, "else": "y" * 200}
     descriptions = frame(DESCRIPTIONS, *(description(*pair) for pair in texts.items()))
-    posted = [(2, "long"), (3, "copy"), (3, "short"), (4, "short"), (9, "long"), (9, "else"), (6, "else")]
+    posted = [
+        (2, "long"), (3, "copy"), (3, "short"), (4, "short"), (9, "long"), (9, "else"), (6, "else")
+    ]
     jobs = frame(
         JOBS,
-        *(job(n, company_id=owner, description_path=path) for n, (owner, path) in enumerate(posted)),
+        *(job(n, company_id=by, description_path=path) for n, (by, path) in enumerate(posted)),
         job(99, company_id=5, description_path="long", title="Designer"),
     )
     assert rows(firms.firm_groups(companies, jobs, descriptions)) == [

@@ -3,6 +3,8 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from jobloom.operators import lookup
@@ -11,6 +13,7 @@ from jobloom.plans import administration, editing
 from jobloom.schemas import APPLICATIONS, COMPANIES, COMPANY_KEY, DESCRIPTIONS, JOBS, Table
 from jobloom.sources import store as store_module
 from jobloom.sources.company_lists import COMPANY_CSV
+from jobloom.sources.description_files import read_description_files
 from jobloom.sources.store import MissingTablesError, Store, WriteConflictError
 from tests.samples import company, day, description, job, rows
 
@@ -39,7 +42,7 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, store, frame):
     assert store.unused_folders() == second.folders(NOTES)
 
 
-def test_changes_apply_in_order_across_a_compaction(store, fill, frame, monkeypatch):
+def test_changes_apply_in_order_and_are_folded_without_a_rewrite(store, fill, frame, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_BATCHES", 3)
     fill(NOTES, (1, "a"), (2, "b"), (3, "c"))
     before = store.snapshot()
@@ -53,7 +56,8 @@ def test_changes_apply_in_order_across_a_compaction(store, fill, frame, monkeypa
         with store.transaction() as transaction:
             getattr(transaction, action)(NOTES, frame(NOTES, row))
         assert rows(store.read(NOTES)) == wanted
-    assert len(store.snapshot().folders(NOTES)) == 2
+    base, _folded, _newest = store.snapshot().folders(NOTES)
+    assert [base] == before.folders(NOTES)
     assert rows(before.read(NOTES), "text") == ["a", "b", "c"]
 
 
@@ -69,19 +73,47 @@ def test_csv_and_json_keep_every_character(store, fill):
 
 def test_compaction_replaces_the_table_and_keeps_odd_partition_values(store, fill, frame):
     fill(DESCRIPTIONS, description("stale", "gone after the rerun"))
-    wanted = [description(f"p{n}", None, name) for n, name in enumerate(["", "007", "a%/b", "A", "a"])]
+    wanted = [
+        description(f"p{n}", None, name) for n, name in enumerate(["", "007", "a%/b", "A", "a"])
+    ]
     administration.compact(store, DESCRIPTIONS, frame(DESCRIPTIONS, *wanted))
     assert rows(store.read(DESCRIPTIONS)) == wanted
     (folder,) = store.snapshot().folders(DESCRIPTIONS)
     assert len(list(Path(folder).glob("platform=*"))) == 5
 
 
+def test_a_tree_of_one_file_per_job_can_be_imported(spark, tmp_path):
+    for board, job_id, text in [("a%20b", "1", "<p>One</p>"), ("_c+d é", "x-2", None)]:
+        folder = tmp_path / "tree" / "ashby" / board
+        folder.mkdir(parents=True)
+        columns = {"job_id": [job_id], "description": pa.array([text], pa.string())}
+        pq.write_table(pa.table(columns), folder / f"{job_id}.parquet")
+    assert rows(read_description_files(spark, str(tmp_path / "tree"))) == [
+        ("descriptions/ashby/_c+d é/x-2.parquet", "ashby", "_c+d é", "x-2", None),
+        ("descriptions/ashby/a%20b/1.parquet", "ashby", "a%20b", "1", "<p>One</p>"),
+    ]
+
+
+def test_adopted_files_are_reported_as_they_are_and_never_changed(store, frame, tmp_path):
+    source = tmp_path / "notes.parquet"
+    pq.write_table(pa.table({"text": ["a"], "id": [1], "extra": [True]}), source)
+    original = source.read_bytes()
+    store.adopt_inputs(str(tmp_path), [NOTES, JOBS])
+    assert rows(administration.health_report(store, []), "column_names") == [
+        ["text", "id", "extra"]
+    ]
+    editing.update(store, NOTES, 1, text="b")
+    assert rows(administration.compact(store, NOTES)) == [(1, "b")]
+    assert source.read_bytes() == original
+
+
 def test_creating_tables_twice_keeps_their_rows_and_defaults_fill_nulls(store, frame):
     assert administration.create_tables(store) == ["companies", "jobs", "applications"]
     loaded = frame(JOBS, job(1), job(2, employment_type="", score=0.5))
     administration.load_rows(store, [(JOBS, loaded)], day(0))
     assert administration.create_tables(store) == []
-    assert rows(store.read(JOBS), "id", "employment_type", "compensation", "score", "published_date") == [
+    defaulted = ["employment_type", "compensation", "score", "published_date"]
+    assert rows(store.read(JOBS), "id", *defaulted) == [
         (1, "IDK", -1, -1, day(0)),
         (2, "", -1, 0.5, day(0)),
     ]
@@ -125,7 +157,9 @@ def test_single_rows_can_be_inserted_updated_and_deleted(store, fill, frame):
 
 
 def test_finding_rows(frame):
-    given = frame(APPLICATIONS, (3, None, "", day(0)), (2, None, None, day(1)), (1, 7, None, day(0)))
+    given = frame(
+        APPLICATIONS, (3, None, "", day(0)), (2, None, None, day(1)), (1, 7, None, day(0))
+    )
     assert rows(lookup.find(given, status=None), "id") == [1, 2]
     assert rows(lookup.find(given, job_id=None, applied_date=day(0)), "id") == [3]
     assert rows(lookup.find_first(given, job_id=None), "id") == [2]

@@ -33,7 +33,9 @@ def deliver(spark, frame, store, tmp_path):
     return run
 
 
-def test_a_late_earlier_sighting_corrects_only_what_the_stream_inserted(store, fill, frame, deliver):
+def test_a_late_earlier_sighting_corrects_only_what_the_stream_inserted(
+    store, fill, frame, deliver
+):
     def collect(stream, target):
         return postings.collect_stream(stream, target, Collector(frame(GAZETTEER)))
 
@@ -47,7 +49,9 @@ def test_a_late_earlier_sighting_corrects_only_what_the_stream_inserted(store, f
     ids = rows(store.read(JOBS), "id")
     deliver(PAYLOADS, collect, sighting(1, at=5), sighting(2, at=2))
     deliver(PAYLOADS, collect, sighting(3, at=3))
-    assert rows(store.read(JOBS), "id", "title") == list(zip(ids, ["Data Engineer", "Data Engineer 2"]))
+    assert rows(store.read(JOBS), "id", "title") == list(
+        zip(ids, ["Data Engineer", "Data Engineer 2"])
+    )
     assert rows(store.read(DESCRIPTIONS), "description") == ["day 2"]
 
 
@@ -65,7 +69,9 @@ def test_a_late_sighting_joins_two_episodes(store, deliver):
 
 def test_first_sightings_mute_repeats_within_the_retention(spark, deliver, tmp_path):
     def alerts(stream, _store):
-        folders = {"path": str(tmp_path / "alerts"), "checkpointLocation": str(tmp_path / "progress")}
+        folders = {
+            "path": str(tmp_path / "alerts"), "checkpointLocation": str(tmp_path / "progress")
+        }
         return postings.first_sightings(stream).writeStream.format("parquet").options(**folders)
 
     deliver(PAYLOADS, alerts, fetch(1, [ashby("a"), ashby("a")]))
@@ -94,7 +100,9 @@ def test_a_repeated_page_counts_once_and_a_late_one_turns_no_time_back(store, fi
     page = search_page(1, 2, "new", "new", at=5)
     deliver(SEARCH_PAGES, companies.discovery_stream, page)
     deliver(SEARCH_PAGES, companies.discovery_stream, page, search_page(1, 1, "new", at=1))
-    assert rows(companies.sighted_companies(store), "name", "updated_at", "sightings", "is_new") == [
+    assert rows(
+        companies.sighted_companies(store), "name", "updated_at", "sightings", "is_new"
+    ) == [
         ("new", day(5), 3, True),
         ("unseen", None, 0, False),
     ]
@@ -116,5 +124,7 @@ def test_late_requests_yield_to_newer_ones_and_a_delete_is_final(store, fill, de
     deliver(JOB_CHANGES, jobs.change_stream, newer, (2, 2, "delete", day(0), None), broken)
     older = (4, 1, "update", day(1), '{"title": "older", "score": 1, "location": "Oslo"}')
     deliver(JOB_CHANGES, jobs.change_stream, older, (5, 2, "update", day(9), "{}"), broken)
-    assert rows(store.read(JOBS), "id", "title", "score", "location") == [(1, "newer", None, "Oslo")]
+    assert rows(store.read(JOBS), "id", "title", "score", "location") == [
+        (1, "newer", None, "Oslo")
+    ]
     assert rows(store.read(REJECTED_CHANGES), "change_id") == [3]
