@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -21,10 +22,11 @@ from jobloom.plans.listed_collection import run_listed_collection
 from jobloom.platforms import Criteria
 from jobloom.schemas import DESCRIPTIONS, JOB_CHANGES, PAYLOADS, RESUMES, SEARCH_PAGES, Table
 from jobloom.session import build_session
-from jobloom.sources.company_lists import read_list_files
-from jobloom.sources.description_files import read_description_files
+from jobloom.sources.board_folders import read_description_files
+from jobloom.sources.files import read_lines
 from jobloom.sources.inputs import read_for_parsing
 from jobloom.sources.landing import Landing
+from jobloom.sources.operation_log import LINE_FORMAT
 from jobloom.sources.store import MissingTablesError, Store
 from jobloom.streaming import companies, jobs, postings
 from jobloom.streaming.sink import drain
@@ -61,8 +63,7 @@ class Commands:
 
     def health(self) -> DataFrame:
         """List the tables with their rows; fails if a required one is missing."""
-        administration.require_tables(self.store)
-        return administration.health_report(self.store)
+        return administration.check_health(self.store)
 
     def discover(self) -> DataFrame:
         """Add and refresh companies from saved search pages."""
@@ -83,7 +84,7 @@ class Commands:
 
     def collect_listed(self) -> DataFrame:
         """Save the raw wanted postings of the boards in CSV lists."""
-        lines = read_list_files(self.spark, self.options.lists)
+        lines = read_lines(self.spark, self.options.lists)
         return run_listed_collection(self.store, lines, self._input(PAYLOADS), self._collector())
 
     def score(self) -> str:
@@ -200,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format=LINE_FORMAT)
+    logging.getLogger("jobloom").setLevel(logging.INFO)
     try:
         result = options.method(Commands(build_session(), options))
     except MissingTablesError as missing:

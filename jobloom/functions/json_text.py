@@ -17,8 +17,8 @@ _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _PLAIN_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
-# Far cheaper than stepping over strings, and it spares most documents that work.
-_MAY_HOLD_OTHER_NUMBER = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE][-+0-9eE]+)\s*[,}\]]"
+# One quick look that spares most documents the marking.
+_MAY_NEED_SHIELD = r'[:,\[]\s*(?:"\{|(?:-0|-?[0-9]+[.eE][-+0-9eE]+)\s*[,}\]])'
 _SHIELDED = rf'"{_SHIELD}([-+.0-9eE]++){_SHIELD}"|{_SHIELD}'
 
 
@@ -46,8 +46,8 @@ def shield_literals(text: Column) -> Column:
     can no longer be told from an object.
     """
     numbers_marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
-    marked = F.when(text.rlike(_MAY_HOLD_OTHER_NUMBER), numbers_marked).otherwise(text)
-    return F.replace(marked, F.lit('"{'), F.lit(f'"{_SHIELD}{{'))
+    marked = F.replace(numbers_marked, F.lit('"{'), F.lit(f'"{_SHIELD}{{'))
+    return F.when(text.rlike(_MAY_NEED_SHIELD), marked).otherwise(text)
 
 
 def unshield(text: Column) -> Column:

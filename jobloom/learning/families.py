@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +34,7 @@ def find_families(store: Store, descriptions: DataFrame, families: int = 12) ->
         descriptions, [PATH], "description", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS
     )
     if space.dimensions:
-        k_means = KMeans(
-            k=families, maxIter=MAX_ITERATIONS, tol=1e-2, seed=0, predictionCol="cluster"
-        )
-        assigned = k_means.fit(space.vectors).transform(space.vectors)
+        assigned = _fit(space.vectors, families).transform(space.vectors)
     else:
         assigned = space.vectors.withColumn("cluster", F.lit(None))
     with store.transaction() as transaction:
@@ -46,6 +43,16 @@ def find_families(store: Store, descriptions: DataFrame, families: int = 12) ->
     return descriptions.select(PATH).join(clusters, PATH, "left")
 
 
+def _fit(vectors: DataFrame, families: int) -> KMeansModel:
+    """Copies count as one weighted point, so the starting centres all differ.
+
+    They are drawn evenly: among sparse vectors, preferring far points only picks outliers.
+    """
+    k_means = KMeans(k=families, initMode="random", seed=0, maxIter=MAX_ITERATIONS, tol=0.01)
+    points = vectors.groupBy("features").count()
+    return k_means.setWeightCol("count").setPredictionCol("cluster").fit(points)
+
+
 def _describe(clusters: DataFrame, space: TermVectors) -> DataFrame:
     mass = (
         space.arrays.join(clusters, PATH)

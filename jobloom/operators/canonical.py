@@ -15,7 +15,7 @@ from jobloom.operators.rows import first_per_group, skew_join
 from jobloom.platforms import STANDARD_PLATFORMS, Criteria, Platform
 from jobloom.platforms.spec import is_one_of, per_platform
 from jobloom.schemas import FULL_TIME, JOB_KEY, POSTINGS, UNKNOWN_PAY, UNSCORED
-from jobloom.sources.description_files import description_path
+from jobloom.sources.board_folders import description_path
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

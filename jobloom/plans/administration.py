@@ -48,13 +48,6 @@ def highest_id(snapshot: Snapshot, table: Table) -> int:
     return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
 
-def require_tables(store: Store, tables: Sequence[Table] = REQUIRED_TABLES) -> None:
-    """Raise MissingTablesError, naming them all, if the store lacks required tables."""
-    snapshot = store.snapshot()
-    if missing := [table.name for table in tables if not snapshot.has(table)]:
-        raise MissingTablesError(missing)
-
-
 def health_report(store: Store, required: Sequence[Table] = REQUIRED_TABLES) -> DataFrame:
     """One row per present or required table: its rows, its columns and OK, Empty or Missing."""
     snapshot = store.snapshot()
@@ -80,6 +73,14 @@ def health_report(store: Store, required: Sequence[Table] = REQUIRED_TABLES) ->
     return reduce(DataFrame.union, lines).withColumn("status", status)
 
 
+def check_health(store: Store, required: Sequence[Table] = REQUIRED_TABLES) -> DataFrame:
+    """Return the health report, or raise MissingTablesError naming all that the store lacks."""
+    snapshot = store.snapshot()
+    if missing := [table.name for table in required if not snapshot.has(table)]:
+        raise MissingTablesError(missing)
+    return health_report(store, required)
+
+
 def run_sql(store: Store, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL over the store's tables. `:name` stands for a parameter, which is bound as a value.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from jobloom.operators.scoring import KEYWORDS_FOR_FULL_SCORE, keyword_score, wa
 from jobloom.schemas import DESCRIPTIONS, JOBS, Table
 from jobloom.sources.store import Store, Transaction
 
+log = logging.getLogger(__name__)
+
 JOB_KEYWORDS = Table(
     "job_keywords",
     {
@@ -53,8 +56,9 @@ def score_waiting_jobs(
     scores = keywords.select(
         F.col("job_id").alias("id"), keyword_score("keywords", full_at).alias("score")
     )
-    scored = transaction.upsert(JOBS, jobs.drop("score").join(scores, "id"))
-    return Scored(keywords, scored.count())
+    updated = transaction.upsert(JOBS, jobs.drop("score").join(scores, "id")).count()
+    log.info("jobs scored: %d", updated)
+    return Scored(keywords, updated)
 
 
 def run_scoring(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,8 @@ from jobloom.sources.inputs import read_input
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Snapshot, Store, Transaction
 
+log = logging.getLogger(__name__)
+
 # Broken responses (with their body and a null posting_no) and invalid postings (with their JSON).
 QUARANTINE = Table(
     "quarantine",
@@ -225,6 +228,7 @@ def save_new_jobs(transaction: Transaction, postings: DataFrame) -> Collected:
         lambda: transaction.append(JOBS, jobs),
         jobs.count,
     )
+    log.info("jobs added: %d", added)
     return Collected(jobs.select(*KEYS_FIRST, "description"), added)
 
 

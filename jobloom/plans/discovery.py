@@ -36,6 +36,7 @@ DISCOVERY_REPORT = Table(
 # One text file per run that found something new, for a mailer or a chat bot to pick up.
 DISCOVERY_NOTICES = Table("discovery_notices", {"value": "string"}, format="text")
 
+# The wording of one line of the report.
 REPORT_LINE = "Platform: %s, Role: %s, Companies Added: %d, Companies Updated: %d"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -20,6 +21,8 @@ from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 REJECTED_CHANGES = Table(
     "rejected_changes", {**JOB_CHANGES.columns, "reason": "string"}, key=("change_id",)
 )
@@ -54,6 +57,7 @@ def update_jobs(store: Store, changes: DataFrame) -> BulkUpdate:
             lambda: transaction.replace(JOBS, apply_changes(jobs, net)),
             jobs.join(named, "id", "left_semi").count,
         )
+    log.info("jobs matched by updates: %d", matched)
     return BulkUpdate(written.join(named, "id", "left").fillna({"updated": False}), matched)
 
 
@@ -66,6 +70,7 @@ def delete_jobs(store: Store, ids: DataFrame) -> int:
             jobs.count,
             lambda: transaction.replace(JOBS, without_ids(jobs, ids)).count(),
         )
+    log.info("jobs deleted: %d", before - after)
     return before - after
 
 

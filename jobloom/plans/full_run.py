@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.times import run_stamp
 from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.search import MAX_COMPANIES_PER_SEARCH
-from jobloom.plans.administration import highest_id, require_tables
+from jobloom.plans.administration import check_health, highest_id
 from jobloom.plans.analysis import JOB_KEYWORDS, score_waiting_jobs
 from jobloom.plans.collection import Collector, collect
 from jobloom.plans.discovery import find_boards, save_companies, save_report
@@ -19,6 +20,8 @@ from jobloom.schemas import COMPANIES, DESCRIPTIONS, JOBS, UNSCORED
 from jobloom.session import side_by_side
 from jobloom.sources.store import Store, Transaction
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FullRun:
@@ -38,12 +41,15 @@ class FullRun:
 
     def run(self) -> DataFrame:
         """Run the open stages and return, per company, what the whole run did."""
-        require_tables(self.store)
+        for table in check_health(self.store).collect():
+            log.info("%s: %s, %d rows", table.table_name, table.status, table.row_count)
         stages = {"discovery": self._discover, "collection": self._collect, "scoring": self._score}
         for name, stage in stages.items():
-            if self.store.snapshot().progress(self._note(name)) is None:
-                with self.store.transaction() as transaction:
-                    transaction.record(self._note(name), stage(transaction))
+            if self.store.snapshot().progress(self._note(name)) is not None:
+                log.info("%s is already done", name)
+                continue
+            with self.store.transaction() as transaction:
+                transaction.record(self._note(name), stage(transaction))
         return self._summary()
 
     def _note(self, stage: str) -> str:

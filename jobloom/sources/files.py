@@ -37,6 +37,11 @@ def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return rows.fillna("", list(table.partition_by)).select(*table.columns)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per `line` of text files, such as company lists or logs."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def write_files(rows: DataFrame, table: Table, folder: str, append: bool = False) -> None:
     """Write rows in the table's format and layout. Existing files are never replaced."""
     writer = table.conform(rows).write.options(**FORMAT_OPTIONS[table.format])
@@ -50,6 +55,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working folder."""
+    file_system, location = _locate(spark, path)
+    return (location if location.isAbsolute() else file_system.makeQualified(location)).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     file_system, location = _locate(spark, path)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from jobloom.schemas import CORE_TABLES, Table
 from jobloom.sources import files
 from jobloom.sources.inputs import input_path
+from jobloom.sources.operation_log import logged
 from jobloom.sources.scratch import scratch_folder
 
 # This many batches of changes to a table are folded into one, which keeps its read plan small.
@@ -139,7 +140,8 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing files the table's content, without copying or ever changing them."""
-        self._commit["tables"][table.name] = _new_entry(table, [path]) | {"adopted": True}
+        entry = _new_entry(table, [files.absolute(self.spark, path)])
+        self._commit["tables"][table.name] = entry | {"adopted": True}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content."""
@@ -183,7 +185,8 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._root}/{table.name}/{self.version:012d}-{uuid4().hex[:12]}"
-        files.write_files(rows, table, folder)
+        with logged(f"write_{table.name}", folder):
+            files.write_files(rows, table, folder)
         return folder
 
 
@@ -196,7 +199,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = files.absolute(spark, str(root))
         self._known_version = 0
 
     def snapshot(self) -> Snapshot:

@@ -17,7 +17,7 @@ from jobloom.schemas import (
     PAYLOADS,
     SEARCH_PAGES,
 )
-from jobloom.sources.company_lists import read_list_files
+from jobloom.sources.files import read_lines
 from jobloom.sources.store import MissingTablesError
 from tests.samples import ashby, company, day, description, fetch, job, rows, search_page
 
@@ -115,7 +115,7 @@ def test_listed_boards_are_saved_from_their_latest_good_fetch(
         fetch(2, [*wanted, ashby("b", title="Baker")], at=1),
         fetch(3, "<html>", at=2),
     )
-    lines = read_list_files(spark, str(listing))
+    lines = read_lines(spark, str(listing))
     boards = listed_collection.run_listed_collection(store, lines, responses, collector)
     assert rows(boards) == [
         (" acme", "Ashby", None, 0), ('a "b"', "Lever", None, 0), ("acme", "Ashby", 2, 2)

@@ -14,7 +14,7 @@ from tests.comparing import database
 from tests.samples import day, description, job, rows
 
 TRADES = {
-    "Data Engineer": "spark kafka airflow parquet warehouse streaming python scala".split(),
+    "Data Engineer": "spark kafka flink parquet warehouse streaming python scala".split(),
     "Baker": "dough oven yeast pastry sourdough flour croissant icing".split(),
     "Nurse": "ward triage patient dosage clinic bandage shift vitals".split(),
 }

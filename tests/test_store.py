@@ -13,7 +13,6 @@ from jobloom.plans import administration, editing
 from jobloom.schemas import APPLICATIONS, COMPANIES, COMPANY_KEY, DESCRIPTIONS, JOBS, Table
 from jobloom.sources import store as store_module
 from jobloom.sources.company_lists import COMPANY_CSV
-from jobloom.sources.description_files import read_description_files
 from jobloom.sources.store import MissingTablesError, Store, WriteConflictError
 from tests.samples import company, day, description, job, rows
 
@@ -82,18 +81,6 @@ def test_compaction_replaces_the_table_and_keeps_odd_partition_values(store, fil
     assert len(list(Path(folder).glob("platform=*"))) == 5
 
 
-def test_a_tree_of_one_file_per_job_can_be_imported(spark, tmp_path):
-    for board, job_id, text in [("a%20b", "1", "<p>One</p>"), ("_c+d é", "x-2", None)]:
-        folder = tmp_path / "tree" / "ashby" / board
-        folder.mkdir(parents=True)
-        columns = {"job_id": [job_id], "description": pa.array([text], pa.string())}
-        pq.write_table(pa.table(columns), folder / f"{job_id}.parquet")
-    assert rows(read_description_files(spark, str(tmp_path / "tree"))) == [
-        ("descriptions/ashby/_c+d é/x-2.parquet", "ashby", "_c+d é", "x-2", None),
-        ("descriptions/ashby/a%20b/1.parquet", "ashby", "a%20b", "1", "<p>One</p>"),
-    ]
-
-
 def test_adopted_files_are_reported_as_they_are_and_never_changed(store, frame, tmp_path):
     source = tmp_path / "notes.parquet"
     pq.write_table(pa.table({"text": ["a"], "id": [1], "extra": [True]}), source)
@@ -129,7 +116,7 @@ def test_health_names_what_is_missing(store, fill):
         ("notes", False, 1, ["id", "text"], "OK"),
     ]
     with pytest.raises(MissingTablesError, match="applications, jobs"):
-        administration.require_tables(store)
+        administration.check_health(store)
 
 
 def test_sql_parameters_are_values_and_the_sessions_views_survive(spark, store, fill, frame):
