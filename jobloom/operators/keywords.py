@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
-from operator import add, mul
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions import text
@@ -28,20 +26,32 @@ SCORE_DECIMALS = 6
 # place of an id that may be a long path, and so also reach each sort already ordered by document.
 _DOCUMENT = ["doc_no", "lane"]
 _LANE_BITS = 40
-# A token's position holds its sentence's number above this bit and its own number below, so tokens
-# of different sentences are never adjacent.
-_SENTENCE_BIT = 32
-
-_STATISTICS = [
-    "tf",
-    "tf_cap",
-    "tf_acr",
-    "sentence_count",
-    "median_sentence",
-    "left_diversity",
-    "right_diversity",
-]
-_FEATURES = ["casing", "placement", "frequency", "relatedness", "spread", "weight"]
+
+# A term's statistics, from the lists of its occurrences (`seen`), its sentences (`held_by`) and its
+# `left` and `right` neighbours. Most terms come once, and then need no search for repeats.
+_STATISTICS = {
+    "tf": "bigint(size(seen))",
+    "tf_cap": "bigint(size(array_remove(seen.is_capitalised, false)))",
+    "tf_acr": "bigint(size(array_remove(seen.is_acronym, false)))",
+    "sentence_count": "bigint(size(held_by))",
+    "median_sentence": "(held_by[(size(held_by) - 1) DIV 2] + held_by[size(held_by) DIV 2]) / 2",
+    **{
+        f"{side}_diversity": (
+            f"if(size({side}) < 2, size({side}), size(array_distinct({side})) / size({side}))"
+        )
+        for side in ("left", "right")
+    },
+}
+
+# A term's features, from its statistics and the `usual_tf` and `top_tf` of its document.
+_FEATURES = {
+    "casing": "greatest(tf_cap, tf_acr) / (1 + ln(tf))",
+    "placement": "ln(ln(3 + median_sentence))",
+    "frequency": "tf / usual_tf",
+    "relatedness": "1 + (left_diversity + right_diversity) * tf / top_tf",
+    "spread": "sentence_count / sentences_in_doc",
+}
+_WEIGHT = "relatedness * placement / (casing + frequency / relatedness + spread / relatedness)"
 
 
 @dataclass(frozen=True)
@@ -81,17 +91,16 @@ def term_statistics(
     documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per document and term: its frequency, casing, position and variety of context."""
-    tokens = _with_statistics(_occurrences(_placed(documents, id_col, text_col), stop_words))
-    return tokens.where("is_first").select(F.col("doc").alias(id_col), "term", *_STATISTICS)
+    terms = _terms(_placed(documents, id_col, text_col), stop_words, "doc")
+    return terms.select(F.col("doc").alias(id_col), "term", *_STATISTICS)
 
 
 def term_weights(
     documents: DataFrame, id_col: str, text_col: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per document and term: the five features and the `weight` that they give."""
-    tokens = _with_statistics(_occurrences(_placed(documents, id_col, text_col), stop_words))
-    weights = _with_weights(tokens.where("is_first"))
-    return weights.select(F.col("doc").alias(id_col), "term", *_FEATURES)
+    terms = _with_weights(_terms(_placed(documents, id_col, text_col), stop_words, "doc"))
+    return terms.select(F.col("doc").alias(id_col), "term", *_FEATURES, "weight")
 
 
 def keyword_candidates(
@@ -130,6 +139,7 @@ def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
 
 
 def _placed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Spread the documents over the tasks, as `doc` and `html` with their two numbers."""
     lane = F.pmod(F.xxhash64(id_col), F.lit(1 << _LANE_BITS))
     in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("doc"))
     return (
@@ -152,7 +162,6 @@ def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
         .select("*", F.posexplode_outer(F.split("spaced", " ")).alias("index", "token"))
     )
     index, token = F.col("index"), F.col("token")
-    sentence_start = F.shiftleft(F.col("sentence_no").cast("bigint"), _SENTENCE_BIT)
     # Null-safe, or Spark would infer a not-null filter that splits every sentence a second time.
     is_term = text.is_stop_word(F.col("term"), stop_words).eqNullSafe(False)
     return tokens.select(
@@ -160,100 +169,83 @@ def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
         "doc",
         "sentences_in_doc",
         "sentence_no",
-        (sentence_start + index).alias("position"),
+        "index",
         F.get("words", index).alias("term"),
-        F.get("words", index - 1).alias("left"),
-        F.get("words", index + 1).alias("right"),
+        F.coalesce(F.get("words", index - 1), F.lit("")).alias("left"),
+        F.coalesce(F.get("words", index + 1), F.lit("")).alias("right"),
         ((index > 0) & text.is_capitalised(token)).alias("is_capitalised"),
         text.is_acronym(token).alias("is_acronym"),
     ).where(is_term)
 
 
-def _with_statistics(occurrences: DataFrame) -> DataFrame:
-    """Add the statistics of each token's term, and whether it `is_first` of that term.
-
-    A window leaves the tokens in place for the phrases, where a grouping would need a join back.
-    """
-    term = Window.partitionBy(*_DOCUMENT, "term")
-
-    def diversity(side: str) -> Column:
-        distinct = F.size(F.collect_set(side).over(term))
-        return distinct / F.greatest(F.count(side).over(term), F.lit(1))
-
-    count = F.size("held_by")
-    middle = (F.get("held_by", F.shiftright(n, 1)) for n in (count - 1, count))
-    return occurrences.withColumns(
-        {
-            "is_first": F.col("position") == F.min("position").over(term),
-            "tf": F.count("*").over(term),
-            "tf_cap": F.count_if("is_capitalised").over(term),
-            "tf_acr": F.count_if("is_acronym").over(term),
-            "held_by": F.sort_array(F.collect_set("sentence_no").over(term)),
-            "left_diversity": diversity("left"),
-            "right_diversity": diversity("right"),
-        }
-    ).withColumns(
-        {"sentence_count": count.cast("bigint"), "median_sentence": reduce(add, middle) / 2}
+def _terms(placed: DataFrame, stop_words: Collection[str], *keep: str) -> DataFrame:
+    """One row per document and term, with its statistics and the `places` where it stands."""
+    occurrence = F.struct("sentence_no", "index", "left", "right", "is_capitalised", "is_acronym")
+    numbers = "seen.sentence_no"
+    return (
+        _occurrences(placed, stop_words)
+        .groupBy(*_DOCUMENT, "term", "sentences_in_doc", *keep)
+        .agg(F.collect_list(occurrence).alias("seen"))
+        .selectExpr(
+            "*",
+            f"if(size(seen) < 2, {numbers}, sort_array(array_distinct({numbers}))) AS held_by",
+            "array_remove(seen.left, '') AS left",
+            "array_remove(seen.right, '') AS right",
+            "arrays_zip(seen.sentence_no, seen.index) AS places",
+        )
+        .withColumns({name: F.expr(formula) for name, formula in _STATISTICS.items()})
     )
 
 
-def _in_text_order() -> WindowSpec:
-    return Window.partitionBy(*_DOCUMENT).orderBy("position")
-
-
-def _with_weights(tokens: DataFrame) -> DataFrame:
-    # Ordered only so that it shares its sort with the window that forms the phrases.
-    document = _in_text_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tf, relatedness = F.col("tf"), F.col("relatedness")
-    per_term = F.when(F.col("is_first"), tf)
-    usual_tf = F.avg(per_term).over(document) + F.stddev_pop(per_term).over(document)
-    diversity = F.col("left_diversity") + F.col("right_diversity")
-    features = tokens.withColumns(
-        {
-            "casing": F.greatest("tf_cap", "tf_acr") / (1 + F.ln(tf)),
-            "placement": F.ln(F.ln(3 + F.col("median_sentence"))),
-            "frequency": tf / usual_tf,
-            "relatedness": 1 + diversity * tf / F.max(tf).over(document),
-            "spread": F.col("sentence_count") / F.col("sentences_in_doc"),
-        }
+def _with_weights(terms: DataFrame) -> DataFrame:
+    document = Window.partitionBy(*_DOCUMENT)
+    usual_tf = F.avg("tf").over(document) + F.stddev_pop("tf").over(document)
+    return (
+        terms.withColumns({"usual_tf": usual_tf, "top_tf": F.max("tf").over(document)})
+        .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+        .withColumn("weight", F.expr(_WEIGHT))
     )
-    merit = F.col("casing") + F.col("frequency") / relatedness + F.col("spread") / relatedness
-    return features.withColumn("weight", relatedness * F.col("placement") / merit)
-
-
-def _phrases(tokens: DataFrame, settings: KeywordSettings) -> DataFrame:
-    """One row per run of adjacent terms, with the score that it would have if it came only once."""
-    word = F.struct("position", "term", "tf", "weight")
-    steps = range(1, settings.max_terms)
-    ahead = {f"word{step}": F.lead(word, step).over(_in_text_order()) for step in steps}
-    run = [word, *map(F.col, ahead)]
-
-    def phrase(length: int) -> Column:
-        words = run[:length]
-        terms, counts, weights = ([w[name] for w in words] for name in ("term", "tf", "weight"))
-        single_score = reduce(mul, weights) / (1 + reduce(add, weights))
-        is_unbroken = run[length - 1]["position"] == F.col("position") + (length - 1)
-        # A phrase can't come more often than its rarest term, which rules out half of them early.
-        best_case = single_score / F.least(counts[0], *counts)
-        may_pass = is_unbroken & (best_case <= settings.threshold + 10.0**-SCORE_DECIMALS)
-        return F.struct(
-            F.when(may_pass, F.concat_ws(" ", *terms)).alias("keyword"),
-            F.lit(length).alias("term_count"),
-            single_score.alias("single_score"),
-        )
 
+
+def _phrases(terms: DataFrame, settings: KeywordSettings) -> DataFrame:
+    """Put the weighted terms back in text order, and read off each run of adjacent ones."""
+    in_text_order = Window.partitionBy(*_DOCUMENT).orderBy("sentence_no", "index")
+    word = F.struct("sentence_no", "index", "term", "tf", "weight")
+    ahead = {f"w{n}": F.lead(word, n).over(in_text_order) for n in range(1, settings.max_terms)}
     lengths = range(settings.min_terms, settings.max_terms + 1)
-    phrases = tokens.withColumns(ahead).select("*", F.inline(F.array(*map(phrase, lengths))))
-    return phrases.where(F.col("keyword").isNotNull())
+    runs = ", ".join(_phrase_sql(length, settings.threshold) for length in lengths)
+    return (
+        terms.select("*", F.inline_outer("places"))
+        .withColumns({"w0": word, **ahead})
+        .selectExpr("*", f"inline(array({runs}))")
+        .where("keyword IS NOT NULL")
+    )
+
+
+def _phrase_sql(length: int, threshold: float) -> str:
+    """The phrase of the words w0, w1, ... and the score that it would have if it came once."""
+
+    def joined(field: str, separator: str) -> str:
+        return separator.join(f"w{step}.{field}" for step in range(length))
+
+    last = f"w{length - 1}"
+    is_unbroken = f"{last}.sentence_no = sentence_no AND {last}.index = index + {length - 1}"
+    score = f"{joined('weight', ' * ')} / (1 + ({joined('weight', ' + ')}))"
+    # A phrase can't come more often than its rarest term, which rules out half of them early.
+    best_case = f"{score} / least(tf, {joined('tf', ', ')})"
+    may_pass = f"{best_case} <= double('{threshold + 10.0**-SCORE_DECIMALS}')"
+    keyword = f"if({is_unbroken} AND {may_pass}, concat_ws(' ', {joined('term', ', ')}), NULL)"
+    return f"struct({keyword} AS keyword, {length} AS term_count, {score} AS single_score)"
 
 
 def _candidates(placed: DataFrame, settings: KeywordSettings, *keep: str) -> DataFrame:
-    tokens = _with_weights(_with_statistics(_occurrences(placed, settings.stop_words)))
+    """The scored phrases within the threshold; `keep` names columns of `placed` to carry along."""
+    terms = _with_weights(_terms(placed, settings.stop_words, *keep))
     score = F.min("single_score") / F.count("*")
     # Half up by arithmetic; Spark's own rounding would build a decimal from every score's text.
     scale = 10.0**SCORE_DECIMALS
     return (
-        _phrases(tokens, settings)
+        _phrases(terms, settings)
         .groupBy(*_DOCUMENT, *keep, "keyword")
         .agg(
             F.min("term_count").alias("term_count"),

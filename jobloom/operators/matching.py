@@ -121,7 +121,8 @@ def _with_both_lists(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     resumes = documents.where("NOT is_job").selectExpr(
         "id AS resume_id", "keywords AS resume_keywords"
     )
-    return pairs.join(resumes, "resume_id").join(jobs, "job_id")
+    # Keyword lists compress so well that their size on disk would tempt Spark into a broadcast.
+    return pairs.join(resumes, "resume_id").join(jobs.hint("merge"), "job_id")
 
 
 def best_resumes(

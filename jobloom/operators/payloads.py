@@ -38,20 +38,7 @@ def open_responses(
     'broken' when the body isn't JSON of the platform's shape, else 'empty' or 'ok'.
     """
     answered = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    shapes: dict[str, list[Platform]] = {}
-    for platform in platforms:
-        shapes.setdefault(platform.response_schema, []).append(platform)
-
-    documents, lists = {}, []
-    for schema, alike in shapes.items():
-        name = f"_document{len(documents)}"
-        documents[name] = F.when(is_one_of(alike), parse_document(F.col("_json"), schema))
-        response = document_value(F.col(name))
-        listed = F.coalesce(alike[0].posting_list(response), F.array())
-        lists.append(F.when(response.isNotNull(), listed))
-
-    parsed = payloads.withColumn("_json", F.when(answered, shield_literals(F.col("body"))))
-    opened = computed_once(parsed.withColumns(documents), elements=F.coalesce(*lists))
+    shielded = payloads.withColumn("_json", F.when(answered, shield_literals(F.col("body"))))
     count = F.array_size("elements")
     outcome = (
         F.when(~is_one_of(platforms), "unsupported")
@@ -60,11 +47,28 @@ def open_responses(
         .when(answered, "broken")
         .otherwise("failed")
     )
-    return opened.drop("_json", *documents).withColumns(
+    return _with_elements(shielded, platforms).withColumns(
         {"outcome": outcome, "posting_count": F.coalesce(count, F.lit(0))}
     )
 
 
+def _with_elements(payloads: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
+    """Replace `_json` by the texts of its posting list; null if it has the wrong shape."""
+    by_shape: dict[str, list[Platform]] = {}
+    for platform in platforms:
+        by_shape.setdefault(platform.response_schema, []).append(platform)
+
+    documents, lists = {}, []
+    for schema, alike in by_shape.items():
+        name = f"_document{len(documents)}"
+        documents[name] = F.when(is_one_of(alike), parse_document(F.col("_json"), schema))
+        response = document_value(F.col(name))
+        listed = F.coalesce(alike[0].posting_list(response), F.array())
+        lists.append(F.when(response.isNotNull(), listed))
+    opened = computed_once(payloads.withColumns(documents), elements=F.coalesce(*lists))
+    return opened.drop("_json", *documents)
+
+
 def is_good_fetch() -> Column:
     """Whether an opened response tells which postings a board has, even if that is none."""
     return F.col("outcome").isin("ok", "empty")

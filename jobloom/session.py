@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # One board can hold a third of all rows: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Text is several times larger in memory than on disk, which the broadcast check should know.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Streams remember every key they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

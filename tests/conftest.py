@@ -19,10 +19,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Hundreds of tiny jobs: the optimising compiler would cost more than it gives.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -75,6 +75,12 @@ def test_the_end_of_a_very_long_sentence_counts(documents):
     assert extracted.first().keywords[:2] == [("kafka kafka", 0, 0), ("kafka kafka kafka", 0, 0)]
 
 
+def test_a_term_in_very_many_sentences_costs_no_more_than_its_occurrences(documents):
+    text = " ".join(f"Uses Kafka tool{number}." for number in range(100_000))
+    kafka = keywords.term_statistics(documents(text), "doc", "html").where("term = 'kafka'")
+    assert rows(kafka) == [(0, "kafka", 100_000, 100_000, 0, 100_000, 49_999.5, 1e-5, 1.0)]
+
+
 def test_any_column_names_will_do_and_every_document_comes_back(frame):
     notes = frame("term string, score string", ("a", TEXT), ("b", "the"), ("c", None))
     extracted = keywords.extract_keywords(notes, "term", "score", KeywordSettings(limit=2))

@@ -1,5 +1,7 @@
 """Each ready-made query returns what an independent SQL statement does, over whole tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,11 +43,22 @@ FULLY_STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Run the selected tests' queries a few at a time; one small query leaves most cores idle."""
+    tests = [test for test in request.session.items if "result_of" in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    pool = ThreadPoolExecutor(3)
+    runs = {query: pool.submit(lambda q=query: q(spark, data_dir).toArrow()) for query in queries}
+    yield lambda query: runs[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), FULLY_STATED)
-def test_query_equals_its_statement(spark, data_dir, expected, query, statement):
+def test_query_equals_its_statement(result_of, expected, query, statement):
     wanted = expected(statement)
     assert wanted.num_rows > 0
-    assert_same_rows(query(spark, data_dir).toArrow(), wanted)
+    assert_same_rows(result_of(query), wanted)
 
 
 @pytest.mark.parametrize(
