@@ -28,7 +28,8 @@ from jobloom.operators.rows import with_new_ids
 from jobloom.session import task_count
 from jobloom.sources.scratch import materialize
 
-MAX_RESTS = 128
+# About where comparing every rest with this many others costs as much as one more split.
+MAX_RESTS = 48
 
 
 def group_entries(

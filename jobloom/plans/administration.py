@@ -113,8 +113,8 @@ def compact(store: Store, table: Table, rows: DataFrame | None = None) -> DataFr
     order = [*table.partition_by, *table.key]
     with store.transaction() as transaction:
         content = transaction.read(table) if rows is None else rows
-        if order:
+        if table.key:
             content = content.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
-            content = content.hint("rebalance")
+            content = content.hint("rebalance", *table.partition_by)
         return transaction.replace(table, content)

@@ -25,6 +25,7 @@ JOB_KEYWORDS = Table(
         "keywords": "array<struct<keyword:string,score:double,sentence:int>>",
         "run_stamp": "string",
     },
+    key=("job_id",),
     format="json",
     partition_by=("run_stamp",),
 )

@@ -6,33 +6,20 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.canonical import first_sightings_as_jobs, of_known_companies, to_canonical
-from jobloom.operators.companies import refreshed_companies
 from jobloom.operators.filters import judge
-from jobloom.operators.payloads import (
-    FETCH_ORDER,
-    open_responses,
-    postings_with_repeats,
-    unpack,
-    without_repeats,
-)
+from jobloom.operators.payloads import FETCH_ORDER, open_responses, unpack, without_repeats
 from jobloom.operators.rows import first_per_group, numbered_by_id, with_new_ids
 from jobloom.plans.administration import highest_id
+from jobloom.plans.editing import touch_companies
+from jobloom.plans.posting_files import COMPANY_SHARDS, save_posting_files
+from jobloom.plans.quarantine import BROKEN, save_quarantine
 from jobloom.platforms import STANDARD_PLATFORMS, Criteria, Platform
 from jobloom.platforms.spec import RAW_FIELDS, is_one_of
-from jobloom.schemas import (
-    COMPANIES,
-    DESCRIPTIONS,
-    GAZETTEER,
-    JOB_KEY,
-    JOBS,
-    POSTING_PAGES,
-    POSTINGS,
-    Table,
-)
+from jobloom.schemas import COMPANIES, DESCRIPTIONS, GAZETTEER, JOB_KEY, JOBS, POSTING_PAGES
 from jobloom.session import side_by_side
 from jobloom.sources.inputs import read_input
 from jobloom.sources.scratch import materialize
@@ -40,43 +27,22 @@ from jobloom.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
-# Broken responses (with their body and a null posting_no) and invalid postings (with their JSON).
-QUARANTINE = Table(
-    "quarantine",
-    {
-        "fetch_id": "bigint",
-        "posting_no": "int",
-        "platform": "string",
-        "company_code": "string",
-        "platform_job_id": "string",
-        "published": "string",
-        "reason": "string",
-        "content": "string",
-    },
-)
-BROKEN = "broken_response"
-
-# Companies are hashed into shards: a folder for each would mean millions of tiny files.
-POSTING_FILES = Table(
-    "posting_files",
-    {**POSTINGS.columns, "company_id": "bigint", "platform_folder": "string", "shard": "int"},
-    format="json",
-    partition_by=("platform_folder", "shard"),
-)
-COMPANY_SHARDS = 4
-
 # The columns of a job in the order in which collection reports them.
 KEYS_FIRST = list(dict.fromkeys(["id", *JOB_KEY, *JOBS.columns]))
 
 
 @dataclass(frozen=True)
 class Collector:
-    """What to collect, and the lookup tables that it takes to decide."""
+    """What to collect, and the lookup tables that it takes to decide.
+
+    `shards` is the number of posting file folders per platform; raise it with the size of a run.
+    """
 
     gazetteer: DataFrame
     pages: DataFrame | None = None
     criteria: Criteria = Criteria()
     platforms: Sequence[Platform] = STANDARD_PLATFORMS
+    shards: int = COMPANY_SHARDS
 
     @classmethod
     def from_inputs(
@@ -146,65 +112,6 @@ def selected_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNull())
 
 
-def save_quarantine(transaction: Transaction, screened: DataFrame) -> DataFrame:
-    """Set aside the screened rows that have a reason."""
-    return transaction.append(QUARANTINE, screened.where(F.col("reason").isNotNull()))
-
-
-def quarantine_responses(
-    store: Store, payloads: DataFrame, platforms: Sequence[Platform] = STANDARD_PLATFORMS
-) -> DataFrame:
-    """Set broken responses aside, and return every fetch's `outcome` and `posting_count`."""
-    content = F.when(F.col("outcome") == "broken", F.col("body")).alias("content")
-    outcomes = open_responses(payloads, platforms).select(
-        "fetch_id", "platform", "company_code", "outcome", "posting_count", content
-    )
-    outcomes = materialize(outcomes.distinct(), "outcomes")
-    blanks = dict.fromkeys(["posting_no", "platform_job_id", "published"], F.lit(None))
-    broken = outcomes.where("outcome = 'broken'").withColumns({**blanks, "reason": F.lit(BROKEN)})
-    with store.transaction() as transaction:
-        save_quarantine(transaction, broken)
-    return outcomes.drop("content")
-
-
-def quarantine_postings(
-    store: Store, payloads: DataFrame, platforms: Sequence[Platform] = STANDARD_PLATFORMS
-) -> DataFrame:
-    """Set invalid postings aside, and return them as written."""
-    invalid = postings_with_repeats(payloads, platforms).where(F.col("reason").isNotNull())
-    with store.transaction() as transaction:
-        rows = without_repeats(invalid).withColumnRenamed("posting", "content")
-        return save_quarantine(transaction, rows)
-
-
-def _shard(company_code: Column) -> Column:
-    return F.pmod(F.xxhash64(company_code), F.lit(COMPANY_SHARDS)).cast("int")
-
-
-def save_posting_files(transaction: Transaction, postings: DataFrame) -> DataFrame:
-    """Write the postings as JSON in place of the last run's, and return them as read back."""
-    folders = {"platform_folder": F.lower("platform"), "shard": _shard(F.col("company_code"))}
-    placed = postings.withColumns(folders).hint("rebalance", *folders)
-    return transaction.replace(POSTING_FILES, placed)
-
-
-def company_postings(snapshot: Snapshot, platform: str, company_code: str) -> DataFrame:
-    """One board's postings of the last run; only its shard's files are read."""
-    return snapshot.read(POSTING_FILES).where(
-        (F.col("platform_folder") == platform.lower())
-        & (F.col("shard") == _shard(F.lit(company_code)))
-        & (F.col("company_code") == company_code)
-    )
-
-
-def touch_companies(transaction: Transaction, postings: DataFrame) -> DataFrame:
-    """Move `updated_at` of known boards up to their postings' latest fetch, and return them."""
-    boards = postings.groupBy(F.col("company_code").alias("name"), "platform").agg(
-        F.max("fetched_at").alias("seen_at")
-    )
-    return transaction.upsert(COMPANIES, refreshed_companies(boards, transaction.read(COMPANIES)))
-
-
 def unseen_jobs(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
     """A job row with a new id for each posting that the jobs table lacks."""
     # Distinct keys, so that a posting that was stored very often doesn't crowd one task.
@@ -239,7 +146,7 @@ def collect(transaction: Transaction, payloads: DataFrame, collector: Collector)
     collected, *_ = side_by_side(
         transaction.spark,
         lambda: save_new_jobs(transaction, postings),
-        lambda: save_posting_files(transaction, postings),
+        lambda: save_posting_files(transaction, postings, collector.shards),
         lambda: touch_companies(transaction, selected_rows(screened)),
         lambda: save_quarantine(transaction, screened),
     )
@@ -254,22 +161,3 @@ def run_collection(store: Store, payloads: DataFrame, collector: Collector) -> C
     """
     with store.transaction() as transaction:
         return collect(transaction, payloads, collector)
-
-
-def export_postings(store: Store, selected: DataFrame) -> DataFrame:
-    """Write the canonical postings of known boards as JSON, and sum them up per company."""
-    with store.transaction() as transaction:
-        postings = of_known_companies(selected, transaction.read(COMPANIES))
-        written = save_posting_files(transaction, postings)
-        touched = touch_companies(transaction, written).selectExpr("id AS company_id", "updated_at")
-        (root,) = transaction.folders(POSTING_FILES)
-    company = ["company_id", "company_code", "platform"]
-    totals = written.groupBy(*company, *POSTING_FILES.partition_by).agg(
-        F.count("*").alias("job_count"),
-        F.sum(F.length("description")).alias("description_chars"),
-        F.max("published_date").alias("latest_published"),
-    )
-    folders = (F.concat_ws("=", F.lit(name), name) for name in POSTING_FILES.partition_by)
-    path = F.concat_ws("/", F.lit(root), *folders)
-    located = totals.join(touched, "company_id").withColumn("file_path", path)
-    return located.drop(*POSTING_FILES.partition_by)

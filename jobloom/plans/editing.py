@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.changes import apply_changes, net_changes, read_requests, update_row
-from jobloom.operators.companies import new_companies
+from jobloom.operators.companies import new_companies, refreshed_companies
 from jobloom.operators.integrity import require_unique, with_defaults
 from jobloom.operators.lookup import Ids, by_ids, without_ids
 from jobloom.operators.rows import with_new_ids
@@ -19,7 +19,7 @@ from jobloom.plans.administration import highest_id
 from jobloom.schemas import COMPANIES, COMPANY_KEY, JOB_CHANGES, JOBS, Table
 from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize
-from jobloom.sources.store import Store
+from jobloom.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +103,14 @@ def delete(store: Store, table: Table, ids: Ids) -> int:
         return transaction.delete(table, by_ids(transaction.read(table), ids)).count()
 
 
+def touch_companies(transaction: Transaction, postings: DataFrame) -> DataFrame:
+    """Move `updated_at` of known boards up to their postings' latest fetch, and return them."""
+    boards = postings.groupBy(F.col("company_code").alias("name"), "platform").agg(
+        F.max("fetched_at").alias("seen_at")
+    )
+    return transaction.upsert(COMPANIES, refreshed_companies(boards, transaction.read(COMPANIES)))
+
+
 def get_or_create_companies(store: Store, payloads: DataFrame) -> DataFrame:
     """The company of every fetched board; missing ones are inserted and flagged `created`."""
     boards = payloads.groupBy(F.col("company_code").alias("name"), "platform").agg(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import week_of
-from jobloom.plans.collection import Collector, save_new_jobs, save_quarantine, touch_companies
+from jobloom.plans.collection import Collector, save_new_jobs
+from jobloom.plans.editing import touch_companies
+from jobloom.plans.quarantine import save_quarantine
 from jobloom.schemas import COMPANIES, JOBS, Table
 from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize

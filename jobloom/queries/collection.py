@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import history
-from jobloom.plans.collection import Collector, export_postings, run_collection, work_list
+from jobloom.plans.collection import Collector, run_collection, work_list
 from jobloom.plans.full_run import FullRun
 from jobloom.plans.incremental_collection import WeeklyCollection, finished_runs
 from jobloom.plans.listed_collection import run_listed_collection
+from jobloom.plans.posting_files import export_postings
 from jobloom.queries import RUN_TIME, postings
 from jobloom.schemas import (
     COMPANIES,

@@ -15,7 +15,7 @@ from jobloom.operators.payloads import (
     raw_postings,
     without_repeats,
 )
-from jobloom.plans.collection import quarantine_postings, quarantine_responses
+from jobloom.plans.quarantine import quarantine_postings, quarantine_responses
 from jobloom.platforms import ASHBY, GREENHOUSE, LEVER, RIPPLING, WORKABLE, Criteria, Platform
 from jobloom.platforms.hirequill import HIREQUILL
 from jobloom.schemas import GAZETTEER, JOBS, PAYLOADS, POSTING_PAGES

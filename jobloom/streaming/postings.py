@@ -18,13 +18,9 @@ from jobloom.operators.history import RETENTION, identified_postings, merge_span
 from jobloom.operators.payloads import FETCH_ORDER, POSTING_IDENTITY, open_responses
 from jobloom.operators.rows import with_new_ids
 from jobloom.plans.administration import highest_id
-from jobloom.plans.collection import (
-    Collector,
-    save_descriptions,
-    save_quarantine,
-    selected_rows,
-    touch_companies,
-)
+from jobloom.plans.collection import Collector, save_descriptions, selected_rows
+from jobloom.plans.editing import touch_companies
+from jobloom.plans.quarantine import save_quarantine
 from jobloom.platforms import STANDARD_PLATFORMS, Platform
 from jobloom.schemas import COMPANIES, JOB_KEY, JOBS, Table
 from jobloom.session import side_by_side

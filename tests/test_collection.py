@@ -9,14 +9,9 @@ from jobloom.plans import analysis, collection, full_run, listed_collection
 from jobloom.plans.administration import create_tables
 from jobloom.plans.collection import Collector
 from jobloom.plans.incremental_collection import WeeklyCollection, finished_runs
-from jobloom.schemas import (
-    COMPANIES,
-    DESCRIPTIONS,
-    GAZETTEER,
-    JOBS,
-    PAYLOADS,
-    SEARCH_PAGES,
-)
+from jobloom.plans.posting_files import POSTING_FILES, company_postings
+from jobloom.plans.quarantine import QUARANTINE
+from jobloom.schemas import COMPANIES, DESCRIPTIONS, GAZETTEER, JOBS, PAYLOADS, SEARCH_PAGES
 from jobloom.sources.files import read_lines
 from jobloom.sources.store import MissingTablesError
 from tests.samples import ashby, company, day, description, fetch, job, rows, search_page
@@ -58,16 +53,17 @@ def test_a_run_inserts_first_sightings_and_a_rerun_nothing(store, fill, frame, c
     assert rows(store.read(JOBS).where("id <= 2")) == rows(frame(JOBS, *stored))
     assert rows(store.read(DESCRIPTIONS)) == [(path, "ashby", "acme", "new", "first")]
     assert rows(store.read(COMPANIES), "id", "updated_at") == [(1, day(2)), (2, None)]
-    quarantine = rows(store.read(collection.QUARANTINE), "reason", "content")
+    quarantine = rows(store.read(QUARANTINE), "reason", "content")
     assert quarantine[0] == ("broken_response", '{"jobs": [')
     assert [(reason, json.loads(text)) for reason, text in quarantine[1:]] == [
         ("missing_id", ashby(None))
     ]
-    assert collection.company_postings(store.snapshot(), "Ashby", "acme").count() == 4
+    assert company_postings(store.snapshot(), "Ashby", "acme").count() == 4
 
     assert collection.run_collection(store, responses, collector).jobs_added == 0
     assert store.read(JOBS).count() == 3
-    assert store.read(collection.POSTING_FILES).count() == 4
+    assert store.read(POSTING_FILES).count() == 4
+    assert store.read(QUARANTINE).count() == 2
 
 
 def test_a_crashed_week_shows_nothing_and_the_restart_finishes_it(
