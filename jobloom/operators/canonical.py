@@ -19,10 +19,10 @@ from jobloom.sources.board_folders import description_path
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """Per url, the plain text of the latest saved page that has content, as `description`."""
+    """Per url, the plain text of the latest saved page that has content, as `page_text`."""
     loaded = pages.where(F.col("html").isNotNull())
     latest = F.max_by("html", "fetched_at")
-    return loaded.groupBy("url").agg(clean_html(latest).alias("description"))
+    return loaded.groupBy("url").agg(clean_html(latest).alias("page_text"))
 
 
 def to_canonical(
@@ -38,10 +38,10 @@ def to_canonical(
     """
     paged = [platform for platform in platforms if platform.description_on_page]
     if paged and pages is not None:
-        described = valid.where(is_one_of(paged)).drop("description")
-        described = skew_join(described, page_texts(pages), "url", "left")
-        inline = [platform for platform in platforms if not platform.description_on_page]
-        valid = valid.where(is_one_of(inline)).unionByName(described)
+        # Both branches use the same columns, so they share one computation of `valid`.
+        joined = skew_join(valid.where(is_one_of(paged)), page_texts(pages), "url", "left")
+        described = joined.withColumn("description", F.coalesce("page_text", "description"))
+        valid = valid.where(~is_one_of(paged)).unionByName(described.drop("page_text"))
 
     employment = F.col("employment")
     own_word = per_platform(

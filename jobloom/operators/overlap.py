@@ -29,7 +29,7 @@ from jobloom.session import task_count
 from jobloom.sources.scratch import materialize
 
 # About where comparing every rest with this many others costs as much as one more split.
-MAX_RESTS = 48
+MAX_RESTS = 96
 
 
 def group_entries(

@@ -128,8 +128,7 @@ def postings_with_repeats(
 
 def without_repeats(postings: DataFrame) -> DataFrame:
     """Keep the postings of one copy of each response."""
-    # The platform follows from the fetch; as part of the key, filters on it still reach the scan.
-    return postings.dropDuplicates(["fetch_id", "posting_no", "platform"])
+    return postings.dropDuplicates(["fetch_id", "posting_no"])
 
 
 def raw_postings(

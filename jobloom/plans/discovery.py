@@ -112,7 +112,10 @@ def _save_notice(transaction: Transaction, report: DataFrame, run_time: datetime
 def run_discovery(
     store: Store, search_pages: DataFrame, max_companies: int = MAX_COMPANIES_PER_SEARCH
 ) -> DataFrame:
-    """Upsert the boards that the searches found, and return all companies with their `outcome`."""
+    """Upsert the boards that the searches found, and return all companies with their `outcome`.
+
+    Known boards don't use up a search's budget, so a later run can read further into its pages.
+    """
     with store.transaction() as transaction:
         findings = find_boards(search_pages, transaction.read(COMPANIES), max_companies)
         return save_companies(transaction, findings)

@@ -86,6 +86,7 @@ def _stored_by_week(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _rows_per_week(rows: DataFrame) -> dict[date, int]:
+    """One count per calendar week, in time order."""
     return dict(sorted(rows.groupBy(week_of("landed_at")).count().collect()))
 
 

@@ -44,6 +44,13 @@ def test_all_platforms_share_one_scan_and_a_filter_parses_nothing_again(spark, d
     assert not re.search(r"Filter .*from_json", plan)
 
 
+def test_the_page_lookup_does_not_make_responses_parse_twice(spark, data_dir):
+    selected = postings.selected_postings(spark, data_dir)
+    selected.collect()
+    final_plan = plan_of(selected).split("== Initial Plan ==")[0]
+    assert final_plan.count("Generate posexplode") == 1
+
+
 def test_a_platform_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(platform,Lever)" in plan_of(postings.normalize_lever(spark, data_dir))
 
