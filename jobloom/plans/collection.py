@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobloom.operators.canonical import first_sightings_as_jobs, of_known_companies, to_canonical
 from jobloom.operators.filters import judge
 from jobloom.operators.payloads import FETCH_ORDER, open_responses, unpack, without_repeats
-from jobloom.operators.rows import first_per_group, numbered_by_id, with_new_ids
+from jobloom.operators.rows import first_per_group, numbered_by_id, skew_join, with_new_ids
 from jobloom.plans.administration import highest_id
 from jobloom.plans.editing import touch_companies
 from jobloom.plans.posting_files import COMPANY_SHARDS, save_posting_files
@@ -78,7 +78,8 @@ class Collector:
         if pages is not None:
             # A run needs few of all the pages ever saved; only those are shuffled and cleaned.
             paged = [platform for platform in self.platforms if platform.description_on_page]
-            pages = pages.join(selected.where(is_one_of(paged)), "url", "left_semi")
+            urls = selected.where(is_one_of(paged)).select("url").distinct()
+            pages = skew_join(pages, urls, "url", "left_semi")
         canonical = to_canonical(selected, pages, self.platforms, keep=["landed_at"])
         return of_known_companies(canonical, companies)
 

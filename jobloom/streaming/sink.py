@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobloom.session import task_count
 from jobloom.sources.landing import Landing
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store, Transaction
@@ -60,7 +62,12 @@ def backfill(
 
     The job is stopped after each delivery and resumes from its checkpoint for the next.
     """
+    # A stream keeps the number of state partitions that it started with, and each batch saves them
+    # all. So they are sized for this history, in a session of the stream's own.
+    session = landing.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", task_count(history))
+    stream = replace(landing, spark=session).stream()
     turn = F.pmod(F.xxhash64(*landing.table.key), F.lit(deliveries))
     for delivery in range(deliveries):
         landing.deliver(history.where(turn == delivery))
-        drain(job(landing.stream()))
+        drain(job(stream))
