@@ -66,8 +66,8 @@ def backfill(
     # all. So they are sized for this history, in a session of the stream's own.
     session = landing.spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", task_count(history))
-    stream = replace(landing, spark=session).stream()
+    landing = replace(landing, spark=session)
     turn = F.pmod(F.xxhash64(*landing.table.key), F.lit(deliveries))
     for delivery in range(deliveries):
         landing.deliver(history.where(turn == delivery))
-        drain(job(stream))
+        drain(job(landing.stream()))
