@@ -113,10 +113,19 @@ def selected_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNull())
 
 
+def stored_keys(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
+    """The postings' keys that the jobs table already holds.
+
+    A run is usually small next to the store. Asked this way, the jobs are only scanned; an anti
+    join against all of them would have to shuffle them.
+    """
+    jobs, asked = snapshot.read(JOBS).select(*JOB_KEY), postings.select(*JOB_KEY).distinct()
+    return skew_join(jobs, asked, JOB_KEY, "left_semi").distinct()
+
+
 def unseen_jobs(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
     """A job row with a new id for each posting that the jobs table lacks."""
-    # Distinct keys, so that a posting that was stored very often doesn't crowd one task.
-    stored = snapshot.read(JOBS).select(*JOB_KEY).distinct()
+    stored = stored_keys(snapshot, postings)
     unseen = first_sightings_as_jobs(postings).join(stored, JOB_KEY, "left_anti")
     return with_new_ids(unseen, JOB_KEY, highest_id(snapshot, JOBS))
 
@@ -143,14 +152,18 @@ def save_new_jobs(transaction: Transaction, postings: DataFrame) -> Collected:
 def collect(transaction: Transaction, payloads: DataFrame, collector: Collector) -> Collected:
     """Do all writes of a collection run within a transaction."""
     screened = materialize(collector.screen(payloads), "screened")
-    postings = collector.postings(screened, transaction.read(COMPANIES))
-    collected, *_ = side_by_side(
+    companies = transaction.read(COMPANIES)
+    postings, *_ = side_by_side(
         transaction.spark,
-        lambda: save_new_jobs(transaction, postings),
-        lambda: save_posting_files(transaction, postings, collector.shards),
+        lambda: materialize(collector.postings(screened, companies), "postings"),
         lambda: touch_companies(transaction, selected_rows(screened)),
         lambda: save_quarantine(transaction, screened),
     )
+    collected, _ = side_by_side(
+        transaction.spark,
+        lambda: save_new_jobs(transaction, postings),
+        lambda: save_posting_files(transaction, postings, collector.shards),
+    )
     return collected
 
 

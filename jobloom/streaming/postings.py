@@ -18,7 +18,7 @@ from jobloom.operators.history import RETENTION, identified_postings, merge_span
 from jobloom.operators.payloads import FETCH_ORDER, POSTING_IDENTITY, open_responses
 from jobloom.operators.rows import with_new_ids
 from jobloom.plans.administration import highest_id
-from jobloom.plans.collection import Collector, save_descriptions, selected_rows
+from jobloom.plans.collection import Collector, save_descriptions, selected_rows, stored_keys
 from jobloom.plans.editing import touch_companies
 from jobloom.plans.quarantine import save_quarantine
 from jobloom.platforms import STANDARD_PLATFORMS, Platform
@@ -81,7 +81,7 @@ def collect_stream(payloads: DataFrame, store: Store, collector: Collector) -> D
         postings = collector.postings(screened, transaction.read(COMPANIES))
         side_by_side(
             store.spark,
-            lambda: save_jobs(transaction, postings),
+            lambda: save_jobs(transaction, materialize(postings, "postings")),
             lambda: touch_companies(transaction, selected_rows(screened)),
             lambda: save_quarantine(transaction, screened),
         )
@@ -92,7 +92,8 @@ def collect_stream(payloads: DataFrame, store: Store, collector: Collector) -> D
 def _inserts_and_corrections(transaction: Transaction, postings: DataFrame) -> DataFrame:
     sighting = F.struct(*FETCH_ORDER)
     own = transaction.read(STREAMED_JOBS).select(*JOB_KEY, "id", sighting.alias("inserted_from"))
-    stored = transaction.read(JOBS).select(*JOB_KEY, F.lit(True).alias("stored")).distinct()
+    own = own.join(postings.select(*JOB_KEY).distinct(), JOB_KEY, "left_semi")
+    stored = stored_keys(transaction, postings).withColumn("stored", F.lit(True))
     due = (
         first_sightings_as_jobs(postings)
         .join(own, JOB_KEY, "left")

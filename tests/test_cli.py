@@ -1,8 +1,13 @@
 """The command line, from an empty folder to a queried store."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from jobloom import cli
+from jobloom.schemas import JOB_CHANGES, JOBS
+from jobloom.sources.landing import Landing
+from tests.samples import day, job, rows
 
 
 @pytest.fixture
@@ -36,3 +41,22 @@ def test_collecting_with_own_criteria_and_querying_the_result(
     titles = [row.title.lower() for row in spark.read.parquet(output).collect()]
     assert said == f"jobs added: {len(titles)}\n"
     assert titles and all("designer" in title for title in titles)
+
+
+def test_imported_descriptions_get_scored(command, fill, tmp_path):
+    folder = tmp_path / "tree" / "ashby" / "acme"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"job_id": ["a"], "description": ["Spark"]}), folder / "a.parquet")
+    fill(JOBS, job(1, description_path="descriptions/ashby/acme/a.parquet", score=-1))
+    assert command("import-descriptions", str(tmp_path / "tree")) == "descriptions: 1\n"
+    assert command("score") == "jobs scored: 1\n"
+
+
+def test_streaming_changes_and_compacting_them(spark, command, store, fill, frame, tmp_path):
+    fill(JOBS, job(1), job(2))
+    landing = Landing(spark, JOB_CHANGES, str(tmp_path / "landing"))
+    landing.deliver(frame(JOB_CHANGES, (1, 2, "delete", day(0), None)))
+    command("stream", "job-changes", landing.folder)
+    replaced = store.snapshot().folders(JOBS)
+    assert command("compact", "jobs").split() == replaced
+    assert rows(store.read(JOBS), "id") == [1]
