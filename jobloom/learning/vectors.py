@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import clean_html, is_stop_word, lower_words
-from jobloom.session import side_by_side, task_count
+from jobloom.operators.rows import looked_up_lists
+from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize, scratch_folder
 
 
@@ -68,11 +69,9 @@ def term_vectors(
         F.zip_with("entries.weight", lengths, F.try_divide).alias("values"),
     )
     rows = (
-        bags.repartition(task_count(bags), *key)
-        .select(*key, F.explode("words").alias("term"))
-        .join(weights, "term")
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_set(F.struct("index", "weight"))).alias("entries"))
+        looked_up_lists(bags, key, "words", weights, F.struct("index", "weight"))
+        .where(F.size("entries") > 0)
+        .withColumn("entries", F.filter("entries", _opens_a_dimension))
         .select(*key, sparse.alias("features"))
     )
     folder = scratch_folder(spark, "vectors")
@@ -82,3 +81,8 @@ def term_vectors(
     as_vectors = spark.read.schema(vector_schema).parquet(folder)
     arrays = as_structs.select(*key, "features.indices", "features.values")
     return TermVectors(arrays, as_vectors, vocabulary, dimensions)
+
+
+def _opens_a_dimension(entry: Column, position: Column) -> Column:
+    """Whether a sorted entry is the first of its index; terms that share one have one weight."""
+    return ~entry["index"].eqNullSafe(F.get("entries", position - 1)["index"])

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import month_of
-from jobloom.operators.rows import row_count, skew_join, top_per_group
-from jobloom.session import task_count
+from jobloom.operators.rows import looked_up_lists, row_count, top_per_group
 from jobloom.sources.scratch import materialize
 
 
@@ -68,16 +67,11 @@ def co_occurrences(jobs: DataFrame, min_jobs: int = 5) -> DataFrame:
     jobs = materialize(jobs.select("job_id", "keywords"), "job-keywords")
     held = jobs.select("job_id", F.explode("keywords").alias("keyword"))
     support = held.groupBy("keyword").agg(F.count("*").alias("jobs"))
-    support = support.where(F.col("jobs") >= min_jobs)
-    lists = (
-        skew_join(held, support, "keyword")
-        .repartition(task_count(jobs), "job_id")
-        .groupBy("job_id")
-        .agg(F.sort_array(F.collect_list(F.struct("keyword", "jobs"))).alias("listed"))
-    )
-    later = F.slice("listed", F.col("index") + 2, F.size("listed"))
+    support = materialize(support.where(F.col("jobs") >= min_jobs), "keyword-support")
+    lists = looked_up_lists(jobs, ["job_id"], "keywords", support, F.struct("keyword", "jobs"))
+    later = F.slice("entries", F.col("index") + 2, F.size("entries"))
     counted = (
-        lists.select("listed", F.posexplode("listed").alias("index", "a"))
+        lists.select("entries", F.posexplode("entries").alias("index", "a"))
         .select("a", F.explode(later).alias("b"))
         .groupBy(F.col("a.keyword").alias("keyword_a"), F.col("b.keyword").alias("keyword_b"))
         .agg(

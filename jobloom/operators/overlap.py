@@ -24,8 +24,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.rows import with_new_ids
-from jobloom.session import task_count
+from jobloom.operators.rows import looked_up_lists, with_new_ids
 from jobloom.sources.scratch import materialize
 
 # About where comparing every rest with this many others costs as much as one more split.
@@ -67,21 +66,16 @@ def group_entries(
 
 def _coded(documents: DataFrame) -> DataFrame:
     """Each document's keywords that the other side has too, as numbers, from rare to common."""
-    held = documents.select(
-        "is_job",
-        "id",
-        F.size("keywords").alias("keyword_count"),
-        F.explode("keywords").alias("word"),
-    )
+    held = documents.select("is_job", F.explode("keywords").alias("keyword"))
     is_job = F.col("is_job")
     pairs = (F.count_if(is_job).cast("double") * F.count_if(~is_job)).alias("pairs")
-    common = held.groupBy("word").agg(pairs).where(F.col("pairs") > 0)
-    return (
-        held.join(with_new_ids(common, ["word"], above=0, name="code"), "word")
-        .repartition(task_count(documents), "id")
-        .groupBy("is_job", "id", "keyword_count")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "code")))["code"].alias("rest"))
-        .withColumn("group", F.array().cast("array<bigint>"))
+    common = held.groupBy("keyword").agg(pairs).where(F.col("pairs") > 0)
+    codes = materialize(with_new_ids(common, ["keyword"], above=0, name="code"), "keyword-codes")
+    sized = documents.withColumn("keyword_count", F.size("keywords"))
+    key = ["id", "is_job", "keyword_count"]
+    coded = looked_up_lists(sized, key, "keywords", codes, F.struct("pairs", "code"))
+    return coded.withColumns(
+        {"group": F.array().cast("array<bigint>"), "rest": F.col("entries.code")}
     )
 
 

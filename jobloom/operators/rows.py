@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.session import task_count
+
 # New ids are handed out in this many independent, interleaved sequences.
 ID_LANES = 1 << 16
 _MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
@@ -39,6 +41,25 @@ def skew_join(
     return detached(detached(left).join(detached(right), on, how))
 
 
+def looked_up_lists(
+    rows: DataFrame, key: Sequence[str], items: str, vocabulary: DataFrame, entry: Column
+) -> DataFrame:
+    """Per key, the sorted `entries` for those of its `items` that the vocabulary has.
+
+    The vocabulary's first column is the item, and `entry` is made of its columns. Spark estimates
+    exploded rows at the size of their lists and might broadcast them; on the left of an outer join
+    it can't.
+    """
+    item = vocabulary.columns[0]
+    return (
+        rows.repartition(task_count(rows), *key)
+        .select(*key, F.explode(items).alias(item))
+        .join(vocabulary.withColumn("_entry", entry), item, "left")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("_entry")).alias("entries"))
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobloom.operators import firms, graphs
-from jobloom.operators.rows import in_sequence, numbered_by_id, skew_join, with_new_ids
+from jobloom.operators.rows import (
+    in_sequence,
+    looked_up_lists,
+    numbered_by_id,
+    skew_join,
+    with_new_ids,
+)
 from jobloom.schemas import COMPANIES, DESCRIPTIONS, JOBS
 from tests.samples import company, description, job, rows
 
@@ -72,6 +78,14 @@ def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_exploded_lists_are_not_broadcast_even_against_a_larger_vocabulary(spark, frame):
+    lists = frame("owner int, items array<bigint>", (1, [7, -1, 3]), (2, [-1]))
+    vocabulary = spark.range(2_000_000)
+    found = looked_up_lists(lists, ["owner"], "items", vocabulary, F.col("id") * 10)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == [(1, [30, 70]), (2, [])]
+
+
 def test_components_of_a_long_chain_a_star_and_loose_pairs(frame):
     generator = random.Random(9)
     nodes = generator.sample(range(10_000), 500)
