@@ -5,16 +5,26 @@ Each takes `(spark, data_dir)`, covers its whole table and reports digests in pl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.corpus import document_texts, text_or_empty
+from jobloom.llm.corpus import document_texts, in_fold, text_or_empty
 from jobloom.llm.decontamination import contamination
 from jobloom.llm.exact_duplicates import exact_duplicates, without_whitespace
+from jobloom.llm.language_model import score_documents
 from jobloom.llm.near_duplicates import near_duplicates
+from jobloom.llm.packing import pack_documents
+from jobloom.llm.quality import QualityModel, fit_quality, quality_score
+from jobloom.llm.repeats import remove_repeats
 from jobloom.llm.sharding import shuffle_into_shards
+from jobloom.llm.toxicity import fit_toxicity, toxicity_score
 
 SHARDS = 16
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.5
+TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +32,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The standard tokenizer's file in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """A classifier that trusts the documents labelled good, and sees nothing of one fold in four."""
+    return fit_quality(documents.where(~_quality_fold()), labels.where("quality = 1"))
+
+
+def _quality_fold() -> Column:
+    return in_fold(4, 2)
+
+
+def _classified(documents: DataFrame, held_out: Column, score: Column, cut: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= cut).cast("int"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, similarity 0.75 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
@@ -62,3 +91,47 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens of related text."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file()).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "relevance",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without a single example of bad text."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality_model(documents, read_table(spark, data_dir, "labels"))
+    return _classified(documents, _quality_fold(), quality_score(model), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity once disguises are undone, learned from four folds in five."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _classified(documents, held_out, toxicity_score(documents, model), TOXIC_FROM)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six folds in seven."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice anywhere."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
