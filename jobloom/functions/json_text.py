@@ -18,25 +18,26 @@ _PLAIN_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
 # One quick look that spares most documents the marking.
-_MAY_NEED_SHIELD = r'[:,\[]\s*(?:"\{|(?:-0|-?[0-9]+[.eE][-+0-9eE]+)\s*[,}\]])'
+_MAY_NEED_SHIELD = r'[:,\[]\s*(?:"\{|"\\u007[bB]|(?:-0|-?[0-9]+[.eE][-+0-9eE]+)\s*[,}\]])'
+_OPENING_BRACE = r'"(?=\{|\\u007[bB])'
 _SHIELDED = rf'"{_SHIELD}([-+.0-9eE]++){_SHIELD}"|{_SHIELD}'
 
 
 def parse_document(text: Column, schema: str) -> Column:
     """Parse text that must be exactly one JSON value; pass the result to `document_value`.
 
-    `from_json` ignores whatever follows the first value. Inside an envelope, trailing text becomes
-    a syntax error.
+    `from_json` ignores whatever follows the first value. So the text is first put in a list before
+    its own digest, which it can't contain: only one whole value leaves that the second element.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope_schema = f"values ARRAY<{schema}>, closed BOOLEAN, mismatch STRING"
-    return F.from_json(envelope, envelope_schema, _STRICT)
+    seal = F.md5(text)
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "$[1]")
+    envelope = F.when(second == seal, F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.from_json(envelope, f"value {schema}, mismatch STRING", _STRICT)
 
 
 def document_value(parsed: Column) -> Column:
     """The parsed value; null if the text was incomplete, went on, or didn't fit the schema."""
-    is_sound = parsed["closed"] & parsed["mismatch"].isNull() & (F.size(parsed["values"]) == 1)
-    return F.when(is_sound, F.get(parsed["values"], 0))
+    return F.when(parsed["mismatch"].isNull(), parsed["value"])
 
 
 def shield_literals(text: Column) -> Column:
@@ -46,7 +47,7 @@ def shield_literals(text: Column) -> Column:
     can no longer be told from an object.
     """
     numbers_marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
-    marked = F.replace(numbers_marked, F.lit('"{'), F.lit(f'"{_SHIELD}{{'))
+    marked = F.regexp_replace(numbers_marked, _OPENING_BRACE, f'"{_SHIELD}')
     return F.when(text.rlike(_MAY_NEED_SHIELD), marked).otherwise(text)
 
 

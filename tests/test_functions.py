@@ -82,6 +82,7 @@ def test_a_document_must_be_exactly_one_value_of_the_schema(apply):
 
     cases = {" [1,\n2] ": [1, 2], "[]": []}
     cases |= dict.fromkeys([None, "", "[1", "[1] x", "[1],[2]", "[1]]}", "{}", "null", "['1']"])
+    cases |= dict.fromkeys(['[1]],"x":[1', '[1],"x":1', "[1]} junk", '[1]],"closed":true} junk'])
     assert apply(numbers, cases) == cases
 
 

@@ -218,3 +218,17 @@ def test_known_locations_come_in_two_classes(gazetteer):
     assert rows(known, "location", "in_country") == [
         ("Austin", False), ("Berlin", True), ("USA", False)
     ]
+
+
+def test_a_body_cannot_pass_for_whole_by_closing_brackets_that_it_never_opened(frame):
+    whole = '{"jobs":[{"id":"a"}]}'
+    tails = ['],"x":[1', '],"closed":true} junk']
+    crafted = frame(PAYLOADS, *(fetch(number, whole + tail) for number, tail in enumerate(tails)))
+    assert rows(payloads.open_responses(crafted), "outcome") == ["broken", "broken"]
+
+
+def test_a_string_that_holds_an_objects_text_is_no_posting(frame):
+    quoted = json.dumps(json.dumps(ashby("a")))
+    escaped = quoted.replace("{", "\\u007b")
+    listed = payloads.raw_postings(frame(PAYLOADS, fetch(1, f'{{"jobs": [{quoted}, {escaped}]}}')))
+    assert rows(listed, "platform_job_id", "title", "url") == [(None, None, None)] * 2
