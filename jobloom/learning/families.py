@@ -1,17 +1,28 @@
-"""Job families: descriptions grouped by the terms that they use."""
+"""Job families: descriptions grouped by the terms that they use, by k-means.
+
+A clustering is kept as a factor table of sums: per term, its total value in each cluster. Several
+clusterings from different starts lie side by side in that table and share each pass over the data.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import logging
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.learning.vectors import TermVectors, term_vectors
+from jobloom.learning.vectors import Block, TermVectors, term_vectors
 from jobloom.operators.rows import top_per_group
 from jobloom.operators.scoring import PATH
 from jobloom.schemas import Table
+from jobloom.sources.scratch import materialize, release
 from jobloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 DESCRIPTION_CLUSTERS = Table("description_clusters", {PATH: "string", "cluster": "int"})
 JOB_FAMILIES = Table(
     "job_families",
@@ -19,47 +30,153 @@ JOB_FAMILIES = Table(
     format="json",
 )
 
-MIN_DOCUMENTS_PER_TERM = 5
-MAX_DIMENSIONS = 1 << 18
-MAX_ITERATIONS = 20
 LEADING_TERMS = 10
+# The row of a table of sums that holds the clusters' sizes; no term has this id.
+_SIZES = 0
+
+
+@dataclass(frozen=True)
+class FamilySettings:
+    """How many families to find, and how hard to try.
+
+    Attributes:
+        min_documents: rarer terms are left out.
+        starts: clusterings that are fitted side by side, of which the tightest counts.
+        max_iterations, tolerance: a fit ends when a pass adds less than this share to what the
+            clusters explain, or else with a warning after so many passes.
+        max_spread, attempts: while the squared distances to own means sum to more than this share
+            of those to the overall mean, the fit is repeated from new starts, so many times in all.
+    """
+
+    families: int = 12
+    min_documents: int = 5
+    starts: int = 2
+    max_iterations: int = 30
+    tolerance: float = 0.01
+    max_spread: float = 0.97
+    attempts: int = 3
 
 
-def find_families(store: Store, descriptions: DataFrame, families: int = 12) -> DataFrame:
-    """Cluster descriptions by k-means, and write each cluster's size and leading terms.
+@dataclass(frozen=True)
+class _Clusterings:
+    """A table of sums, and per start and cluster its size and the squared length of its sum."""
+
+    sums: DataFrame
+    sizes: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, sums: DataFrame, shape: tuple[int, int]) -> _Clusterings:
+        cells = sums.select("term_id", F.posexplode("factors").alias("column", "sum"))
+        is_size = F.col("term_id") == _SIZES
+        figures = cells.groupBy("column").agg(
+            F.sum(F.when(is_size, F.col("sum"))), F.sum(F.when(~is_size, F.pow("sum", 2)))
+        )
+        _, sizes, squares = np.array(sorted(figures.collect())).T
+        return cls(sums, sizes.reshape(shape), squares.reshape(shape))
+
+    def explained(self) -> np.ndarray:
+        """Per start, the number of documents less their squared distances to their means."""
+        return (self.squares / np.maximum(self.sizes, 1)).sum(axis=1)
+
+    def chooser(self):
+        """A function from products with the sums to each document's nearest cluster per start."""
+        sizes = np.maximum(self.sizes, 1)
+        offsets = np.where(self.sizes > 0, self.squares / sizes**2, np.inf)
+        return lambda products: (offsets - 2 * products.reshape(-1, *sizes.shape) / sizes).argmin(2)
+
+
+def find_families(
+    store: Store, descriptions: DataFrame, settings: FamilySettings = FamilySettings()
+) -> DataFrame:
+    """Cluster descriptions, and write each cluster's size and leading terms.
 
     Returns every description's `cluster`; null for one that has only very rare terms, or none.
     """
-    space = term_vectors(
-        descriptions, [PATH], "description", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS
-    )
-    if space.dimensions:
-        assigned = _fit(space.vectors, families).transform(space.vectors)
+    space = term_vectors(descriptions, [PATH], "description", settings.min_documents)
+    if count := space.documents.count():
+        assigned = _assign(space, _tightest_fit(space, count, settings))
     else:
-        assigned = space.vectors.withColumn("cluster", F.lit(None))
+        assigned = DESCRIPTION_CLUSTERS.empty(store.spark)
     with store.transaction() as transaction:
         clusters = transaction.replace(DESCRIPTION_CLUSTERS, assigned)
         transaction.replace(JOB_FAMILIES, _describe(clusters, space))
     return descriptions.select(PATH).join(clusters, PATH, "left")
 
 
-def _fit(vectors: DataFrame, families: int) -> KMeansModel:
-    """Copies count as one weighted point, so the starting centres all differ.
+def _entries(documents: DataFrame, *keep: str) -> DataFrame:
+    entries = F.inline(F.arrays_zip("term_ids", "values")).alias("term_id", "value")
+    return documents.select(*keep, entries)
 
-    They are drawn evenly: among sparse vectors, preferring far points only picks outliers.
-    """
-    k_means = KMeans(k=families, initMode="random", seed=0, maxIter=MAX_ITERATIONS, tol=0.01)
-    points = vectors.groupBy("features").count()
-    return k_means.setWeightCol("count").setPredictionCol("cluster").fit(points)
+
+def _tightest_fit(space: TermVectors, count: int, settings: FamilySettings) -> _Clusterings:
+    totals = _entries(space.documents).groupBy("term_id").agg(F.sum("value").alias("sum"))
+    unclustered = totals.agg(F.sum(F.pow("sum", 2))).first()[0] / count
+    fits = []
+    for attempt in range(settings.attempts):
+        fits.append(_fit(space, attempt, unclustered, settings))
+        if count - fits[-1].explained().max() <= settings.max_spread * (count - unclustered) + 1e-9:
+            break
+    else:
+        log.warning("no clustering came within a spread of %s", settings.max_spread)
+    return max(fits, key=lambda fit: fit.explained().max())
+
+
+def _fit(
+    space: TermVectors, seed: int, unclustered: float, settings: FamilySettings
+) -> _Clusterings:
+    shape = (settings.starts, settings.families)
+    fit, gain = _Clusterings.of(_starting_sums(space, seed, shape), shape), 0.0
+    for _ in range(settings.max_iterations):
+        last, fit = fit, _Clusterings.of(_next_sums(space, fit), shape)
+        release(last.sums)
+        last_gain, gain = gain, fit.explained().max() - unclustered
+        if gain - last_gain <= settings.tolerance * abs(gain):
+            break
+    else:
+        log.warning("k-means stopped at its limit of %d iterations", settings.max_iterations)
+    return fit
+
+
+def _starting_sums(space: TermVectors, seed: int, shape: tuple[int, int]) -> DataFrame:
+    """Different documents as clusters of one, drawn evenly: far sparse vectors are outliers."""
+    width = shape[0] * shape[1]
+    lots = space.documents.withColumn("lot", F.xxhash64(F.lit(seed), "term_ids"))
+    drawn = [row.lot for row in lots.select("lot").distinct().orderBy("lot").take(width)]
+    chosen = lots.where(F.col("lot").isin(drawn)).dropDuplicates(["lot"])
+    entries = _entries(chosen, "lot").union(chosen.select("lot", F.lit(_SIZES), F.lit(1.0)))
+    sums = [f"sum(if(lot = {lot}, value, 0D))" for lot in drawn] + ["0D"] * (width - len(drawn))
+    factors = F.expr(f"array({', '.join(sums)})").alias("factors")
+    return materialize(entries.groupBy("term_id").agg(factors), "factors")
+
+
+def _next_sums(space: TermVectors, fit: _Clusterings) -> DataFrame:
+    nearest, families = fit.chooser(), fit.sizes.shape[1]
+
+    def add_up(block: Block, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        members = np.eye(families)[nearest(products)].reshape(products.shape)
+        sums = np.vstack([block.transposed_times(members), members.sum(axis=0)])
+        return np.append(block.term_ids, _SIZES), sums
+
+    return space.sum_products(fit.sums, fit.sizes.size, add_up)
+
+
+def _assign(space: TermVectors, fit: _Clusterings) -> DataFrame:
+    nearest, best = fit.chooser(), fit.explained().argmax()
+
+    def label(block: Block, products: np.ndarray) -> pa.Table:
+        clusters = nearest(products)[:, best].astype(np.int32)
+        return pa.table({PATH: block.documents[PATH], "cluster": clusters})
+
+    return space.map_products(fit.sums, fit.sizes.size, label, DESCRIPTION_CLUSTERS.ddl)
 
 
 def _describe(clusters: DataFrame, space: TermVectors) -> DataFrame:
     mass = (
-        space.arrays.join(clusters, PATH)
-        .select("cluster", F.inline(F.arrays_zip("indices", "values")).alias("index", "value"))
-        .groupBy("cluster", "index")
+        _entries(space.documents.join(clusters, PATH), "cluster")
+        .groupBy("cluster", "term_id")
         .agg(F.sum("value").alias("mass"))
-        .join(space.vocabulary, "index")
+        .join(space.vocabulary, "term_id")
     )
     heaviest_first = [F.desc("mass"), F.desc("documents"), "term"]
     leading = (

@@ -6,6 +6,10 @@ returns the others. A model's size is fixed, however many rows or different toke
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -15,10 +19,24 @@ from pyspark.sql import functions as F
 
 from jobloom.sources.scratch import materialize
 
-FEATURES = 1 << 15
-MAX_ITERATIONS = 25
-# The weight of the L2 penalty, in training rows: it matters less the more rows there are.
-PRIOR_STRENGTH = 5.0
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """The size of a model and the effort of its fit.
+
+    Attributes:
+        features: the hash buckets that tokens share; raise it with the number of different tokens.
+        max_iterations, tolerance: a fit ends when its loss settles within the tolerance, or else
+            with a warning after so many iterations.
+        prior_strength: the L2 penalty, in training rows: it matters less the more rows there are.
+    """
+
+    features: int = 1 << 15
+    max_iterations: int = 60
+    tolerance: float = 1e-3
+    prior_strength: float = 5.0
 
 
 def with_bigrams(words: Column | str) -> Column:
@@ -33,9 +51,9 @@ def with_bigrams(words: Column | str) -> Column:
 class _Problem:
     """Examples hashed into features once, and what their training labels allow."""
 
-    def __init__(self, examples: DataFrame):
+    def __init__(self, examples: DataFrame, settings: ModelSettings):
         hasher = HashingTF(
-            numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features"
+            numFeatures=settings.features, binary=True, inputCol="tokens", outputCol="features"
         )
         hashed = materialize(hasher.transform(examples).drop("tokens"), "examples")
         self.training = hashed.where("is_training").selectExpr("features", "double(label) AS label")
@@ -45,29 +63,36 @@ class _Problem:
         ).first()
         # Unscaled features, so that the penalty holds back rare tokens the most.
         self.solver_settings = {
-            "regParam": PRIOR_STRENGTH / max(size, 1),
+            "regParam": settings.prior_strength / max(size, 1),
             "standardization": False,
-            "maxIter": MAX_ITERATIONS,
+            "maxIter": settings.max_iterations,
+            "tol": settings.tolerance,
         }
 
+    def predicted_by(self, estimator: Estimator) -> DataFrame:
+        model = estimator.setParams(**self.solver_settings).fit(self.training)
+        if model.summary.totalIterations >= model.getMaxIter():
+            log.warning("the fit stopped at its limit of %d iterations", model.getMaxIter())
+        return model.transform(self.others)
+
     def constant(self, default: float) -> Column:
         return F.lit(default if self.mean_label is None else self.mean_label)
 
 
-def classify(examples: DataFrame) -> DataFrame:
+def classify(examples: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Add the `probability` that a row's boolean `label` is true."""
-    problem = _Problem(examples)
+    problem = _Problem(examples, settings)
     if not problem.labels_vary:
         return problem.others.withColumn("probability", problem.constant(0.5))
-    model = LogisticRegression(**problem.solver_settings).fit(problem.training)
-    scored = model.transform(problem.others)
+    scored = problem.predicted_by(LogisticRegression())
     return scored.withColumn("probability", vector_to_array("probability")[1])
 
 
-def regress(examples: DataFrame, default: float) -> DataFrame:
+def regress(
+    examples: DataFrame, default: float, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Add a `prediction` of the numeric `label`; `default` if there is nothing to learn from."""
-    problem = _Problem(examples)
+    problem = _Problem(examples, settings)
     if not problem.labels_vary:
         return problem.others.withColumn("prediction", problem.constant(default))
-    model = LinearRegression(solver="l-bfgs", **problem.solver_settings).fit(problem.training)
-    return model.transform(problem.others)
+    return problem.predicted_by(LinearRegression(solver="l-bfgs"))

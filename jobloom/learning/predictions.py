@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import clean_html, contains_any, lower_words
 from jobloom.functions.times import day_of, time_literal
-from jobloom.learning.models import classify, regress, with_bigrams
+from jobloom.learning.models import ModelSettings, classify, regress, with_bigrams
 from jobloom.operators.applications import plain_status
 from jobloom.operators.scoring import PATH, with_path
 from jobloom.platforms import ROLES
@@ -41,7 +41,11 @@ def _tagged(name: str, value: Column | str) -> Column:
 
 
 def _classify_descriptions(
-    jobs: DataFrame, descriptions: DataFrame, label: Column, cutoff: datetime
+    jobs: DataFrame,
+    descriptions: DataFrame,
+    label: Column,
+    cutoff: datetime,
+    settings: ModelSettings,
 ) -> DataFrame:
     labelled = with_path(jobs).select(
         F.col("id").alias("job_id"), PATH, "published_date", label.alias("label")
@@ -49,25 +53,40 @@ def _classify_descriptions(
     words = F.array_distinct(lower_words(clean_html("description")))
     texts = descriptions.select(PATH, words.alias("tokens"))
     examples = _split(texts.join(labelled, PATH).drop(PATH), "published_date", cutoff)
-    return classify(examples).select("job_id", "label", "probability")
+    return classify(examples, settings).select("job_id", "label", "probability")
 
 
 def predict_role(
-    jobs: DataFrame, descriptions: DataFrame, cutoff: datetime, roles: Sequence[str] = ROLES
+    jobs: DataFrame,
+    descriptions: DataFrame,
+    cutoff: datetime,
+    roles: Sequence[str] = ROLES,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """From the description alone, whether a job's title names one of the roles."""
-    scored = _classify_descriptions(jobs, descriptions, contains_any("title", roles), cutoff)
+    label = contains_any("title", roles)
+    scored = _classify_descriptions(jobs, descriptions, label, cutoff, settings)
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 
-def predict_full_time(jobs: DataFrame, descriptions: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_full_time(
+    jobs: DataFrame,
+    descriptions: DataFrame,
+    cutoff: datetime,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """From the description alone, whether a job is full-time."""
     stated = F.col("employment_type")
     label = F.when(~stated.isin(UNKNOWN_EMPLOYMENT, ""), stated == FULL_TIME)
-    return _classify_descriptions(jobs, descriptions, label, cutoff)
+    return _classify_descriptions(jobs, descriptions, label, cutoff, settings)
 
 
-def predict_pay(jobs: DataFrame, gazetteer: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_pay(
+    jobs: DataFrame,
+    gazetteer: DataFrame,
+    cutoff: datetime,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Yearly pay from the title, the kind of employment and the place.
 
     Seniority, role and country multiply pay, so the model is linear in its logarithm.
@@ -89,12 +108,17 @@ def predict_pay(jobs: DataFrame, gazetteer: DataFrame, cutoff: datetime) -> Data
         )
     )
     middle = math.log(MIN_PAY * MAX_PAY) / 2
-    scored = regress(_split(rows, "published_date", cutoff), default=middle)
+    scored = regress(_split(rows, "published_date", cutoff), middle, settings)
     plausible = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_PAY)), F.lit(MAX_PAY))
     return scored.select("job_id", "known_pay", plausible.alias("predicted_pay"))
 
 
-def predict_response(applications: DataFrame, jobs: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_response(
+    applications: DataFrame,
+    jobs: DataFrame,
+    cutoff: datetime,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Whether a decided application reached an interview, from its notes and how soon it came."""
     decided = applications.where(plain_status().isin("interview", "offer", "rejected"))
     waited = F.datediff(day_of("applied_date"), day_of("published_date"))
@@ -109,5 +133,5 @@ def predict_response(applications: DataFrame, jobs: DataFrame, cutoff: datetime)
         (plain_status() != "rejected").alias("label"),
         tokens.alias("tokens"),
     )
-    scored = classify(_split(rows, "applied_date", cutoff))
+    scored = classify(_split(rows, "applied_date", cutoff), settings)
     return scored.select("application_id", "label", "probability")

@@ -1,185 +1,119 @@
 """Matching résumés and jobs by meaning.
 
 Latent semantic analysis learns, from the documents themselves, a few dozen directions along which
-terms occur together. Two texts can then be close without sharing a term. The nearest jobs are found
-through an inverted file: each job lies in the cell of its nearest landmark, and a résumé visits
-only its few nearest cells.
-
-The dense arithmetic runs in NumPy on Arrow batches. Only the basis (at most 65,536 x 48 numbers)
-and the landmarks (at most 16,384 x 48) are ever gathered or broadcast.
+terms occur together. Two texts can then be close without sharing a term. The directions are a
+table with a row per term; only matrices of topics by topics ever leave the cluster.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jobloom.learning.vectors import TermVectors, term_vectors
+from jobloom.learning.neighbours import nearest_jobs
+from jobloom.learning.vectors import Block, TermVectors, lists_of, matrix_of, term_vectors
 from jobloom.operators.matching import MATCHES_PER_RESUME
-from jobloom.operators.rows import top_per_group
 from jobloom.operators.scoring import PATH, with_path
 from jobloom.sources.scratch import materialize
 
-TOPICS = 48
-POWER_ITERATIONS = 3
-MIN_DOCUMENTS_PER_TERM = 2
-MAX_DIMENSIONS = 1 << 16
+log = logging.getLogger(__name__)
+
 
-JOBS_PER_CELL = 256
-MAX_CELLS = 1 << 14
-CELLS_PER_RESUME = 8
-# One task compares about this many jobs with about this many résumés, however full their cell is.
-TILE_SIZE = 2048
+@dataclass(frozen=True)
+class TopicSettings:
+    """How the directions are learned.
+
+    Attributes:
+        topics: their number, but at most one per four terms.
+        min_documents: rarer terms are left out.
+        max_iterations, tolerance: learning ends when a pass adds less than this share to what the
+            directions capture, or else with a warning after so many passes.
+    """
+
+    topics: int = 48
+    min_documents: int = 2
+    max_iterations: int = 8
+    tolerance: float = 0.05
 
 
 def semantic_matches(
-    jobs: DataFrame, descriptions: DataFrame, resumes: DataFrame, limit: int = MATCHES_PER_RESUME
+    jobs: DataFrame,
+    descriptions: DataFrame,
+    resumes: DataFrame,
+    limit: int = MATCHES_PER_RESUME,
+    settings: TopicSettings = TopicSettings(),
+) -> DataFrame:
+    """Each résumé's closest jobs of all, ranked from 1, with their cosine `similarity`."""
+    return nearest_jobs(embed(jobs, descriptions, resumes, settings), limit)
+
+
+def embed(
+    jobs: DataFrame,
+    descriptions: DataFrame,
+    resumes: DataFrame,
+    settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
-    """Each résumé's closest jobs, ranked from 1, with their cosine `similarity`."""
+    """`is_job`, `id` and a unit-length `embedding` for each job and résumé with a kept term."""
     job_texts = descriptions.join(with_path(jobs).select("id", PATH), PATH)
     documents = job_texts.selectExpr("true AS is_job", "id", "description AS text").union(
         resumes.selectExpr("false", "resume_id", "resume_text")
     )
-    space = term_vectors(
-        documents, ["is_job", "id"], "text", MIN_DOCUMENTS_PER_TERM, MAX_DIMENSIONS
-    )
-    return nearest_jobs(materialize(embed(space, learn_basis(space)), "embeddings"), limit)
+    space = term_vectors(documents, ["is_job", "id"], "text", settings.min_documents)
+    width = min(settings.topics, max(-(-space.vocabulary.count() // 4), 1))
+    basis, rotation = _learn_basis(space, width, settings)
+
+    def embeddings(block: Block, products: np.ndarray) -> pa.Table:
+        points = products @ rotation
+        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
+        keys = block.documents.select(["is_job", "id"])
+        return keys.append_column("embedding", lists_of(points.astype(np.float32)))
+
+    schema = "is_job boolean, id bigint, embedding array<float>"
+    return materialize(space.map_products(basis, width, embeddings, schema), "embeddings")
 
 
-def _projector(basis: np.ndarray, documents: DataFrame):
-    """A function that multiplies a batch of sparse rows by the basis.
+def _learn_basis(
+    space: TermVectors, width: int, settings: TopicSettings
+) -> tuple[DataFrame, np.ndarray]:
+    """The leading directions of the documents X, by applying X'X to random ones again and again.
 
-    It is a closure, so that it travels with the task and executors need not have this package.
+    Returns a factor table, and the small matrix that makes its columns orthonormal.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-    def project(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        lengths = batch["indices"].value_lengths().to_numpy()
-        indices = batch["indices"].flatten().to_numpy()
-        values = batch["values"].flatten().to_numpy().astype(np.float32)
-        starts = np.cumsum(lengths) - lengths
-        topics = [np.add.reduceat(values * topic[indices], starts) for topic in shared.value.T]
-        return np.array(topics), lengths, indices, values
-
-    return project
-
-
-def learn_basis(space: TermVectors) -> np.ndarray:
-    """The leading directions of the term-document matrix X, by repeatedly applying X'X."""
-    size = space.dimensions
-    basis = np.random.default_rng(0).standard_normal((size, min(TOPICS, -(-size // 4))))
-    for _ in range(POWER_ITERATIONS if size else 0):
-        basis, _ = np.linalg.qr(_gram_product(space, basis))
-    return basis
-
-
-def _gram_product(space: TermVectors, basis: np.ndarray) -> np.ndarray:
-    project, shape = _projector(basis, space.arrays), basis.shape
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            topics, lengths, indices, values = project(batch)
-            for column, topic in enumerate(topics):
-                total[:, column] += np.bincount(indices, values * topic.repeat(lengths), shape[0])
-        touched = np.flatnonzero(total.any(axis=1))
-        if touched.size:
-            yield pa.record_batch({"index": touched, "sums": list(total[touched])})
-
-    matrix = space.arrays.select("indices", "values")
-    parts = matrix.mapInArrow(partial_sums, "index bigint, sums array<double>")
-    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
-    rows = parts.groupBy("index").agg(added).toArrow()
-    product = np.zeros(shape)
-    sums = rows["sums"].combine_chunks().flatten().to_numpy()
-    product[rows["index"].to_numpy()] = sums.reshape(-1, shape[1])
-    return product
-
-
-def embed(space: TermVectors, basis: np.ndarray) -> DataFrame:
-    """Each document's `is_job`, `id` and unit-length `embedding`."""
-    project = _projector(basis, space.arrays)
-
-    def embeddings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = project(batch)[0].T
-            points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-            yield batch.select(["is_job", "id"]).append_column("embedding", pa.array(list(points)))
-
-    return space.arrays.mapInArrow(embeddings, "is_job boolean, id bigint, embedding array<float>")
-
-
-def nearest_jobs(embedded: DataFrame, limit: int = MATCHES_PER_RESUME) -> DataFrame:
-    """Each résumé's closest jobs among those of the cells that it visits."""
-    # Of jobs at the same point, only the first `limit` by id can ever be among anyone's best.
-    jobs = top_per_group(embedded.where("is_job"), ["embedding"], ["id"], limit, "copy")
-    cells = min(embedded.where("is_job").count() // JOBS_PER_CELL + 1, MAX_CELLS)
-    places = embedded.where("is_job").select(F.xxhash64("embedding").alias("lot"), "embedding")
-    chosen = places.distinct().orderBy("lot").limit(cells)
-    landmarks = np.array([row.embedding for row in chosen.collect()], dtype=np.float32)
-    points = jobs.drop("copy").union(embedded.where(~F.col("is_job") & F.lit(len(landmarks) > 0)))
-    tiles = _tiles(materialize(_with_cells(points, landmarks), "cells"))
-
-    def closest(tile: pd.DataFrame) -> pd.DataFrame:
-        targets, seekers = tile[tile.is_job].sort_values("id"), tile[~tile.is_job]
-        if targets.empty or seekers.empty:
-            return pd.DataFrame()
-        similarity = np.stack(seekers.embedding).astype(float) @ np.stack(targets.embedding).T
-        similarity = similarity.round(6).clip(-1, 1)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :limit]
-        return pd.DataFrame(
-            {
-                "resume_id": seekers.id.to_numpy().repeat(best.shape[1]),
-                "job_id": targets.id.to_numpy()[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
-
-    found = tiles.groupBy("cell", "tile").applyInPandas(
-        closest, "resume_id bigint, job_id bigint, similarity double"
-    )
-    closest_first = [F.desc("similarity"), "job_id"]
-    ranked = top_per_group(found, ["resume_id"], closest_first, limit, "match_rank")
-    return ranked.select("resume_id", "match_rank", "job_id", "similarity")
-
-
-def _with_cells(points: DataFrame, landmarks: np.ndarray) -> DataFrame:
-    """One row per job with its nearest `cell`, and one per résumé and each of its nearest."""
-    shared = points.sparkSession.sparkContext.broadcast(landmarks)
-    visited = min(CELLS_PER_RESUME, len(landmarks))
-
-    @F.pandas_udf("array<bigint>")
-    def nearest_cells(embeddings: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(embeddings), len(embeddings) // 512 + 1)
-        ranked = (np.argpartition(-chunk @ shared.value.T, range(visited)) for chunk in chunks)
-        return pd.Series([cells for chunk in ranked for cells in chunk[:, :visited].copy()])
-
-    wanted = F.when(F.col("is_job"), 1).otherwise(visited)
-    with_lists = points.withColumn("cells", F.slice(nearest_cells("embedding"), 1, wanted))
-    return with_lists.withColumn("cell", F.explode_outer("cells")).drop("cells")
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Cut each cell into a grid in which each job meets each visitor in exactly one tile."""
-    is_job = F.col("is_job")
-    # At most MAX_CELLS rows.
-    grids = placed.groupBy("cell").agg(
-        F.ceil(F.count_if(is_job) / TILE_SIZE).alias("job_strips"),
-        F.ceil(F.count_if(~is_job) / TILE_SIZE).alias("resume_strips"),
-    )
-    own_strips = F.when(is_job, F.col("job_strips")).otherwise(F.col("resume_strips"))
-    other_strips = F.col("job_strips") + F.col("resume_strips") - own_strips
-    own, other = F.pmod(F.xxhash64("id"), own_strips), F.col("other")
-    return (
-        placed.join(F.broadcast(grids.where("job_strips > 0 AND resume_strips > 0")), "cell")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other_strips - 1)))
-        .withColumn("tile", F.when(is_job, F.array(own, other)).otherwise(F.array(other, own)))
-        .select("cell", "tile", "is_job", "id", "embedding")
-    )
+    noise = f"transform(sequence(1, {width}), topic -> xxhash64(term_id, topic) / pow(2, 63))"
+    basis = space.vocabulary.selectExpr("term_id", f"{noise} AS factors")
+    rotation, captured = np.eye(width), 0.0
+
+    def gram_product(block: Block, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return block.term_ids, block.transposed_times(products @ rotation)
+
+    for _ in range(settings.max_iterations):
+        basis = space.sum_products(basis, width, gram_product)
+        squares, axes = np.linalg.eigh(_inner_products(basis, width))
+        strengths = np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, 0))
+        rotation = axes / np.where(strengths > 0, strengths, np.inf)
+        before, captured = captured, strengths.sum()
+        if abs(captured - before) <= settings.tolerance * captured:
+            break
+    else:
+        log.warning("topic learning stopped at its limit of %d passes", settings.max_iterations)
+    return basis, rotation
+
+
+def _inner_products(factors: DataFrame, width: int) -> np.ndarray:
+    """B'B for a factor table B."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (matrix_of(batch["factors"], width) for batch in batches)
+        total = sum((part.T @ part for part in parts), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    products = np.zeros((width, width))
+    cells = factors.mapInArrow(per_task, "cell long, value double").groupBy("cell").sum("value")
+    for cell, value in cells.collect():
+        products.flat[cell] = value
+    return products

@@ -1,88 +1,138 @@
-"""Documents as sparse unit vectors of their terms, rare terms weighing the most."""
+"""Documents as sparse unit vectors of their terms, rare terms weighing the most.
+
+Every kept term is a dimension of its own, however many there are. Whatever is learned about terms,
+such as cluster centres or topic directions, is a *factor table*: a `term_id` and an array of
+`factors`. To multiply by one, each block of documents is sent the rows of just its own terms.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import clean_html, is_stop_word, lower_words
-from jobloom.operators.rows import looked_up_lists
-from jobloom.session import side_by_side
-from jobloom.sources.scratch import materialize, scratch_folder
+from jobloom.operators.rows import looked_up_lists, skew_join, with_new_ids
+from jobloom.sources.scratch import materialize
+
+# Words in an average block, which one task holds in memory.
+WORDS_PER_BLOCK = 250_000
+
+
+def matrix_of(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    return pc.list_flatten(column).to_numpy().reshape(-1, width)
+
+
+def lists_of(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+class Block:
+    """Some `documents` as the rows of a sparse matrix X, whose columns are their `term_ids`."""
+
+    def __init__(self, documents: pa.Table):
+        self.documents = documents
+        terms = documents["term_ids"].combine_chunks()
+        columns = terms.flatten().dictionary_encode()
+        self.term_ids = columns.dictionary
+        self._columns = columns.indices.to_numpy().astype(np.intp)
+        self._values = documents["values"].combine_chunks().flatten().to_numpy()
+        self._lengths = terms.value_lengths().to_numpy()
+
+    def times(self, factors: pa.Table, width: int) -> np.ndarray:
+        """X times rows of a factor table; a term without a row counts as zeros."""
+        dense = np.zeros((width, len(self.term_ids)))
+        places = pc.index_in(factors["term_id"], self.term_ids).to_numpy()
+        dense[:, places] = matrix_of(factors["factors"], width).T
+        starts = np.cumsum(self._lengths) - self._lengths
+        products = (self._values * column[self._columns] for column in dense)
+        return np.column_stack([np.add.reduceat(product, starts) for product in products])
+
+    def transposed_times(self, rows: np.ndarray) -> np.ndarray:
+        """X' times a matrix with one row per document: one row per term."""
+        products = (self._values * column.repeat(self._lengths) for column in rows.T)
+        return np.column_stack([np.bincount(self._columns, product) for product in products])
 
 
 @dataclass(frozen=True)
 class TermVectors:
-    """The documents that hold a kept term, in two forms, and the terms behind the dimensions.
+    """The documents that hold a kept term, and the terms behind the dimensions.
 
     Attributes:
-        arrays: the key columns, `indices` and `values`.
-        vectors: the key columns and `features`, for Spark ML.
-        vocabulary: `term`, `documents` and `index`.
+        documents: the key columns, `block`, `term_ids` and their `values`.
+        block_terms: each `block` with each `term_id` that it holds.
+        vocabulary: `term`, `term_id`, its `documents` and its `weight`.
     """
 
-    arrays: DataFrame
-    vectors: DataFrame
+    documents: DataFrame
+    block_terms: DataFrame
     vocabulary: DataFrame
-    dimensions: int
+
+    def map_products(
+        self,
+        factors: DataFrame,
+        width: int,
+        function: Callable[[Block, np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that a function makes of each block and its product with a factor table."""
+        sent = skew_join(self.block_terms, factors, "term_id").groupBy("block")
+
+        def apply(documents, rows):
+            block = Block(documents)
+            return function(block, block.times(rows, width))
+
+        return self.documents.groupBy("block").cogroup(sent).applyInArrow(apply, schema)
+
+    def sum_products(
+        self,
+        factors: DataFrame,
+        width: int,
+        function: Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    ) -> DataFrame:
+        """A new, stored factor table: the sum over all blocks of a function's term ids and rows."""
+
+        def as_table(block: Block, products: np.ndarray) -> pa.Table:
+            term_ids, rows = function(block, products)
+            return pa.table({"term_id": term_ids, "factors": lists_of(rows)})
+
+        parts = self.map_products(factors, width, as_table, "term_id long, factors array<double>")
+        sums = ", ".join(f"sum(factors[{column}])" for column in range(width))
+        summed = parts.groupBy("term_id").agg(F.expr(f"array({sums}) AS factors"))
+        return materialize(summed, "factors")
 
 
 def term_vectors(
-    documents: DataFrame, key: Sequence[str], text_col: str, min_documents: int, max_dimensions: int
+    documents: DataFrame, key: Sequence[str], text_col: str, min_documents: int
 ) -> TermVectors:
     """Weigh a term that `df` of `N` documents hold by ln(N / df), and scale to length 1.
 
-    Terms in fewer than `min_documents`, or in all, are left out. While the vocabulary fits
-    `max_dimensions` each term has a dimension of its own; beyond that, terms share them by hash.
+    Terms in fewer than `min_documents`, or in all, are left out. Term ids are positive.
     """
-    spark = documents.sparkSession
     words = F.array_distinct(lower_words(clean_html(text_col)))
     bags = materialize(documents.select(*key, words.alias("words")), "bags")
+    total, size = bags.agg(F.count("*"), F.sum(F.size("words"))).first()
     held = bags.select(F.explode("words").alias("term"))
     counted = held.groupBy("term").agg(F.count("*").alias("documents"))
     # Stop words are told apart here, once each, and not once per document.
-    is_kept = F.when(F.col("documents") >= min_documents, ~is_stop_word(F.col("term")))
-    frequent = counted.where(is_kept)
-    frequent, total = side_by_side(spark, lambda: materialize(frequent, "terms"), bags.count)
-    kept = frequent.where(F.col("documents") < total)
-
-    dimensions = min(kept.count(), max_dimensions)
-    if dimensions < max_dimensions:
-        index = F.row_number().over(Window.orderBy("term")) - 1
-    else:
-        index = F.pmod(F.hash("term"), F.lit(dimensions))
-    vocabulary = kept.withColumn("index", index)
-    weight = F.ln(total / F.max("documents").over(Window.partitionBy("index")))
-    weights = vocabulary.select("term", "index", weight.alias("weight"))
+    is_common = F.col("documents").between(min_documents, total - 1)
+    kept = counted.where(F.when(is_common, ~is_stop_word(F.col("term"))))
+    weighted = kept.withColumn("weight", F.ln(total / F.col("documents")))
+    vocabulary = materialize(with_new_ids(weighted, ["term"], above=0, name="term_id"), "terms")
 
     length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda sum_, w: sum_ + w * w))
-    lengths = F.array_repeat(length, F.size("entries"))
-    # Spark ML keeps a sparse vector in Parquet as this struct, so the files can be read as either.
-    sparse = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(dimensions).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.zip_with("entries.weight", lengths, F.try_divide).alias("values"),
-    )
-    rows = (
-        looked_up_lists(bags, key, "words", weights, F.struct("index", "weight"))
-        .where(F.size("entries") > 0)
-        .withColumn("entries", F.filter("entries", _opens_a_dimension))
-        .select(*key, sparse.alias("features"))
-    )
-    folder = scratch_folder(spark, "vectors")
-    rows.write.parquet(folder)
-    as_structs = spark.read.schema(rows.schema).parquet(folder)
-    vector_schema = rows.select(*key).schema.add("features", VectorUDT())
-    as_vectors = spark.read.schema(vector_schema).parquet(folder)
-    arrays = as_structs.select(*key, "features.indices", "features.values")
-    return TermVectors(arrays, as_vectors, vocabulary, dimensions)
-
-
-def _opens_a_dimension(entry: Column, position: Column) -> Column:
-    """Whether a sorted entry is the first of its index; terms that share one have one weight."""
-    return ~entry["index"].eqNullSafe(F.get("entries", position - 1)["index"])
+    values = F.zip_with("entries.weight", F.array_repeat(length, F.size("entries")), F.try_divide)
+    block = F.pmod(F.xxhash64(*key), F.lit((size or 0) // WORDS_PER_BLOCK + 1))
+    rows = looked_up_lists(bags, key, "words", vocabulary, F.struct("term_id", "weight"))
+    rows = rows.where(F.size("entries") > 0).select(*key, block, "entries.term_id", values)
+    rows = materialize(rows.toDF(*key, "block", "term_ids", "values"), "vectors")
+    block_terms = rows.select("block", F.explode("term_ids").alias("term_id")).distinct()
+    return TermVectors(rows, materialize(block_terms, "block-terms"), vocabulary)

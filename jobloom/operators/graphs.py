@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.rows import skew_join, with_new_ids
 from jobloom.session import side_by_side
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, release
 
 # PageRank iterations between two saved states; a lost executor repeats at most this many.
 ITERATIONS_PER_SAVE = 5
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = materialize(links.where(high != low).distinct(), "components")
-    while not _are_stars(links):
+    while not _are_stars(last_round := links):
         # Large star: each node hands its larger neighbours to its smallest one.
         lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
         links = skew_join(links, lowest, "low", "left")
@@ -33,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = F.when(low == F.col("lowest"), high).otherwise(low)
         links = skew_join(links, lowest, "high").select(moved, "lowest").toDF("high", "low")
         links = materialize(links.distinct(), "components")
+        release(last_round)
     return links.toDF("node", "component")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Values that stand for "not known" in the jobs table.
 UNSCORED = -1.0
@@ -17,7 +17,10 @@ FULL_TIME = "FT"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns (name to SQL type), its layout on disk and its constraints."""
+    """A table's columns (name to SQL type), its layout on disk and its constraints.
+
+    `unique` lists keys besides `key`, and `parents` the table to whose `id` a column points.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -26,6 +29,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    unique: tuple[tuple[str, ...], ...] = ()
+    parents: Mapping[str, Table] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     defaults_to_run_time: tuple[str, ...] = ()
 
@@ -40,6 +45,11 @@ class Table:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows."""
+        nothing = spark.range(0).where("false")
+        return self.conform(nothing.selectExpr(*(f"NULL AS `{name}`" for name in self.columns)))
+
 
 # The store.
 
@@ -56,6 +66,7 @@ COMPANIES = Table(
     key=("id",),
     required=("id", "name", "platform"),
     max_lengths={"name": 255, "type": 100, "platform": 50},
+    unique=(("name", "platform"),),
     defaults_to_run_time=("updated_at",),
 )
 COMPANY_KEY = ["name", "platform"]
@@ -84,6 +95,7 @@ JOBS = Table(
         "location": 255,
         "description_path": 255,
     },
+    parents={"company_id": COMPANIES},
     defaults={
         "employment_type": UNKNOWN_EMPLOYMENT,
         "compensation": UNKNOWN_PAY,
@@ -105,6 +117,7 @@ APPLICATIONS = Table(
     key=("id",),
     required=("id",),
     max_lengths={"status": 50},
+    parents={"job_id": JOBS},
     defaults_to_run_time=("applied_date",),
 )
 

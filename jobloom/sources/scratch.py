@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder behind each table that `materialize` has written in this process.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,4 +41,13 @@ def materialize(
     spark = read_with or rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned and that nothing will read again."""
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

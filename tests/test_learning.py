@@ -1,5 +1,6 @@
 """The models, by their accuracy on rows that they have not learned from."""
 
+import math
 import random
 from collections import Counter
 
@@ -7,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from jobloom.learning import families, predictions, semantic, vectors
-from jobloom.queries import keywords_sql, learning, matching
+from jobloom.learning import families, models, neighbours, predictions, semantic, vectors
+from jobloom.queries import keywords_sql, learning, matching, postings_sql
 from jobloom.schemas import DESCRIPTIONS, GAZETTEER, JOBS, RESUMES
+from jobloom.sources.inputs import read_input
 from tests.comparing import database
 from tests.samples import day, description, job, rows
 
@@ -42,20 +44,41 @@ def trades(frame):
     return frame(JOBS, *jobs), frame(DESCRIPTIONS, *filed), titles, texts
 
 
+DESCRIBED = "FROM jobs JOIN job_descriptions USING (description_path) WHERE description_path <> ''"
+LATER = "(published_date < '2024-12-01' AND label IS NOT NULL) IS NOT TRUE"
+ROLE_LABELS = f"SELECT id, {postings_sql.first_role()} IS NOT NULL AS label {DESCRIBED} AND {LATER}"
+EMPLOYMENT_LABELS = f"""
+    SELECT id, if(employment_type IN ('IDK', ''), NULL, employment_type = 'FT') AS label
+    {DESCRIBED} AND {LATER}"""
+RESPONSE_LABELS = """
+    SELECT a.id, lower(trim(status)) <> 'rejected' FROM applications a JOIN jobs j ON j.id = job_id
+    WHERE lower(trim(status)) IN ('interview', 'offer', 'rejected')
+      AND (applied_date < '2024-12-01') IS NOT TRUE"""
+
+
 @pytest.mark.parametrize(
-    ("query", "floor"),
+    ("query", "labels", "floor"),
     [
-        (learning.learn_role_from_description, 0.8),
-        (learning.learn_employment_type, 0.8),
-        (learning.learn_application_response, 0.63),
+        (learning.learn_role_from_description, ROLE_LABELS, 0.8),
+        (learning.learn_employment_type, EMPLOYMENT_LABELS, 0.8),
+        (learning.learn_application_response, RESPONSE_LABELS, 0.63),
     ],
+    ids=["role", "employment", "response"],
 )
-def test_classifiers_rank_later_rows_well(spark, large_data_dir, query, floor):
+def test_classifiers_rank_later_rows_well(spark, large_data_dir, query, labels, floor):
     scored = query(spark, large_data_dir).toPandas()
-    assert scored.probability.between(0, 1).all() and scored.iloc[:, 0].is_unique
+    returned = Counter(zip(scored.iloc[:, 0], scored.label))
+    assert returned == Counter(database(large_data_dir).sql(labels).fetchall())
+    assert scored.probability.between(0, 1).all()
     assert area_under_curve(scored) >= floor
 
 
+def test_a_fit_that_stops_at_its_limit_says_so(trades, caplog):
+    hasty = models.ModelSettings(max_iterations=1, tolerance=0)
+    predictions.predict_role(*trades[:2], day(60), settings=hasty)
+    assert "limit of 1 iterations" in caplog.text
+
+
 def test_pay_estimates_beat_the_median(spark, large_data_dir):
     learned = "compensation BETWEEN 10000 AND 1000000 AND published_date < '2024-12-01'"
     figures = f"median(compensation) FILTER ({learned}), count_if(({learned}) IS NOT TRUE)"
@@ -89,11 +112,19 @@ def test_models_with_nothing_to_learn_still_answer(frame, trades):
     assert pay == pytest.approx([100_000] * 91)
 
 
-@pytest.mark.parametrize("max_dimensions", [1000, 5], ids=["own dimensions", "shared dimensions"])
-def test_every_document_with_a_kept_term_gets_a_unit_vector(trades, max_dimensions):
-    space = vectors.term_vectors(trades[1], ["description_path"], "description", 1, max_dimensions)
-    assert space.dimensions == min(24, max_dimensions)
-    assert [row.features.norm(2) for row in space.vectors.collect()] == pytest.approx([1] * 90)
+def test_every_term_of_a_huge_vocabulary_keeps_its_own_weight(frame):
+    # Made-up terms: document n holds those from 30,000 * n on, three times as many.
+    held = [range(30_000 * number, 30_000 * number + 90_000) for number in range(8)]
+    texts = (" ".join(f"term{term}" for term in terms) for terms in held)
+    space = vectors.term_vectors(frame("id int, text string", *enumerate(texts)), ["id"], "text", 1)
+    documents = Counter(term for terms in held for term in terms)
+    names = space.vocabulary.toPandas().set_index("term_id").term
+    assert len(names) == len(documents) == 300_000
+    for row in space.documents.collect():
+        terms = [int(name.removeprefix("term")) for name in names[row.term_ids]]
+        weights = np.array([math.log(8 / documents[term]) for term in terms])
+        assert sorted(terms) == list(held[row.id])
+        assert np.allclose(row["values"], weights / np.linalg.norm(weights))
 
 
 def test_clusters_are_tight_by_exactly_computed_vectors(spark, data_dir, expected):
@@ -115,7 +146,8 @@ def test_clusters_are_tight_by_exactly_computed_vectors(spark, data_dir, expecte
 
 
 def test_families_are_described_by_their_size_and_leading_terms(store, trades):
-    sizes = Counter(rows(families.find_families(store, trades[1], families=3), "cluster"))
+    three = families.FamilySettings(families=3)
+    sizes = Counter(rows(families.find_families(store, trades[1], three), "cluster"))
     described = rows(store.read(families.JOB_FAMILIES))
     assert sizes.pop(None) == 1
     assert {cluster: size for cluster, size, _ in described} == sizes
@@ -123,6 +155,12 @@ def test_families_are_described_by_their_size_and_leading_terms(store, trades):
     assert all(terms and set(terms) <= words for *_, terms in described)
 
 
+def test_a_loose_clustering_is_tried_again_and_reported(store, trades, caplog):
+    settings = families.FamilySettings(families=2, max_iterations=1, max_spread=0.01, attempts=2)
+    families.find_families(store, trades[1], settings)
+    assert caplog.text.count("limit of 1 iterations") == 2 and "spread of 0.01" in caplog.text
+
+
 def test_descriptions_without_common_terms_have_no_family(store, frame):
     lonely = frame(DESCRIPTIONS, description("a", "unique words"), description("b", None))
     assert rows(families.find_families(store, lonely)) == [("a", None), ("b", None)]
@@ -144,20 +182,33 @@ def test_nothing_to_match_gives_no_rows(frame, trades):
     assert semantic.semantic_matches(frame(JOBS), trades[1], resumes).isEmpty()
 
 
-def test_cells_and_tiles_find_nearly_all_true_neighbours(frame, monkeypatch):
-    monkeypatch.setattr(semantic, "JOBS_PER_CELL", 60)
-    monkeypatch.setattr(semantic, "TILE_SIZE", 16)
-    points = np.random.default_rng(1).standard_normal((1550, 6)).astype(np.float32)
+def assert_nearest_by_brute_force(embedded, limit):
+    table = embedded.toPandas().sort_values("id")
+    jobs, resumes = table[table.is_job], table[~table.is_job]
+    similarity = (np.stack(resumes.embedding).astype(float) @ np.stack(jobs.embedding).T).round(6)
+    nearest = jobs.id.to_numpy()[np.argsort(-similarity, axis=1, kind="stable")[:, :limit]]
+    assert rows(neighbours.nearest_jobs(embedded, limit), "resume_id", "match_rank", "job_id") == [
+        (resume_id, rank, job_id)
+        for resume_id, job_ids in zip(resumes.id, nearest)
+        for rank, job_id in enumerate(job_ids, start=1)
+    ]
+
+
+def test_cells_and_tiles_lose_no_neighbour_among_copies(frame, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_SIZE", 16)
+    points = np.random.default_rng(1).standard_normal((1550, 4)).astype(np.float32)
     points[1000:1501] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     embedded = frame(
         "is_job boolean, id bigint, embedding array<float>",
         *((number < 1500, number, point.tolist()) for number, point in enumerate(points)),
     )
-    found = rows(semantic.nearest_jobs(embedded, limit=5), "resume_id", "job_id")
-    nearest = np.argsort(-(points[1500:] @ points[:1500].T).round(5), axis=1, kind="stable")[:, :5]
-    wanted = {(1500 + row, job_id) for row, job_ids in enumerate(nearest) for job_id in job_ids}
-    assert len(set(found)) == 250 and len(wanted.intersection(found)) >= 0.95 * 250
+    assert_nearest_by_brute_force(embedded, limit=5)
+
+
+def test_cells_lose_no_neighbour_among_learned_embeddings(spark, large_data_dir):
+    tables = (read_input(spark, large_data_dir, table) for table in (JOBS, DESCRIPTIONS, RESUMES))
+    assert_nearest_by_brute_force(semantic.embed(*tables), limit=10)
 
 
 def test_semantic_matches_favour_the_trade_that_a_resume_names(spark, data_dir, expected):
