@@ -13,9 +13,10 @@ from jobloom.operators.filters import judge
 from jobloom.operators.payloads import BOARD, FETCH_ORDER, postings_with_repeats, without_repeats
 from jobloom.operators.rows import first_per_group, skew_join
 from jobloom.platforms import STANDARD_PLATFORMS, Criteria, Platform
-from jobloom.platforms.spec import is_one_of, per_platform
+from jobloom.platforms.spec import RAW_FIELDS, is_one_of, per_platform
 from jobloom.schemas import FULL_TIME, JOB_KEY, POSTINGS, UNKNOWN_PAY, UNSCORED
 from jobloom.sources.board_folders import description_path
+from jobloom.sources.scratch import materialize
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -34,12 +35,14 @@ def to_canonical(
     """Map valid raw postings onto the canonical columns, followed by those named in `keep`.
 
     `pages` supplies the descriptions of platforms whose responses lack them. Only the postings of
-    these platforms take part in that join; without a page, the description is ''.
+    these platforms take part in that join, and only their pages are shuffled and cleaned; without
+    a page, the description is ''. With pages, `valid` is read three times.
     """
     paged = [platform for platform in platforms if platform.description_on_page]
     if paged and pages is not None:
-        # Both branches use the same columns, so they share one computation of `valid`.
-        joined = skew_join(valid.where(is_one_of(paged)), page_texts(pages), "url", "left")
+        lacking = valid.where(is_one_of(paged))
+        needed = skew_join(pages, lacking.select("url").distinct(), "url", "left_semi")
+        joined = skew_join(lacking, page_texts(needed), "url", "left")
         described = joined.withColumn("description", F.coalesce("page_text", "description"))
         valid = valid.where(~is_one_of(paged)).unionByName(described.drop("page_text"))
 
@@ -68,7 +71,18 @@ def canonical_postings(
 ) -> DataFrame:
     """All valid postings of the responses, unfiltered, in the canonical shape."""
     valid = postings_with_repeats(payloads, platforms).where(F.col("reason").isNull())
-    return to_canonical(without_repeats(valid), pages, platforms)
+    return _canonical_once(valid, pages, platforms)
+
+
+def _canonical_once(
+    valid: DataFrame, pages: DataFrame | None, platforms: Sequence[Platform]
+) -> DataFrame:
+    """`to_canonical` without repeats, and without parsing any response twice."""
+    origin = ["platform", "company_code", *FETCH_ORDER]
+    valid = without_repeats(valid.select(*origin, *RAW_FIELDS, "published_date"))
+    if pages is not None and any(platform.description_on_page for platform in platforms):
+        valid = materialize(valid, "valid-postings")
+    return to_canonical(valid, pages, platforms)
 
 
 def select_postings(
@@ -80,7 +94,7 @@ def select_postings(
 ) -> DataFrame:
     """The valid postings that meet the criteria, in the canonical shape."""
     judged = judge(postings_with_repeats(payloads, platforms), gazetteer, criteria, platforms)
-    return to_canonical(without_repeats(judged.where("selected")), pages, platforms)
+    return _canonical_once(judged.where("selected"), pages, platforms)
 
 
 def stamp_request(postings: DataFrame, criteria: Criteria) -> DataFrame:

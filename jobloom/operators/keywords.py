@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions import text
 from jobloom.functions.text import STOP_WORDS
-from jobloom.session import task_count
+from jobloom.operators.rows import top_per_group
 
 SCORE_DECIMALS = 6
 
@@ -26,11 +26,14 @@ SCORE_DECIMALS = 6
 # place of an id that may be a long path, and so also reach each sort already ordered by document.
 _DOCUMENT = ["doc_no", "lane"]
 _LANE_BITS = 40
+# For keyword lists, one more row per document goes through all steps, without a term but with the
+# document's id in this column. It names the list, and makes one for a document without keywords.
+_OWNER = "owner"
 
 # A term's statistics, from the lists of its occurrences (`seen`), its sentences (`held_by`) and its
 # `left` and `right` neighbours. Most terms come once, and then need no search for repeats.
 _STATISTICS = {
-    "tf": "bigint(size(seen))",
+    "tf": "if(term IS NULL, NULL, bigint(size(seen)))",
     "tf_cap": "bigint(size(array_remove(seen.is_capitalised, false)))",
     "tf_acr": "bigint(size(array_remove(seen.is_acronym, false)))",
     "sentence_count": "bigint(size(held_by))",
@@ -113,22 +116,29 @@ def keyword_candidates(
 
 
 def extract_keywords(
-    documents: DataFrame, id_col: str, text_col: str, settings: KeywordSettings = KeywordSettings()
+    documents: DataFrame,
+    id_col: str,
+    text_col: str,
+    settings: KeywordSettings = KeywordSettings(),
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per document: `keywords`, its best (keyword, score, sentence) entries in order.
 
-    Ties go to the keyword that sorts first. A document without keywords gets an empty list.
+    Ties go to the keyword that sorts first. A document without keywords gets an empty list. With
+    `wanted`, the result is those of its rows that name a document in their `id_col`, and a document
+    is analysed once however many of them do, and not at all if none does.
     """
-    placed = _placed(documents, id_col, text_col)
-    ranked = F.sort_array(F.collect_list(F.struct("score", "keyword", "sentence")))
-    best = F.slice(ranked, 1, settings.limit).alias("best")
-    found = _candidates(placed, settings).groupBy(*_DOCUMENT).agg(best)
-    found = found.toDF("of_no", "of_lane", "best")
-    # With the lane as its only key, the join reuses the partitioning and the lists stay in place.
-    same_document = F.expr("lane = of_lane AND doc_no - of_no = 0")
-    listed = placed.hint("shuffle_hash").join(found, same_document, "left")
+    placed = _placed(documents, id_col, text_col, wanted)
+    candidates = _candidates(placed, settings, _OWNER)
+    # The owner's row has no score, and so comes first.
+    best = top_per_group(candidates, _DOCUMENT, ["score", "keyword"], settings.limit + 1, "rank")
+    entry = F.when(F.col("rank") > 1, F.struct("rank", "keyword", "score", "sentence"))
+    listed = best.groupBy(*_DOCUMENT).agg(
+        F.max(_OWNER).alias(id_col), F.sort_array(F.collect_list(entry)).alias("best")
+    )
     entries = F.arrays_zip("best.keyword", "best.score", "best.sentence")
-    return listed.select("doc", F.coalesce(entries, F.array())).toDF(id_col, "keywords")
+    extracted = listed.select(id_col, entries.alias("keywords"))
+    return extracted if wanted is None else wanted.join(extracted, id_col)
 
 
 def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
@@ -138,25 +148,32 @@ def flatten_keywords(extracted: DataFrame, id_col: str) -> DataFrame:
     return entries.select(id_col, rank.alias("keyword_rank"), "entry.*")
 
 
-def _placed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Spread the documents over the tasks, as `doc` and `html` with their two numbers."""
-    lane = F.pmod(F.xxhash64(id_col), F.lit(1 << _LANE_BITS))
+def _lane(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(1 << _LANE_BITS)).alias("lane")
+
+
+def _placed(
+    documents: DataFrame, id_col: str, text_col: str, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Spread the documents over the tasks, as `doc` and `html` with their two numbers.
+
+    The wanted ones are picked by lane, so that if this join has to shuffle, nothing else does.
+    """
+    rows = documents.select(_lane(id_col), id_col, text_col).toDF("lane", "doc", "html")
+    if wanted is not None:
+        rows = rows.join(wanted.select(_lane(id_col)).distinct(), "lane")
     in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("doc"))
-    return (
-        documents.select(lane, id_col, text_col)
-        .toDF("lane", "doc", "html")
-        .repartition(task_count(documents), "lane")
-        .withColumn("doc_no", F.shiftleft("lane", 63 - _LANE_BITS) + in_lane)
-    )
+    return rows.withColumn("doc_no", F.shiftleft("lane", 63 - _LANE_BITS) + in_lane)
 
 
-def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def _occurrences(placed: DataFrame, stop_words: Collection[str], with_owner: bool) -> DataFrame:
     """One row per token that is no stop word, with its neighbours in the sentence."""
+    sentences = F.expr("array_append(sentences, string(NULL))" if with_owner else "sentences")
     # Outer generators: for inner ones Spark adds a filter that would repeat all the splitting.
     tokens = (
         placed.withColumn("sentences", text.sentences(text.clean_html("html")))
         .withColumn("sentences_in_doc", F.size("sentences"))
-        .select("*", F.posexplode_outer("sentences").alias("sentence_no", "sentence"))
+        .select("*", F.posexplode_outer(sentences).alias("sentence_no", "sentence"))
         .withColumn("spaced", text.spaced_tokens("sentence"))
         .withColumn("words", F.split(F.lower("spaced"), " "))
         .select("*", F.posexplode_outer(F.split("spaced", " ")).alias("index", "token"))
@@ -167,6 +184,7 @@ def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return tokens.select(
         *_DOCUMENT,
         "doc",
+        F.when(token.isNull(), F.col("doc")).alias(_OWNER),
         "sentences_in_doc",
         "sentence_no",
         "index",
@@ -175,7 +193,7 @@ def _occurrences(placed: DataFrame, stop_words: Collection[str]) -> DataFrame:
         F.coalesce(F.get("words", index + 1), F.lit("")).alias("right"),
         ((index > 0) & text.is_capitalised(token)).alias("is_capitalised"),
         text.is_acronym(token).alias("is_acronym"),
-    ).where(is_term)
+    ).where(is_term | (index.isNull() & F.lit(with_owner)))
 
 
 def _terms(placed: DataFrame, stop_words: Collection[str], *keep: str) -> DataFrame:
@@ -183,7 +201,7 @@ def _terms(placed: DataFrame, stop_words: Collection[str], *keep: str) -> DataFr
     occurrence = F.struct("sentence_no", "index", "left", "right", "is_capitalised", "is_acronym")
     numbers = "seen.sentence_no"
     return (
-        _occurrences(placed, stop_words)
+        _occurrences(placed, stop_words, with_owner=_OWNER in keep)
         .groupBy(*_DOCUMENT, "term", "sentences_in_doc", *keep)
         .agg(F.collect_list(occurrence).alias("seen"))
         .selectExpr(
@@ -218,7 +236,7 @@ def _phrases(terms: DataFrame, settings: KeywordSettings) -> DataFrame:
         terms.select("*", F.inline_outer("places"))
         .withColumns({"w0": word, **ahead})
         .selectExpr("*", f"inline(array({runs}))")
-        .where("keyword IS NOT NULL")
+        .where("keyword IS NOT NULL OR term IS NULL")
     )
 
 
@@ -239,7 +257,7 @@ def _phrase_sql(length: int, threshold: float) -> str:
 
 
 def _candidates(placed: DataFrame, settings: KeywordSettings, *keep: str) -> DataFrame:
-    """The scored phrases within the threshold; `keep` names columns of `placed` to carry along."""
+    """The scored phrases within the threshold; `keep` names 'doc' or the owner to carry along."""
     terms = _with_weights(_terms(placed, settings.stop_words, *keep))
     score = F.min("single_score") / F.count("*")
     # Half up by arithmetic; Spark's own rounding would build a decimal from every score's text.
@@ -253,5 +271,5 @@ def _candidates(placed: DataFrame, settings: KeywordSettings, *keep: str) -> Dat
             F.min("sentence_no").alias("sentence"),
             (F.floor(score * scale + 0.5) / scale).alias("score"),
         )
-        .where(F.col("score") <= settings.threshold)
+        .where((F.col("score") <= settings.threshold) | F.col("keyword").isNull())
     )

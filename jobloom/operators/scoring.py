@@ -46,9 +46,7 @@ def with_keywords(
 
     Only descriptions that a job names are read, each once however many jobs share it.
     """
-    filed = with_path(jobs)
-    needed = descriptions.join(filed.select(PATH).distinct(), PATH, "left_semi")
-    return filed.join(extract_keywords(needed, PATH, "description", settings), PATH)
+    return extract_keywords(descriptions, PATH, "description", settings, wanted=with_path(jobs))
 
 
 def keyword_score(keywords: Column | str, full_at: int = KEYWORDS_FOR_FULL_SCORE) -> Column:

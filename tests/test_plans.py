@@ -44,11 +44,19 @@ def test_all_platforms_share_one_scan_and_a_filter_parses_nothing_again(spark, d
     assert not re.search(r"Filter .*from_json", plan)
 
 
-def test_the_page_lookup_does_not_make_responses_parse_twice(spark, data_dir):
-    selected = postings.selected_postings(spark, data_dir)
-    selected.collect()
-    final_plan = plan_of(selected).split("== Initial Plan ==")[0]
-    assert final_plan.count("Generate posexplode") == 1
+def test_keyword_lists_shuffle_their_text_once_when_nothing_is_broadcast(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(keywords.description_keywords(session, data_dir))
+    # The texts and the wanted lanes meet, and then the lists and the jobs.
+    assert shuffles(plan) == 4 and plan.count("description:string") == 1
+    assert "ShuffledHashJoin" not in plan and "REPARTITION_BY_NUM" not in plan
+
+
+def test_the_page_lookup_parses_no_response_again_and_cleans_only_needed_pages(spark, data_dir):
+    plan = plan_of(postings.selected_postings(spark, data_dir))
+    assert "from_json" not in plan
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
 
 
 def test_a_platform_filter_reaches_the_scan(spark, data_dir):
