@@ -54,3 +54,8 @@ def week_of(time: str) -> Column:
 def month_of(time: str) -> Column:
     """The first day of a time column's month."""
     return F.trunc(day_of(time), "month")
+
+
+def time_blocks(time: str) -> list[Column]:
+    """The day and the second of a time, which cut even a sudden burst of rows into small blocks."""
+    return [day_of(time), F.timestamp_diff("SECOND", time_literal(datetime.min), time)]

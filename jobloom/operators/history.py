@@ -1,7 +1,7 @@
 """What repeated fetches of a board tell about the life of its postings.
 
-Windows go through `in_sequence` a day at a time, so a board or a posting that is fetched far more
-often than the others is still spread over many tasks.
+Windows go through `in_sequence` a second at a time, so a board or a posting that is fetched far
+more often than the others is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import digest
-from jobloom.functions.times import day_of, time_literal, week_of
+from jobloom.functions.times import time_blocks, time_literal, week_of
 from jobloom.operators.payloads import (
     BOARD,
     FETCH_ORDER,
@@ -62,7 +62,7 @@ def lifecycles(
         moments,
         keys=BOARD,
         order=["fetched_at"],
-        blocks=[day_of("fetched_at")],
+        blocks=time_blocks("fetched_at"),
         sum_before={"earlier": F.col("n")},
         following={"next_fetch": F.col("fetched_at")},
     )
@@ -108,16 +108,16 @@ def versions(payloads: DataFrame, platforms: Sequence[Platform] = STANDARD_PLATF
         *POSTING_IDENTITY, *FETCH_ORDER, content.alias("content")
     )
     seen = materialize(seen.distinct(), "contents")
-    by_day = {"keys": POSTING_IDENTITY, "order": FETCH_ORDER, "blocks": [day_of("fetched_at")]}
+    in_time = {"keys": POSTING_IDENTITY, "order": FETCH_ORDER, "blocks": time_blocks("fetched_at")}
 
     now, before = F.col("content"), F.col("before")
-    edits = in_sequence(seen, **by_day, previous={"before": now}).where(~now.eqNullSafe(before))
+    edits = in_sequence(seen, **in_time, previous={"before": now}).where(~now.eqNullSafe(before))
     differing = (
         F.when(before.isNotNull() & ~now[name].eqNullSafe(before[name]), name) for name in VERSIONED
     )
     numbered = in_sequence(
         edits.withColumn("changed", F.array_compact(F.array(*differing))),
-        **by_day,
+        **in_time,
         sum_before={"earlier": F.lit(1)},
         following={"valid_to": F.col("fetched_at")},
     )

@@ -98,8 +98,9 @@ def in_sequence(
     sum_before: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    greatest_before: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Running sums, lags and leads within groups that may be too large for one task.
+    """Running sums and maxima, lags and leads within groups that may be too large for one task.
 
     Each group is cut into blocks that are windowed on their own. A window over one summary row per
     block then tells each block what came before and after it.
@@ -111,13 +112,12 @@ def in_sequence(
             several, from coarse to fine, the summaries are cut into blocks in turn.
         sum_before: new column to a value that is summed over all earlier rows of the group.
         previous, following: new column to a non-null value of the neighbouring row.
+        greatest_before: new column to a value whose greatest over all earlier rows is taken.
     """
     names = [f"_block{level}" for level in range(len(blocks))]
     blocked = rows.withColumns(dict(zip(names, blocks)))
-    windowed = _window_by_blocks(
-        blocked, list(keys), names, order, sum_before or {}, previous or {}, following or {}
-    )
-    return windowed.drop(*names)
+    kinds = (kind or {} for kind in (sum_before, previous, following, greatest_before))
+    return _window_by_blocks(blocked, list(keys), names, order, *kinds).drop(*names)
 
 
 def _window_by_blocks(
@@ -128,6 +128,7 @@ def _window_by_blocks(
     sums: Mapping[str, Column],
     lags: Mapping[str, Column],
     leads: Mapping[str, Column],
+    maxima: Mapping[str, Column],
 ) -> DataFrame:
     window = Window.partitionBy(*keys, *blocks).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -135,6 +136,7 @@ def _window_by_blocks(
         {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()}
         | {name: F.lag(value).over(window) for name, value in lags.items()}
         | {name: F.lead(value).over(window) for name, value in leads.items()}
+        | {name: F.max(value).over(earlier) for name, value in maxima.items()}
     )
     if not blocks:
         return within
@@ -144,15 +146,18 @@ def _window_by_blocks(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, position).alias(name) for name, value in lags.items()),
         *(F.min_by(value, position).alias(name) for name, value in leads.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
-    carried = ({f"_outer_{name}": F.col(name) for name in kind} for kind in (sums, lags, leads))
+    kinds = (sums, lags, leads, maxima)
+    carried = ({f"_outer_{name}": F.col(name) for name in kind} for kind in kinds)
     across = _window_by_blocks(summaries, keys, blocks[:-1], blocks[-1:], *carried)
-    outer = {name: f"_outer_{name}" for name in (*sums, *lags, *leads)}
+    outer = {name: f"_outer_{name}" for kind in kinds for name in kind}
     return (
         within.join(across.drop(*outer), keys + blocks)
         .withColumns(
             {name: F.col(name) + F.col(outer[name]) for name in sums}
             | {name: F.coalesce(name, outer[name]) for name in (*lags, *leads)}
+            | {name: F.greatest(name, outer[name]) for name in maxima}
         )
         .drop(*outer.values())
     )
