@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobloom.operators.integrity import ConstraintError
+from jobloom.operators.lookup import by_ids
 from jobloom.operators.matching import MATCHES_PER_RESUME
 from jobloom.operators.search import MAX_COMPANIES_PER_SEARCH
-from jobloom.plans import administration, editing
+from jobloom.plans import administration, editing, loading
+from jobloom.plans.alerts import run_alerts
 from jobloom.plans.analysis import run_matching, run_scoring
 from jobloom.plans.collection import Collector, run_collection
-from jobloom.plans.discovery import run_discovery
+from jobloom.plans.discovery import run_discovery, run_weekly_discovery
 from jobloom.plans.full_run import FullRun
 from jobloom.plans.incremental_collection import WeeklyCollection, finished_runs
 from jobloom.plans.listed_collection import run_listed_collection
-from jobloom.platforms import Criteria
-from jobloom.schemas import DESCRIPTIONS, JOB_CHANGES, PAYLOADS, RESUMES, SEARCH_PAGES, Table
+from jobloom.platforms import STANDARD_PLATFORMS, Criteria, find_platform
+from jobloom.schemas import (
+    DESCRIPTIONS,
+    JOB_CHANGES,
+    JOBS,
+    PAYLOADS,
+    REQUIRED_TABLES,
+    RESUMES,
+    SEARCH_PAGES,
+    Table,
+)
 from jobloom.session import build_session
 from jobloom.sources.board_folders import read_description_files
 from jobloom.sources.files import read_lines
@@ -31,6 +44,7 @@ from jobloom.sources.store import MissingTablesError, Store
 from jobloom.streaming import companies, jobs, postings
 from jobloom.streaming.sink import drain
 
+TABLES_WITH_IDS = {table.name: table for table in REQUIRED_TABLES}
 STREAM_INPUTS = {
     "collection": PAYLOADS,
     "episodes": PAYLOADS,
@@ -56,6 +70,12 @@ class Commands:
         created = administration.create_tables(self.store)
         return f"created empty: {', '.join(created) or 'nothing'}"
 
+    def load(self) -> DataFrame:
+        """Add the companies, jobs and applications of --inputs that keep the constraints."""
+        loads = [(table, self._input(table)) for table in REQUIRED_TABLES]
+        outcomes = loading.load_valid_rows(self.store, loads, self.options.run_time)
+        return outcomes.groupBy("table_name", "accepted", "reason").count()
+
     def import_descriptions(self) -> str:
         """Make a tree of one Parquet file per job the store's descriptions."""
         files = read_description_files(self.spark, self.options.tree)
@@ -66,9 +86,14 @@ class Commands:
         return administration.check_health(self.store)
 
     def discover(self) -> DataFrame:
-        """Add and refresh companies from saved search pages."""
-        outcomes = run_discovery(self.store, self._input(SEARCH_PAGES), self.options.max_companies)
-        return outcomes.groupBy("outcome").count()
+        """Add and refresh companies from saved search pages, with a report and a notice."""
+        options, pages = self.options, self._input(SEARCH_PAGES)
+        return run_discovery(self.store, pages, options.run_time, options.max_companies).report
+
+    def discover_weeks(self) -> DataFrame:
+        """Discover and report, week by week, the completed weeks that the store has not seen."""
+        today, pages = self.options.run_time.date(), self._input(SEARCH_PAGES)
+        return run_weekly_discovery(self.store, pages, today, self.options.max_companies)
 
     def collect(self) -> str:
         """Insert the unseen wanted postings of saved board responses as jobs."""
@@ -78,8 +103,7 @@ class Commands:
     def collect_weeks(self) -> DataFrame:
         """Collect, week by week, the completed weeks that the store has not seen."""
         today = self.options.run_time.date()
-        monday = today - timedelta(days=today.weekday())
-        WeeklyCollection(self.store, self._input(PAYLOADS), self._collector(), monday).run()
+        WeeklyCollection(self.store, self._input(PAYLOADS), self._collector(), today).run()
         return finished_runs(self.store)
 
     def collect_listed(self) -> DataFrame:
@@ -100,12 +124,35 @@ class Commands:
         """Give each résumé its best jobs."""
         return run_matching(self.store, self._input(RESUMES), self.options.matches)
 
+    def alerts(self) -> DataFrame:
+        """Collect, and tell each résumé which new jobs beat its saved matches."""
+        inputs = self._input(PAYLOADS), self._collector(), self._input(RESUMES)
+        return run_alerts(self.store, *inputs, self.options.run_time, self.options.matches)
+
+    def get(self) -> DataFrame:
+        """Show the row with an id; none if the id is unknown."""
+        return by_ids(self.store.read(TABLES_WITH_IDS[self.options.table]), self.options.id)
+
+    def update(self) -> DataFrame:
+        """Set columns of the row with an id, given as a JSON object."""
+        table = TABLES_WITH_IDS[self.options.table]
+        return editing.update(self.store, table, self.options.id, **self.options.values)
+
+    def delete(self) -> str:
+        """Delete the row with an id."""
+        found = editing.delete(self.store, TABLES_WITH_IDS[self.options.table], self.options.id)
+        return "deleted" if found else "not found"
+
+    def edit_jobs(self) -> DataFrame:
+        """Apply update and delete requests in time order, and answer each with its outcome."""
+        return editing.edit_jobs(self.store, self._input(JOB_CHANGES))
+
     def apply_changes(self) -> str:
         """Apply update requests and then delete requests to the jobs."""
         changes = self._input(JOB_CHANGES)
         updated = editing.update_jobs(self.store, changes).jobs_matched
         deletes = changes.where("change_kind = 'delete'").select("job_id")
-        return f"jobs updated: {updated}, deleted: {editing.delete_jobs(self.store, deletes)}"
+        return f"jobs updated: {updated}, deleted: {editing.delete(self.store, JOBS, deletes)}"
 
     def sql(self) -> DataFrame:
         """Run SQL over the store; --set name=value binds :name."""
@@ -151,7 +198,8 @@ class Commands:
         options = self.options
         roles = tuple(options.role or Criteria.roles)
         criteria = Criteria(options.country, options.job_type, roles)
-        return Collector.from_inputs(self.spark, self._inputs(), criteria)
+        platforms = {platform.name: platform for platform in options.platform or STANDARD_PLATFORMS}
+        return Collector.from_inputs(self.spark, self._inputs(), criteria, [*platforms.values()])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -171,20 +219,35 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--country", default=Criteria.country)
             command.add_argument("--job-type", default=Criteria.job_type)
             command.add_argument("--role", action="append", help="title phrase; may be repeated")
+            command.add_argument(
+                "--platform",
+                action="append",
+                type=find_platform,
+                help="a platform's name, or module:ATTRIBUTE for your own; may be repeated",
+            )
         if timed:
             now = datetime.now(timezone.utc)
             command.add_argument("--run-time", type=datetime.fromisoformat, default=now)
         return command
 
-    for method in (Commands.init, Commands.health, Commands.apply_changes):
+    for method in (Commands.init, Commands.health, Commands.apply_changes, Commands.edit_jobs):
         add(method)
-    for command in (add(Commands.discover), add(Commands.full_run, filters=True, timed=True)):
+    for method in (Commands.discover, Commands.discover_weeks, Commands.full_run):
+        command = add(method, filters=method is Commands.full_run, timed=True)
         command.add_argument("--max-companies", type=int, default=MAX_COMPANIES_PER_SEARCH)
     add(Commands.collect, filters=True)
     add(Commands.collect_weeks, filters=True, timed=True)
     add(Commands.collect_listed, filters=True).add_argument("lists", help="CSV file or folder")
     add(Commands.score, timed=True)
-    add(Commands.match).add_argument("--matches", type=int, default=MATCHES_PER_RESUME)
+    add(Commands.load, timed=True)
+    for command in (add(Commands.match), add(Commands.alerts, filters=True, timed=True)):
+        command.add_argument("--matches", type=int, default=MATCHES_PER_RESUME)
+    for method in (Commands.get, Commands.delete, Commands.update):
+        command = add(method)
+        command.add_argument("table", choices=TABLES_WITH_IDS)
+        command.add_argument("id", type=int)
+        if method is Commands.update:
+            command.add_argument("values", type=json.loads)
     add(Commands.import_descriptions).add_argument("tree", help="folder above the platforms")
     add(Commands.compact).add_argument("table")
     sql = add(Commands.sql)
@@ -205,8 +268,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("jobloom").setLevel(logging.INFO)
     try:
         result = options.method(Commands(build_session(), options))
-    except MissingTablesError as missing:
-        raise SystemExit(str(missing)) from missing
+    except (MissingTablesError, ConstraintError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if isinstance(result, str):
         print(result)
     elif options.output:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.json_text import document_value, json_type, parse_document
+from jobloom.functions.times import time_blocks
 from jobloom.operators.lookup import constant, require_columns
-from jobloom.operators.rows import computed_once
+from jobloom.operators.rows import computed_once, in_sequence, skew_join
 from jobloom.schemas import JOBS
 
 UPDATABLE = ("title", "employment_type", "location", "compensation", "score")
@@ -69,22 +70,68 @@ def net_changes(requests: DataFrame) -> DataFrame:
     return effective.groupBy("job_id").agg(*(F.max(name).alias(name) for name in folded))
 
 
-def apply_changes(jobs: DataFrame, net: DataFrame, how: str = "left") -> DataFrame:
-    """The jobs with their net changes applied and flagged `updated` and `deleted`.
+def newly_won(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Of fresh net changes, only the assignments that beat those of earlier ones.
 
-    With `how='inner'`, only the jobs that a change names.
+    The others have been applied before, and another job may have changed their columns since.
     """
-    assigned = {name: F.col(f"set_{name}") for name in UPDATABLE}
-    values = {
-        name: F.when(assignment.isNotNull(), assignment["value"]).otherwise(F.col(name))
-        for name, assignment in assigned.items()
+    names = [f"set_{name}" for name in UPDATABLE]
+    before = earlier.select("job_id", F.struct(*names).alias("before"))
+    beaten = {name: F.when(F.col(name) <= F.col("before")[name], None) for name in names}
+    won = {name: lost.otherwise(F.col(name)) for name, lost in beaten.items()}
+    return fresh.join(before, "job_id", "left").withColumns(won).drop("before")
+
+
+def _assigned() -> dict[str, Column]:
+    """Each column's value once its `set_<column>`, if any, is applied."""
+    return {
+        name: F.expr(f"if(set_{name} IS NULL, {name}, set_{name}.value)") for name in UPDATABLE
     }
-    return (
-        jobs.join(net.withColumnRenamed("job_id", "id"), "id", how)
-        .withColumns(values)
-        .fillna(False, ["updated", "deleted"])
-        .select(*jobs.columns, "updated", "deleted")
+
+
+def apply_changes(jobs: DataFrame, net: DataFrame) -> DataFrame:
+    """The jobs that their net changes don't delete, with the assignments applied."""
+    joined = jobs.join(net.withColumnRenamed("job_id", "id"), "id", "left")
+    return joined.where("deleted IS NOT TRUE").withColumns(_assigned()).select(*jobs.columns)
+
+
+def within_lengths(requests: DataFrame) -> DataFrame:
+    """Reject, too, the updates that would make a value longer than its column allows."""
+    reason = F.when(F.col("reason").isNotNull(), F.col("reason"))
+    for name in filter(JOBS.max_lengths.get, UPDATABLE):
+        is_long = F.length(f"set_{name}.value") > JOBS.max_lengths[name]
+        reason = reason.when(is_long, f"too_long_{name}")
+    requests = requests.withColumn("reason", reason)
+    is_accepted = F.col("updated") & F.col("reason").isNull()
+    kept = {f"set_{name}": F.when(is_accepted, F.col(f"set_{name}")) for name in UPDATABLE}
+    return requests.withColumns({**kept, "updated": is_accepted})
+
+
+def answer_requests(jobs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each distinct request's `outcome` and the job right after it, as if applied one by one.
+
+    The outcome is not_found, deleted, refused or updated. A column's value after a request is the
+    greatest assignment up to it, so a job's requests need not meet in one task.
+    """
+    running = in_sequence(
+        requests.drop("attributes"),
+        keys=["job_id"],
+        order=["changed_at", "change_id"],
+        blocks=time_blocks("changed_at"),
+        sum_before={"earlier_deletes": F.col("deleted").cast("int")},
+        greatest_before={f"was_{name}": F.col(f"set_{name}") for name in UPDATABLE},
+    ).withColumns({f"set_{name}": F.greatest(f"set_{name}", f"was_{name}") for name in UPDATABLE})
+    stored = jobs.select(F.col("id").alias("job_id"), *UPDATABLE, F.lit(True).alias("known"))
+    outcome = (
+        F.when(F.col("known").isNull() | (F.col("earlier_deletes") > 0), "not_found")
+        .when(F.col("deleted"), "deleted")
+        .when(F.col("updated"), "updated")
+        .otherwise("refused")
     )
+    remains = outcome.isin("updated", "refused")
+    values = (F.when(remains, value).alias(name) for name, value in _assigned().items())
+    answered = skew_join(running, stored, "job_id", "left")
+    return answered.select("change_id", "job_id", outcome.alias("outcome"), *values)
 
 
 def update_row(rows: DataFrame, row_id: int, values: Mapping[str, object]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from jobloom.operators.lookup import constant
 from jobloom.operators.rows import skew_join
 from jobloom.schemas import COMPANIES, JOB_KEY, JOBS, Table
+from jobloom.sources.scratch import materialize
 
 # The limits that a canonical posting meets when it is stored; its board becomes a company's name.
 POSTING_MAX_LENGTHS = {
@@ -23,7 +25,11 @@ POSTING_MAX_LENGTHS = {
 }
 
 
-class DuplicateKeyError(ValueError):
+class ConstraintError(ValueError):
+    """Rows break a constraint of their table."""
+
+
+class DuplicateKeyError(ConstraintError):
     """Rows share a key that must be unique."""
 
 
@@ -47,6 +53,74 @@ def require_unique(rows: DataFrame, *keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"repeated keys: {', '.join(row[0] for row in examples)}")
 
 
+def value_fault(table: Table, values: Mapping[str, Column]) -> Column:
+    """'null_value' or 'too_long' if one of the values doesn't suit its column, else null."""
+    nulls = (value.isNull() for name, value in values.items() if name in table.required)
+    limited = table.max_lengths.keys() & values.keys()
+    overlong = (F.length(values[name]) > table.max_lengths[name] for name in sorted(limited))
+    is_null, is_long = (reduce(or_, tests, F.lit(False)) for tests in (nulls, overlong))
+    return F.when(is_null, "null_value").when(is_long, "too_long")
+
+
+def with_unknown_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `orphaned`: whether a column points to an `id` that its parent table lacks."""
+    rows = rows.withColumn("orphaned", F.lit(False))
+    for column, parent in parents.items():
+        known = parent.select(F.col("id").alias(column), F.lit(True).alias("known")).distinct()
+        lost = F.col("orphaned") | (F.col(column).isNotNull() & F.col("known").isNull())
+        rows = skew_join(rows, known, column, "left").withColumn("orphaned", lost).drop("known")
+    return rows
+
+
+def judge_inserts(
+    rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add the `reason` why a row would be refused if all were inserted singly, by ascending key.
+
+    It is the first of null_value, too_long, duplicate_key and unknown_parent that applies. Only an
+    accepted row takes a key. With several keys, a row may therefore lose one to a row that loses
+    another, so rows are judged against the last round's accepted ones until those stay the same.
+    """
+    keys = [list(key) for key in (table.key, *table.unique) if key]
+    copies = table.conform(rows).groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    fault = value_fault(table, {name: F.col(name) for name in table.columns})
+    turn = F.struct(*table.key, F.md5(F.to_json(F.struct(*table.columns))).alias("content"))
+    offered = with_unknown_parents(copies, parents).withColumns({"fault": fault, "turn": turn})
+    offered = materialize(offered, "offered")
+
+    def with_first_turn(contenders: DataFrame, holders: DataFrame) -> DataFrame:
+        contenders = contenders.withColumn("first_turn", F.col("turn"))
+        for key in keys:
+            firsts = holders.groupBy(*key).agg(F.min("turn").alias("holder"))
+            contenders = skew_join(contenders, firsts, key, "left")
+            contenders = contenders.withColumn("first_turn", F.least("first_turn", "holder"))
+            contenders = contenders.drop("holder")
+        return contenders
+
+    offered = offered.withColumn("taken", F.lit(False))
+    for key in keys:
+        held = skew_join(stored.select(*key), offered.select(*key).distinct(), key, "left_semi")
+        offered = skew_join(offered, held.distinct().withColumn("held", F.lit(True)), key, "left")
+        offered = offered.withColumn("taken", F.expr("taken OR held IS NOT NULL")).drop("held")
+
+    is_sound = F.expr("fault IS NULL AND NOT orphaned AND NOT taken")
+    holders = offered.where(is_sound)
+    while True:
+        judged = materialize(with_first_turn(offered, holders), "judged")
+        accepted = judged.where(is_sound & (F.col("turn") == F.col("first_turn")))
+        turns = accepted.select("turn").union(holders.select("turn"))
+        if len(keys) < 2 or turns.groupBy("turn").count().where("count = 1").isEmpty():
+            break
+        holders = accepted
+
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    repeats_itself = (F.col("copy") > 1) & ~F.col("orphaned") & F.lit(bool(keys))
+    is_duplicate = F.col("taken") | (F.col("first_turn") < F.col("turn")) | repeats_itself
+    reason = F.when(is_duplicate, "duplicate_key").when(F.col("orphaned"), "unknown_parent")
+    judged = judged.withColumn("copy", copy)
+    return judged.select(*table.columns, F.coalesce("fault", reason).alias("reason"))
+
+
 def duplicate_jobs(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     """Postings that were stored more than once, with all their ids and the one to keep."""
     keyed = jobs.dropna(subset=JOB_KEY)

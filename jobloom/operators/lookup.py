@@ -73,11 +73,6 @@ def by_ids(rows: DataFrame, ids: Ids) -> DataFrame:
     return rows.join(_distinct_ids(ids), "id", "left_semi").select(*rows.columns)
 
 
-def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in a table's first column."""
-    return rows.join(_distinct_ids(ids), "id", "left_anti").select(*rows.columns)
-
-
 def _distinct_ids(ids: DataFrame) -> DataFrame:
     """Collapse repeats before the join's shuffle, so that a popular id can't crowd one task."""
     return ids.select(F.col(ids.columns[0]).alias("id")).distinct()

@@ -6,7 +6,9 @@ The all-against-all functions take `documents`, the keywords of both sides in on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.operators.keywords import KeywordSettings
@@ -26,10 +28,14 @@ def keyword_documents(
     settings: KeywordSettings = KeywordSettings(),
 ) -> DataFrame:
     """Extract the keywords of jobs and résumés in the same way, once, for all later steps."""
-    job_side = job_keyword_sets(jobs, descriptions, settings)
-    resume_side = resume_keyword_sets(resumes, settings)
-    both = job_side.selectExpr("true AS is_job", "job_id AS id", "keywords").union(
-        resume_side.selectExpr("false", "resume_id", "keywords")
+    job_sets = job_keyword_sets(jobs, descriptions, settings)
+    return both_sides(job_sets, resume_keyword_sets(resumes, settings))
+
+
+def both_sides(job_sets: DataFrame, resume_sets: DataFrame) -> DataFrame:
+    """The keyword sets of jobs and of résumés as one stored table of documents."""
+    both = job_sets.selectExpr("true AS is_job", "job_id AS id", "keywords").union(
+        resume_sets.selectExpr("false", "resume_id", "keywords")
     )
     return materialize(both, "keyword-documents")
 
@@ -58,20 +64,10 @@ def match_one(job_sets: DataFrame, resume_set: DataFrame) -> DataFrame:
 
 
 def best_jobs(
-    documents: DataFrame,
-    limit: int = MATCHES_PER_RESUME,
-    min_recall: float = 1.0,
-    max_rests: int = MAX_RESTS,
+    documents: DataFrame, limit: int = MATCHES_PER_RESUME, max_rests: int = MAX_RESTS
 ) -> DataFrame:
-    """Each résumé's best jobs by score, then by id, ranked from 1 in `match_rank`.
-
-    With `min_recall` below 1, the search stops as soon as that share of all matches is certain.
-    The remaining résumés, those whose keywords are the most common, get the best jobs found so
-    far. Scores are exact either way.
-    """
-    entries, _ = group_entries(
-        documents, max_rests, _RecallTarget(min_recall) if min_recall < 1 else None
-    )
+    """Each résumé's best jobs by score, then by id, ranked from 1 in `match_rank`."""
+    entries, _ = group_entries(documents, max_rests)
     # Among jobs with the same rest, shorter lists score higher with every résumé.
     jobs = top_per_group(
         entries.where("is_job"), ["group", "rest"], ["keyword_count", "id"], limit, "place"
@@ -91,38 +87,66 @@ def best_jobs(
         .agg(F.max("match_score").alias("match_score"))
     )
     chosen = top_per_group(candidates, ["resume_id"], by_score, limit, "match_rank")
-    matches = _with_both_lists(chosen, documents).withColumns(
-        overlap_columns("job_keywords", "resume_keywords")
-    )
-    if min_recall < 1:
-        matches = top_per_group(matches, ["resume_id"], by_score, limit, "match_rank")
-    return matches
+    return _scored(chosen, documents)
 
 
-class _RecallTarget:
-    """Says when few enough résumés are left in crowded groups.
+def likely_best_jobs(
+    documents: DataFrame, limit: int = MATCHES_PER_RESUME, effort: float = 0.3
+) -> DataFrame:
+    """Nearly each résumé's best jobs, with exact scores, at a fixed cost per résumé and keyword.
 
-    A résumé outside them has its exact matches. Every résumé that starts in one has a full list
-    of matches, so counting only those gives a safe lower bound of the recall.
+    For each keyword, all its jobs compete by the score that they can expect from a résumé which
+    has it, given how many résumés have each of their other keywords. A résumé is compared with the
+    leading `effort * limit * jobs ** 0.25` of each of its keywords, since good matches lie slowly
+    further down as jobs grow. Check a sample against `best_jobs` to choose the `effort`.
     """
+    jobs = documents.where("is_job").selectExpr("id AS job_id", "keywords AS job_keywords")
+    resumes = documents.where("NOT is_job").selectExpr("id AS resume_id", "keywords")
+    resumes = resumes.withColumn("keyword", F.explode("keywords"))
+    job_count, total = documents.agg(F.count_if("is_job"), F.count("*")).first()
+    chances = resumes.groupBy("keyword").agg((F.count("*") / max(total - job_count, 1)).alias("p"))
+    held = jobs.select("job_id", F.size("job_keywords"), F.explode("job_keywords"))
+    held = held.toDF("job_id", "size", "keyword").join(chances, "keyword", "left").fillna({"p": 0})
+    others = F.sum("p").over(Window.partitionBy("job_id")) - F.col("p")
+    held = held.withColumn("expected", F.floor((1 + others) / F.col("size") * 1e6 + 0.5))
+
+    depth = max(limit, math.ceil(effort * limit * job_count**0.25))
+    by_promise = [F.desc("expected"), "job_id"]
+    leading = top_per_group(held.where("p > 0"), ["keyword"], by_promise, depth, "place")
+    pairs = skew_join(resumes, leading, "keyword").select("resume_id", "job_id").distinct()
+    by_score = [F.desc("match_score"), "job_id"]
+    return top_per_group(_scored(pairs, documents), ["resume_id"], by_score, limit, "match_rank")
+
 
-    def __init__(self, min_recall: float):
-        self._min_recall = min_recall
-        self._at_start: int | None = None
+def jobs_above(documents: DataFrame, bars: DataFrame, max_rests: int = MAX_RESTS) -> DataFrame:
+    """All pairs that score strictly above the `score_to_beat` that `bars` gives their résumé.
 
-    def __call__(self, crowded_entries: DataFrame) -> bool:
-        uncertain = crowded_entries.where("NOT is_job").select("id").distinct().count()
-        self._at_start = self._at_start or uncertain
-        return uncertain <= (1 - self._min_recall) * self._at_start
+    Classes of interchangeable documents are compared first, and only those that clear a bar are
+    unfolded, so the work follows the size of the result.
+    """
+    entries, _ = group_entries(documents, max_rests)
+    job_class = ["group", "job_rest", "keyword_count"]
+    jobs = entries.where("is_job").withColumnsRenamed({"rest": "job_rest", "id": "job_id"})
+    resumes = entries.where("NOT is_job").selectExpr("group", "rest", "id AS resume_id")
+    resumes = resumes.join(bars, "resume_id")
+    lowest = resumes.groupBy("group", "rest").agg(F.min("score_to_beat").alias("lowest_bar"))
+    seen = F.size("group") + F.size(F.array_intersect("job_rest", "rest"))
+    met = skew_join(jobs.select(*job_class).distinct(), lowest, "group")
+    met = met.withColumn("seen", seen / F.col("keyword_count")).where("seen > lowest_bar")
+    cleared = skew_join(met, resumes, ["group", "rest"]).where("seen > score_to_beat")
+    pairs = skew_join(cleared, jobs, job_class).select("resume_id", "job_id", "score_to_beat")
+    return _scored(pairs.distinct(), documents)
 
 
-def _with_both_lists(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _scored(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add both keyword lists of each pair, and their `overlap_columns`."""
     jobs = documents.where("is_job").selectExpr("id AS job_id", "keywords AS job_keywords")
     resumes = documents.where("NOT is_job").selectExpr(
         "id AS resume_id", "keywords AS resume_keywords"
     )
     # Keyword lists compress so well that their size on disk would tempt Spark into a broadcast.
-    return pairs.join(resumes, "resume_id").join(jobs.hint("merge"), "job_id")
+    pairs = pairs.join(resumes, "resume_id").join(jobs.hint("merge"), "job_id")
+    return pairs.withColumns(overlap_columns("job_keywords", "resume_keywords"))
 
 
 def best_resumes(

@@ -17,7 +17,6 @@ Every final group has at most `max_rests` different rests on one side, and no pa
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from math import comb
 
@@ -31,17 +30,11 @@ from jobloom.sources.scratch import materialize
 MAX_RESTS = 96
 
 
-def group_entries(
-    documents: DataFrame,
-    max_rests: int = MAX_RESTS,
-    good_enough: Callable[[DataFrame], bool] | None = None,
-) -> tuple[DataFrame, int]:
+def group_entries(documents: DataFrame, max_rests: int = MAX_RESTS) -> tuple[DataFrame, int]:
     """Place documents in groups; also return the number of keywords in the longest group key.
 
     Args:
         documents: `is_job`, `id` and distinct `keywords`; it is read more than once.
-        good_enough: given the entries of the crowded groups, says whether to stop splitting. Pairs
-            of those groups may then see only part of their overlap.
 
     Returns:
         Entries with `is_job`, `id`, the document's `keyword_count`, the `group` (codes of the
@@ -58,8 +51,6 @@ def group_entries(
         to_split = level.join(crowded, "group", "left_semi")
         flagged = level.join(crowded.withColumn("emptied", F.array()), "group", "left")
         finished.append(flagged.withColumn("rest", F.coalesce("emptied", "rest")).drop("emptied"))
-        if good_enough and good_enough(to_split):
-            break
         level = _extend(to_split)
     return reduce(DataFrame.unionByName, finished), len(finished)
 

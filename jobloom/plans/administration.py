@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.integrity import with_defaults
 from jobloom.operators.lookup import constant
-from jobloom.schemas import APPLICATIONS, COMPANIES, JOBS, REQUIRED_TABLES, Table
-from jobloom.session import side_by_side
+from jobloom.schemas import REQUIRED_TABLES, Table
 from jobloom.sources.store import MissingTablesError, Snapshot, Store
 
-# For each table with generated ids, the table and column that point to them.
-_POINTERS = {COMPANIES.name: (JOBS, "company_id"), JOBS.name: (APPLICATIONS, "job_id")}
-
 
 def create_tables(store: Store, tables: Sequence[Table] = REQUIRED_TABLES) -> list[str]:
     """Create the tables that are missing and return their names. Others keep their rows."""
@@ -25,26 +19,16 @@ def create_tables(store: Store, tables: Sequence[Table] = REQUIRED_TABLES) -> li
         return [table.name for table in tables if transaction.create(table)]
 
 
-def load_rows(store: Store, loads: Sequence[tuple[Table, DataFrame]], run_time: datetime) -> None:
-    """Append rows to their tables, with the declared defaults in place of nulls."""
-    with store.transaction() as transaction:
-        appends = (
-            partial(transaction.append, table, with_defaults(rows, table, run_time))
-            for table, rows in loads
-        )
-        side_by_side(store.spark, *appends)
-
-
 def highest_id(snapshot: Snapshot, table: Table) -> int:
     """The number that new ids of the table must exceed.
 
     Ids that other rows still point to count as taken, so a new row never inherits an orphan.
     """
     ids = snapshot.read(table).select("id")
-    if table.name in _POINTERS:
-        source, column = _POINTERS[table.name]
-        if snapshot.has(source):
-            ids = ids.union(snapshot.read(source).select(column))
+    for source in filter(snapshot.has, REQUIRED_TABLES):
+        for column, parent in source.parents.items():
+            if parent.name == table.name:
+                ids = ids.union(snapshot.read(source).select(column))
     return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
 

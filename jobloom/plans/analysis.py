@@ -3,33 +3,47 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.text import digest
 from jobloom.functions.times import run_stamp
-from jobloom.operators.keywords import KeywordSettings
-from jobloom.operators.matching import MATCHES_PER_RESUME, best_jobs, keyword_documents
-from jobloom.operators.scoring import KEYWORDS_FOR_FULL_SCORE, keyword_score, waiting, with_keywords
+from jobloom.operators.keywords import KeywordSettings, extract_keywords
+from jobloom.operators.matching import MATCHES_PER_RESUME, best_jobs, both_sides
+from jobloom.operators.rows import first_per_group, skew_join
+from jobloom.operators.scoring import (
+    KEYWORDS_FOR_FULL_SCORE,
+    PATH,
+    keyword_score,
+    waiting,
+    with_path,
+)
 from jobloom.schemas import DESCRIPTIONS, JOBS, Table
-from jobloom.sources.store import Store, Transaction
+from jobloom.session import side_by_side
+from jobloom.sources.scratch import materialize
+from jobloom.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
+_KEYWORDS = "array<struct<keyword:string,score:double,sentence:int>>"
+# What each run found for the jobs that it scored; see `latest_keywords`.
 JOB_KEYWORDS = Table(
     "job_keywords",
-    {
-        "job_id": "bigint",
-        "keywords": "array<struct<keyword:string,score:double,sentence:int>>",
-        "run_stamp": "string",
-    },
-    key=("job_id",),
+    {"job_id": "bigint", "keywords": _KEYWORDS, "run_stamp": "string"},
+    key=("job_id", "run_stamp"),
     format="json",
     partition_by=("run_stamp",),
 )
+# The keywords of every text analysed so far, by a digest of the settings and the text.
+DESCRIPTION_KEYWORDS = Table(
+    "description_keywords", {"digest": "binary", "keywords": _KEYWORDS}, key=("digest",)
+)
+RESUME_KEYWORDS = replace(DESCRIPTION_KEYWORDS, name="resume_keywords")
 
+_LATEST_STAMP = "scoring/latest_stamp"
 MATCH_COLUMNS = ["resume_id", "match_rank", "job_id", "shared", "match_score", "shared_keywords"]
 
 
@@ -41,6 +55,34 @@ class Scored:
     jobs_updated: int
 
 
+def with_saved_keywords(
+    transaction: Transaction,
+    saved: Table,
+    rows: DataFrame,
+    texts: DataFrame,
+    settings: KeywordSettings = KeywordSettings(),
+) -> DataFrame:
+    """The rows that name one of the `texts` (an id and a text), with its `digest` and `keywords`.
+
+    Only texts that have none in the table `saved` are analysed, equal ones once, and added to it.
+    """
+    id_col, text_col = texts.columns
+    content = digest(F.concat_ws("\n", F.lit(repr(settings)), text_col)).alias("digest")
+    digests = texts.select(id_col, content).join(rows.select(id_col).distinct(), id_col)
+    digests = materialize(digests, "digests")
+    transaction.create(saved)
+    unsaved = digests.groupBy("digest").agg(F.min(id_col).alias(id_col))
+    unsaved = unsaved.join(transaction.read(saved), "digest", "left_anti")
+    transaction.append(saved, extract_keywords(texts, id_col, text_col, settings, wanted=unsaved))
+    # Keyword lists compress so well that their size on disk would tempt Spark into a broadcast.
+    return skew_join(rows.join(digests, id_col), transaction.read(saved).hint("merge"), "digest")
+
+
+def latest_keywords(snapshot: Snapshot) -> DataFrame:
+    """Per scored job, its row of `JOB_KEYWORDS` from the last run that scored it."""
+    return first_per_group(snapshot.read(JOB_KEYWORDS), ["job_id"], [F.desc("run_stamp")])
+
+
 def score_waiting_jobs(
     transaction: Transaction,
     descriptions: DataFrame,
@@ -49,15 +91,25 @@ def score_waiting_jobs(
     full_at: int = KEYWORDS_FOR_FULL_SCORE,
 ) -> Scored:
     """Write keywords and scores for the waiting jobs whose description is among `descriptions`."""
-    jobs = waiting(transaction.read(JOBS))
-    extracted = with_keywords(jobs, descriptions, settings).withColumns(
-        {"job_id": F.col("id"), "run_stamp": F.lit(run_stamp(run_time))}
-    )
-    keywords = transaction.append(JOB_KEYWORDS, extracted)
-    scores = keywords.select(
-        F.col("job_id").alias("id"), keyword_score("keywords", full_at).alias("score")
+    jobs = waiting(transaction.read(JOBS)).select(F.col("id").alias("job_id"), PATH)
+    texts, stamp = descriptions.select(PATH, "description"), run_stamp(run_time)
+    found = with_saved_keywords(transaction, DESCRIPTION_KEYWORDS, jobs, texts, settings)
+    # Only a run that is no later than an earlier one can meet rows under its own stamp.
+    latest = transaction.progress(_LATEST_STAMP) or ""
+    transaction.record(_LATEST_STAMP, max(stamp, latest))
+    save = transaction.append if stamp > latest else transaction.upsert
+    keywords = save(JOB_KEYWORDS, found.withColumn("run_stamp", F.lit(stamp)))
+    scores = keywords.select("job_id", keyword_score("keywords", full_at)).toDF("id", "new_score")
+    scores = materialize(scores, "scores")
+
+    def rescored(rows: DataFrame) -> DataFrame:
+        return rows.join(scores, "id", "left").withColumn("score", F.coalesce("new_score", "score"))
+
+    updated, _ = side_by_side(
+        transaction.spark,
+        scores.count,
+        lambda: transaction.rewrite(JOBS, lambda rows: waiting(rows).join(scores, "id"), rescored),
     )
-    updated = transaction.upsert(JOBS, jobs.drop("score").join(scores, "id")).count()
     log.info("jobs scored: %d", updated)
     return Scored(keywords, updated)
 
@@ -74,14 +126,36 @@ def run_scoring(
         return score_waiting_jobs(transaction, descriptions, run_time, settings, full_at)
 
 
+def saved_keyword_sets(
+    transaction: Transaction, resumes: DataFrame, settings: KeywordSettings = KeywordSettings()
+) -> tuple[DataFrame, DataFrame]:
+    """The stored jobs and the résumés, each with the `digest` of its text and its `keywords`."""
+
+    def sets(saved: Table, rows: DataFrame, texts: DataFrame) -> DataFrame:
+        found = with_saved_keywords(transaction, saved, rows, texts, settings)
+        return found.withColumn("keywords", F.col("keywords.keyword"))
+
+    jobs = with_path(transaction.read(JOBS)).select(F.col("id").alias("job_id"), PATH)
+    descriptions = transaction.read(DESCRIPTIONS).select(PATH, "description")
+    texts = resumes.select("resume_id", "resume_text")
+    job_sets, resume_sets = side_by_side(
+        transaction.spark,
+        lambda: sets(DESCRIPTION_KEYWORDS, jobs, descriptions),
+        lambda: sets(RESUME_KEYWORDS, resumes.select("resume_id"), texts),
+    )
+    return job_sets, resume_sets
+
+
 def run_matching(
     store: Store,
     resumes: DataFrame,
     limit: int = MATCHES_PER_RESUME,
     settings: KeywordSettings = KeywordSettings(),
 ) -> DataFrame:
-    """Each résumé's best stored jobs, with the keywords that they share."""
-    snapshot = store.snapshot()
-    jobs, descriptions = snapshot.read(JOBS), snapshot.read(DESCRIPTIONS)
-    documents = keyword_documents(jobs, descriptions, resumes, settings)
+    """Each résumé's best stored jobs, with the keywords that they share.
+
+    Keywords are saved in the store, so a text that scoring or matching has seen is not analysed.
+    """
+    with store.transaction() as transaction:
+        documents = both_sides(*saved_keyword_sets(transaction, resumes, settings))
     return best_jobs(documents, limit).select(*MATCH_COLUMNS)

@@ -15,7 +15,7 @@ from jobloom.operators.payloads import FETCH_ORDER, open_responses, unpack, with
 from jobloom.operators.rows import first_per_group, numbered_by_id, skew_join, with_new_ids
 from jobloom.plans.administration import highest_id
 from jobloom.plans.editing import touch_companies
-from jobloom.plans.posting_files import COMPANY_SHARDS, save_posting_files
+from jobloom.plans.posting_files import COMPANY_SHARDS, POSTING_FILES, save_posting_files
 from jobloom.plans.quarantine import BROKEN, save_quarantine
 from jobloom.platforms import STANDARD_PLATFORMS, Criteria, Platform
 from jobloom.platforms.spec import RAW_FIELDS, is_one_of
@@ -46,11 +46,16 @@ class Collector:
 
     @classmethod
     def from_inputs(
-        cls, spark: SparkSession, data_dir: str, criteria: Criteria = Criteria()
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        criteria: Criteria = Criteria(),
+        platforms: Sequence[Platform] = STANDARD_PLATFORMS,
     ) -> Collector:
-        """A collector with the gazetteer and the posting pages of an input folder."""
-        gazetteer = read_input(spark, data_dir, GAZETTEER)
-        return cls(gazetteer, read_input(spark, data_dir, POSTING_PAGES), criteria)
+        """A collector with the gazetteer and, if a platform needs them, the pages of a folder."""
+        needs_pages = any(platform.description_on_page for platform in platforms)
+        pages = read_input(spark, data_dir, POSTING_PAGES) if needs_pages else None
+        return cls(read_input(spark, data_dir, GAZETTEER), pages, criteria, platforms)
 
     def screen(self, payloads: DataFrame) -> DataFrame:
         """In one pass, the selected raw postings and, with a `reason`, all that is quarantined."""
@@ -74,20 +79,15 @@ class Collector:
 
     def postings(self, screened: DataFrame, companies: DataFrame) -> DataFrame:
         """The selected postings of known boards, in the canonical shape and with `company_id`."""
-        selected, pages = selected_rows(screened), self.pages
-        if pages is not None:
-            # A run needs few of all the pages ever saved; only those are shuffled and cleaned.
-            paged = [platform for platform in self.platforms if platform.description_on_page]
-            urls = selected.where(is_one_of(paged)).select("url").distinct()
-            pages = skew_join(pages, urls, "url", "left_semi")
-        canonical = to_canonical(selected, pages, self.platforms, keep=["landed_at"])
+        canonical = to_canonical(selected_rows(screened), self.pages, self.platforms, ["landed_at"])
         return of_known_companies(canonical, companies)
 
 
 @dataclass(frozen=True)
 class Collected:
-    """The jobs that a run inserted, each with its `description`, and their number."""
+    """A run's selected postings, the jobs inserted with their `description`, and their number."""
 
+    postings: DataFrame
     jobs: DataFrame
     jobs_added: int
 
@@ -146,32 +146,61 @@ def save_new_jobs(transaction: Transaction, postings: DataFrame) -> Collected:
         jobs.count,
     )
     log.info("jobs added: %d", added)
-    return Collected(jobs.select(*KEYS_FIRST, "description"), added)
+    return Collected(postings, jobs.select(*KEYS_FIRST, "description"), added)
 
 
-def collect(transaction: Transaction, payloads: DataFrame, collector: Collector) -> Collected:
-    """Do all writes of a collection run within a transaction."""
-    screened = materialize(collector.screen(payloads), "screened")
-    companies = transaction.read(COMPANIES)
-    postings, *_ = side_by_side(
+def save_collection(
+    transaction: Transaction, screened: DataFrame, collector: Collector
+) -> Collected:
+    """Do all writes of a collection run, from its stored, screened rows."""
+    companies, platforms = transaction.read(COMPANIES), collector.platforms
+
+    def save_postings() -> Collected:
+        postings = materialize(collector.postings(screened, companies), "postings")
+        collected, _ = side_by_side(
+            transaction.spark,
+            lambda: save_new_jobs(transaction, postings),
+            lambda: save_posting_files(transaction, postings, collector.shards, platforms),
+        )
+        return collected
+
+    collected, *_ = side_by_side(
         transaction.spark,
-        lambda: materialize(collector.postings(screened, companies), "postings"),
+        save_postings,
         lambda: touch_companies(transaction, selected_rows(screened)),
         lambda: save_quarantine(transaction, screened),
     )
-    collected, _ = side_by_side(
-        transaction.spark,
-        lambda: save_new_jobs(transaction, postings),
-        lambda: save_posting_files(transaction, postings, collector.shards),
-    )
     return collected
 
 
+def collect(transaction: Transaction, payloads: DataFrame, collector: Collector) -> Collected:
+    """Parse the responses and do all writes of a collection run within a transaction."""
+    screened = materialize(collector.screen(payloads), "screened")
+    return save_collection(transaction, screened, collector)
+
+
 def run_collection(store: Store, payloads: DataFrame, collector: Collector) -> Collected:
     """Insert the unseen wanted postings of the responses as jobs.
 
     The jobs, their descriptions, the refreshed companies, the posting files and the quarantine
-    are published together.
+    are published together. Rows and files of platforms that the collector lacks stay as they are.
     """
     with store.transaction() as transaction:
         return collect(transaction, payloads, collector)
+
+
+def company_totals(snapshot: Snapshot, new_ids_above: int) -> DataFrame:
+    """Per company: its postings on file, its new jobs with the size of their text, and all jobs."""
+    path, jobs = "description_path", snapshot.read(JOBS)
+    sizes = snapshot.read(DESCRIPTIONS).selectExpr(path, "length(description) AS description_chars")
+    added = jobs.where(F.col("id") > new_ids_above).join(sizes, path, "left")
+    entries = snapshot.read(POSTING_FILES).selectExpr("company_id", "1 AS job_count")
+    for more in (
+        added.selectExpr("company_id", "1 AS jobs_added", "description_chars"),
+        jobs.selectExpr("company_id", "1 AS jobs_total"),
+    ):
+        entries = entries.unionByName(more, allowMissingColumns=True)
+    counts = ["job_count", "jobs_added", "jobs_total", "description_chars"]
+    totals = entries.groupBy("company_id").sum(*counts).toDF("id", *counts)
+    companies = snapshot.read(COMPANIES).join(totals, "id", "left").fillna(0, counts)
+    return companies.selectExpr("id AS company_id", "name", "platform", *counts, "updated_at")

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.times import as_utc
+from jobloom.functions.times import as_utc, time_literal, week_of
 from jobloom.operators import search
 from jobloom.operators.companies import company_upserts
 from jobloom.operators.integrity import require_unique
-from jobloom.operators.rows import row_count
+from jobloom.operators.rows import row_count, skew_join
 from jobloom.operators.search import MAX_COMPANIES_PER_SEARCH
 from jobloom.plans.administration import highest_id
 from jobloom.schemas import COMPANIES, COMPANY_KEY, Table
+from jobloom.session import side_by_side
 from jobloom.sources.company_lists import COMPANY_CSV
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store, Transaction
 
+# The reports of all runs. A run with the time of an earlier one replaces that one's rows.
 DISCOVERY_REPORT = Table(
     "discovery_report",
     {
+        "run_time": "timestamp_ntz",
         "is_total": "boolean",
         "platform": "string",
         "search_role": "string",
@@ -32,12 +35,14 @@ DISCOVERY_REPORT = Table(
         "companies_in_store": "bigint",
         "notify": "boolean",
     },
+    key=("run_time",),
 )
 # One text file per run that found something new, for a mailer or a chat bot to pick up.
 DISCOVERY_NOTICES = Table("discovery_notices", {"value": "string"}, format="text")
 
 # The wording of one line of the report.
 REPORT_LINE = "Platform: %s, Role: %s, Companies Added: %d, Companies Updated: %d"
+_WEEKS_DONE = "weekly_discovery"
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,8 @@ def save_report(
         }
     )
     report = lines.unionByName(total, allowMissingColumns=True)
-    report = transaction.replace(DISCOVERY_REPORT, report)
+    dated = report.withColumn("run_time", time_literal(run_time))
+    report = transaction.upsert(DISCOVERY_REPORT, dated).drop("run_time")
     _save_notice(transaction, report, run_time)
     return report
 
@@ -109,29 +115,71 @@ def _save_notice(transaction: Transaction, report: DataFrame, run_time: datetime
     transaction.append(DISCOVERY_NOTICES, in_order.withColumn("value", F.coalesce("line", figures)))
 
 
+@dataclass(frozen=True)
+class Discovered:
+    """All companies after a run with their `outcome`, and the run's report as written."""
+
+    companies: DataFrame
+    report: DataFrame
+
+
+def discover(
+    transaction: Transaction,
+    search_pages: DataFrame,
+    run_time: datetime,
+    max_companies: int = MAX_COMPANIES_PER_SEARCH,
+) -> Discovered:
+    """Do all writes of a discovery run within a transaction."""
+    before = transaction.read(COMPANIES)
+    findings = find_boards(search_pages, before, max_companies)
+    companies, report = side_by_side(
+        transaction.spark,
+        lambda: save_companies(transaction, findings),
+        lambda: save_report(transaction, findings, before, run_time),
+    )
+    return Discovered(companies, report)
+
+
 def run_discovery(
-    store: Store, search_pages: DataFrame, max_companies: int = MAX_COMPANIES_PER_SEARCH
-) -> DataFrame:
-    """Upsert the boards that the searches found, and return all companies with their `outcome`.
+    store: Store,
+    search_pages: DataFrame,
+    run_time: datetime,
+    max_companies: int = MAX_COMPANIES_PER_SEARCH,
+) -> Discovered:
+    """Upsert the boards that the searches found, and publish them with the report and notice.
 
     Known boards don't use up a search's budget, so a later run can read further into its pages.
     """
     with store.transaction() as transaction:
-        findings = find_boards(search_pages, transaction.read(COMPANIES), max_companies)
-        return save_companies(transaction, findings)
+        return discover(transaction, search_pages, run_time, max_companies)
 
 
-def report_discovery(
+def run_weekly_discovery(
     store: Store,
     search_pages: DataFrame,
-    run_time: datetime,
+    until: date,
     max_companies: int = MAX_COMPANIES_PER_SEARCH,
 ) -> DataFrame:
-    """Report what a run over the pages adds and updates. The companies stay as they are."""
-    with store.transaction() as transaction:
-        companies = transaction.read(COMPANIES)
-        findings = find_boards(search_pages, companies, max_companies)
-        return save_report(transaction, findings, companies, run_time)
+    """Run a discovery for each week that the store has not seen, and return all weeks' reports.
+
+    A search belongs to the week of its first page. The week of `until` and later ones are left for
+    another call. Each run is published on its own, dated with its Monday, and builds on the last.
+    """
+    done = store.snapshot().progress(_WEEKS_DONE) or []
+    running = until - timedelta(days=until.weekday())
+    searches = search_pages.groupBy("search_id").agg(F.min(week_of("fetched_at")).alias("week"))
+    week = F.col("week")
+    searches = searches.where(~week.cast("string").isin(done) & (week < F.lit(running)))
+    pages = materialize(skew_join(search_pages, searches, "search_id"), "weeks", "week")
+    for (monday,) in sorted(pages.select("week").distinct().collect()):
+        with store.transaction() as transaction:
+            own = pages.where(week == monday).drop("week")
+            discover(transaction, own, datetime.combine(monday, time()), max_companies)
+            done = [*done, monday.isoformat()]
+            transaction.record(_WEEKS_DONE, done)
+    reports = store.read(DISCOVERY_REPORT) if done else DISCOVERY_REPORT.empty(store.spark)
+    weekly = F.col("run_time").isin([time_literal(datetime.fromisoformat(day)) for day in done])
+    return reports.where(weekly).selectExpr("date(run_time) AS week_start", "*").drop("run_time")
 
 
 def export_companies(store: Store, search_pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Adding, updating and deleting rows of the store."""
+"""Getting, adding, updating and deleting rows of the store."""
 
 from __future__ import annotations
 
@@ -7,15 +7,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from jobloom.operators.changes import apply_changes, net_changes, read_requests, update_row
+from jobloom.operators.changes import (
+    answer_requests,
+    apply_changes,
+    net_changes,
+    read_requests,
+    update_row,
+    within_lengths,
+)
 from jobloom.operators.companies import new_companies, refreshed_companies
-from jobloom.operators.integrity import require_unique, with_defaults
-from jobloom.operators.lookup import Ids, by_ids, without_ids
+from jobloom.operators.integrity import (
+    ConstraintError,
+    require_unique,
+    value_fault,
+    with_unknown_parents,
+)
+from jobloom.operators.lookup import Ids, by_ids
 from jobloom.operators.rows import with_new_ids
 from jobloom.plans.administration import highest_id
+from jobloom.plans.loading import append_checked, parent_rows
 from jobloom.schemas import COMPANIES, COMPANY_KEY, JOB_CHANGES, JOBS, Table
 from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize
@@ -41,37 +54,46 @@ def rejected(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("reason").isNotNull()).select(*REJECTED_CHANGES.columns).distinct()
 
 
+def change_jobs(transaction: Transaction, net: DataFrame) -> None:
+    """Apply net changes, rewriting only the files that hold one of their jobs."""
+    ids = net.selectExpr("job_id AS id")
+    transaction.rewrite(
+        JOBS, lambda jobs: jobs.join(ids, "id", "left_semi"), lambda jobs: apply_changes(jobs, net)
+    )
+
+
 def update_jobs(store: Store, changes: DataFrame) -> BulkUpdate:
     """Apply the update requests among `changes`, and set the rejected ones aside."""
-    requests = read_requests(changes.where(F.col("change_kind") == "update"))
+    requests = materialize(read_requests(changes.where("change_kind = 'update'")), "requests")
+    named = requests.where("updated").selectExpr("job_id AS id", "updated").distinct()
     with store.transaction() as transaction:
-        jobs = transaction.read(JOBS)
-        net, _ = side_by_side(
+        matched, *_ = side_by_side(
             store.spark,
-            lambda: materialize(net_changes(requests), "net-changes"),
+            transaction.read(JOBS).join(named, "id", "left_semi").count,
+            lambda: change_jobs(transaction, net_changes(requests)),
             lambda: transaction.upsert(REJECTED_CHANGES, rejected(requests)),
         )
-        named = net.selectExpr("job_id AS id", "updated")
-        written, matched = side_by_side(
-            store.spark,
-            lambda: transaction.replace(JOBS, apply_changes(jobs, net)),
-            jobs.join(named, "id", "left_semi").count,
-        )
     log.info("jobs matched by updates: %d", matched)
-    return BulkUpdate(written.join(named, "id", "left").fillna({"updated": False}), matched)
+    written = transaction.read(JOBS).join(named, "id", "left")
+    return BulkUpdate(written.fillna({"updated": False}), matched)
 
 
-def delete_jobs(store: Store, ids: DataFrame) -> int:
-    """Rewrite the jobs without those in a table of ids, and return how many were there."""
+def edit_jobs(store: Store, changes: DataFrame) -> DataFrame:
+    """Apply update and delete requests in time order, and answer each as `answer_requests` does.
+
+    An update is refused, and set aside, if it is malformed or would break a constraint.
+    """
+    edits = changes.where(F.col("change_kind").isin("update", "delete"))
+    requests = within_lengths(read_requests(edits.dropDuplicates(["change_id"])))
+    requests = materialize(requests, "requests")
     with store.transaction() as transaction:
-        jobs = transaction.read(JOBS)
-        before, after = side_by_side(
+        answers = answer_requests(transaction.read(JOBS), requests)
+        side_by_side(
             store.spark,
-            jobs.count,
-            lambda: transaction.replace(JOBS, without_ids(jobs, ids)).count(),
+            lambda: change_jobs(transaction, net_changes(requests)),
+            lambda: transaction.upsert(REJECTED_CHANGES, rejected(requests)),
         )
-    log.info("jobs deleted: %d", before - after)
-    return before - after
+    return answers
 
 
 def insert(
@@ -79,28 +101,50 @@ def insert(
 ) -> DataFrame:
     """Add rows with new ids and the table's defaults, and return them as stored.
 
-    Raises DuplicateKeyError, and adds nothing, if a row's natural key is repeated or taken.
+    Raises ConstraintError, and adds nothing, if a row breaks a constraint of the table or its
+    natural key is repeated or taken.
     """
     with store.transaction() as transaction:
         numbered = with_new_ids(rows, natural_key, highest_id(transaction, table))
-        added = transaction.append(table, with_defaults(numbered, table, run_time))
+        added = append_checked(transaction, table, numbered, run_time)
         namesakes = transaction.read(table).join(added, list(natural_key), "left_semi")
         require_unique(namesakes, natural_key)
     return added
 
 
+def get(store: Store, table: Table, row_id: int) -> Row | None:
+    """The row with the id, or None."""
+    return by_ids(store.read(table), row_id).first()
+
+
 def update(store: Store, table: Table, row_id: int, /, **values: object) -> DataFrame:
-    """Set columns of one row and return it as stored; no rows if the id is unknown."""
+    """Set columns of one row and return it as stored; no rows if the id is unknown.
+
+    Raises ConstraintError, and changes nothing, if a new value breaks a constraint of the table.
+    """
     if "id" in values:
         raise ValueError("a row's id can't be changed")
     with store.transaction() as transaction:
-        return transaction.upsert(table, update_row(transaction.read(table), row_id, values))
+        row = transaction.upsert(table, update_row(transaction.read(table), row_id, values))
+        parents = parent_rows(transaction, table)
+        checked = with_unknown_parents(row, {c: parents[c] for c in values if c in parents})
+        fault = value_fault(table, {name: F.col(name) for name in values})
+        faults = checked.select(F.coalesce(fault, F.when(F.col("orphaned"), "unknown_parent")))
+        if found := faults.dropna().first():
+            raise ConstraintError(f"{table.name}: {found[0]} in the row with id {row_id}")
+        for key in table.unique:
+            if values.keys() & key:
+                require_unique(transaction.read(table).join(row, list(key), "left_semi"), key)
+    return row
 
 
 def delete(store: Store, table: Table, ids: Ids) -> int:
-    """Delete rows by id without rewriting the table, and return how many were there."""
+    """Delete the rows with one id or many, and return how many were there."""
     with store.transaction() as transaction:
-        return transaction.delete(table, by_ids(transaction.read(table), ids)).count()
+        found = by_ids(transaction.read(table), ids).select("id")
+        count, _ = side_by_side(store.spark, found.count, lambda: transaction.delete(table, found))
+    log.info("%s deleted: %d", table.name, count)
+    return count
 
 
 def touch_companies(transaction: Transaction, postings: DataFrame) -> DataFrame:

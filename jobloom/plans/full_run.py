@@ -15,9 +15,8 @@ from jobloom.operators.search import MAX_COMPANIES_PER_SEARCH
 from jobloom.plans.administration import check_health, highest_id
 from jobloom.plans.analysis import JOB_KEYWORDS, score_waiting_jobs
 from jobloom.plans.collection import Collector, collect
-from jobloom.plans.discovery import find_boards, save_companies, save_report
+from jobloom.plans.discovery import discover
 from jobloom.schemas import COMPANIES, DESCRIPTIONS, JOBS, UNSCORED
-from jobloom.session import side_by_side
 from jobloom.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
@@ -56,17 +55,8 @@ class FullRun:
         return f"full_run/{run_stamp(self.run_time)}/{stage}"
 
     def _discover(self, transaction: Transaction) -> dict[str, int]:
-        spark, companies = transaction.spark, transaction.read(COMPANIES)
-        findings, last_id = side_by_side(
-            spark,
-            lambda: find_boards(self.search_pages, companies, self.max_companies),
-            lambda: highest_id(transaction, COMPANIES),
-        )
-        side_by_side(
-            spark,
-            lambda: save_companies(transaction, findings),
-            lambda: save_report(transaction, findings, companies, self.run_time),
-        )
+        last_id = highest_id(transaction, COMPANIES)
+        discover(transaction, self.search_pages, self.run_time, self.max_companies)
         return {"new_ids_above": last_id}
 
     def _collect(self, transaction: Transaction) -> dict[str, int]:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import week_of
-from jobloom.plans.collection import Collector, save_new_jobs
-from jobloom.plans.editing import touch_companies
-from jobloom.plans.quarantine import save_quarantine
-from jobloom.schemas import COMPANIES, JOBS, Table
+from jobloom.plans.collection import Collector, save_collection
+from jobloom.schemas import JOBS, Table
 from jobloom.session import side_by_side
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store, Transaction
@@ -34,24 +32,21 @@ class WeeklyCollection:
 
     A week's record is published with its jobs, so a week is either finished or untouched. The
     responses of all open weeks are parsed in one pass, and those of finished weeks not at all.
-    Pass `until`, a Monday, to leave a week alone while responses are still landing in it.
+    `until` is the first day on which responses may still land: its week and all later ones are
+    left for another run, since a finished week is never opened again.
     """
 
-    def __init__(
-        self, store: Store, payloads: DataFrame, collector: Collector, until: date | None = None
-    ):
-        self._store = store
+    def __init__(self, store: Store, payloads: DataFrame, collector: Collector, until: date):
+        self._store, self._collector = store, collector
         finished = [date.fromisoformat(week) for week in store.snapshot().progress(_PROGRESS) or {}]
-        week = week_of("landed_at")
-        pending = payloads.where(~week.isin(finished) & (week < F.lit(until or date.max)))
+        week, running = week_of("landed_at"), until - timedelta(days=until.weekday())
+        pending = payloads.where(~week.isin(finished) & (week < F.lit(running)))
+        screened = collector.screen(pending).withColumn("week", week)
         self._screened, self._fetches = side_by_side(
             store.spark,
-            lambda: _stored_by_week(collector.screen(pending), "screened"),
+            lambda: materialize(screened, "screened", "week"),
             lambda: _rows_per_week(pending.select("fetch_id", "landed_at").distinct()),
         )
-        postings = collector.postings(self._screened, store.read(COMPANIES))
-        self._postings = _stored_by_week(postings, "postings")
-        self._selected = _rows_per_week(self._postings)
 
     def open_weeks(self) -> list[date]:
         """The Mondays of the weeks that are still to be published."""
@@ -59,18 +54,15 @@ class WeeklyCollection:
         return [week for week in self._fetches if week.isoformat() not in finished]
 
     def write_week(self, week: date) -> Transaction:
-        """Write a week's descriptions, jobs and record, without publishing them."""
+        """Do all writes of a collection for one week, and its record, without publishing them."""
         transaction = self._store.begin()
         screened = self._screened.where(F.col("week") == week)
-        postings = self._postings.where(F.col("week") == week)
-        collected, jobs_before, *_ = side_by_side(
+        jobs_before, collected = side_by_side(
             transaction.spark,
-            lambda: save_new_jobs(transaction, postings),
             transaction.read(JOBS).count,
-            lambda: touch_companies(transaction, postings),
-            lambda: save_quarantine(transaction, screened),
+            lambda: save_collection(transaction, screened, self._collector),
         )
-        selected, added = self._selected.get(week, 0), collected.jobs_added
+        selected, added = collected.postings.count(), collected.jobs_added
         record = {week.isoformat(): [self._fetches[week], selected, added, jobs_before + added]}
         transaction.record(_PROGRESS, (transaction.progress(_PROGRESS) or {}) | record)
         return transaction
@@ -81,10 +73,6 @@ class WeeklyCollection:
             self._store.publish(self.write_week(week))
 
 
-def _stored_by_week(rows: DataFrame, purpose: str) -> DataFrame:
-    return materialize(rows.withColumn("week", week_of("landed_at")), purpose, "week")
-
-
 def _rows_per_week(rows: DataFrame) -> dict[date, int]:
     """One count per calendar week, in time order."""
     return dict(sorted(rows.groupBy(week_of("landed_at")).count().collect()))

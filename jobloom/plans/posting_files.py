@@ -1,12 +1,15 @@
-"""The selected postings of the last run as JSON, for readers outside the store."""
+"""The selected postings of each platform's last run as JSON, for readers outside the store."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.canonical import of_known_companies
 from jobloom.plans.editing import touch_companies
+from jobloom.platforms import STANDARD_PLATFORMS, Platform
 from jobloom.schemas import COMPANIES, POSTINGS, Table
 from jobloom.sources.store import Snapshot, Store, Transaction
 
@@ -25,30 +28,43 @@ def _shard(company_code: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(company_code), F.lit(shards)).cast("int")
 
 
-def save_posting_files(transaction: Transaction, postings: DataFrame, shards: int) -> DataFrame:
-    """Write the postings as JSON in place of the last run's, and return them as read back."""
+def save_posting_files(
+    transaction: Transaction, postings: DataFrame, shards: int, platforms: Sequence[Platform]
+) -> DataFrame:
+    """Write the postings as JSON in place of these platforms' last, and read them back."""
+    folders = [platform.name.lower() for platform in platforms]
+    outdated = F.col("platform_folder").isin(folders)
+    transaction.create(POSTING_FILES)
+    transaction.rewrite(POSTING_FILES, lambda old: old.where(outdated), lambda old: old.limit(0))
+    for folder in folders:
+        transaction.record(f"{_SHARDS_IN_USE}/{folder}", shards)
     shard = _shard(F.col("company_code"), shards)
     placed = postings.withColumns({"platform_folder": F.lower("platform"), "shard": shard})
-    transaction.record(_SHARDS_IN_USE, shards)
-    return transaction.replace(POSTING_FILES, placed.hint("rebalance", *POSTING_FILES.partition_by))
+    return transaction.append(POSTING_FILES, placed.hint("rebalance", *POSTING_FILES.partition_by))
 
 
 def company_postings(snapshot: Snapshot, platform: str, company_code: str) -> DataFrame:
-    """One board's postings of the last run; only its shard's files are read."""
+    """One board's postings of its platform's last run; only its shard's files are read."""
+    shards = snapshot.progress(f"{_SHARDS_IN_USE}/{platform.lower()}") or 1
     return snapshot.read(POSTING_FILES).where(
         (F.col("platform_folder") == platform.lower())
-        & (F.col("shard") == _shard(F.lit(company_code), snapshot.progress(_SHARDS_IN_USE)))
+        & (F.col("shard") == _shard(F.lit(company_code), shards))
         & (F.col("company_code") == company_code)
     )
 
 
-def export_postings(store: Store, selected: DataFrame, shards: int = COMPANY_SHARDS) -> DataFrame:
+def export_postings(
+    store: Store,
+    selected: DataFrame,
+    shards: int = COMPANY_SHARDS,
+    platforms: Sequence[Platform] = STANDARD_PLATFORMS,
+) -> DataFrame:
     """Write the canonical postings of known boards as JSON, and sum them up per company."""
     with store.transaction() as transaction:
         postings = of_known_companies(selected, transaction.read(COMPANIES))
-        written = save_posting_files(transaction, postings, shards)
+        written = save_posting_files(transaction, postings, shards, platforms)
         touched = touch_companies(transaction, written).selectExpr("id AS company_id", "updated_at")
-        (root,) = transaction.folders(POSTING_FILES)
+        *_, root = transaction.parts(POSTING_FILES)
     company = ["company_id", "company_code", "platform"]
     totals = written.groupBy(*company, *POSTING_FILES.partition_by).agg(
         F.count("*").alias("job_count"),

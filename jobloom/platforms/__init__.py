@@ -1,5 +1,7 @@
 """Job board platforms. To support another one, declare a `Platform` and pass it to the jobs."""
 
+from pkgutil import resolve_name
+
 from jobloom.platforms.builtin import (
     ASHBY,
     GREENHOUSE,
@@ -8,12 +10,14 @@ from jobloom.platforms.builtin import (
     STANDARD_PLATFORMS,
     WORKABLE,
 )
+from jobloom.platforms.hirequill import HIREQUILL
 from jobloom.platforms.rules import ROLES, Criteria
 from jobloom.platforms.spec import Platform
 
 __all__ = [
     "ASHBY",
     "GREENHOUSE",
+    "HIREQUILL",
     "LEVER",
     "RIPPLING",
     "ROLES",
@@ -21,4 +25,14 @@ __all__ = [
     "WORKABLE",
     "Criteria",
     "Platform",
+    "find_platform",
 ]
+
+
+def find_platform(name: str) -> Platform:
+    """A platform of this package by its name in any case, or your own as 'module:ATTRIBUTE'."""
+    known = {platform.name.lower(): platform for platform in (*STANDARD_PLATFORMS, HIREQUILL)}
+    found = resolve_name(name) if ":" in name else known.get(name.lower())
+    if not isinstance(found, Platform):
+        raise ValueError(f"{name} is no platform; known are {', '.join(known)}")
+    return found

@@ -1,9 +1,9 @@
 """A platform outside the standard five, and the pattern for adding your own.
 
-Opt in per job, for example with `platforms=(*STANDARD_PLATFORMS, HIREQUILL)`.
+Opt in per job, with `platforms=(*STANDARD_PLATFORMS, HIREQUILL)` or `--platform hirequill`.
 """
 
-from jobloom.platforms import Platform
+from jobloom.platforms.spec import Platform
 
 HIREQUILL = Platform(
     name="Hirequill",

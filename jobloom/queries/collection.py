@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import history
-from jobloom.plans.collection import Collector, run_collection, work_list
+from jobloom.plans.administration import highest_id
+from jobloom.plans.collection import Collector, company_totals, run_collection, work_list
 from jobloom.plans.full_run import FullRun
 from jobloom.plans.incremental_collection import WeeklyCollection, finished_runs
 from jobloom.plans.listed_collection import run_listed_collection
 from jobloom.plans.posting_files import export_postings
+from jobloom.platforms import ASHBY, HIREQUILL
 from jobloom.queries import RUN_TIME, postings
 from jobloom.schemas import (
     COMPANIES,
@@ -22,7 +26,7 @@ from jobloom.schemas import (
     SEARCH_PAGES,
 )
 from jobloom.sources.inputs import read_for_parsing, read_input
-from jobloom.sources.store import scratch_store
+from jobloom.sources.store import Store, scratch_store
 
 
 def collection_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,16 @@ def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_collection(store, payloads, Collector.from_inputs(spark, data_dir)).jobs
 
 
+def collect_chosen_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect Ashby, then the added platform Hirequill, and sum up the store per company."""
+    store = scratch_store(spark, data_dir, COMPANIES, JOBS)
+    last_id = highest_id(store.snapshot(), JOBS)
+    for platform in (ASHBY, HIREQUILL):
+        collector = Collector.from_inputs(spark, data_dir, platforms=[platform])
+        run_collection(store, read_for_parsing(spark, data_dir, PAYLOADS), collector)
+    return company_totals(store.snapshot(), new_ids_above=last_id)
+
+
 def export_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the selected postings as JSON and tell per company what lies where."""
     store = scratch_store(spark, data_dir, COMPANIES)
@@ -58,14 +72,19 @@ def collection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the record of each week, which is that of an undisturbed sequence.
     """
-    store = scratch_store(spark, data_dir, COMPANIES, JOBS)
-    payloads = read_for_parsing(spark, data_dir, PAYLOADS)
-    collection = WeeklyCollection(store, payloads, Collector.from_inputs(spark, data_dir))
-    collection.run(max_weeks=len(collection.open_weeks()) // 2)
-    for week in collection.open_weeks()[:1]:
-        collection.write_week(week)
-    collection.run()
-    return finished_runs(store)
+    root = scratch_store(spark, data_dir, COMPANIES, JOBS).root
+
+    def start() -> WeeklyCollection:
+        payloads = read_for_parsing(spark, data_dir, PAYLOADS)
+        collector = Collector.from_inputs(spark, data_dir)
+        return WeeklyCollection(Store(spark, root), payloads, collector, until=date.max)
+
+    first_attempt = start()
+    first_attempt.run(max_weeks=len(first_attempt.open_weeks()) // 2)
+    for week in first_attempt.open_weeks()[:1]:
+        first_attempt.write_week(week)
+    start().run()
+    return finished_runs(Store(spark, root))
 
 
 def weekly_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

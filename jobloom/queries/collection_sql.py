@@ -6,6 +6,7 @@ New ids and file paths are not fixed, so the statements leave them out.
 from jobloom.queries.discovery_sql import COMPANIES_AFTER_DISCOVERY
 from jobloom.queries.keywords_sql import keyword_lists
 from jobloom.queries.postings_sql import (
+    ADDED_PLATFORM_POSTINGS,
     EMPLOYMENT_RULE,
     FETCHES,
     PAYLOAD_POSTINGS,
@@ -52,6 +53,32 @@ EXPORTED_POSTING_TOTALS = f"""
            greatest(max(updated_at), max(fetched_at)) AS updated_at
     FROM ({_of_companies("companies")}) GROUP BY ALL"""
 
+COLLECT_CHOSEN_PLATFORMS = using(
+    """
+    SELECT id AS company_id, name, platform,
+           (SELECT count(*) FROM chosen WHERE chosen.company_id = c.id) AS job_count,
+           (SELECT count(*) FROM inserted WHERE inserted.company_id = c.id) AS jobs_added,
+           (SELECT count(*) FROM (SELECT company_id FROM jobs UNION ALL BY NAME FROM inserted) j
+            WHERE j.company_id = c.id) AS jobs_total,
+           (SELECT coalesce(sum(length(inserted.description)), 0)::BIGINT FROM inserted
+            WHERE inserted.company_id = c.id) AS description_chars,
+           greatest(c.updated_at, (SELECT max(fetched_at) FROM chosen
+                                   WHERE chosen.company_id = c.id)) AS updated_at
+    FROM companies c""",
+    postings=f"""
+    SELECT * FROM ({SELECTED_POSTINGS}) WHERE platform = 'Ashby'
+    UNION ALL BY NAME
+    SELECT * FROM ({ADDED_PLATFORM_POSTINGS})
+    JOIN (SELECT DISTINCT fetch_id, platform, fetched_at FROM board_payloads) USING (fetch_id)""",
+    chosen="""
+    SELECT p.*, c.id AS company_id
+    FROM postings p JOIN companies c ON c.name = p.company_code AND c.platform = p.platform""",
+    inserted="""
+    SELECT company_id, description FROM chosen ANTI JOIN jobs USING (company_id, platform_job_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY company_id, platform_job_id ORDER BY fetched_at, fetch_id, posting_no)""",
+)
+
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _CSV_RECORD = f"^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}$"
 

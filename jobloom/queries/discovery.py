@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import search
 from jobloom.plans import editing
-from jobloom.plans.discovery import export_companies, report_discovery, run_discovery
+from jobloom.plans.discovery import export_companies, run_discovery, run_weekly_discovery
 from jobloom.platforms import ROLES, STANDARD_PLATFORMS
 from jobloom.queries import RUN_TIME
 from jobloom.schemas import COMPANIES, PAYLOADS, SEARCH_PAGES
@@ -41,13 +43,19 @@ def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a discovery and return the companies after it, each added, updated or kept."""
     store = scratch_store(spark, data_dir, COMPANIES)
-    return run_discovery(store, read_for_parsing(spark, data_dir, SEARCH_PAGES))
+    return run_discovery(store, read_for_parsing(spark, data_dir, SEARCH_PAGES), RUN_TIME).companies
 
 
 def discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies added and updated per platform and role, with totals and a notice of news."""
     store = scratch_store(spark, data_dir, COMPANIES)
-    return report_discovery(store, read_for_parsing(spark, data_dir, SEARCH_PAGES), RUN_TIME)
+    return run_discovery(store, read_for_parsing(spark, data_dir, SEARCH_PAGES), RUN_TIME).report
+
+
+def discover_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One discovery per week, each on the companies that the last one left, and their reports."""
+    store = scratch_store(spark, data_dir, COMPANIES)
+    return run_weekly_discovery(store, read_for_parsing(spark, data_dir, SEARCH_PAGES), date.max)
 
 
 def export_classified_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from jobloom.learning.semantic import semantic_matches
 from jobloom.operators import matching
 from jobloom.operators.scoring import job_keyword_sets, resume_keyword_sets
+from jobloom.plans.alerts import run_alerts
 from jobloom.plans.analysis import run_matching
-from jobloom.schemas import DESCRIPTIONS, JOBS, RESUMES
+from jobloom.plans.collection import Collector
+from jobloom.queries import RUN_TIME
+from jobloom.schemas import COMPANIES, DESCRIPTIONS, JOBS, PAYLOADS, RESUMES
 from jobloom.sources.inputs import read_for_parsing, read_input
 from jobloom.sources.store import scratch_store
 
@@ -24,6 +27,18 @@ def match_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_matching(store, read_input(spark, data_dir, RESUMES))
 
 
+def new_job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a collection, and tell each résumé which of the new jobs beat its tenth match."""
+    alerts = run_alerts(
+        scratch_store(spark, data_dir, COMPANIES, JOBS, DESCRIPTIONS),
+        read_for_parsing(spark, data_dir, PAYLOADS),
+        Collector.from_inputs(spark, data_dir),
+        read_input(spark, data_dir, RESUMES),
+        RUN_TIME,
+    )
+    return alerts.drop("run_time", "job_id")
+
+
 def match_one_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's match with the résumé that was uploaded last."""
     jobs, descriptions, resumes = _inputs(spark, data_dir)
@@ -43,9 +58,9 @@ def resume_keyword_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_resume_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten jobs per résumé, of which at least 90% overall are among the true best."""
+    """Nearly each résumé's ten best jobs, from the most promising jobs of each of its keywords."""
     documents = matching.keyword_documents(*_inputs(spark, data_dir))
-    matches = matching.best_jobs(documents, min_recall=0.9)
+    matches = matching.likely_best_jobs(documents)
     return matches.select("resume_id", "job_id", "shared", "match_score")
 
 

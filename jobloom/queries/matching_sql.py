@@ -1,6 +1,7 @@
 """The results of `jobloom.queries.matching`, stated in DuckDB's SQL by scoring every pair."""
 
-from jobloom.queries.keywords_sql import DESCRIPTION_KEYWORDS, RESUME_KEYWORDS
+from jobloom.queries.collection_sql import COLLECTED_JOBS
+from jobloom.queries.keywords_sql import DESCRIPTION_KEYWORDS, RESUME_KEYWORDS, keyword_lists
 from jobloom.queries.sql_text import using
 
 HELD_KEYWORDS = "SELECT job_id, keyword_count, unnest(keywords).keyword AS keyword FROM extracted"
@@ -27,6 +28,21 @@ ALL_MATCHING_PAIRS = using("SELECT * EXCLUDE (shared_keywords) FROM pairs", **_P
 
 MATCH_RESUMES = using(_BEST_TEN, **_PAIRS)
 
+NEW_JOB_ALERTS = using(
+    """
+    SELECT resume_id, company_id, platform_job_id, title, url, shared, match_score, score_to_beat
+    FROM new_pairs JOIN inserted USING (doc) WHERE match_score > score_to_beat""",
+    **_PAIRS,
+    tenth=f"SELECT resume_id, match_score AS bar FROM ({_BEST_TEN}) WHERE match_rank = 10",
+    inserted=f"SELECT *, company_id || '/' || platform_job_id AS doc FROM ({COLLECTED_JOBS})",
+    new_lists=keyword_lists("SELECT doc, description AS html FROM inserted"),
+    new_pairs="""
+    SELECT resume_id, doc, count(*)::INT AS shared, count(*) / any_value(size) AS match_score,
+           coalesce(any_value(bar), 0) AS score_to_beat
+    FROM (SELECT doc, len(keywords) AS size, unnest(keywords).keyword AS keyword FROM new_lists)
+    JOIN offered USING (keyword) LEFT JOIN tenth USING (resume_id) GROUP BY resume_id, doc""",
+)
+
 MATCH_ONE_RESUME = using(
     """
     SELECT job_id, resume_id, keyword_count AS job_keywords, coalesce(shared, 0) AS shared,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators import applications, integrity, logs, lookup
 from jobloom.operators.changes import UPDATABLE
-from jobloom.plans import administration, editing
+from jobloom.plans import administration, editing, loading
 from jobloom.queries import RUN_TIME
 from jobloom.schemas import (
     APPLICATIONS,
@@ -53,10 +53,16 @@ def initialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir)
     administration.create_tables(store)
     loads = [(table, read_input(spark, data_dir, table)) for table in REQUIRED_TABLES]
-    administration.load_rows(store, loads, RUN_TIME)
+    loading.load_rows(store, loads, RUN_TIME)
     return store.read(JOBS)
 
 
+def constrained_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer all rows to an empty store that enforces its constraints, and tell each one's fate."""
+    loads = [(table, read_input(spark, data_dir, table)) for table in REQUIRED_TABLES]
+    return loading.load_valid_rows(scratch_store(spark, data_dir), loads, RUN_TIME)
+
+
 def store_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table of the store with its rows and columns, and whether it is OK, Empty or Missing."""
     return administration.health_report(scratch_store(spark, data_dir, *CORE_TABLES))
@@ -94,10 +100,34 @@ def bulk_delete_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all delete requests, and return the jobs that are left."""
     store = scratch_store(spark, data_dir, JOBS)
     deletes = read_input(spark, data_dir, JOB_CHANGES).where(F.col("change_kind") == "delete")
-    editing.delete_jobs(store, deletes.select("job_id"))
+    editing.delete(store, JOBS, deletes.select("job_id"))
     return store.read(JOBS)
 
 
+def edit_jobs_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all requests by id in time order, and answer each with the job as it then stands."""
+    store = scratch_store(spark, data_dir, JOBS)
+    return editing.edit_jobs(store, read_input(spark, data_dir, JOB_CHANGES))
+
+
+def close_most_applied_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single edits by id: the most applied-for job is closed, and its company marked as seen.
+
+    The job is fetched, its company updated and the job deleted. An id that no job has, or a job
+    without a known company, simply changes less. Returns the companies with their job counts.
+    """
+    store = scratch_store(spark, data_dir, *REQUIRED_TABLES)
+    applied = store.read(APPLICATIONS).dropna(subset="job_id").groupBy("job_id").count()
+    for job_id, _ in applied.orderBy(F.desc("count"), "job_id").take(1):
+        job = editing.get(store, JOBS, job_id)
+        if job and job.company_id is not None:
+            editing.update(store, COMPANIES, job.company_id, updated_at=RUN_TIME)
+        editing.delete(store, JOBS, job_id)
+    counts = store.read(JOBS).groupBy("company_id").count().toDF("id", "job_count")
+    companies = store.read(COMPANIES).join(counts, "id", "left").fillna({"job_count": 0})
+    return companies.select("id", "name", "platform", "updated_at", "job_count")
+
+
 def compact_description_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the descriptions as few large files by platform, and sum up what was written."""
     descriptions = read_input(spark, data_dir, DESCRIPTIONS)

@@ -9,6 +9,36 @@ INITIALIZE_STORE = """
                       coalesce(compensation, -1) AS compensation, coalesce(score, -1) AS score)
     FROM jobs"""
 
+CONSTRAINED_STORE_LOAD = using(
+    """
+    SELECT table_name, id, reason IS NULL AS accepted, reason
+    FROM (SELECT 'companies' AS table_name, * FROM firms
+          UNION ALL SELECT 'jobs', * FROM offers
+          UNION ALL SELECT 'applications', * FROM letters)""",
+    firms="""
+    SELECT id, CASE WHEN name IS NULL OR platform IS NULL THEN 'null_value'
+                    WHEN long THEN 'too_long'
+                    WHEN id > min(id) FILTER (long IS NOT TRUE) OVER (PARTITION BY name, platform)
+                    THEN 'duplicate_key' END AS reason
+    FROM (SELECT *, length(name) > 255 OR length(type) > 100 OR length(platform) > 50 AS long
+          FROM companies)""",
+    offers="""
+    SELECT id, CASE WHEN title IS NULL OR url IS NULL THEN 'null_value'
+                    WHEN greatest(length(title), length(platform_job_id), length(location),
+                                  length(description_path)) > 255
+                         OR length(employment_type) > 50 THEN 'too_long'
+                    WHEN company_id IS NOT NULL
+                         AND company_id NOT IN (SELECT id FROM firms WHERE reason IS NULL)
+                    THEN 'unknown_parent' END AS reason
+    FROM jobs""",
+    letters="""
+    SELECT id, CASE WHEN length(status) > 50 THEN 'too_long'
+                    WHEN job_id IS NOT NULL
+                         AND job_id NOT IN (SELECT id FROM offers WHERE reason IS NULL)
+                    THEN 'unknown_parent' END AS reason
+    FROM applications""",
+)
+
 STORE_HEALTH_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, {table in REQUIRED_TABLES} AS required,
@@ -65,19 +95,20 @@ _ACCEPTED_UPDATES = """
            OR json_type(given, '$.compensation') IN ('BIGINT', 'UBIGINT')
               AND try_cast(given ->> '$.compensation' AS INT) IS NOT NULL)"""
 
+_UPDATABLE = {
+    "title": "VARCHAR",
+    "employment_type": "VARCHAR",
+    "location": "VARCHAR",
+    "compensation": "INT",
+    "score": "DOUBLE",
+}
 _UPDATED_COLUMNS = ", ".join(
     f"""
     if(bool_or(json_exists(given, '$.{name}')),
        (last(given ->> '$.{name}' ORDER BY changed_at, change_id)
         FILTER (json_exists(given, '$.{name}')))::{kind},
        any_value({name})) AS {name}"""
-    for name, kind in {
-        "title": "VARCHAR",
-        "employment_type": "VARCHAR",
-        "location": "VARCHAR",
-        "compensation": "INT",
-        "score": "DOUBLE",
-    }.items()
+    for name, kind in _UPDATABLE.items()
 )
 
 BULK_UPDATE_JOBS = using(
@@ -87,6 +118,42 @@ BULK_UPDATE_JOBS = using(
     accepted=_ACCEPTED_UPDATES,
 )
 
+EDIT_JOBS_BY_ID = using(
+    f"""
+    SELECT request AS change_id, target AS job_id, outcome, {_UPDATED_COLUMNS}
+    FROM answered
+    LEFT JOIN jobs ON id = if(outcome IN ('updated', 'refused'), target, NULL)
+    LEFT JOIN accepted ON id = accepted.job_id
+                      AND (changed_at, accepted.change_id) <= (asked_at, request)
+    GROUP BY request, target, outcome""",
+    accepted=f"""
+    SELECT * FROM ({_ACCEPTED_UPDATES})
+    WHERE (length(given ->> '$.title') > 255 OR length(given ->> '$.location') > 255
+           OR length(given ->> '$.employment_type') > 50) IS NOT TRUE""",
+    answered="""
+    SELECT DISTINCT change_id AS request, job_id AS target, changed_at AS asked_at,
+           CASE WHEN job_id NOT IN (SELECT id FROM jobs) OR EXISTS (
+                    FROM job_changes d WHERE d.change_kind = 'delete' AND d.job_id = r.job_id
+                    AND (d.changed_at, d.change_id) < (r.changed_at, r.change_id)) THEN 'not_found'
+                WHEN change_kind = 'delete' THEN 'deleted'
+                WHEN change_id IN (SELECT change_id FROM accepted) THEN 'updated'
+                ELSE 'refused' END AS outcome
+    FROM job_changes r WHERE change_kind IN ('update', 'delete')""",
+)
+
+CLOSE_MOST_APPLIED_JOB = using(
+    """
+    SELECT id, name, platform,
+           if(id IN (SELECT company_id FROM jobs SEMI JOIN closed USING (id)),
+              TIMESTAMP '2025-04-01', updated_at) AS updated_at,
+           (SELECT count(*) FROM jobs ANTI JOIN closed USING (id)
+            WHERE company_id = c.id) AS job_count
+    FROM companies c""",
+    closed="""
+    SELECT job_id AS id FROM applications WHERE job_id IS NOT NULL
+    GROUP BY job_id ORDER BY count(*) DESC, job_id LIMIT 1""",
+)
+
 DELETED_IDS = "SELECT job_id FROM job_changes WHERE change_kind = 'delete'"
 
 BULK_DELETE_JOBS = f"SELECT * FROM jobs WHERE id NOT IN ({DELETED_IDS})"

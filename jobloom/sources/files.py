@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.schemas import Table
 
@@ -27,14 +31,21 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
 }
 
 
-def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Read files or folders with the table's declared schema and format."""
+def read_files(
+    spark: SparkSession, table: Table, *paths: str, base: str | None = None, located: bool = False
+) -> DataFrame:
+    """Read files or folders with the table's declared schema and format.
+
+    Partition folders are looked for from `base` down. If `located`, each row names its `file`.
+    """
     reader = spark.read.schema(table.ddl).options(**FORMAT_OPTIONS[table.format])
+    if base and table.partition_by and paths != (base,):
+        reader = reader.option("basePath", base)
+        paths = tuple(re.sub(r"[][{}*?]", r"\\\g<0>", path) for path in paths)
     rows = reader.format(table.format).load(list(paths))
-    if not table.partition_by:
-        return rows
+    rows = rows.select(*table.columns, *[F.col("_metadata.file_path").alias("file")] * located)
     # Folder names can't tell '' from null, and partition columns are never null.
-    return rows.fillna("", list(table.partition_by)).select(*table.columns)
+    return rows.fillna("", list(table.partition_by)) if table.partition_by else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,6 +86,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The files at or below a path that Spark would read, with their sizes."""
+    file_system, location = _locate(spark, path)
+    if (status := file_system.getFileStatus(location)).isFile():
+        return {path: status.getLen()}
+    found = {}
+    for name in list_names(spark, path):
+        if not name.startswith(("_", ".")):
+            found |= data_files(spark, f"{path}/{name}")
+    return found
+
+
+def lineage(path: str) -> list[str]:
+    """A path and the folders above it, without the name of their file system."""
+    names = re.sub(r"^[\w+.-]+:(//[^/]*)?", "", path).split("/")
+    return ["/".join(names[:depth]) for depth in range(len(names), 1, -1)]
+
+
+def split_parts(
+    spark: SparkSession, parts: Iterable[str], uris: Iterable[str]
+) -> tuple[list[str], list[str], dict[str, int]]:
+    """The parts that hold files which a scan reported, those files, and the others with sizes."""
+    named = {above for uri in uris for above in lineage(unquote(uri))}
+    opened = [part for part in parts if lineage(part)[0] in named]
+    inside = {file: size for part in opened for file, size in data_files(spark, part).items()}
+    others = {file: size for file, size in inside.items() if lineage(file)[0] not in named}
+    return opened, sorted(inside.keys() - others), others
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

@@ -2,35 +2,36 @@
 
 A job writes its results to fresh folders and then publishes one numbered commit file. Readers
 follow the newest commit, so they see all of a job's tables change together or not at all, and a
-job that dies leaves only folders that nobody reads. Nothing is overwritten or deleted.
-Updates and deletes are written as batches of changed rows, which reads apply with a join until the
-table is compacted.
+job that dies leaves only folders that nobody reads. Nothing is overwritten or deleted: an update
+writes anew the files that hold its rows, and the commit lists those instead. Reads are plain scans.
 
     <root>/_commits/000000000007.json
-    <root>/<table>/<batch>/part-*.parquet
+    <root>/<table>/batch=<commit>-<random>/part-*.parquet
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.schemas import CORE_TABLES, Table
 from jobloom.sources import files
+from jobloom.sources.files import lineage
 from jobloom.sources.inputs import input_path
 from jobloom.sources.operation_log import logged
 from jobloom.sources.scratch import scratch_folder
 
-# This many batches of changes to a table are folded into one, which keeps its read plan small.
-MAX_CHANGE_BATCHES = 32
+# Parts of a table that are smaller than this are merged once so many of them have come together.
+SMALL_PART_BYTES = 64 << 20
+PARTS_PER_MERGE = 8
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class MissingTablesError(LookupError):
@@ -45,13 +46,9 @@ class WriteConflictError(RuntimeError):
     """Another job published first, so nothing of this one was. Run it again."""
 
 
-def _new_entry(table: Table, folders: list[str]) -> dict[str, Any]:
+def _new_entry(table: Table, parts: dict[str, int]) -> dict[str, Any]:
     layout = {name: getattr(table, name) for name in ("columns", "key", "format", "partition_by")}
-    return {"layout": layout, "rows": folders, "changes": []}
-
-
-def _change_log(table: Table) -> Table:
-    return replace(table, columns={**table.columns, "change_no": "int", "is_delete": "boolean"})
+    return {"layout": layout, "parts": parts}
 
 
 class Snapshot:
@@ -71,10 +68,9 @@ class Snapshot:
         """Whether the table is present."""
         return table.name in self._commit["tables"]
 
-    def folders(self, table: Table) -> list[str]:
-        """Where the table's files lie, oldest first."""
-        entry = self._entry(table)
-        return entry["rows"] + entry["changes"]
+    def parts(self, table: Table) -> dict[str, int]:
+        """The folders and single files that make up the table, with their sizes in bytes."""
+        return dict(self._entry(table)["parts"])
 
     def progress(self, name: str) -> Any:
         """What a finished job recorded under the name, or None."""
@@ -82,43 +78,32 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        entry = self._entry(table)
-        rows = self._scan(table, entry["rows"])
-        if not entry["changes"]:
-            return rows
-        changed_keys = self._scan(table, entry["changes"])
-        untouched = rows.join(changed_keys, list(table.key), "left_anti").select(*table.columns)
-        current = self._last_changes(table).where("NOT is_delete")
-        return untouched.union(current.select(*table.columns))
+        return self._scan(table, self.parts(table))
 
     def column_names(self, table: Table) -> list[str]:
         """The table's columns; for adopted Parquet files, those that the files really have."""
-        entry = self._entry(table)
-        if entry.get("adopted") and table.format == "parquet":
-            return self.spark.read.parquet(entry["rows"][0]).columns
+        adopted = self._entry(table).get("adopted")
+        if adopted in self.parts(table) and table.format == "parquet":
+            return self.spark.read.parquet(adopted).columns
         return list(table.columns)
 
-    def _last_changes(self, table: Table) -> DataFrame:
-        folders = self._entry(table)["changes"]
-        changes = self._scan(_change_log(table), folders)
-        if len(folders) == 1:
-            return changes
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("change_no"))
-        return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-
     def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
             raise MissingTablesError([table.name])
         return self._commit["tables"][table.name]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            nothing = self.spark.range(0).where(F.lit(False))
-            return table.conform(nothing.withColumns(dict.fromkeys(table.columns, F.lit(None))))
-        if not table.partition_by:
-            return files.read_files(self.spark, table, *folders)
-        # Spark discovers partitions under one root at a time.
-        return reduce(DataFrame.union, (files.read_files(self.spark, table, f) for f in folders))
+    def _scan(self, table: Table, paths: Iterable[str], located: bool = False) -> DataFrame:
+        """One scan of the store's own files, and one of adopted files if there are any."""
+        adopted, by_base = self._entry(table).get("adopted"), {}
+        for path in paths:
+            is_adopted = adopted and f"{path}/".startswith(f"{adopted}/")
+            base = adopted if is_adopted else path.rpartition("/batch=")[0]
+            by_base.setdefault(base, []).append(path)
+        scans = (
+            files.read_files(self.spark, table, *below, base=base, located=located)
+            for base, below in by_base.items()
+        )
+        return reduce(DataFrame.union, scans) if by_base else table.empty(self.spark)
 
 
 class Transaction(Snapshot):
@@ -135,59 +120,72 @@ class Transaction(Snapshot):
     def create(self, table: Table) -> bool:
         """Add an empty table unless it is present, and tell whether it was added."""
         missing = not self.has(table)
-        self._commit["tables"].setdefault(table.name, _new_entry(table, []))
+        self._commit["tables"].setdefault(table.name, _new_entry(table, {}))
         return missing
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing files the table's content, without copying or ever changing them."""
-        entry = _new_entry(table, [files.absolute(self.spark, path)])
-        self._commit["tables"][table.name] = entry | {"adopted": True}
+        path = files.absolute(self.spark, path)
+        entry = _new_entry(table, {path: files.size_of(self.spark, path)})
+        self._commit["tables"][table.name] = entry | {"adopted": path}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content."""
-        self._commit["tables"][table.name] = _new_entry(table, [self._write(table, rows)])
-        return self.read(table)
+        self._commit["tables"][table.name] = _new_entry(table, {})
+        return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table doesn't hold."""
+        """Add rows as they are; `plans.editing` checks keys and other constraints first."""
         self.create(table)
-        if self._entry(table)["changes"]:
-            # A waiting delete of the same key would hide a plainly appended row.
-            return self.upsert(table, rows)
-        folder = self._write(table, rows)
-        self._entry(table)["rows"].append(folder)
-        return self._scan(table, [folder])
-
-    def upsert(
-        self, table: Table, rows: DataFrame, delete_where: Column | None = None
-    ) -> DataFrame:
-        """Insert, overwrite or delete rows, one per key. Only these rows are written."""
+        return self._swap(table, [], self._write(table, rows))
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, one per key, in place of any that have their keys."""
+        self.create(table)
+        written = self._write(table, rows)
+        self.delete(table, self._scan(table, written))
+        return self._swap(table, [], written)
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows with the given keys."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to change rows by")
-        self.create(table)
-        changes = self._entry(table)["changes"]
-        if len(changes) >= MAX_CHANGE_BATCHES:
-            folded = self._last_changes(table).withColumn("change_no", F.lit(0))
-            changes[:] = [self._write(_change_log(table), folded)]
-        is_delete = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marked = rows.withColumns({"change_no": F.lit(len(changes)), "is_delete": is_delete})
-        changes.append(self._write(_change_log(table), marked))
-        return self._scan(table, changes[-1:])
-
-    def delete(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Remove the rows with the given keys. Only the keys are written."""
-        blanks = {name: F.lit(None) for name in table.columns if name not in table.key}
-        return self.upsert(table, keys.withColumns(blanks), F.lit(True)).select(*table.key)
+        on = list(table.key)
+        self.rewrite(table, lambda t: t.join(keys, on, "semi"), lambda t: t.join(keys, on, "anti"))
+
+    def rewrite(self, table: Table, find: Step, change: Step) -> None:
+        """Replace the files in which `find` finds a row by what `change` makes of their rows."""
+        if not (parts := self.parts(table)):
+            return
+        found = find(self._scan(table, parts, located=True)).select("file").distinct().collect()
+        opened, touched, intact = files.split_parts(self.spark, parts, [row.file for row in found])
+        if opened:
+            changed = change(self._scan(table, touched))
+            self._swap(table, opened, intact | self._write(table, changed))
 
     def record(self, name: str, value: Any) -> None:
         """Note a small JSON value, such as a finished stage, that is published with the writes."""
         self._commit["progress"][name] = value
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self._root}/{table.name}/{self.version:012d}-{uuid4().hex[:12]}"
+    def _swap(self, table: Table, old: list[str], new: dict[str, int]) -> DataFrame:
+        """Exchange parts. A merge at least doubles what it takes, so a row is seldom merged."""
+        parts = self._entry(table)["parts"]
+        for path in old:
+            del parts[path]
+        small = sorted((path for path in parts if parts[path] < SMALL_PART_BYTES), key=parts.get)
+        parts |= new
+        while small and 2 * parts[small[-1]] > sum(map(parts.get, small)):
+            small.pop()
+        if len(small) >= PARTS_PER_MERGE and table.format == "parquet":
+            merged = self._scan(table, small).hint("rebalance", *table.partition_by)
+            self._swap(table, small, self._write(table, merged))
+        return self._scan(table, new)
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        folder = f"{self._root}/{table.name}/batch={self.version:012d}-{uuid4().hex[:12]}"
         with logged(f"write_{table.name}", folder):
             files.write_files(rows, table, folder)
-        return folder
+        return {folder: files.size_of(self.spark, folder)}
 
 
 class Store:
@@ -242,14 +240,16 @@ class Store:
                     transaction.adopt(table, path)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and dead jobs, for a retention policy to clear away."""
+        """Folders of replaced rows and dead jobs, for a retention policy to clear away."""
         snapshot = self.snapshot()
+        tables = snapshot.tables()
+        used = {above for t in tables for part in snapshot.parts(t) for above in lineage(part)}
         return [
             folder
-            for name, entry in snapshot._commit["tables"].items()
-            for batch in files.list_names(self.spark, f"{self.root}/{name}")
-            if int(batch.split("-")[0]) <= snapshot.version
-            and (folder := f"{self.root}/{name}/{batch}") not in entry["rows"] + entry["changes"]
+            for table in tables
+            for batch in files.list_names(self.spark, f"{self.root}/{table.name}")
+            if batch < f"batch={snapshot.version + 1:012d}"
+            and lineage(folder := f"{self.root}/{table.name}/{batch}")[0] not in used
         ]
 
     def _commit_path(self, version: int) -> str:

@@ -7,11 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobloom.operators.changes import UPDATABLE, apply_changes, net_changes, read_requests
+from jobloom.operators.changes import UPDATABLE, net_changes, newly_won, read_requests
 from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.scoring import PATH
 from jobloom.plans.analysis import score_waiting_jobs
-from jobloom.plans.editing import REJECTED_CHANGES, rejected
+from jobloom.plans.editing import REJECTED_CHANGES, change_jobs, rejected
 from jobloom.schemas import JOBS, Table
 from jobloom.session import side_by_side
 from jobloom.sources.store import Store, Transaction
@@ -50,14 +50,19 @@ def scoring_stream(
 
 
 def change_stream(changes: DataFrame, store: Store) -> DataStreamWriter:
-    """Apply requests as if they had come in order: the newest wins, and a delete is final."""
+    """Apply requests as if they had come in order: the newest wins, and a delete is final.
+
+    A batch sets only the columns that its own requests win, so it undoes no other job's work.
+    """
 
     def apply(transaction: Transaction, requests: DataFrame) -> None:
         fresh = net_changes(requests)
         earlier = transaction.read(NET_CHANGES).join(fresh, "job_id", "left_semi")
-        net = transaction.upsert(NET_CHANGES, net_changes(earlier.unionByName(fresh)))
-        changed = apply_changes(transaction.read(JOBS), net, how="inner")
-        transaction.upsert(JOBS, changed, delete_where=changed["deleted"])
+        side_by_side(
+            store.spark,
+            lambda: transaction.upsert(NET_CHANGES, net_changes(earlier.unionByName(fresh))),
+            lambda: change_jobs(transaction, newly_won(fresh, earlier)),
+        )
 
     def merge(transaction: Transaction, requests: DataFrame) -> None:
         transaction.create(NET_CHANGES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -60,14 +60,18 @@ def backfill(
 ) -> None:
     """Feed all rows of a table to a streaming job, in several deliveries and in no given order.
 
-    The job is stopped after each delivery and resumes from its checkpoint for the next.
+    The job is stopped after each delivery and resumes from its checkpoint for the next. Copies of
+    a row go to different deliveries, as they do when a crawler tries again.
     """
     # A stream keeps the number of state partitions that it started with, and each batch saves them
     # all. So they are sized for this history, in a session of the stream's own.
     session = landing.spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", task_count(history))
     landing = replace(landing, spark=session)
-    turn = F.pmod(F.xxhash64(*landing.table.key), F.lit(deliveries))
+    key = landing.table.key
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    turn = F.pmod(F.hash(*key).cast("bigint") + copy, F.lit(deliveries))
+    dealt = materialize(history.withColumn("delivery", turn), "history", "delivery")
     for delivery in range(deliveries):
-        landing.deliver(history.where(turn == delivery))
+        landing.deliver(dealt.where(F.col("delivery") == delivery))
         drain(job(landing.stream()))

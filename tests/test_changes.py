@@ -16,6 +16,9 @@ def test_a_request_is_rejected_whole_with_its_reason(frame):
         "null": "not_a_json_object",
         '{"title": "cut': "not_a_json_object",
         "{} {}": "not_a_json_object",
+        '{"title":"x"}],"y":[1': "not_a_json_object",
+        '{"title":"x"},"y":1': "not_a_json_object",
+        '{"title":"x"}} junk': "not_a_json_object",
         '{"title": null}': "null_title",
         '{"location": 5}': "wrong_type_location",
         '{"compensation": 2147483648}': "wrong_type_compensation",
@@ -57,5 +60,32 @@ def test_the_last_request_that_names_a_column_wins(store, fill, frame):
 def test_deleting_counts_only_jobs_that_were_there(store, fill, frame):
     fill(JOBS, job(1), job(2))
     ids = frame("job_id bigint", (1,), (1,), (404,), (None,))
-    assert [editing.delete_jobs(store, ids) for _ in range(2)] == [1, 0]
+    assert [editing.delete(store, JOBS, ids) for _ in range(2)] == [1, 0]
     assert rows(store.read(JOBS), "id") == [2]
+
+
+def test_each_edit_is_answered_with_the_job_as_it_then_stands(store, fill, frame):
+    fill(JOBS, job(1, location="Austin"), job(2))
+    renamed = (1, 1, "update", day(-1), '{"title": "Renamed"}')
+    changes = frame(
+        JOB_CHANGES,
+        (3, 1, "update", day(0), '{"location": null}'),
+        (2, 1, "update", day(0), f'{{"title": "Lost", "employment_type": "{"x" * 51}"}}'),
+        renamed,
+        renamed,
+        (4, 2, "delete", day(0), "{"),
+        (5, 2, "update", day(0), "{}"),
+        (6, 2, "delete", day(3), None),
+        (7, 404, "update", day(0), "{"),
+        (8, 1, "archive", day(0), None),
+    )
+    assert rows(editing.edit_jobs(store, changes), "change_id", "outcome", "title", "location") == [
+        (1, "updated", "Renamed", "Austin"),
+        (2, "refused", "Renamed", "Austin"),
+        (3, "updated", "Renamed", None),
+        (4, "deleted", None, None),
+        (5, "not_found", None, None),
+        (6, "not_found", None, None),
+        (7, "not_found", None, None),
+    ]
+    assert rows(store.read(JOBS), "id", "title", "location") == [(1, "Renamed", None)]

@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobloom import cli
-from jobloom.schemas import JOB_CHANGES, JOBS
+from jobloom.plans.discovery import DISCOVERY_NOTICES, DISCOVERY_REPORT
+from jobloom.plans.posting_files import POSTING_FILES
+from jobloom.schemas import COMPANIES, JOB_CHANGES, JOBS
 from jobloom.sources.landing import Landing
 from tests.samples import day, job, rows
 
@@ -57,6 +59,36 @@ def test_streaming_changes_and_compacting_them(spark, command, store, fill, fram
     landing = Landing(spark, JOB_CHANGES, str(tmp_path / "landing"))
     landing.deliver(frame(JOB_CHANGES, (1, 2, "delete", day(0), None)))
     command("stream", "job-changes", landing.folder)
-    replaced = store.snapshot().folders(JOBS)
-    assert command("compact", "jobs").split() == replaced
+    replaced = store.snapshot().parts(JOBS)
+    assert set(command("compact", "jobs").split()) >= {part.split("/part-")[0] for part in replaced}
     assert rows(store.read(JOBS), "id") == [1]
+
+
+def test_collecting_one_platform_leaves_the_files_of_others(command, store, data_dir):
+    command("init", "--inputs", data_dir)
+    command("collect", "--inputs", data_dir, "--platform", "ashby")
+    files = set(store.read(POSTING_FILES).inputFiles())
+    command("collect", "--inputs", data_dir, "--platform", "jobloom.platforms.hirequill:HIREQUILL")
+    assert files < set(store.read(POSTING_FILES).inputFiles())
+    assert set(rows(store.read(POSTING_FILES), "platform")) == {"Ashby", "Hirequill"}
+    with pytest.raises(SystemExit):
+        command("collect", "--inputs", data_dir, "--platform", "nowhere")
+
+
+def test_discovery_publishes_companies_report_and_notice_in_one_commit(command, store, data_dir):
+    command("init", "--inputs", data_dir)
+    before = store.snapshot()
+    command("discover", "--inputs", data_dir)
+    after = store.snapshot()
+    assert after.version == before.version + 1 and after.has(DISCOVERY_NOTICES)
+    added = after.read(COMPANIES).count() - before.read(COMPANIES).count()
+    assert rows(after.read(DISCOVERY_REPORT).where("is_total"), "companies_added") == [added]
+
+
+def test_single_rows_by_id(command, fill):
+    fill(JOBS, job(1))
+    assert "Oslo" in command("update", "jobs", "1", '{"location": "Oslo"}')
+    with pytest.raises(SystemExit, match="null_value"):
+        command("update", "jobs", "1", '{"title": null}')
+    assert "Data Engineer" in command("get", "jobs", "1")
+    assert [command("delete", "jobs", "1") for _ in range(2)] == ["deleted\n", "not found\n"]

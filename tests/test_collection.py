@@ -5,13 +5,21 @@ import json
 import pytest
 
 from jobloom.operators import history
-from jobloom.plans import analysis, collection, full_run, listed_collection
+from jobloom.plans import alerts, analysis, collection, editing, full_run, listed_collection
 from jobloom.plans.administration import create_tables
 from jobloom.plans.collection import Collector
 from jobloom.plans.incremental_collection import WeeklyCollection, finished_runs
 from jobloom.plans.posting_files import POSTING_FILES, company_postings
 from jobloom.plans.quarantine import QUARANTINE
-from jobloom.schemas import COMPANIES, DESCRIPTIONS, GAZETTEER, JOBS, PAYLOADS, SEARCH_PAGES
+from jobloom.schemas import (
+    COMPANIES,
+    DESCRIPTIONS,
+    GAZETTEER,
+    JOBS,
+    PAYLOADS,
+    RESUMES,
+    SEARCH_PAGES,
+)
 from jobloom.sources.files import read_lines
 from jobloom.sources.store import MissingTablesError
 from tests.samples import ashby, company, day, description, fetch, job, rows, search_page
@@ -96,6 +104,16 @@ def test_a_crashed_week_shows_nothing_and_the_restart_finishes_it(
     assert rows(store.read(DESCRIPTIONS), "platform_job_id") == ["a", "b"]
 
 
+def test_a_response_that_lands_later_in_a_running_week_is_collected(store, fill, frame, collector):
+    fill(COMPANIES, company(1))
+    fill(JOBS)
+    tuesday, thursday = fetch(1, [ashby("a")], at=1), fetch(2, [ashby("b")], at=3)
+    WeeklyCollection(store, frame(PAYLOADS, tuesday), collector, day(2).date()).run()
+    WeeklyCollection(store, frame(PAYLOADS, tuesday, thursday), collector, day(7).date()).run()
+    for table in (JOBS, POSTING_FILES):
+        assert rows(store.read(table), "platform_job_id") == ["a", "b"]
+
+
 def test_listed_boards_are_saved_from_their_latest_good_fetch(
     spark, store, frame, collector, tmp_path
 ):
@@ -142,6 +160,49 @@ def test_scoring_takes_only_waiting_jobs_with_a_description(store, fill):
     assert analysis.run_scoring(store, day(1)).jobs_updated == 0
 
 
+def test_a_job_that_is_scored_again_has_one_row_per_run_and_one_latest(store, fill):
+    fill(JOBS, job(1, description_path="text"))
+    fill(DESCRIPTIONS, description("text", TEXT))
+    for at in (0, 1, 1):
+        editing.update(store, JOBS, 1, score=-1)
+        analysis.run_scoring(store, day(at))
+    assert store.read(analysis.JOB_KEYWORDS).count() == 2
+    assert rows(analysis.latest_keywords(store.snapshot()), "run_stamp") == ["20250304_000000"]
+
+
+def test_matching_analyses_only_texts_without_saved_keywords(store, fill, frame):
+    fill(JOBS, job(1, description_path="a", score=-1), job(2, description_path="copy"))
+    fill(DESCRIPTIONS, description("a", TEXT), description("copy", TEXT))
+    analysis.run_scoring(store, day(0))
+    # Made-up saved keywords, which no analysis of the text would give.
+    (digest,) = rows(store.read(analysis.DESCRIPTION_KEYWORDS), "digest")
+    fill(analysis.DESCRIPTION_KEYWORDS, (digest, [("yeast", 0.1, 0)]))
+    matches = analysis.run_matching(store, frame(RESUMES, (7, day(0), "Yeast")))
+    assert rows(matches, "job_id", "shared_keywords") == [(1, ["yeast"]), (2, ["yeast"])]
+    assert store.read(analysis.DESCRIPTION_KEYWORDS).count() == 1
+
+
+def test_alerts_follow_the_saved_matches_from_run_to_run(store, fill, frame, collector):
+    def run(resumes, **texts):
+        postings = [ashby(name, descriptionHtml=text) for name, text in texts.items()]
+        inputs = frame(PAYLOADS, fetch(1, postings)), collector, frame(RESUMES, *resumes)
+        raised = alerts.run_alerts(store, *inputs, day(0), limit=1)
+        return rows(raised, "resume_id", "platform_job_id", "match_score", "score_to_beat")
+
+    fill(COMPANIES, company(1))
+    fill(JOBS, job(1, description_path="old"))
+    fill(DESCRIPTIONS, description("old", "Spark and Kafka"))
+    first, second = (1, day(0), "Spark"), (2, day(0), "Yeast")
+    assert run([first, second], tie="Spark and Flink", better="Spark", any="Yeast and Dough") == [
+        (1, "better", 1, 0.5),
+        (2, "any", 0.5, 0),
+    ]
+    rewritten = (2, day(1), "Kafka")
+    assert run([first, rewritten], better="Spark", repost="Spark", new="Kafka") == [
+        (2, "new", 1, 0.5)
+    ]
+
+
 @pytest.fixture
 def weekly_run(store, frame, collector):
     posting = {"id": "a", "text": "AI Engineer", "hostedUrl": "u", "country": "US"}
@@ -163,7 +224,7 @@ def test_a_stopped_full_run_resumes_with_the_open_stage(store, fill, weekly_run,
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(full_run, "score_waiting_jobs", stop)
         weekly_run.run()
-    monkeypatch.setattr(full_run, "find_boards", stop)
+    monkeypatch.setattr(full_run, "discover", stop)
     monkeypatch.setattr(full_run, "collect", stop)
     ((*summary, keyword_total),) = rows(weekly_run.run())
     assert summary == ["acme", "Lever", True, 1, 1, 1, 0] and keyword_total > 0

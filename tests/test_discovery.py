@@ -1,11 +1,15 @@
 """Discovery on made-up search pages."""
 
+import pyarrow as pa
 import pytest
 
 from jobloom.operators import search
 from jobloom.operators.integrity import DuplicateKeyError
 from jobloom.plans import discovery, editing
+from jobloom.queries import discovery_sql
+from jobloom.queries.discovery import discover_and_report
 from jobloom.schemas import COMPANIES, PAYLOADS, SEARCH_PAGES
+from tests.comparing import assert_same_rows, database
 from tests.samples import company, day, fetch, result_block, rows, search_page
 
 
@@ -40,33 +44,34 @@ def test_discovery_never_moves_a_time_back_and_can_be_repeated(store, fill, fram
         company(3, "Acme", "Lever"),
     )
     pages = frame(SEARCH_PAGES, search_page(1, 1, "fresh", "undated", "acme", at=1))
-    assert rows(discovery.run_discovery(store, pages), "name", "type", "updated_at", "outcome") == [
+    companies = discovery.run_discovery(store, pages, day(2)).companies
+    assert rows(companies, "name", "type", "updated_at", "outcome") == [
         ("Acme", None, None, "kept"),
         ("acme", None, day(1), "added"),
         ("fresh", "startup", day(9), "updated"),
         ("undated", None, day(1), "updated"),
     ]
     once = rows(store.read(COMPANIES))
-    discovery.run_discovery(store, pages)
+    discovery.run_discovery(store, pages, day(2))
     assert rows(store.read(COMPANIES)) == once
 
 
 def test_a_repeated_company_stops_the_run_before_anything_shows(store, fill, frame):
     fill(COMPANIES, company(1), company(2))
     with pytest.raises(DuplicateKeyError, match="acme"):
-        discovery.run_discovery(store, frame(SEARCH_PAGES, search_page(1, 1, "new")))
+        discovery.run_discovery(store, frame(SEARCH_PAGES, search_page(1, 1, "new")), day(0))
     assert store.read(COMPANIES).count() == 2
 
 
 def test_a_notice_is_left_only_when_a_company_is_new(store, fill, frame):
     fill(COMPANIES, company(1, "known", "Lever"))
     old_news = search_page(1, 1, "known", "known")
-    report = discovery.report_discovery(store, frame(SEARCH_PAGES, old_news), day(0))
+    report = discovery.run_discovery(store, frame(SEARCH_PAGES, old_news), day(0)).report
     assert rows(report.where("is_total"), "companies_updated", "notify") == [(2, False)]
     assert not store.snapshot().has(discovery.DISCOVERY_NOTICES)
 
     news = [search_page(2, 1, "new", at=2), search_page(3, 1, "new", at=1, search_role="Analyst")]
-    discovery.report_discovery(store, frame(SEARCH_PAGES, old_news, *news), day(0))
+    discovery.run_discovery(store, frame(SEARCH_PAGES, old_news, *news), day(0))
     notice = store.read(discovery.DISCOVERY_NOTICES).collect()
     assert [row.value for row in notice if row.value] == [
         "Job board discovery of 2025-03-03",
@@ -103,3 +108,49 @@ def test_get_or_create_returns_the_same_ids_on_a_rerun(store, fill, frame):
         ("Other", day(2), True),
     ]
     assert rows(second, "id", "created") == [(board, False) for board in rows(first, "id")]
+
+
+def test_each_week_builds_on_the_last_and_a_running_week_waits(store, fill, frame):
+    fill(COMPANIES)
+    pages = frame(
+        SEARCH_PAGES,
+        search_page(1, 1, "a", at=6),
+        search_page(1, 2, "b", at=8),
+        search_page(2, 1, "b", at=7),
+    )
+    figures = ["week_start", "companies_added", "companies_updated", "companies_in_store", "notify"]
+    weeks = [(day(0).date(), 2, 0, 2, True), (day(7).date(), 0, 1, 2, False)]
+    for today, finished in [(3, 0), (9, 1), (14, 2), (15, 2)]:
+        reports = discovery.run_weekly_discovery(store, pages, until=day(today).date())
+        assert rows(reports.where("is_total"), *figures) == weeks[:finished]
+    assert len(store.read(discovery.DISCOVERY_NOTICES).inputFiles()) == 1
+
+
+def test_weekly_reports_equal_the_stated_report_applied_week_by_week(spark, data_dir):
+    tables = database(data_dir)
+    tables.sql(
+        """CREATE TABLE dated AS SELECT *, date_trunc('week', min(fetched_at) OVER search)::DATE
+        AS week FROM search_pages WINDOW search AS (PARTITION BY search_id)"""
+    )
+    reports = []
+    for (week,) in tables.sql("SELECT DISTINCT week FROM dated ORDER BY week").fetchall():
+        tables.sql(f"CREATE OR REPLACE VIEW search_pages AS FROM dated WHERE week = '{week}'")
+        report = f"SELECT DATE '{week}' AS week_start, * FROM ({discovery_sql.DISCOVERY_REPORT})"
+        reports.append(tables.sql(report).to_arrow_table())
+        after = f"SELECT 0 AS id, name, platform FROM ({discovery_sql.COMPANIES_AFTER_DISCOVERY})"
+        tables.sql(f'CREATE TABLE "{week}" AS SELECT *, NULL::TIMESTAMP updated_at FROM ({after})')
+        blanks = "NULL AS type, NULL AS description"
+        tables.sql(f'CREATE OR REPLACE VIEW companies AS SELECT *, {blanks} FROM "{week}"')
+    assert len(reports) > 1
+    assert_same_rows(discover_and_report(spark, data_dir).toArrow(), pa.concat_tables(reports))
+
+
+def test_coverage_shows_searches_that_are_missing_or_unplanned(frame):
+    run = [search_page(1, 1, "a", "b"), search_page(1, 2), search_page(2, 1, search_role="Chef")]
+    pages = search.linked_pages(frame(SEARCH_PAGES, *run))
+    coverage = search.search_coverage(pages, ["Lever", "Ashby"], ["data engineer"])
+    assert rows(coverage, "task_name", "planned", "searches", "pages", "results") == [
+        ("search_Ashby_data_engineer", True, 0, 0, 0),
+        ("search_Lever_chef", False, 1, 1, 0),
+        ("search_Lever_data_engineer", True, 1, 2, 2),
+    ]

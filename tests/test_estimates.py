@@ -2,7 +2,10 @@
 
 import math
 
+import pytest
+
 from jobloom.queries import collection, collection_sql, market, market_sql, matching, matching_sql
+from tests.comparing import database
 
 
 def test_distinct_postings_are_within_five_percent(spark, data_dir, expected):
@@ -30,11 +33,13 @@ def test_pay_quantiles_are_within_one_percent_of_their_rank(spark, data_dir, exp
             assert estimate in pay[first - 1 : math.ceil((share + 0.01) * len(pay))]
 
 
-def test_approximate_matches_have_exact_scores_and_find_nine_in_ten(spark, data_dir, expected):
-    reported = matching.approx_resume_matches(spark, data_dir).collect()
-    pairs = expected(matching_sql.ALL_MATCHING_PAIRS).to_pylist()
-    assert set(map(tuple, reported)) <= {tuple(pair.values()) for pair in pairs}
-    best = expected(matching_sql.MATCH_RESUMES).to_pandas()
+@pytest.mark.parametrize("tables", ["data_dir", "large_data_dir"])
+def test_approximate_matches_have_exact_scores_and_find_nine_in_ten(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    reported = matching.approx_resume_matches(spark, folder).collect()
+    pairs = database(folder).sql(matching_sql.ALL_MATCHING_PAIRS).df()
+    assert set(map(tuple, reported)) <= set(pairs.itertuples(index=False, name=None))
+    best = pairs.sort_values("match_score").groupby("resume_id").tail(10)
     lowest = best.groupby("resume_id").match_score.min()
     assert sum(row.match_score >= lowest[row.resume_id] for row in reported) >= 0.9 * len(best)
     assert len(set(reported)) == len(reported) <= len(best)

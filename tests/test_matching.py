@@ -71,13 +71,22 @@ def test_no_group_is_left_with_many_rests_on_both_sides(documents):
     assert groups.where("sides = 2 AND rests > 4").isEmpty()
 
 
-def test_stopping_early_keeps_the_recall_and_exact_scores(documents):
-    matches = matching.best_jobs(documents, limit=5, min_recall=0.6, max_rests=5)
+def test_likely_best_jobs_have_exact_scores_and_are_mostly_the_best(documents):
+    matches = matching.likely_best_jobs(documents, limit=5, effort=1)
     found = rows(matches, "resume_id", "job_id", "match_score")
     assert all(score == SCORES[resume_id, job_id] for resume_id, job_id, score in found)
     best = {resume_id: true_best(resume_id, 5) for resume_id in RESUMES}
-    hits = sum(job_id in best[resume_id] for resume_id, job_id, _ in found)
-    assert hits >= 0.6 * sum(map(len, best.values()))
+    hits = sum(score >= SCORES[resume_id, best[resume_id][-1]] for resume_id, _, score in found)
+    assert hits >= 0.9 * sum(map(len, best.values()))
+
+
+@pytest.mark.parametrize("max_rests", [overlap.MAX_RESTS, 2], ids=["unsplit", "split"])
+def test_all_jobs_above_each_resumes_own_bar_are_found(documents, frame, max_rests):
+    bars = {resume_id: resume_id % 4 / 4 for resume_id in RESUMES}
+    table = frame("resume_id bigint, score_to_beat double", *bars.items())
+    assert rows(matching.jobs_above(documents, table, max_rests), "resume_id", "job_id") == sorted(
+        pair for pair, score in SCORES.items() if score > bars[pair[0]]
+    )
 
 
 def test_one_side_alone_matches_nothing(documents):

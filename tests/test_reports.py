@@ -113,3 +113,13 @@ def test_keywords_with_a_common_term_are_no_pair(frame):
         ("big data", "sql", 2, 2 * 4 / (2 * 3)),
         ("data", "sql", 2, 2 * 4 / (2 * 3)),
     ]
+
+
+def test_a_job_without_a_known_company_keeps_its_row(frame):
+    jobs = frame(JOBS, job(1, company_id=1), job(2, company_id=404), job(3))
+    named = applications.jobs_with_company(jobs, frame(COMPANIES, company(1), company(2, "idle")))
+    assert rows(named, "id", "company_name", "platform") == [
+        (1, "acme", "Ashby"),
+        (2, None, None),
+        (3, None, None),
+    ]

@@ -8,10 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobloom.operators import lookup
-from jobloom.operators.integrity import DuplicateKeyError
-from jobloom.plans import administration, editing
+from jobloom.operators.integrity import ConstraintError, DuplicateKeyError
+from jobloom.plans import administration, editing, loading
 from jobloom.schemas import APPLICATIONS, COMPANIES, COMPANY_KEY, DESCRIPTIONS, JOBS, Table
-from jobloom.sources import store as store_module
 from jobloom.sources.company_lists import COMPANY_CSV
 from jobloom.sources.store import MissingTablesError, Store, WriteConflictError
 from tests.samples import company, day, description, job, rows
@@ -38,11 +37,10 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, store, frame):
     with pytest.raises(WriteConflictError):
         store.publish(second)
     assert rows(Store(spark, store.root).read(NOTES)) == [(1, "first")]
-    assert store.unused_folders() == second.folders(NOTES)
+    assert store.unused_folders() == list(second.parts(NOTES))
 
 
-def test_changes_apply_in_order_and_are_folded_without_a_rewrite(store, fill, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_BATCHES", 3)
+def test_changes_apply_in_order_and_leave_older_snapshots_alone(store, fill, frame):
     fill(NOTES, (1, "a"), (2, "b"), (3, "c"))
     before = store.snapshot()
     steps = [
@@ -55,11 +53,41 @@ def test_changes_apply_in_order_and_are_folded_without_a_rewrite(store, fill, fr
         with store.transaction() as transaction:
             getattr(transaction, action)(NOTES, frame(NOTES, row))
         assert rows(store.read(NOTES)) == wanted
-    base, _folded, _newest = store.snapshot().folders(NOTES)
-    assert [base] == before.folders(NOTES)
     assert rows(before.read(NOTES), "text") == ["a", "b", "c"]
 
 
+def test_an_update_rewrites_only_the_file_that_holds_its_row(spark, frame, tmp_path):
+    store = Store(spark, str(tmp_path / "100% a store"))
+    platforms = ["ashby", "a%/b [x] {y}", "lever"]
+    with store.transaction() as transaction:
+        filed = (description(name, "old", name) for name in platforms)
+        transaction.append(DESCRIPTIONS, frame(DESCRIPTIONS, *filed))
+    for changed in platforms:
+        before = set(store.read(DESCRIPTIONS).inputFiles())
+        with store.transaction() as transaction:
+            transaction.upsert(DESCRIPTIONS, frame(DESCRIPTIONS, description(changed, "new")))
+        assert len(before - set(store.read(DESCRIPTIONS).inputFiles())) == 1
+    assert rows(store.read(DESCRIPTIONS), "description") == ["new"] * 3
+
+
+def test_many_small_batches_leave_one_plain_scan_of_few_parts(spark, store, frame):
+    with store.transaction() as transaction:
+        transaction.append(NOTES, spark.range(1000, 50_000).selectExpr("id", "uuid() AS text"))
+    (base,) = store.snapshot().parts(NOTES)
+    for batch in range(40):
+        with store.transaction() as transaction:
+            transaction.append(NOTES, frame(NOTES, (batch, "new")))
+            if batch % 4 == 0:
+                transaction.upsert(NOTES, frame(NOTES, (batch, "changed")))
+    parts = store.snapshot().parts(NOTES)
+    assert base in parts and len(parts) <= 12
+    plan = store.read(NOTES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Window" not in plan
+    assert rows(store.read(NOTES).where("id < 1000")) == [
+        (batch, "new" if batch % 4 else "changed") for batch in range(40)
+    ]
+
+
 def test_csv_and_json_keep_every_character(store, fill):
     odd = ['a,"b"', " padded ", "", "line\nbreak\r\n", "back\\slash\\", "#hash", "%2F 検索 🚀", '""']
     fill(COMPANY_CSV, *((text, text, "P") for text in odd))
@@ -77,7 +105,7 @@ def test_compaction_replaces_the_table_and_keeps_odd_partition_values(store, fil
     ]
     administration.compact(store, DESCRIPTIONS, frame(DESCRIPTIONS, *wanted))
     assert rows(store.read(DESCRIPTIONS)) == wanted
-    (folder,) = store.snapshot().folders(DESCRIPTIONS)
+    (folder,) = store.snapshot().parts(DESCRIPTIONS)
     assert len(list(Path(folder).glob("platform=*"))) == 5
 
 
@@ -97,7 +125,9 @@ def test_adopted_files_are_reported_as_they_are_and_never_changed(store, frame,
 def test_creating_tables_twice_keeps_their_rows_and_defaults_fill_nulls(store, frame):
     assert administration.create_tables(store) == ["companies", "jobs", "applications"]
     loaded = frame(JOBS, job(1), job(2, employment_type="", score=0.5))
-    administration.load_rows(store, [(JOBS, loaded)], day(0))
+    loading.load_rows(store, [(JOBS, loaded)], day(0))
+    with pytest.raises(DuplicateKeyError):
+        loading.load_rows(store, [(JOBS, loaded)], day(0))
     assert administration.create_tables(store) == []
     defaulted = ["employment_type", "compensation", "score", "published_date"]
     assert rows(store.read(JOBS), "id", *defaulted) == [
@@ -135,7 +165,7 @@ def test_single_rows_can_be_inserted_updated_and_deleted(store, fill, frame):
     newcomer = frame("name string, platform string", ("new", "Lever"))
     added = editing.insert(store, COMPANIES, newcomer, COMPANY_KEY, day(1)).first()
     assert added.id > 5_000_000 and added.updated_at == day(1)
-    with pytest.raises(DuplicateKeyError, match="new"):
+    with pytest.raises(ConstraintError, match="duplicate_key.*new"):
         editing.insert(store, COMPANIES, newcomer, COMPANY_KEY, day(2))
     assert editing.update(store, COMPANIES, 404, type="none").isEmpty()
     editing.update(store, COMPANIES, added.id, type="startup", updated_at=None)
@@ -143,6 +173,65 @@ def test_single_rows_can_be_inserted_updated_and_deleted(store, fill, frame):
     assert rows(store.read(COMPANIES)) == [(added.id, "new", "startup", None, "Lever", None)]
 
 
+@pytest.mark.parametrize(
+    ("table", "values", "reason"),
+    [
+        (JOBS, {"title": None}, "null_value"),
+        (JOBS, {"company_id": 404}, "unknown_parent"),
+        (COMPANIES, {"name": "x" * 256}, "too_long"),
+        (COMPANIES, {"name": "other"}, "repeated keys"),
+    ],
+)
+def test_an_edit_that_breaks_a_constraint_publishes_nothing(store, fill, table, values, reason):
+    fill(COMPANIES, company(1), company(2, "other"))
+    fill(JOBS, job(1))
+    version, row = store.snapshot().version, editing.get(store, table, 1)
+    with pytest.raises(ConstraintError, match=reason):
+        editing.update(store, table, 1, **values)
+    assert (store.snapshot().version, editing.get(store, table, 1)) == (version, row)
+    assert editing.get(store, table, 404) is None
+
+
+def test_a_load_takes_what_single_inserts_would_and_a_second_one_nothing(store, frame):
+    companies = [
+        company(1, "a", type="x" * 101),
+        company(2, "a"),
+        company(2, "a"),
+        company(3, "a"),
+        company(3, "b"),
+        company(4, "A"),
+        company(5, None),
+    ]
+    jobs = [job(1, company_id=1), job(2, company_id=3), job(3), job(4, company_id=1, title=None)]
+    loads = [
+        (COMPANIES, frame(COMPANIES, *companies)),
+        (JOBS, frame(JOBS, *jobs)),
+        (APPLICATIONS, frame(APPLICATIONS, (1, 1), (2, 2), (3, None))),
+    ]
+    outcomes = loading.load_valid_rows(store, loads, day(0))
+    assert rows(outcomes.where("NOT accepted"), "table_name", "id", "reason") == [
+        ("applications", 1, "unknown_parent"),
+        ("companies", 1, "too_long"),
+        ("companies", 2, "duplicate_key"),
+        ("companies", 3, "duplicate_key"),
+        ("companies", 5, "null_value"),
+        ("jobs", 1, "unknown_parent"),
+        ("jobs", 4, "null_value"),
+    ]
+    assert store.read(loading.REFUSED_ROWS).count() == 7
+    assert loading.load_valid_rows(store, loads, day(0)).where("accepted").isEmpty()
+    assert rows(store.read(COMPANIES), "id", "name") == [(2, "a"), (3, "b"), (4, "A")]
+    assert rows(store.read(JOBS), "id", "score") == [(2, -1), (3, -1)]
+
+
+def test_one_bad_row_fails_a_whole_batch(store, frame):
+    loading.add_rows(store, [(COMPANIES, frame(COMPANIES, company(1)))], day(0))
+    batch = frame(JOBS, job(1, company_id=1), job(2, company_id=2))
+    with pytest.raises(ConstraintError, match="unknown_parent"):
+        loading.add_rows(store, [(JOBS, batch)], day(0))
+    assert [table.name for table in store.snapshot().tables()] == ["companies"]
+
+
 def test_finding_rows(frame):
     given = frame(
         APPLICATIONS, (3, None, "", day(0)), (2, None, None, day(1)), (1, 7, None, day(0))

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from jobloom.plans.analysis import JOB_KEYWORDS
 from jobloom.plans.collection import Collector
-from jobloom.plans.editing import REJECTED_CHANGES
+from jobloom.plans.editing import REJECTED_CHANGES, update
 from jobloom.schemas import (
     COMPANIES,
     DESCRIPTIONS,
@@ -17,7 +17,7 @@ from jobloom.schemas import (
 )
 from jobloom.sources.landing import Landing
 from jobloom.streaming import companies, jobs, postings
-from jobloom.streaming.sink import drain
+from jobloom.streaming.sink import backfill, drain
 from tests.samples import ashby, company, day, description, fetch, job, rows, search_page
 
 
@@ -128,3 +128,24 @@ def test_late_requests_yield_to_newer_ones_and_a_delete_is_final(store, fill, de
         (1, "newer", None, "Oslo")
     ]
     assert rows(store.read(REJECTED_CHANGES), "change_id") == [3]
+
+
+def test_a_request_leaves_alone_what_another_job_wrote_since(store, fill, deliver):
+    fill(JOBS, job(1))
+    requeue = (1, 1, "update", day(0), '{"score": -1}')
+    deliver(JOB_CHANGES, jobs.change_stream, requeue)
+    update(store, JOBS, 1, score=0.4)
+    deliver(JOB_CHANGES, jobs.change_stream, requeue, (2, 1, "update", day(1), '{"title": "New"}'))
+    assert rows(store.read(JOBS), "title", "score") == [("New", 0.4)]
+
+
+def test_a_backfill_spreads_copies_over_its_deliveries(spark, frame, tmp_path):
+    batches = []
+
+    def record(stream):
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+        return writer.foreachBatch(lambda batch, _: batches.append(rows(batch, "fetch_id")))
+
+    history = frame(PAYLOADS, *[fetch(1, [])] * 3)
+    backfill(history, Landing(spark, PAYLOADS, str(tmp_path / "landing")), record)
+    assert batches == [[1], [1], [1]]
