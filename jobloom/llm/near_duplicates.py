@@ -5,8 +5,8 @@ as in Shrivastava (ICML 2017). Documents that agree in a band of the signature s
 bucket yields a star, not all its pairs: each member is compared with the centre, on the full sets.
 
 Two members can be alike although the centre is like neither. So where a bucket still spans several
-components, an exact bound tells which members could yet reach another one, and only those become
-centres of stars of their own. No link between two documents of a bucket is lost.
+components, an exact bound tells which members could yet reach which others, and only those become
+centres of small stars of their own. No link between two documents of a bucket is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import (
@@ -105,7 +105,7 @@ def _suffices(common: Column, size: Column, other: Column, settings: MinHashSett
     return (100 + settings.percent) * common.cast("long") >= settings.percent * (size + other)
 
 
-def _bucket_members(originals) -> DataFrame:
+def _bucket_members(originals: GroupedData) -> DataFrame:
     """The members of all buckets of two or more, each with its bucket's centre.
 
     The centre is the member with the most company over all its buckets: the likeliest source of a
@@ -145,45 +145,48 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in more than one component."""
-    keys = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
-    return skew_join(rows, keys.where("spans").select(key), key, "left_semi")
+    """The rows whose key occurs in more than one component, with the `count` of its rows."""
+    spans = F.min("component") < F.max("component")
+    keys = rows.groupBy(key).agg(F.count("*").alias("count"), spans.alias("spans"))
+    return skew_join(rows, keys.where("spans").drop("spans"), key)
 
 
 def _further_stars(
     spokes: DataFrame, components: DataFrame, sets: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """Edges for all pairs of a bucket that could still join two components.
+    """Edges for all pairs that could still join two components that meet in a bucket.
 
-    A document shares with any one of another component at most its `shared` shingles, those that
-    occur in other components at all. That rules out documents which merely quote the same passage.
+    Each document lists the shingles that other components have too, from the commonest on. Two
+    documents share at most as many as either lists up to their rarest common one, so they need
+    meet only at shingles far down both lists. That keeps apart documents which merely quote the
+    same passage, and edited copies that have no edit in common.
     """
-    spokes = _in_components(spokes.select("bucket", "doc_id", "n_shingles"), components)
-    undecided = materialize(_spanning(spokes, "bucket"), "undecided")
-    shingles = sets.join(
-        broadcast_if_small(undecided.select("doc_id", "component").distinct()), "doc_id"
-    ).select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    overlaps = _spanning(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    shared, size = F.col("shared"), F.col("n_shingles")
-    hopeful = undecided.join(overlaps, "doc_id").where(_suffices(shared, size, shared, settings))
-    hopeful = materialize(hopeful, "hopeful")
-
-    # The largest component of a bucket needs no stars: those of the others reach its members.
-    parts = hopeful.groupBy("bucket", "component").agg(
+    spokes = _in_components(spokes.select("bucket", "doc_id"), components)
+    undecided = _spanning(spokes, "bucket").select("doc_id", "component").distinct()
+    undecided = broadcast_if_small(materialize(undecided, "undecided"))
+    size, listed = F.col("size"), F.col("listed")
+    shingles = sets.join(undecided, "doc_id").withColumn("size", F.size("shingles").cast("long"))
+    shingles = shingles.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    rare = _spanning(shingles, "shingle").withColumn("listed", F.row_number().over(commonest_first))
+    rare = materialize(rare.where(_suffices(listed, size, listed, settings)), "rare-shingles")
+
+    # The largest component at a shingle needs no stars: those of the others reach its members.
+    parts = rare.groupBy("shingle", "component").agg(
         F.count("*").alias("members"), F.min(size).alias("smallest")
     )
-    buckets = parts.groupBy("bucket").agg(
+    meetings = parts.groupBy("shingle").agg(
         F.max_by("component", F.struct("members", "component")).alias("largest"),
         F.min("smallest").alias("smallest"),
     )
-    centres = skew_join(hopeful, buckets, "bucket").where("component != largest")
-    centres = centres.where(_suffices(shared, size, F.col("smallest"), settings)).select(
-        "bucket", "largest", F.struct("doc_id", "component", size, shared).alias("hub")
+    centres = skew_join(rare, meetings, "shingle").where("component != largest")
+    centres = centres.where(_suffices(listed, size, F.col("smallest"), settings)).select(
+        "shingle", "largest", F.struct("doc_id", "component", size, listed).alias("hub")
     )
-    pairs = skew_join(hopeful, centres, "bucket").where(
+    pairs = skew_join(rare, centres, "shingle").where(
         "component = largest OR component > hub.component"
     )
-    possible = _suffices(F.least(shared, "hub.shared"), size, F.col("hub.n_shingles"), settings)
+    possible = _suffices(F.least(listed, "hub.listed"), size, F.col("hub.size"), settings)
     return pairs.where(possible).select(F.col("hub.doc_id").alias("centre"), "doc_id")
 
 
