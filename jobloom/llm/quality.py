@@ -33,6 +33,8 @@ from jobloom.sources.scratch import materialize
 
 FEATURES = 14
 _RANKING_BINS = 64
+# Up to so many standard deviations from the trusted texts, a feature says nothing.
+_USUAL_DEVIATION = 3
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,12 @@ class QualitySettings:
         max_examples: the weights are fitted on at most so many trusted and so many unlabelled
             documents. The prior is counted over all documents.
         steps: gradient steps over all those examples.
-        decay: the strength of the penalty on squared weights.
+        decay: the penalty on squared weights, in examples: it matters less the more there are.
     """
 
     max_examples: int = 50_000
     steps: int = 400
-    decay: float = 1e-4
+    decay: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ class QualityModel:
     def design(self, features: np.ndarray) -> np.ndarray:
         """The inputs of the linear score, the last being a constant."""
         deviations = (features - self.centre) / self.spread
-        excess = np.log1p(np.maximum(np.hstack([deviations, -deviations]) - 1, 0))
-        return np.hstack([excess, np.ones((len(features), 1))])
+        excess = np.maximum(np.hstack([deviations, -deviations]) - _USUAL_DEVIATION, 0)
+        return np.hstack([np.log1p(excess), np.ones((len(features), 1))])
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """Positive for good texts, negative for bad ones."""
@@ -131,7 +133,7 @@ def fit_quality(
     ranking = replace(model, weights=_ranking_weights(good[::2], unlabelled, settings))
     prior = _class_prior(ranking, positives[1::2], measured)
     weights = minimize(
-        lambda weights: risk_gradient(weights, good, unlabelled, prior, settings.decay),
+        lambda weights: risk_gradient(weights, good, unlabelled, prior, settings.decay / len(good)),
         ranking.weights,
         settings.steps,
         rate=0.1,
@@ -181,7 +183,7 @@ def _ranking_weights(
     def gradient(weights: np.ndarray) -> np.ndarray:
         towards = sigmoid(-good @ weights) @ good / len(good)
         away = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        return away - towards + (settings.decay + 1 / len(good)) * np.append(weights[:-1], 0)
+        return away - towards + np.append(weights[:-1], 0) / len(good)
 
     return minimize(gradient, np.zeros(good.shape[1]), settings.steps, rate=0.1)
 
@@ -190,7 +192,7 @@ def _class_prior(ranking: QualityModel, unseen_positives: np.ndarray, measured:
     """The share of good documents: above a margin that only they reach, their share of each set.
 
     Too high a prior would make the classifier accept bad text, while too low a one costs little,
-    so the estimate is lowered by two standard errors.
+    so the estimate is lowered by its standard error.
     """
     margins = ranking.margins(unseen_positives)
     cuts = np.unique(np.quantile(margins, np.arange(_RANKING_BINS) / _RANKING_BINS, method="lower"))
@@ -209,4 +211,4 @@ def _class_prior(ranking: QualityModel, unseen_positives: np.ndarray, measured:
     best = np.argmin((above + noise) / good_above)
     variance = (1 / above[best] - 1) / total + (1 / good_above[best] - 1) / len(margins)
     error = variance**0.5 + 1 / len(margins)
-    return float(min(above[best] / good_above[best], 1) * max(1 - 2 * error, 0.75))
+    return float(min(above[best] / good_above[best], 1) * max(1 - error, 0.75))
