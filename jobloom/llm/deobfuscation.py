@@ -9,6 +9,7 @@ one reading each, all paths meet, so the stretches between such places are decod
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def fit_character_model(documents: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
-    grams = documents.select(text_or_empty().alias("text")).mapInArrow(count, "gram long, count long")
+    grams = documents.select(_valid_text()).mapInArrow(count, "gram long, count long")
     grams = grams.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     return character_costs(grams["gram"].to_numpy(), grams["count"].to_numpy())
 
@@ -79,7 +80,11 @@ def restored_text(documents: DataFrame, costs: np.ndarray) -> Column:
     def restore_all(texts):
         return pa.concat_arrays([restore(part, shared.value) for part in text_slices(texts)])
 
-    return F.arrow_udf(restore_all, "string")(text_or_empty())
+    return F.arrow_udf(restore_all, "string")(_valid_text())
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty()).alias("text")
 
 
 def character_grams(texts: pa.Array) -> np.ndarray:
@@ -117,7 +122,7 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
     chosen = _viterbi(codes, kinds & 31, *_lattice(codes, kinds), costs)
     codes, bounds = _without(chosen, bounds, chosen == _DROPPED)
     joined = codes.tobytes().decode("utf-32-le")
-    return pa.array([joined[start : end - 3] for start, end in zip(bounds, bounds[1:])], pa.string())
+    return pa.array([joined[start : end - 3] for start, end in pairwise(bounds)], pa.string())
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

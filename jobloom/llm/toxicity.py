@@ -50,9 +50,9 @@ class ToxicitySettings:
 
     max_examples: int = 50_000
     max_cues: int = 20_000
-    min_evidence: float = 7.0
+    min_evidence: float = 4.0
     steps: int = 400
-    decay: float = 0.1
+    decay: float = 0.05
 
 
 @dataclass(frozen=True)
