@@ -88,6 +88,8 @@ def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, crowd: int = CR
         crowded=texts.sparkSession.sparkContext.broadcast(crowded),
     )
     span = "doc_id long, start long, end long"
+    # What a run settles and sends depends on the order of its input, which a retry must repeat.
+    pieces = pieces.sortWithinPartitions("doc_id", "offset")
     runs = pieces.mapInArrow(sort, f"bucket long, run binary, spans array<struct<{span}>>")
     spans = runs.groupBy("bucket").applyInArrow(lambda runs: _merged_spans(runs, length), span)
 
