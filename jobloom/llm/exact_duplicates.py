@@ -91,12 +91,13 @@ def _chunks(texts: DataFrame, normalize: Callable[[Column], Column], size: int)
     """Each normalised text as `chunk`s of bytes with their `offset`; an empty text has one."""
     contents = computed_once(texts, content=normalize(F.col("text")).cast("binary"))
     offsets = F.sequence(F.lit(0), F.greatest(F.length("content") - 1, F.lit(0)), F.lit(size))
-    chunks = F.transform(
-        offsets,
-        lambda at: F.struct(at.alias("offset"), F.substring("content", at + 1, size).alias("chunk")),
-    )
+
+    def chunk(offset: Column) -> Column:
+        content = F.substring("content", offset + 1, size)
+        return F.struct(offset.alias("offset"), content.alias("chunk"))
+
     contents = contents.select("doc_id", F.length("text").alias("n_chars"), "content")
-    return contents.select("doc_id", "n_chars", F.inline(chunks))
+    return contents.select("doc_id", "n_chars", F.inline(F.transform(offsets, chunk)))
 
 
 def _shifted_hashes(

@@ -10,6 +10,7 @@ their documents from the same weights, and Spark averages what they arrive at.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,7 @@ from jobloom.llm.arrays import (
     packed_array,
     slices,
     sums_within,
+    text_slices,
     unpacked,
 )
 from jobloom.llm.corpus import document_texts
@@ -86,27 +88,28 @@ def score_documents(
     masses[0] = max(masses[0], 1)
 
     weights = initial_weights(shape, masses)
+    training = encoded.where("NOT held_out")
     for number in range(settings.rounds):
-        share = F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number
-        weights = _averaged_round(encoded.where(share & ~F.col("held_out")), weights, number, settings)
+        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)
+        weights = _averaged_round(share, weights, number, settings)
 
     def log_symbol_shares(column):
         network, logs = Network(shape, weights), []
-        for batch in slices([pa.record_batch({"text": column})], _BLOCK_BYTES):
-            symbols, bounds = unpacked(batch["text"], np.uint16)
+        for part in text_slices(column, _BLOCK_BYTES):
+            symbols, bounds = unpacked(part, np.uint16)
             divisors = sums_within(np.log(np.maximum(masses, 1))[symbols], bounds)
             logs.append(network.log_likelihoods(symbols, bounds) - divisors)
         return pa.array(np.concatenate(logs) / np.log(10))
 
     total, distinct = int(tokens.sum()), int(words.sum())
-    log_counts = F.col("log_counts")
+    log_counts, log_mass = F.col("log_counts"), math.log10(total + distinct + 1)
     return encoded.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (log_counts - F.col("n_tokens") * log_mass).alias("base_score"),
         (log_counts + F.arrow_udf(log_symbol_shares, "double")("symbols")).alias("score"),
     )
 

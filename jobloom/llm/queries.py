@@ -38,7 +38,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """A classifier that trusts the documents labelled good, and sees nothing of one fold in four."""
+    """A classifier that trusts the documents labelled good and never sees one fold in four."""
     return fit_quality(documents.where(~_quality_fold()), labels.where("quality = 1"))
 
 

@@ -105,7 +105,8 @@ def _total(numbers: Column) -> Column:
 
 def _running_sums(numbers: str) -> Column:
     def extended(sums: Column, number: Column) -> Column:
-        return F.array_append(sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + number)
+        last = F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0))
+        return F.array_append(sums, last + number)
 
     return F.aggregate(numbers, F.array().cast("array<long>"), extended)
 

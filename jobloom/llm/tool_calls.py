@@ -61,7 +61,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
             "text": text_or_empty(),
         }
     )
-    rows = materialize(rows.distinct().withColumn("tie", F.md5(F.to_json(F.struct("*")))), "messages")
+    tie = F.md5(F.to_json(F.struct("*")))
+    rows = materialize(rows.distinct().withColumn("tie", tie), "messages")
     calls = materialize(_ordered_calls(rows), "calls")
     is_result = F.col("role") == "tool"
     results = rows.where(is_result).withColumnRenamed("tool_call_id", "id")
@@ -145,10 +146,11 @@ def _call_entries(
     calls: DataFrame, owners: DataFrame, answers: DataFrame, tools: DataFrame
 ) -> DataFrame:
     place = ["conv_id", "turn", "tie", "step"]
-    needs = skew_join(calls.select(*place, F.explode("after").alias("id")), owners, _CALL_KEY, "left")
-    needs = needs.groupBy(*place).agg(
+    needs = calls.select(*place, F.explode("after").alias("id"))
+    is_later = F.struct("owner.turn", "owner.tie") > F.struct("turn", "tie")
+    needs = skew_join(needs, owners, _CALL_KEY, "left").groupBy(*place).agg(
         F.bool_or(F.col("owner").isNull()).alias("needs_unknown"),
-        F.bool_or(F.struct("owner.turn", "owner.tie") > F.struct("turn", "tie")).alias("needs_later"),
+        F.bool_or(is_later).alias("needs_later"),
     )
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
     schemas = schemas.select("name", _parsed("parameters").alias("schema"))
@@ -193,4 +195,6 @@ def _result_entries(results: DataFrame, owners: DataFrame, answers: DataFrame) -
         before_call=F.col("arrival.turn") < F.col("owner.turn"),
         repeated_result=F.col("arrival") > F.col("answer"),
     )
-    return _entries(linked, problems, id=F.col("id"), name=F.col("owner.name"), content=F.col("text"))
+    return _entries(
+        linked, problems, id=F.col("id"), name=F.col("owner.name"), content=F.col("text")
+    )
