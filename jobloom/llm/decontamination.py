@@ -19,6 +19,8 @@ from jobloom.sources.scratch import materialize
 # Digits, ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
+# No word is empty, so this term can mark where a document ends.
+END_TERM = ""
 # Documents with candidates are marked in a table of this many slots, whatever their number.
 _FILTER_SLOTS = 1 << 21
 
@@ -35,15 +37,22 @@ def _term(word: Column) -> Column:
     )
 
 
-def build_index(documents: DataFrame) -> DataFrame:
-    """One posting (`doc_id`, `position`, `term`) per word; a text without words has a null one.
+def build_index(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """One posting (`term`, `doc_id`, `position`) per word, and one of `END_TERM` behind the last.
 
-    Store the result, and it serves any number of benchmarks.
+    Stored whole, the index serves any benchmark. One that is narrowed to the `term`s of a
+    `vocabulary` gives the same matches for all phrases of these terms.
     """
     words = document_texts(documents).select(
-        "doc_id", F.posexplode_outer(_words()).alias("position", "word")
+        "doc_id", F.posexplode(F.array_append(_words(), END_TERM)).alias("position", "word")
     )
-    return words.select("doc_id", "position", _term(F.col("word")).alias("term"))
+    # Visibly never null, or a join would add a filter that works out every term a second time.
+    term = F.coalesce(_term(F.col("word")), F.lit(END_TERM))
+    index = words.select(term.alias("term"), "doc_id", "position")
+    if vocabulary is None:
+        return index
+    end = documents.sparkSession.range(0, 1, 1, 1).select(F.lit(END_TERM))
+    return index.join(broadcast_if_small(vocabulary.select("term").union(end).distinct()), "term")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -124,11 +133,13 @@ def contamination(
     texts have no words, repeated items count once, and an item without an id hits words but isn't
     listed. For other odd rows see `corpus`.
     """
-    index = materialize(build_index(documents), "postings")
     windows = materialize(benchmark_windows(benchmark, width), "windows")
+    vocabulary = windows.select(F.explode("terms").alias("term"))
+    index = materialize(build_index(documents, vocabulary), "postings")
     matches = materialize(find_phrases(index, windows, slop), "matches")
 
-    lengths = index.groupBy("doc_id").agg(F.count("position").alias("n_words"))
+    ends = index.where(F.col("term") == END_TERM)
+    lengths = ends.selectExpr("doc_id", "bigint(position) AS n_words")
     hit_words = matches.select("doc_id", F.explode("positions").alias("position"))
     hits = hit_words.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
     sources = skew_join(
