@@ -170,17 +170,14 @@ class Words:
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
 
-def indexed_words(
-    texts: pa.Array, split: Callable[[pa.Array], Words] = Words
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of at least one text, and per text the indices of its words among them.
+def indexed_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, and per text the indices of its words among them.
 
     Costly work on a word can then be done once for all its occurrences.
     """
-    strings, counts = [], []
-    for part in text_slices(texts):
-        words = split(part)
+    strings, counts = [], [np.zeros(0, np.int64)]
+    for words in map(Words, text_slices(texts)):
         strings.append(words.strings().cast(pa.string()))
         counts.append(np.diff(words.bounds))
-    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    encoded = pa.chunked_array(strings, pa.string()).dictionary_encode().combine_chunks()
     return encoded.dictionary, encoded.indices.to_numpy(), bounds_of(np.concatenate(counts))

@@ -85,11 +85,12 @@ def pack_documents(
         mean_words=max(words, 1) / max(count, 1),
         shards=max(count // settings.shard_documents, size // settings.shard_bytes) + 1,
     )
-    parts = texts.mapInArrow(
+    parts = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
         partial(_parts, definition=context.broadcast(definition), id_type=id_type, router=router),
-        "shard long, doc_id long, start long, doc_tokens long, ids binary, terms binary, "
+        "shard int, doc_id long, start long, doc_tokens long, ids binary, terms binary, "
         "weights binary",
     )
+    parts = parts.repartitionById(router.shards, "shard")
     return parts.groupBy("shard").applyInArrow(
         lambda shard: _pack_shard(shard, id_type, settings),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -98,7 +99,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int, padding_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`: its `doc_ids` and their `lengths` in order, and its padded `ids`."""
+    """Per `sequence_id`: its `doc_ids` and their `lengths` in order, and its padded `ids`."""
     piece = F.struct("offset", "doc_id", "length", F.col("ids").cast("string").alias("ids"))
     sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("all"))
     ids = F.array_join("all.ids", "").cast("binary")
@@ -178,7 +179,7 @@ class _Router:
         part_terms = np.append(term_bounds[owner], len(terms))
         return pa.record_batch(
             {
-                "shard": (mix(keys) % self.shards).astype(np.int64),
+                "shard": (mix(keys) % self.shards).astype(np.int32),
                 "doc_id": doc_ids[owner],
                 "start": starts,
                 "doc_tokens": sizes[owner],
@@ -192,9 +193,9 @@ class _Router:
 def _parts(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, id_type: type, router: _Router
 ) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(definition.value)
+    encoder = TextEncoder(definition.value, id_type)
     for block in slices(batches, _BLOCK_BYTES):
-        ids, bounds = encoder.encode(block["text"], id_type)
+        ids, bounds = encoder.encode(block["text"])
         ids = np.insert(ids, bounds[1:], router.settings.end_id)
         bounds = bounds + np.arange(len(bounds))
         for batch in slices([block]):

@@ -4,44 +4,60 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from jobloom.llm.arrays import bounds_of, flat_lists, indexed_words, list_array
 
-_PROBE = "  Two words,\tand  more\r\nof them.\v\fÉté 42 \n"
-_WORDS_PER_CALL = 256
+_PROBE = "  Two words,\tand  MORE!!\r\nof them.\v\fÉté?') 42 \n"
+# Latin letters, and then nothing but punctuation.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
+_WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 1_000_000
 
 
 class TextEncoder:
     """Turns texts into ids without adding special tokens.
 
-    If the tokenizer drops white space and treats every word alone, each distinct word of a batch
-    is encoded once, which gives the same ids several times faster.
+    An uncased tokenizer that treats every word and its closing punctuation alone is asked about
+    each word once, which gives the same ids many times faster. Any other one gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, dtype: type):
+        self._dtype, self._tokenizer = dtype, Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        alone = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._by_word = alone == self._ids(_PROBE)
+        parts = " ".join(_simplified(pa.array(_PROBE.split())).to_pylist()).split()
+        self._by_word = [token for part in parts for token in self._ids(part)] == self._ids(_PROBE)
         if self._by_word:
             # No word holds a line break, so as a token it shows where each word's ids end.
             self._tokenizer.add_special_tokens(["\n"])
+            self._known_words = pa.array([], pa.string())
+            self._known_ids = self._encoded(self._known_words)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def encode(self, texts: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts, and the bounds of each text's."""
         if not self._by_word:
-            each = [np.array(self._ids(text.as_py()), dtype) for text in texts]
+            each = [np.array(self._ids(text.as_py()), self._dtype) for text in texts]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
-        words, indices, word_bounds = indexed_words(texts)
-        ids, bounds = flat_lists(self._ids_by_word(words, dtype).take(indices))
-        return ids, bounds[word_bounds]
+        words, *of_texts = indexed_words(texts)
+        parts, *of_words = indexed_words(_simplified(words))
+        return flat_lists(_joined(_joined(self._remembered(parts), *of_words), *of_texts))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _ids_by_word(self, words: pa.Array, dtype: type) -> pa.Array:
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        fresh = np.flatnonzero(places < 0)
+        places[fresh] = len(self._known_words) + np.arange(len(fresh))
+        words = words.take(fresh)
+        ids = pa.concat_arrays([self._known_ids, self._encoded(words)])
+        self._known_words = pa.concat_arrays([self._known_words, words])[:_REMEMBERED_WORDS]
+        self._known_ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
         parts = [np.zeros(0, np.uint32)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             lines = "\n".join(words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False))
@@ -49,7 +65,19 @@ class TextEncoder:
         ids = np.concatenate(parts)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
         lengths = np.diff(ends, prepend=-1) - 1
-        return list_array(np.delete(ids, ends).astype(dtype), bounds_of(lengths))
+        return list_array(np.delete(ids, ends).astype(self._dtype), bounds_of(lengths))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z in lower case and their punctuation set apart; others as they are."""
+    apart = pc.replace_substring_regex(pc.ascii_lower(words), "[[:punct:]]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
+
+
+def _joined(lists: pa.Array, indices: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each group of indices, their lists laid end to end."""
+    values, list_bounds = flat_lists(lists.take(indices))
+    return list_array(values, list_bounds[bounds])
 
 
 def narrowest_id_type(definition: str, *more_ids: int) -> type:
