@@ -30,7 +30,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, purpose: str, *partition_by: str, read_with: SparkSession | None = None
+    rows: DataFrame,
+    purpose: str,
+    *partition_by: str,
+    read_with: SparkSession | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Compute rows once and return them as a scan of a scratch table.
 
@@ -40,7 +44,7 @@ def materialize(
     """
     spark = read_with or rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder)
     _FOLDERS[table] = folder
     return table
