@@ -16,8 +16,8 @@ from jobloom.llm.corpus import broadcast_if_small, document_texts, text_or_empty
 from jobloom.operators.rows import computed_once, skew_join
 from jobloom.sources.scratch import materialize
 
-# Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything beyond ASCII. Named classes match far faster than ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]++"
 WINDOW_WORDS = 10
 # No word is empty, so this term can mark where a document ends.
 END_TERM = ""
