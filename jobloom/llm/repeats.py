@@ -35,7 +35,7 @@ CROWD = 8192
 _PIECE_BYTES = 1 << 17
 _COUNTED_ONE_IN = 64
 _SPAN = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_RUNS = pa.schema([("bucket", pa.int64()), ("run", pa.binary()), ("spans", pa.list_(_SPAN))])
+_RUNS = pa.schema([("bucket", pa.int32()), ("run", pa.binary()), ("spans", pa.list_(_SPAN))])
 
 Span = tuple[int, int, int]
 
@@ -81,17 +81,15 @@ def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, crowd: int = CR
     crowded = counts.where(F.col("count") > crowd).orderBy(F.desc("count"), "anchor")
     crowded = crowded.limit(BROADCAST_ROWS).toArrow()["anchor"].to_numpy().view(np.uint64)
 
-    sort = partial(
-        _sorted_runs,
-        length=length,
-        buckets=max(suffixes // RUN_SUFFIXES, shuffle_partitions(texts)),
-        crowded=texts.sparkSession.sparkContext.broadcast(crowded),
-    )
+    buckets = max(suffixes // RUN_SUFFIXES, shuffle_partitions(texts))
+    crowded = texts.sparkSession.sparkContext.broadcast(crowded)
+    sort = partial(_sorted_runs, length=length, buckets=buckets, crowded=crowded)
     span = "doc_id long, start long, end long"
     # What a run settles and sends depends on the order of its input, which a retry must repeat.
     pieces = pieces.sortWithinPartitions("doc_id", "offset")
-    runs = pieces.mapInArrow(sort, f"bucket long, run binary, spans array<struct<{span}>>")
-    spans = runs.groupBy("bucket").applyInArrow(lambda runs: _merged_spans(runs, length), span)
+    runs = pieces.mapInArrow(sort, f"bucket int, run binary, spans array<struct<{span}>>")
+    exchanged = runs.repartitionById(buckets, "bucket").groupBy("bucket")
+    spans = exchanged.applyInArrow(lambda bucket: _merged_spans(bucket, length), span)
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
