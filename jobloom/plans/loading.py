@@ -15,11 +15,12 @@ from jobloom.operators.integrity import (
     require_unique,
     with_defaults,
 )
+from jobloom.operators.lookup import by_ids
 from jobloom.schemas import Table
 from jobloom.session import side_by_side
 from jobloom.sources.store import Snapshot, Store, Transaction
 
-# Each row that a load refused, as JSON, with the latest reason.
+# Each row that a load refused and the store doesn't hold, as JSON, with the latest reason.
 REFUSED_ROWS = Table(
     "refused_rows",
     {"table_name": "string", "content": "string", "reason": "string"},
@@ -66,18 +67,24 @@ def load_valid_rows(store: Store, loads: Loads, run_time: datetime) -> DataFrame
     """Add the rows that keep the constraints, parents first, and set the others aside.
 
     Returns each offered row's `table_name` and `id`, whether it was `accepted`, or the `reason`.
-    A row that points to a refused one is refused too, and loading the same rows again adds none.
+    A row that points to a refused one is refused too, and a second load changes nothing.
     """
     outcomes = []
     with store.transaction() as transaction:
         for table, rows in loads:
             judged = _judged(transaction, table, rows, run_time)
+            judged = judged.withColumn("table_name", F.lit(table.name))
             transaction.append(table, judged.where("reason IS NULL"))
-            content = F.to_json(F.struct(*table.columns))
-            outcomes.append(judged.select(F.lit(table.name), "id", "reason", content))
-        outcome = reduce(DataFrame.union, outcomes).toDF("table_name", "id", "reason", "content")
-        transaction.upsert(REFUSED_ROWS, outcome.where("reason IS NOT NULL").distinct())
-    return outcome.selectExpr("table_name", "id", "reason IS NULL AS accepted", "reason")
+            _set_aside(transaction, table, judged.where("reason IS NOT NULL"))
+            outcomes.append(judged.selectExpr("table_name", "id", "reason IS NULL", "reason"))
+    return reduce(DataFrame.union, outcomes).toDF("table_name", "id", "accepted", "reason")
+
+
+def _set_aside(transaction: Transaction, table: Table, refused: DataFrame) -> None:
+    content = F.to_json(F.struct(*table.columns)).alias("content")
+    held = by_ids(transaction.read(table), refused.select("id")).select(content)
+    refused = refused.select("table_name", content, "reason").distinct()
+    transaction.upsert(REFUSED_ROWS, refused.join(held, "content", "left_anti"))
 
 
 def load_rows(store: Store, loads: Loads, run_time: datetime) -> None:

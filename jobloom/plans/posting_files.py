@@ -64,7 +64,7 @@ def export_postings(
         postings = of_known_companies(selected, transaction.read(COMPANIES))
         written = save_posting_files(transaction, postings, shards, platforms)
         touched = touch_companies(transaction, written).selectExpr("id AS company_id", "updated_at")
-        *_, root = transaction.parts(POSTING_FILES)
+        root = next(reversed(transaction.parts(POSTING_FILES)), None)
     company = ["company_id", "company_code", "platform"]
     totals = written.groupBy(*company, *POSTING_FILES.partition_by).agg(
         F.count("*").alias("job_count"),

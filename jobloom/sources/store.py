@@ -173,7 +173,7 @@ class Transaction(Snapshot):
         for path in old:
             del parts[path]
         small = sorted((path for path in parts if parts[path] < SMALL_PART_BYTES), key=parts.get)
-        parts |= new
+        parts |= {path: size for path, size in new.items() if size}
         while small and 2 * parts[small[-1]] > sum(map(parts.get, small)):
             small.pop()
         if len(small) >= PARTS_PER_MERGE and table.format == "parquet":

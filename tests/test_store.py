@@ -218,8 +218,10 @@ def test_a_load_takes_what_single_inserts_would_and_a_second_one_nothing(store,
         ("jobs", 1, "unknown_parent"),
         ("jobs", 4, "null_value"),
     ]
-    assert store.read(loading.REFUSED_ROWS).count() == 7
+    set_aside = rows(store.read(loading.REFUSED_ROWS))
     assert loading.load_valid_rows(store, loads, day(0)).where("accepted").isEmpty()
+    # All but the exact copy of an accepted row.
+    assert len(set_aside) == 6 and rows(store.read(loading.REFUSED_ROWS)) == set_aside
     assert rows(store.read(COMPANIES), "id", "name") == [(2, "a"), (3, "b"), (4, "A")]
     assert rows(store.read(JOBS), "id", "score") == [(2, -1), (3, -1)]
 
