@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from jobloom.functions import text
 from jobloom.functions.text import STOP_WORDS
 from jobloom.operators.rows import top_per_group
+from jobloom.session import shuffle_partitions, task_count
 
 SCORE_DECIMALS = 6
 
@@ -157,11 +158,18 @@ def _placed(
 ) -> DataFrame:
     """Spread the documents over the tasks, as `doc` and `html` with their two numbers.
 
-    The wanted ones are picked by lane, so that if this join has to shuffle, nothing else does.
+    The wanted ones are picked by lane, so the join and the spreading share one shuffle. The join
+    goes first, and may spare the other texts that shuffle, wherever both use as many partitions.
     """
     rows = documents.select(_lane(id_col), id_col, text_col).toDF("lane", "doc", "html")
-    if wanted is not None:
-        rows = rows.join(wanted.select(_lane(id_col)).distinct(), "lane")
+    tasks = task_count(documents)
+    lanes = None if wanted is None else wanted.select(_lane(id_col)).distinct()
+    if lanes is None:
+        rows = rows.repartition(tasks, "lane")
+    elif tasks == shuffle_partitions(documents.sparkSession):
+        rows = rows.join(lanes, "lane").repartition(tasks, "lane")
+    else:
+        rows = rows.repartition(tasks, "lane").join(lanes, "lane")
     in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("doc"))
     return rows.withColumn("doc_no", F.shiftleft("lane", 63 - _LANE_BITS) + in_lane)
 

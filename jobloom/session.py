@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One board can hold a third of all rows: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more generated classes than the default cache holds. Kept, and shared between plans,
+    # they stay optimised from one step or stream batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     # Text is several times larger in memory than on disk, which the broadcast check should know.
     "spark.sql.sources.fileCompressionFactor": "4",
@@ -41,15 +45,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a join or grouping of this session starts with."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame) -> int:
     """Partitions for a step that costs far more than the size of its input suggests.
 
     Adaptive execution merges partitions by bytes, which would leave cores idle in such a step. So
     it gets every core, and beyond that grows with its input up to the session's partitions.
     """
-    spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    ceiling = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark, ceiling = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return max(spark.sparkContext.defaultParallelism, min(estimate // _BYTES_PER_TASK, ceiling))
 
