@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -111,13 +111,15 @@ def lineage(path: str) -> list[str]:
 
 
 def split_parts(
-    spark: SparkSession, parts: Iterable[str], uris: Iterable[str]
+    spark: SparkSession, parts: Iterable[str], uris: Collection[str]
 ) -> tuple[list[str], list[str], dict[str, int]]:
     """The parts that hold files which a scan reported, those files, and the others with sizes."""
     named = {above for uri in uris for above in lineage(unquote(uri))}
     opened = [part for part in parts if lineage(part)[0] in named]
     inside = {file: size for part in opened for file, size in data_files(spark, part).items()}
     others = {file: size for file, size in inside.items() if lineage(file)[0] not in named}
+    if len(inside) - len(others) != len(uris):
+        raise FileNotFoundError(f"the table's parts don't hold all of {sorted(uris)[:3]}")
     return opened, sorted(inside.keys() - others), others
 
 

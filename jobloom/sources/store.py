@@ -135,7 +135,7 @@ class Transaction(Snapshot):
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows as they are; `plans.editing` checks keys and other constraints first."""
+        """Add rows as they are; `plans.loading` checks keys and other constraints first."""
         self.create(table)
         return self._swap(table, [], self._write(table, rows))
 

@@ -13,8 +13,9 @@ import pytest
 from jobloom.operators.payloads import raw_postings
 from jobloom.schemas import PAYLOADS
 from jobloom.sources.board_folders import read_description_files, read_response_files
+from jobloom.sources.files import exists
 from jobloom.sources.landing import Landing
-from jobloom.sources.scratch import materialize, scratch_folder
+from jobloom.sources.scratch import materialize, release, materialize, scratch_folder
 from tests.samples import ashby, day, fetch, rows
 
 
@@ -62,3 +63,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "anything")
+
+
+def test_only_a_table_that_was_materialized_can_be_released(spark):
+    table = materialize(spark.range(3), "numbers")
+    (file, *_) = table.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(file))
+    assert exists(spark, file)
+    release(table)
+    assert not exists(spark, file)

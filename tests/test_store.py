@@ -57,7 +57,7 @@ def test_changes_apply_in_order_and_leave_older_snapshots_alone(store, fill, fra
 
 
 def test_an_update_rewrites_only_the_file_that_holds_its_row(spark, frame, tmp_path):
-    store = Store(spark, str(tmp_path / "100% a store"))
+    store = Store(spark, str(tmp_path / "100% a+b store"))
     platforms = ["ashby", "a%/b [x] {y}", "lever"]
     with store.transaction() as transaction:
         filed = (description(name, "old", name) for name in platforms)
