@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from jobloom.sources.scratch import materialize
 
 # Word beginnings have 4 to 7 bytes, and count if they occur twice and once in so many words.
 _SHORTEST_STEM, _STEM_LENGTHS, _DENSE_ONE_IN = 4, 4, 200
+# Curly quotes, dashes, emoji and the like, which part words as their ASCII relatives do.
+_OTHER_SIGN = r"[^\x00-\x7F\pL\pM\pN]"
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class ToxicityModel:
 
 def text_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed cues of each restored text, and their bounds."""
-    words = Words(texts, alphanumeric)
+    words = Words(pc.replace_substring_regex(texts, _OTHER_SIGN, " "), alphanumeric)
     present, _, present_bounds = distinct_within(words.hashes(), words.bounds)
     counts = np.clip(words.ends - words.starts - _SHORTEST_STEM, 0, _STEM_LENGTHS)
     starts = np.repeat(words.starts, counts)

@@ -69,7 +69,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
 
 def test_disguised_insults_score_like_plain_ones_even_after_a_long_text(model, corpus):
-    texts = corpus("The idiot, a moron", "The 1d10t, a m0r0n", f"{LONG_TEXT} 1d10t, m o r o n", "A")
+    texts = corpus("Idiot, a moron", "“1d10t”, a m0r0n…", f"{LONG_TEXT} 1d10t, m o r o n", "A")
     scores = rows(texts.select("doc_id", toxicity_score(texts, model).alias("score")))
     plain, disguised, late, clean = (score for _, score in scores)
     assert plain == disguised > 0.5 > clean and late > 0.5
@@ -93,3 +93,9 @@ def test_without_toxic_examples_nothing_is_flagged(corpus, frame):
     model, texts = fit_toxicity(corpus(), frame(LABELS)), corpus("1d10t " + "a1" * 5000, None)
     assert texts.where(toxicity_score(texts, model) < 0.5).count() == 2
     assert corpus().where(toxicity_score(texts, model) < 0.5).isEmpty()
+
+
+def test_bytes_that_are_no_utf8_are_scored_too(spark, model):
+    # Deliberately corrupted text.
+    texts = spark.sql("SELECT 'idiot ' || CAST(X'FFC3' AS STRING) || ' moron' AS text")
+    assert texts.where(toxicity_score(texts, model) > 0.5).count() == 1
