@@ -3,6 +3,7 @@
 The keywords are those that tool definitions use: type, enum, const, required, properties,
 additionalProperties, items, pattern, and the bounds on numbers, lengths and item counts, nested to
 any depth. Keywords that combine or refer to schemas are reported as unsupported, not passed over.
+Patterns must be valid in Java.
 """
 
 from __future__ import annotations

@@ -48,12 +48,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     cyclic_dependency, unknown_dependency, later_dependency and the violations of its schema; those
     of a result are no_call (it stays at its turn), before_call and repeated_result.
 
-    Repeated rows count once, other columns are ignored, and rows without `conv_id` are left out.
-    A null turn comes last, a null text is empty, a null role is 'unknown', and messages of equal
-    turn are ordered by a digest. Of several schemas for a tool the greatest text counts, and a
-    tool whose schema is no JSON is unknown. Empty tables give no entries.
+    Repeated rows count once, absent columns are null, others are ignored, and rows without
+    `conv_id` are left out. A null turn comes last, a null text is empty, a null role is 'unknown',
+    and messages of equal turn are ordered by a digest. Of several schemas for a tool the greatest
+    text counts, and a tool whose schema is no JSON is unknown. Empty tables give no entries.
     """
-    rows = MESSAGES.conform(messages).where("conv_id IS NOT NULL")
+    absent = {name: F.lit(None) for name in MESSAGES.columns if name not in messages.columns}
+    rows = MESSAGES.conform(messages.withColumns(absent)).where("conv_id IS NOT NULL")
     rows = rows.withColumns(
         {
             "turn": F.coalesce("turn", F.lit(_LAST_TURN)),

@@ -146,3 +146,13 @@ def test_a_huge_conversation_is_numbered_without_gaps_and_written_in_parts(link)
     parts = [json.loads(text) for _, text in rows(transcripts(entries), "part", "json")]
     assert list(map(len, parts)) == [512, 512, 512, 464]
     assert [entry["content"] for part in parts for entry in part] == list(map(str, range(2000)))
+
+
+def test_a_plain_chat_needs_no_tool_columns(frame):
+    chat = frame("conv_id int, turn int, role string, text string", (1, 0, "user", "Hi"))
+    assert rows(link_tool_calls(chat, frame(TOOLS)), "json") == ['{"content":"Hi","role":"user"}']
+
+
+def test_arguments_with_a_repeated_key_are_malformed(link):
+    entries = link(asks(0, call("a", arguments='{"q": "x", "q": "y"}')), result(1, "a"))
+    assert rows(transcripts(entries), "problems") == [["malformed_arguments"]]
