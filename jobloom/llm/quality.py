@@ -8,6 +8,7 @@ unbiased risk, held at zero from below (Kiryo et al., NeurIPS 2017).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,7 +30,7 @@ from jobloom.llm.arrays import (
 )
 from jobloom.llm.corpus import bounded_sample, document_texts, text_or_empty
 from jobloom.llm.descent import minimize, sigmoid
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, release
 
 FEATURES = 14
 _RANKING_BINS = 64
@@ -42,14 +43,16 @@ class QualitySettings:
     """How the classifier is fitted.
 
     Attributes:
-        max_examples: the weights are fitted on at most so many trusted and so many unlabelled
-            documents. The prior is counted over all documents.
-        steps: gradient steps over all those examples.
+        max_examples: at most so many trusted documents are used. As many unlabelled ones bring the
+            weights close to their goal; the prior and the last steps cover all documents.
+        steps: gradient steps over those examples.
+        full_steps: further steps, each a pass over the features of all documents.
         decay: the penalty on squared weights, in examples: it matters less the more there are.
     """
 
     max_examples: int = 50_000
     steps: int = 400
+    full_steps: int = 6
     decay: float = 0.25
 
 
@@ -132,12 +135,20 @@ def fit_quality(
     good, unlabelled = model.design(positives), model.design(sample(measured))
     ranking = replace(model, weights=_ranking_weights(good[::2], unlabelled, settings))
     prior = _class_prior(ranking, positives[1::2], measured)
-    weights = minimize(
-        lambda weights: risk_gradient(weights, good, unlabelled, prior, settings.decay / len(good)),
-        ranking.weights,
-        settings.steps,
-        rate=0.1,
-    )
+
+    def gradient(weights: np.ndarray, on_unlabelled: np.ndarray) -> np.ndarray:
+        risk = risk_gradient(mean_score(good, weights), on_unlabelled, prior)
+        return risk + settings.decay / len(good) * np.append(weights[:-1], 0)
+
+    def on_sample(weights: np.ndarray) -> np.ndarray:
+        return gradient(weights, mean_score(unlabelled, weights))
+
+    def on_corpus(weights: np.ndarray) -> np.ndarray:
+        return gradient(weights, _mean_score_of_all(measured, replace(model, weights=weights)))
+
+    weights = minimize(on_sample, ranking.weights, settings.steps, rate=0.1)
+    weights = minimize(on_corpus, weights, settings.full_steps, rate=0.05)
+    release(measured)
     return replace(model, weights=weights, prior=prior)
 
 
@@ -151,24 +162,32 @@ def quality_score(model: QualityModel) -> Column:
     return F.arrow_udf(score, "double")(text_or_empty())
 
 
-def risk_gradient(
-    weights: np.ndarray, good: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float
-) -> np.ndarray:
-    """The gradient of the non-negative risk under the sigmoid loss, with a penalty on weights.
+def mean_score(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean score of rows of a design, followed by its gradient."""
+    scores = sigmoid(examples @ weights)
+    return np.append(scores.sum(), scores * (1 - scores) @ examples) / len(examples)
+
 
-    With g and u the mean scores of the good and the unlabelled examples, that risk is
+def risk_gradient(on_good: np.ndarray, on_unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The gradient of the non-negative risk under the sigmoid loss, from two `mean_score`s.
+
+    With g and u the mean scores of the good and the unlabelled texts, that risk is
     prior * (1 - g) + max(0, u - prior * g).
     """
+    on_bad = on_unlabelled - prior * on_good
+    return on_bad[1:] * (on_bad[0] >= 0) - prior * on_good[1:]
+
 
-    def mean_and_slope(examples: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(examples @ weights)
-        return scores.mean(), scores * (1 - scores) @ examples / len(examples)
+def _mean_score_of_all(measured: DataFrame, model: QualityModel) -> np.ndarray:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            means = mean_score(model.design(_feature_rows(batch["features"])), model.weights)
+            yield pa.record_batch({"sums": [batch.num_rows * np.append(means, 1)]})
 
-    (good_mean, good_slope), (mean, slope) = mean_and_slope(good), mean_and_slope(unlabelled)
-    gradient = decay * np.append(weights[:-1], 0) - prior * good_slope
-    if mean >= prior * good_mean:
-        gradient += slope - prior * good_slope
-    return gradient
+    parts = measured.select("features").mapInArrow(per_batch, "sums array<double>")
+    cells = parts.select(F.posexplode("sums").alias("cell", "value")).groupBy("cell").sum("value")
+    *sums, count = (value for _, value in sorted(cells.collect()))
+    return np.array(sums) / count
 
 
 def _feature_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,7 +5,13 @@ import pytest
 
 from jobloom.llm import queries
 from jobloom.llm.descent import sigmoid
-from jobloom.llm.quality import QualitySettings, fit_quality, quality_score, risk_gradient
+from jobloom.llm.quality import (
+    QualitySettings,
+    fit_quality,
+    mean_score,
+    quality_score,
+    risk_gradient,
+)
 from tests.llm.samples import ODD_ROWS, prose
 from tests.samples import rows
 
@@ -40,7 +46,8 @@ def test_the_gradient_is_that_of_the_non_negative_risk(shift):
         return 0.6 * (1 - on_good) + max(0, on_all - 0.6 * on_good)
 
     slopes = [(risk(1 + step) - risk(1 - step)) / 2e-6 for step in np.eye(3) * 1e-6]
-    assert risk_gradient(np.ones(3), good, unlabelled, 0.6, 0) == pytest.approx(slopes, abs=1e-7)
+    means = (mean_score(examples, np.ones(3)) for examples in (good, unlabelled))
+    assert risk_gradient(*means, prior=0.6) == pytest.approx(slopes, abs=1e-7)
 
 
 def test_odd_rows_all_get_a_score(odd_documents):
