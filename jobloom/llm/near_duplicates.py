@@ -131,7 +131,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, settings: MinHashSettings) ->
     edges = materialize(edges.select("centre", "doc_id").distinct(), "edges")
     count = edges.count()
     centres = sets.toDF("centre", "others").join(
-        broadcast_if_small(edges.select("centre"), count), "centre", "left_semi"
+        broadcast_if_small(edges.select("centre").distinct(), count), "centre", "left_semi"
     )
     pairs = skew_join(sets.join(broadcast_if_small(edges, count), "doc_id"), centres, "centre")
     sizes = (F.size(name).cast("long") for name in ("shingles", "others"))
