@@ -36,7 +36,7 @@ from jobloom.llm.corpus import document_texts
 from jobloom.llm.descent import Adam
 from jobloom.llm.recurrent import Network, NetworkShape, initial_weights
 from jobloom.operators.rows import skew_join
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, release
 
 # The token that ends a document. No word is empty.
 END_TOKEN = ""
@@ -121,10 +121,10 @@ def _encode(texts: DataFrame, symbols: int) -> tuple[DataFrame, np.ndarray, np.n
         "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, "
         "slots binary, words array<string>, counts array<int>",
     )
-    blocks = materialize(blocks, "word-blocks")
+    blocks = materialize(blocks, "word-blocks", compression="zstd")
     counted = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
     vocabulary = counted.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = materialize(vocabulary, "vocabulary")
+    vocabulary = materialize(vocabulary, "vocabulary", compression="zstd")
 
     half = symbols // 2
     commonest = vocabulary.where(F.col("word") != END_TOKEN).orderBy(F.desc("count"), "word")
@@ -153,7 +153,10 @@ def _encode(texts: DataFrame, symbols: int) -> tuple[DataFrame, np.ndarray, np.n
     per_symbol = with_symbol(vocabulary).groupBy("symbol").agg(F.sum("count"), F.count("*"))
     for symbol, *figures in per_symbol.collect():
         totals[symbol] = figures
-    return materialize(encoded, "symbols"), totals[:, 0], totals[:, 1]
+    encoded = materialize(encoded, "symbols", compression="zstd")
+    release(blocks)
+    release(vocabulary)
+    return encoded, totals[:, 0], totals[:, 1]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
