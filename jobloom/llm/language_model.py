@@ -1,7 +1,6 @@
 """Log-likelihoods of whole documents under a recurrent language model of the corpus.
 
-Every word is counted exactly, in a table. The commonest words are symbols of the network; each
-other word shares a symbol with words that end alike, and takes of that symbol's probability the
+The network predicts the symbols of `vocabulary`, and a word takes of its symbol's probability the
 share of its count plus one. So the vocabulary grows with the corpus and the network doesn't.
 
 The network sees every training token once. In each of a few rounds all tasks train on a share of
@@ -17,30 +16,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import (
-    bounds_of,
-    indexed_words,
-    list_array,
-    packed_array,
-    slices,
-    sums_within,
-    text_slices,
-    unpacked,
-)
+from jobloom.llm.arrays import slices, sums_within, text_slices, unpacked
 from jobloom.llm.corpus import document_texts
 from jobloom.llm.descent import Adam
 from jobloom.llm.recurrent import Network, NetworkShape, initial_weights
-from jobloom.operators.rows import skew_join
-from jobloom.sources.scratch import materialize, release
+from jobloom.llm.vocabulary import Vocabulary, word_blocks
+from jobloom.sources.scratch import release
 
-# The token that ends a document. No word is empty.
-END_TOKEN = ""
-# Documents are looked up in blocks of this much text, each distinct word of a block once.
+# Symbols that a task holds at once, at two bytes each.
 _BLOCK_BYTES = 16 << 20
 
 
@@ -63,147 +49,78 @@ class LanguageModelSettings:
     rate: float = 0.02
 
 
-def score_documents(
+@dataclass(frozen=True)
+class LanguageModel:
+    """The word counts and the trained network."""
+
+    vocabulary: Vocabulary
+    network: Network
+
+
+def fit_and_score(
     documents: DataFrame,
     held_out: Column,
     settings: LanguageModelSettings = LanguageModelSettings(),
-) -> DataFrame:
-    """Learn from the documents that are not `held_out`, and score all.
+) -> tuple[LanguageModel, DataFrame]:
+    """Learn from the documents that are not `held_out` (null: false), and score all of them.
 
-    Tokens are the words between ASCII white space, with A-Z in lower case, and one end; a null or
-    empty text is the end alone. Per document there are `held_out` (null counts as false),
-    `n_tokens`, the `n_known` of them seen in training, the number of all `train_tokens`, and two
-    log10 probabilities: `base_score` under add-one counts and `score` under the model. Without
-    training documents the network stays as it starts. For other odd rows see `corpus`.
-    The weights, and so `score`, vary slightly with how the input is split into tasks.
+    The scores are those of `score_documents`, with `held_out`. Without training documents the
+    network stays as it starts. Its weights vary slightly with how the input is split into tasks.
     """
-    shape = settings.shape
-    if not 2 <= shape.symbols <= 1 << 16:
+    if not 2 <= settings.shape.symbols <= 1 << 16:
         raise ValueError("the network has 2 to 65,536 symbols")
-    texts = document_texts(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    encoded, tokens, words = _encode(texts, shape.symbols)
-    # Each word weighs its count plus one, and each ending has room for one unseen word.
-    masses = (tokens + words).astype(np.float64)
-    masses[shape.symbols // 2 :] += 1
-    masses[0] = max(masses[0], 1)
-
-    weights = initial_weights(shape, masses)
+    blocks = word_blocks(document_texts(documents, held_out.eqNullSafe(True).alias("held_out")))
+    vocabulary = Vocabulary(blocks, settings.shape.symbols)
+    encoded = vocabulary.encode(blocks)
+    release(blocks)
+
+    weights = initial_weights(settings.shape, vocabulary.masses)
     training = encoded.where("NOT held_out")
     for number in range(settings.rounds):
         share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)
         weights = _averaged_round(share, weights, number, settings)
+    model = LanguageModel(vocabulary, Network(settings.shape, weights))
+    return model, _scored(encoded, model)
+
+
+def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per document, its log10 probability `score`, and its `base_score` under add-one counts.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, and one end; a null or
+    empty text is the end alone. There are also `n_tokens`, the `n_known` of them seen in training,
+    and the number of all `train_tokens`. For other odd rows see `corpus`.
+    """
+    blocks = word_blocks(document_texts(documents, F.lit(True).alias("held_out")))
+    encoded = model.vocabulary.encode(blocks)
+    release(blocks)
+    return _scored(encoded, model).drop("held_out")
+
+
+def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    vocabulary, network = model.vocabulary, model.network
+    log_masses = np.log(np.maximum(vocabulary.masses, 1))
 
     def log_symbol_shares(column):
-        network, logs = Network(shape, weights), []
+        logs = []
         for part in text_slices(column, _BLOCK_BYTES):
             symbols, bounds = unpacked(part, np.uint16)
-            divisors = sums_within(np.log(np.maximum(masses, 1))[symbols], bounds)
+            divisors = sums_within(log_masses[symbols], bounds)
             logs.append(network.log_likelihoods(symbols, bounds) - divisors)
         return pa.array(np.concatenate(logs) / np.log(10))
 
-    total, distinct = int(tokens.sum()), int(words.sum())
-    log_counts, log_mass = F.col("log_counts"), math.log10(total + distinct + 1)
+    log_counts = F.col("log_counts")
+    log_total = math.log10(vocabulary.tokens + vocabulary.words + 1)
     return encoded.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(total).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_mass).alias("base_score"),
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
         (log_counts + F.arrow_udf(log_symbol_shares, "double")("symbols")).alias("score"),
     )
 
 
-def _encode(texts: DataFrame, symbols: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The documents as symbols, and per symbol the training tokens and distinct words it has."""
-    blocks = texts.mapInArrow(
-        _blocks,
-        "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, "
-        "slots binary, words array<string>, counts array<int>",
-    )
-    blocks = materialize(blocks, "word-blocks", compression="zstd")
-    counted = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    vocabulary = counted.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = materialize(vocabulary, "vocabulary", compression="zstd")
-
-    half = symbols // 2
-    commonest = vocabulary.where(F.col("word") != END_TOKEN).orderBy(F.desc("count"), "word")
-    own = [END_TOKEN, *(row.word for row in commonest.limit(half - 1).collect())]
-    own = texts.sparkSession.createDataFrame(pa.table({"word": own, "own": range(len(own))}))
-    ending = half + F.pmod(F.xxhash64(F.right("word", F.lit(2))), F.lit(symbols - half))
-
-    def with_symbol(words: DataFrame) -> DataFrame:
-        words = words.join(F.broadcast(own), "word", "left")
-        return words.withColumn("symbol", F.coalesce("own", ending).cast("int"))
-
-    slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    entries = with_symbol(skew_join(slots, vocabulary, "word", "left")).select(
-        "block", "slot", "symbol", F.coalesce("count", F.lit(0)).alias("count")
-    )
-    # The key is named anew so that Spark can tell the two sides of one table apart.
-    contents = blocks.withColumnRenamed("block", "key").drop("words", "counts")
-    encoded = contents.groupBy("key").cogroup(entries.groupBy("block"))
-    encoded = encoded.applyInArrow(
-        _as_symbols,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
-        "symbols binary",
-    )
-
-    totals = np.zeros((symbols, 2), np.int64)
-    per_symbol = with_symbol(vocabulary).groupBy("symbol").agg(F.sum("count"), F.count("*"))
-    for symbol, *figures in per_symbol.collect():
-        totals[symbol] = figures
-    encoded = materialize(encoded, "symbols", compression="zstd")
-    release(blocks)
-    release(vocabulary)
-    return encoded, totals[:, 0], totals[:, 1]
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: its distinct words, their training counts, and its tokens as slots among them."""
-    for batch in slices(batches, _BLOCK_BYTES):
-        words, slots, bounds = indexed_words(pc.ascii_lower(batch["text"]))
-        slots, lengths = np.insert(slots, bounds[1:], len(words)), np.diff(bounds) + 1
-        words = pa.concat_arrays([words, pa.array([END_TOKEN])])
-        training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)
-        counts = np.bincount(slots[training], minlength=len(words)).astype(np.int32)
-
-        def as_one_row(values):
-            return list_array(values, np.array([0, len(values)]))
-
-        yield pa.record_batch(
-            {
-                "block": batch["doc_id"].slice(0, 1),
-                "doc_ids": as_one_row(batch["doc_id"]),
-                "held_out": as_one_row(batch["held_out"]),
-                "lengths": as_one_row(lengths),
-                "slots": [zstandard.compress(slots.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
-                "words": as_one_row(words),
-                "counts": as_one_row(counts),
-            }
-        )
-
-
-def _as_symbols(block: pa.Table, entries: pa.Table) -> pa.Table:
-    planes = np.frombuffer(zstandard.decompress(block["slots"][0].as_py()), np.uint8)
-    slots = planes.reshape(4, -1).T.copy().view(np.int32).ravel()
-    lengths = block["lengths"][0].values.to_numpy()
-    bounds = bounds_of(lengths)
-    counts, symbols = np.zeros(len(entries), np.int64), np.zeros(len(entries), np.uint16)
-    counts[entries["slot"].to_numpy()] = entries["count"].to_numpy()
-    symbols[entries["slot"].to_numpy()] = entries["symbol"].to_numpy()
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "held_out": block["held_out"][0].values,
-            "n_tokens": lengths,
-            "n_known": sums_within((counts > 0)[slots], bounds, np.int64),
-            "log_counts": sums_within(np.log10(counts + 1)[slots], bounds),
-            "symbols": packed_array(symbols[slots], bounds),
-        }
-    )
-
-
 def _averaged_round(
     encoded: DataFrame, weights: np.ndarray, number: int, settings: LanguageModelSettings
 ) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobloom.llm.corpus import document_texts, in_fold, text_or_empty
 from jobloom.llm.decontamination import contamination
 from jobloom.llm.exact_duplicates import exact_duplicates, without_whitespace
-from jobloom.llm.language_model import score_documents
+from jobloom.llm.language_model import fit_and_score
 from jobloom.llm.near_duplicates import near_duplicates
 from jobloom.llm.packing import pack_documents
 from jobloom.llm.quality import QualityModel, fit_quality, quality_score
@@ -123,7 +123,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of six folds in seven."""
-    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+    _, scores = fit_and_score(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+    return scores
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

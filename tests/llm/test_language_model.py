@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm import queries, queries_sql, recurrent
 from jobloom.llm.arrays import bounds_of
-from jobloom.llm.language_model import score_documents
+from jobloom.llm.language_model import fit_and_score, score_documents
 from jobloom.llm.recurrent import Network, NetworkShape, initial_weights
 from tests.comparing import assert_same_rows, database
 from tests.llm.samples import ODD_TEXTS
@@ -74,7 +74,7 @@ def test_counts_are_as_stated_and_the_model_beats_them_on_held_out_text(spark, d
 def test_word_order_is_learned_and_held_out_text_is_not(corpus):
     def scores(last):
         texts = [*["one two three four five " * 9] * 200, "five four three two one " * 9, last]
-        scored = score_documents(corpus(*texts).coalesce(1), F.col("doc_id") >= 199)
+        _, scored = fit_and_score(corpus(*texts).coalesce(1), F.col("doc_id") >= 199)
         return rows(scored.where("doc_id IN (199, 200)"), "doc_id", "base_score", "score")
 
     (_, base, usual), (_, same_base, backwards) = first = scores("six")
@@ -82,16 +82,18 @@ def test_word_order_is_learned_and_held_out_text_is_not(corpus):
     assert scores("five four three two one " * 500) == first
 
 
-def test_odd_rows(odd_documents):
-    scored = score_documents(odd_documents, F.when(F.col("doc_id") == 5, True))
+def test_odd_rows_score_the_same_when_the_model_is_applied_again(odd_documents):
+    model, scored = fit_and_score(odd_documents, F.when(F.col("doc_id") == 5, True))
     assert rows(scored, "doc_id", "n_tokens", "held_out") == [
         (doc_id, len(text.encode().split()) + 1, doc_id == 5) for doc_id, text in ODD_TEXTS.items()
     ]
     assert all(-math.inf < score < 0 for score in rows(scored, "score"))
+    again = score_documents(odd_documents, model)
+    assert rows(again, "score") == pytest.approx(rows(scored, "score"), rel=1e-5)
 
 
 def test_nothing_to_learn_from(corpus):
-    assert rows(score_documents(corpus(), F.lit(False))) == []
-    ((*counts, score),) = rows(score_documents(corpus("a b"), F.lit(True)))
+    assert rows(fit_and_score(corpus(), F.lit(False))[1]) == []
+    ((*counts, score),) = rows(fit_and_score(corpus("a b"), F.lit(True))[1])
     assert counts == [0, True, 3, 0, 0, 0]
     assert score == pytest.approx(-3 * math.log10(513), rel=1e-4)
