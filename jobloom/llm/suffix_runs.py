@@ -39,7 +39,7 @@ def encode_run(suffixes: Sequence[Suffix]) -> bytes:
     # Like bytes of like fields lie together, which leaves little of their leading zeros.
     planes = np.array(headers, "<i8").reshape(-1, _FIELDS).view(np.uint8).T
     content = b"".join([len(headers).to_bytes(4, "little"), planes.tobytes(), *texts])
-    return zstandard.compress(content, 1)
+    return zstandard.compress(content, 4)
 
 
 def decode_run(run: bytes) -> Iterator[tuple[int, Suffix]]:
