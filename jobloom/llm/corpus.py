@@ -56,8 +56,3 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """
     count = rows.count() if count is None else count
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

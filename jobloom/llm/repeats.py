@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from zlib import crc32
@@ -24,14 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import hash_ranges, mix, ranges, slices, unpacked
-from jobloom.llm.corpus import BROADCAST_ROWS, document_texts, shuffle_partitions
+from jobloom.llm.corpus import BROADCAST_ROWS, document_texts
 from jobloom.llm.suffix_runs import Suffix, common_prefix, decode_run, encode_run, merge_runs
+from jobloom.session import shuffle_partitions
 from jobloom.sources.scratch import materialize
 
-REPEAT_BYTES = 200
-# Suffixes that a task sorts at once, and that a bucket receives on average.
-RUN_SUFFIXES = 80_000
-CROWD = 8192
 _PIECE_BYTES = 1 << 17
 _COUNTED_ONE_IN = 64
 _SPAN = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -40,16 +38,31 @@ _RUNS = pa.schema([("bucket", pa.int32()), ("run", pa.binary()), ("spans", pa.li
 Span = tuple[int, int, int]
 
 
-def remove_repeats(
-    documents: DataFrame, length: int = REPEAT_BYTES, crowd: int = CROWD
-) -> DataFrame:
+@dataclass(frozen=True)
+class RepeatSettings:
+    """What counts as a repeat. Only `length` affects the result; the rest divides the work.
+
+    Attributes:
+        length: the bytes of the shortest repeat.
+        run_suffixes: how many a task sorts at once and a bucket receives on average, at about a
+            kilobyte of memory each. Raise it with the corpus, or the runs get short.
+        crowd: an anchor that occurs more often would overload its bucket, so its windows are
+            dealt out and sorted one by one.
+    """
+
+    length: int = 200
+    run_suffixes: int = 80_000
+    crowd: int = 8192
+
+
+def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Per document: its `n_bytes`, the `spans` of `repeated_spans` in order, and the bytes `kept`.
 
     Spans are byte ranges, so a cut may fall inside a character. Null, empty and short texts have
     none. For other odd rows see `corpus`.
     """
     texts = document_texts(documents)
-    spans = repeated_spans(texts, length, crowd).groupBy("doc_id")
+    spans = repeated_spans(texts, settings).groupBy("doc_id")
     spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     rows = texts.join(materialize(spans, "repeats"), "doc_id", "left").select(
         "doc_id", F.col("text").cast("binary"), F.coalesce("spans", F.array()).alias("spans")
@@ -64,13 +77,13 @@ def remove_repeats(
     return rows.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, crowd: int = CROWD) -> DataFrame:
+def repeated_spans(texts: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """The maximal ranges (`doc_id`, `start`, `end`) of UTF-8 bytes in `document_texts` that repeat.
 
     A byte repeats if it lies in a string of `length` bytes that also starts anywhere else, in the
-    same document too. An anchor that occurs over about `crowd` times would overload its bucket, so
-    its windows are dealt out and sorted one by one; that changes the work, not the result.
+    same document too.
     """
+    length = settings.length
     if length < 1:
         raise ValueError("repeats are at least one byte long")
     pieces = _pieces(texts, length)
@@ -78,12 +91,12 @@ def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, crowd: int = CR
     counts = counts.groupBy("anchor").agg((F.count("*") * _COUNTED_ONE_IN).alias("count"))
     counts = materialize(counts, "anchors")
     suffixes = counts.agg(F.sum("count")).first()[0] or 0
-    crowded = counts.where(F.col("count") > crowd).orderBy(F.desc("count"), "anchor")
+    crowded = counts.where(F.col("count") > settings.crowd).orderBy(F.desc("count"), "anchor")
     crowded = crowded.limit(BROADCAST_ROWS).toArrow()["anchor"].to_numpy().view(np.uint64)
 
-    buckets = max(suffixes // RUN_SUFFIXES, shuffle_partitions(texts))
+    buckets = max(suffixes // settings.run_suffixes, shuffle_partitions(texts.sparkSession))
     crowded = texts.sparkSession.sparkContext.broadcast(crowded)
-    sort = partial(_sorted_runs, length=length, buckets=buckets, crowded=crowded)
+    sort = partial(_sorted_runs, settings=settings, buckets=buckets, crowded=crowded)
     span = "doc_id long, start long, end long"
     # What a run settles and sends depends on the order of its input, which a retry must repeat.
     pieces = pieces.sortWithinPartitions("doc_id", "offset")
@@ -188,9 +201,9 @@ class _Unsorted:
 
 
 def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], length: int, buckets: int, crowded: Broadcast
+    batches: Iterator[pa.RecordBatch], settings: RepeatSettings, buckets: int, crowded: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    unsorted = _Unsorted()
+    length, unsorted = settings.length, _Unsorted()
     for batch in slices(batches, _PIECE_BYTES):
         data, bounds = unpacked(batch["text"])
         starts, anchors, ends, hashes = _segments(data, bounds, length)
@@ -205,7 +218,7 @@ def _sorted_runs(
                 for offset in range(len(segment) - length + 1):
                     window = segment[offset : offset + length]
                     unsorted.add(window, crc32(window) % buckets, 0, doc_id, place + offset)
-            if max(len(unsorted.firsts), len(unsorted.spans)) >= RUN_SUFFIXES:
+            if max(len(unsorted.firsts), len(unsorted.spans)) >= settings.run_suffixes:
                 yield unsorted.flush()
     yield unsorted.flush()
 

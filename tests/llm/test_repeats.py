@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from jobloom.llm import queries, suffix_runs
-from jobloom.llm.repeats import remove_repeats
+from jobloom.llm.repeats import RepeatSettings, remove_repeats
 from tests.llm.samples import ODD_TEXTS, prose
 from tests.samples import rows
 
@@ -74,7 +74,7 @@ def test_the_merge_compares_no_known_prefix_again(monkeypatch):
 def test_texts_of_two_letters_repeat_in_every_way(corpus, length, crowd):
     generator = random.Random(length)
     texts = ["".join(generator.choices("ab", [3, 1], k=size)) for size in range(0, 300, 3)]
-    found = remove_repeats(corpus(*texts).repartition(5), length, crowd)
+    found = remove_repeats(corpus(*texts).repartition(5), RepeatSettings(length, 300, crowd))
     assert rows(found) == list(by_brute_force(dict(enumerate(texts)), length))
 
 
@@ -83,7 +83,7 @@ def test_a_shared_passage_goes_from_exactly_the_repeat_length_on(corpus, crowd):
     passage = prose(1, 60)
     texts = [f"{prose(n, 9)}{passage[n % 50 : 198 + n % 53]}{prose(-n, 9)}" for n in range(2, 300)]
     texts += [f"é{prose(7)[:199]}", f"©{prose(7)[:199]}", f"x{prose(8)[:199]}", prose(8)[:199]]
-    found = remove_repeats(corpus(*texts), crowd=crowd)
+    found = remove_repeats(corpus(*texts), RepeatSettings(crowd=crowd))
     assert rows(found) == list(by_brute_force(dict(enumerate(texts))))
 
 
