@@ -37,7 +37,7 @@ from jobloom.llm.corpus import document_texts
 from jobloom.llm.tokens import TextEncoder, narrowest_id_type
 
 # Text that is tokenised at once; the more, the more often a word repeats within it.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,7 @@ def pack_documents(
     frequencies, (count, words, size) = _corpus_statistics(texts, settings.term_slots)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = narrowest_id_type(definition, settings.end_id)
+    tokenizer = context.broadcast({"definition": definition})
     router = _Router(
         settings,
         frequencies=context.broadcast(frequencies),
@@ -86,7 +87,7 @@ def pack_documents(
         shards=max(count // settings.shard_documents, size // settings.shard_bytes) + 1,
     )
     parts = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
-        partial(_parts, definition=context.broadcast(definition), id_type=id_type, router=router),
+        partial(_parts, tokenizer=tokenizer, id_type=id_type, router=router),
         "shard int, doc_id long, start long, doc_tokens long, ids binary, terms binary, "
         "weights binary",
     )
@@ -191,9 +192,11 @@ class _Router:
 
 
 def _parts(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, id_type: type, router: _Router
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, id_type: type, router: _Router
 ) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(definition.value, id_type)
+    # A worker keeps a broadcast value from task to task, and with it the encoder's known words.
+    kept = tokenizer.value
+    encoder = kept["encoder"] = kept.get("encoder") or TextEncoder(kept["definition"], id_type)
     for block in slices(batches, _BLOCK_BYTES):
         ids, bounds = encoder.encode(block["text"])
         ids = np.insert(ids, bounds[1:], router.settings.end_id)
@@ -201,6 +204,7 @@ def _parts(
         for batch in slices([block]):
             own, bounds = bounds[: batch.num_rows + 1], bounds[batch.num_rows :]
             yield router.parts(batch, ids[own[0] : own[-1]], own - own[0])
+        pa.default_memory_pool().release_unused()
 
 
 class ShardIndex:

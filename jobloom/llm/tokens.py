@@ -13,7 +13,7 @@ _PROBE = "  Two words,\tand  MORE!!\r\nof them.\v\fÉté?') 42 \n"
 # Latin letters, and then nothing but punctuation.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _WORDS_PER_CALL = 128
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 600_000
 
 
 class TextEncoder:
@@ -48,13 +48,16 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _remembered(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, only the few new words go into a hash table.
+        asked = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         fresh = np.flatnonzero(places < 0)
         places[fresh] = len(self._known_words) + np.arange(len(fresh))
         words = words.take(fresh)
         ids = pa.concat_arrays([self._known_ids, self._encoded(words)])
-        self._known_words = pa.concat_arrays([self._known_words, words])[:_REMEMBERED_WORDS]
-        self._known_ids = ids[:_REMEMBERED_WORDS]
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words]), ids
         return ids.take(places)
 
     def _encoded(self, words: pa.Array) -> pa.Array:
