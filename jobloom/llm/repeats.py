@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import hash_ranges, mix, ranges, slices, unpacked
-from jobloom.llm.corpus import BROADCAST_ROWS, document_texts
-from jobloom.llm.suffix_runs import Suffix, common_prefix, decode_run, encode_run, merge_runs
+from jobloom.llm.corpus import BROADCAST_ROWS, bounded_sample, document_texts
+from jobloom.llm.suffix_runs import RunCodec, Suffix, common_prefix, merge_runs, run_dictionary
 from jobloom.session import shuffle_partitions
 from jobloom.sources.scratch import materialize
 
 _PIECE_BYTES = 1 << 17
 _COUNTED_ONE_IN = 64
+# The compression of runs is tuned on so many stretches of text, each of so many bytes.
+_DICTIONARY_SAMPLES, _SAMPLE_BYTES = 8192, 400
 _SPAN = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 _RUNS = pa.schema([("bucket", pa.int32()), ("run", pa.binary()), ("spans", pa.list_(_SPAN))])
 
@@ -95,14 +97,17 @@ def repeated_spans(texts: DataFrame, settings: RepeatSettings = RepeatSettings()
     crowded = crowded.limit(BROADCAST_ROWS).toArrow()["anchor"].to_numpy().view(np.uint64)
 
     buckets = max(suffixes // settings.run_suffixes, shuffle_partitions(texts.sparkSession))
-    crowded = texts.sparkSession.sparkContext.broadcast(crowded)
-    sort = partial(_sorted_runs, settings=settings, buckets=buckets, crowded=crowded)
+    context = texts.sparkSession.sparkContext
+    crowded, dictionary = context.broadcast(crowded), context.broadcast(_dictionary(pieces))
+    sort = partial(
+        _sorted_runs, settings=settings, buckets=buckets, crowded=crowded, dictionary=dictionary
+    )
     span = "doc_id long, start long, end long"
     # What a run settles and sends depends on the order of its input, which a retry must repeat.
     pieces = pieces.sortWithinPartitions("doc_id", "offset")
     runs = pieces.mapInArrow(sort, f"bucket int, run binary, spans array<struct<{span}>>")
     exchanged = runs.repartitionById(buckets, "bucket").groupBy("bucket")
-    spans = exchanged.applyInArrow(lambda bucket: _merged_spans(bucket, length), span)
+    spans = exchanged.applyInArrow(lambda bucket: _merged_spans(bucket, length, dictionary), span)
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -123,6 +128,12 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("doc_id", F.inline(F.transform(offsets, piece)))
 
 
+def _dictionary(pieces: DataFrame) -> bytes:
+    samples = pieces.select("doc_id", F.substring("text", 1, _SAMPLE_BYTES).alias("text"))
+    samples = bounded_sample(samples, _DICTIONARY_SAMPLES).toArrow()
+    return run_dictionary(samples["text"].unique().to_pylist())
+
+
 def _anchor_bytes(length: int) -> int:
     """How many bytes an anchor's hash covers: a power of two, a quarter of a window at most."""
     return 1 << max(length.bit_length() - 3, 0)
@@ -187,7 +198,7 @@ class _Unsorted:
             self.spans.add((first[2], first[3], first[3] + len(segment)))
         return first is entry
 
-    def flush(self) -> pa.RecordBatch:
+    def flush(self, codec: RunCodec) -> pa.RecordBatch:
         """One sorted run per bucket. The settled spans ride along, evenly spread."""
         buckets = defaultdict(list)
         while self.firsts:
@@ -195,15 +206,19 @@ class _Unsorted:
             if bucket is not None:
                 buckets[bucket].append((segment[anchor:], segment[:anchor], doc_id, start + anchor))
         spans, self.spans = _united(self.spans), set()
-        runs = [encode_run(sorted(suffixes)) for suffixes in buckets.values()]
+        runs = [codec.encode(sorted(suffixes)) for suffixes in buckets.values()]
         shares = [spans[share :: len(runs)] for share in range(len(runs))]
         return pa.record_batch([list(buckets), runs, shares], schema=_RUNS)
 
 
 def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], settings: RepeatSettings, buckets: int, crowded: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    settings: RepeatSettings,
+    buckets: int,
+    crowded: Broadcast,
+    dictionary: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    length, unsorted = settings.length, _Unsorted()
+    length, unsorted, codec = settings.length, _Unsorted(), RunCodec(dictionary.value)
     for batch in slices(batches, _PIECE_BYTES):
         data, bounds = unpacked(batch["text"])
         starts, anchors, ends, hashes = _segments(data, bounds, length)
@@ -219,8 +234,8 @@ def _sorted_runs(
                     window = segment[offset : offset + length]
                     unsorted.add(window, crc32(window) % buckets, 0, doc_id, place + offset)
             if max(len(unsorted.firsts), len(unsorted.spans)) >= settings.run_suffixes:
-                yield unsorted.flush()
-    yield unsorted.flush()
+                yield unsorted.flush(codec)
+    yield unsorted.flush(codec)
 
 
 def _united(spans: Iterable[Span]) -> list[Span]:
@@ -234,8 +249,9 @@ def _united(spans: Iterable[Span]) -> list[Span]:
     return united
 
 
-def _merged_spans(runs: pa.Table, length: int) -> pa.Table:
-    merged = merge_runs([decode_run(run.as_py()) for run in runs["run"]])
+def _merged_spans(runs: pa.Table, length: int, dictionary: Broadcast) -> pa.Table:
+    codec = RunCodec(dictionary.value)
+    merged = merge_runs([codec.decode(run.as_py()) for run in runs["run"]])
     width, spans, alike = _anchor_bytes(length), [], []
     for entry in chain(merged, [(0, None)]):
         if entry[0] < width:

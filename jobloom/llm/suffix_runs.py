@@ -17,6 +17,7 @@ Suffix = tuple[bytes, bytes, int, int]
 # What a run that has ended shares with the last suffix: less than any run that goes on.
 _ENDED = (-1, None)
 _FIELDS = 5
+_LEVEL, _DICTIONARY_BYTES = 6, 512 << 10
 
 
 def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:
@@ -28,30 +29,49 @@ def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:
     return end - (difference.bit_length() + 7) // 8
 
 
-def encode_run(suffixes: Sequence[Suffix]) -> bytes:
-    """Front-code and compress sorted suffixes."""
-    headers, texts, previous = [], [], b""
-    for text, before, doc_id, position in suffixes:
-        shared = common_prefix(previous, text)
-        headers.append((shared, len(before), len(text) - shared, doc_id, position))
-        texts += (before, text[shared:])
-        previous = text
-    # Like bytes of like fields lie together, which leaves little of their leading zeros.
-    planes = np.array(headers, "<i8").reshape(-1, _FIELDS).view(np.uint8).T
-    content = b"".join([len(headers).to_bytes(4, "little"), planes.tobytes(), *texts])
-    return zstandard.compress(content, 4)
-
-
-def decode_run(run: bytes) -> Iterator[tuple[int, Suffix]]:
-    """Each suffix of a run, after the length that it shares with the one before."""
-    content = zstandard.decompress(run)
-    count = int.from_bytes(content[:4], "little")
-    planes = np.frombuffer(content, np.uint8, 8 * _FIELDS * count, 4).reshape(8 * _FIELDS, count)
-    at, text = 4 + planes.size, b""
-    for shared, before, fresh, doc_id, position in planes.T.copy().view("<i8").tolist():
-        start, middle, at = at, at + before, at + before + fresh
-        text = text[:shared] + content[middle:at]
-        yield shared, (text, content[start:middle], doc_id, position)
+def run_dictionary(samples: Sequence[bytes]) -> bytes:
+    """What stretches of a corpus have in common; empty if they are too few to tell."""
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, list(samples), k=200, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+class RunCodec:
+    """Front-codes and compresses runs.
+
+    The more buckets a task sends to, the shorter its runs. A short run has little to refer back to,
+    so all runs may refer to one `run_dictionary`.
+    """
+
+    def __init__(self, dictionary: bytes = b""):
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        self._compressor = zstandard.ZstdCompressor(_LEVEL, shared, write_dict_id=False)
+        self._decompressor = zstandard.ZstdDecompressor(shared)
+
+    def encode(self, suffixes: Sequence[Suffix]) -> bytes:
+        """Sorted suffixes as a run."""
+        headers, texts, previous = [], [], b""
+        for text, before, doc_id, position in suffixes:
+            shared = common_prefix(previous, text)
+            headers.append((shared, len(before), len(text) - shared, doc_id, position))
+            texts += (before, text[shared:])
+            previous = text
+        # Like bytes of like fields lie together, which leaves little of their leading zeros.
+        planes = np.array(headers, "<i8").reshape(-1, _FIELDS).view(np.uint8).T
+        content = b"".join([len(headers).to_bytes(4, "little"), planes.tobytes(), *texts])
+        return self._compressor.compress(content)
+
+    def decode(self, run: bytes) -> Iterator[tuple[int, Suffix]]:
+        """Each suffix of a run, after the length that it shares with the one before."""
+        content = self._decompressor.decompress(run)
+        count, width = int.from_bytes(content[:4], "little"), 8 * _FIELDS
+        planes = np.frombuffer(content, np.uint8, width * count, 4).reshape(width, count)
+        at, text = 4 + planes.size, b""
+        for shared, before, fresh, doc_id, position in planes.T.copy().view("<i8").tolist():
+            start, middle, at = at, at + before, at + before + fresh
+            text = text[:shared] + content[middle:at]
+            yield shared, (text, content[start:middle], doc_id, position)
 
 
 def merge_runs(runs: Sequence[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[int, Suffix]]:

@@ -11,6 +11,7 @@ import pytest
 
 from jobloom.llm import queries, suffix_runs
 from jobloom.llm.repeats import RepeatSettings, remove_repeats
+from jobloom.llm.suffix_runs import RunCodec, run_dictionary
 from tests.llm.samples import ODD_TEXTS, prose
 from tests.samples import rows
 
@@ -42,11 +43,14 @@ def random_runs(count):
     return [sorted(suffix() for _ in range(generator.randint(0, 60))) for _ in range(count)]
 
 
+def round_trip(run):
+    return RunCodec().decode(RunCodec().encode(run))
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 7, 16])
 def test_front_coded_runs_merge_in_order_with_their_common_prefixes(count):
     runs = random_runs(count)
-    decoded = [suffix_runs.decode_run(suffix_runs.encode_run(run)) for run in runs]
-    merged = list(suffix_runs.merge_runs(decoded))
+    merged = list(suffix_runs.merge_runs([round_trip(run) for run in runs]))
     texts = [suffix[0] for _, suffix in merged]
     assert sorted(suffix for _, suffix in merged) == sorted(sum(runs, []))
     assert texts == sorted(texts)
@@ -55,8 +59,17 @@ def test_front_coded_runs_merge_in_order_with_their_common_prefixes(count):
     ]
 
 
+def test_a_dictionary_shrinks_short_runs_and_changes_no_suffix():
+    codec = RunCodec(run_dictionary([prose(seed).encode() for seed in range(10, 2000)]))
+    run = sorted((prose(seed, 30).encode(), b"before", seed, 6) for seed in range(3))
+    assert len(codec.encode(run)) < 0.9 * len(RunCodec().encode(run))
+    for suffixes in (run, *random_runs(3)):
+        assert [suffix for _, suffix in codec.decode(codec.encode(suffixes))] == suffixes
+    assert run_dictionary([]) == run_dictionary([b"too little"]) == b""
+
+
 def test_the_merge_compares_no_known_prefix_again(monkeypatch):
-    runs = [list(suffix_runs.decode_run(suffix_runs.encode_run(run))) for run in random_runs(16)]
+    runs = [list(round_trip(run)) for run in random_runs(16)]
     compare, matched = suffix_runs.common_prefix, []
 
     def counting(left, right, known):
