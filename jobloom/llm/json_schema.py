@@ -1,21 +1,35 @@
-"""Validation of JSON values against JSON Schema, as one Spark SQL expression over variants.
+"""Validation of JSON values against JSON Schema (2020-12), as one Spark SQL expression.
 
-The keywords are those that tool definitions use: type, enum, const, required, properties,
-additionalProperties, items, pattern, and the bounds on numbers, lengths and item counts, nested to
-any depth. Keywords that combine or refer to schemas are reported as unsupported, not passed over.
-Patterns must be valid in Java.
+An expression can't call itself, so value and schema are walked level by level. A check is one
+keyword applied to one part of the value; it yields findings, and the checks of the next level.
+What is found under a branch of anyOf, oneOf, not or if only fails that branch. A second pass, from
+the leaves up, tells from the failed branches which of these choices are broken.
+
+Annotations such as `format` and unknown keywords have no effect. What can't be checked is reported
+as unsupported, not passed over: the keywords of `UNSUPPORTED`, a pattern that is invalid in Java,
+and a `$ref` that leaves its own schema, points at nothing or goes round in a circle.
 """
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobloom.functions.json_text import json_type
 
-UNSUPPORTED = ("$ref", "allOf", "anyOf", "oneOf", "not", "if", "patternProperties", "prefixItems")
+UNSUPPORTED = (
+    "$dynamicRef",
+    "contains",
+    "dependencies",
+    "dependentRequired",
+    "dependentSchemas",
+    "unevaluatedItems",
+    "unevaluatedProperties",
+)
+_CHOICES = ("anyOf", "oneOf", "not", "if")
 # Each bound with the JSON type that it applies to, and the comparison that breaks it.
 _BOUNDS = {
     "minimum": ("number", operator.lt),
@@ -26,91 +40,286 @@ _BOUNDS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
 }
+# The keyword that stands for the schema `false`.
+_NOT_ALLOWED = "not allowed"
+# Room for a million levels: a thousand for each level of the deepest JSON that Spark parses.
+_NESTED_LOOPS, _TURNS_PER_LOOP = 5, 16
 _OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
+_FINDINGS = "array<struct<id:string,branch:string,choice:string,branches:int,texts:array<string>>>"
 
 
 def violations(value: Column, schema: Column) -> Column:
     """What a variant breaks of a schema, as a sorted list like ['$.limit: maximum'].
 
-    The list is empty if either is null. Both are walked level by level, as deep as the schema goes.
+    The list is empty if either is null. A broken choice is listed as such, without the reasons of
+    its branches.
     """
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(state["nodes"], _broken_keywords))
-        return F.struct(
-            F.flatten(F.transform(state["nodes"], _children)).alias("nodes"),
-            F.concat(state["found"], found).alias("found"),
-        )
+    def descend(state: Column) -> Column:
+        found = F.transform(state["checks"], lambda check: _finding(check, schema))
+        found = F.filter(found, lambda finding: F.size(finding["texts"]) > 0)
+        below = _flat_map(state["checks"], lambda check: _nodes_below(check, schema))
+        return _struct(checks=_checks(below), findings=F.concat(state["findings"], found))
+
+    root = _node(_applied(F.lit("$"), value, schema), F.lit(""), F.lit(""), _no_texts())
+    start = _struct(checks=_checks(F.array(root)), findings=F.array().cast(_FINDINGS))
+    return _repeated(descend, start, finish=lambda state: _reported(state["findings"]))
+
+
+def _repeated(
+    step: Callable[[Column], Column],
+    start: Column,
+    finish: Callable[[Column], Column] | None = None,
+    loops: int = _NESTED_LOOPS,
+) -> Column:
+    """Step while the state has `checks`. A fold can't stop early, but it can skip an inner one."""
+
+    def turn(state: Column, _: Column) -> Column:
+        further = _repeated(step, state, loops=loops - 1) if loops > 1 else step(state)
+        return F.when(F.size(state["checks"]) > 0, further).otherwise(state)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TURNS_PER_LOOP)), start, turn, finish)
+
 
-    start = F.struct(
-        _checkable(F.array(_node(F.lit("$"), value, schema))).alias("nodes"),
-        F.array().cast("array<string>").alias("found"),
+def _applied(path: Column, value: Column, schema: Column) -> Column:
+    return _struct(path=path, value=value, schema=schema)
+
+
+def _node(applied: Column, node_id: Column, branch: Column, references: Column) -> Column:
+    """A schema applied to a part of the value, with its place in the walk.
+
+    An id begins with the ids of all above it. `branch` is the id of the nearest branch of a choice
+    (empty for none), and `references` are those followed since the walk reached this part.
+    """
+    fields = {name: applied[name] for name in ("path", "value", "schema")}
+    return _struct(
+        **fields, kind=json_type(applied["value"]), id=node_id, branch=branch, references=references
     )
-    levels = F.regexp_count(F.to_json(schema), F.lit('"(properties|additionalProperties|items)"'))
-    walked = F.aggregate(F.sequence(F.lit(0), F.coalesce(levels, F.lit(0))), start, descend)
-    return F.sort_array(walked["found"])
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(
-        path.alias("path"),
-        value.alias("value"),
-        json_type(value).alias("kind"),
-        schema.alias("schema"),
+def _id_below(parent: Column, index: Column | int) -> Column:
+    return F.concat(parent["id"], F.lit(index).cast("string"), F.lit("/"))
+
+
+def _checks(nodes: Column) -> Column:
+    def of_node(node: Column) -> Column:
+        def check(entry: Column, index: Column) -> Column:
+            return _struct(
+                node=node, id=_id_below(node, index), keyword=entry["key"], argument=entry["value"]
+            )
+
+        as_boolean = F.create_map(F.lit(_NOT_ALLOWED), node["schema"])
+        keywords = F.coalesce(node["schema"].try_cast(_OBJECT), as_boolean)
+        return F.when(node["value"].isNotNull(), F.transform(F.map_entries(keywords), check))
+
+    return _flat_map(nodes, of_node)
+
+
+def _nodes_below(check: Column, root: Column) -> Column:
+    node, keyword = check["node"], check["keyword"]
+    followed = F.array_append(node["references"], check["argument"].try_cast("string"))
+    followed = F.when(keyword == "$ref", followed).otherwise(node["references"])
+
+    def below(applied: Column, index: Column) -> Column:
+        node_id = _id_below(check, index)
+        branch = F.when(keyword.isin(*_CHOICES), node_id).otherwise(node["branch"])
+        references = F.when(applied["path"] == node["path"], followed).otherwise(_no_texts())
+        return _node(applied, node_id, branch, references)
+
+    return F.transform(_subschemas(check, root), below)
+
+
+def _subschemas(check: Column, root: Column) -> Column:
+    """The schemas that a keyword applies to the value or to its parts; null if it applies none."""
+    node, argument = check["node"], check["argument"]
+    by_name, listed = argument.try_cast(_OBJECT), argument.try_cast(_ARRAY)
+
+    def beside(keyword: str, sql_type: str = "variant") -> Column:
+        return F.try_variant_get(node["schema"], f"$.{keyword}", sql_type)
+
+    def matching(patterns: Column, name: Column) -> Column:
+        return F.map_values(F.map_filter(patterns, lambda pattern, _: _matches(name, pattern)))
+
+    def of_member(member: Column) -> Column:
+        name = member["key"]
+        declared = F.map_contains_key(beside("properties", _OBJECT), name)
+        declared |= F.size(matching(beside("patternProperties", _OBJECT), name)) > 0
+        schemas = {
+            "properties": F.array(F.try_element_at(by_name, name)),
+            "additionalProperties": F.when(~declared.eqNullSafe(True), F.array(argument)),
+            "patternProperties": matching(by_name, name),
+            "propertyNames": F.array(argument),
+        }
+        path = F.concat_ws(".", node["path"], name)
+        part = F.when(check["keyword"] == "propertyNames", name.cast("variant"))
+        part = part.otherwise(member["value"])
+        return F.transform(_case(check["keyword"], schemas), lambda one: _applied(path, part, one))
+
+    def of_item(item: Column, index: Column) -> Column:
+        in_prefix = index < F.size(beside("prefixItems", _ARRAY))
+        schemas = {
+            "items": F.when(~in_prefix.eqNullSafe(True), argument),
+            "prefixItems": F.get(listed, index),
+        }
+        path = F.concat(node["path"], F.lit("["), index.cast("string"), F.lit("]"))
+        return _applied(path, item, _case(check["keyword"], schemas))
+
+    of_whole = dict.fromkeys(("allOf", "anyOf", "oneOf"), listed) | {
+        "not": F.array(argument),
+        "if": F.array(argument, beside("then"), beside("else")),
+        "$ref": F.array(_referred(check, root)),
+    }
+    of_whole = _case(check["keyword"], of_whole)
+    on_members = ("properties", "additionalProperties", "patternProperties", "propertyNames")
+    members, items = F.map_entries(node["value"].try_cast(_OBJECT)), node["value"].try_cast(_ARRAY)
+    return (
+        F.when(check["keyword"].isin(*on_members), _flat_map(members, of_member))
+        .when(check["keyword"].isin("items", "prefixItems"), F.transform(items, of_item))
+        .otherwise(F.transform(of_whole, lambda one: _applied(node["path"], node["value"], one)))
     )
 
 
-def _checkable(nodes: Column) -> Column:
-    present = F.filter(nodes, lambda node: node["value"].isNotNull() & node["schema"].isNotNull())
-    return F.coalesce(present, F.array())
+def _referred(check: Column, root: Column) -> Column:
+    """The part of the root schema that a reference like '#/$defs/name' points at, or null."""
+    reference = check["argument"].try_cast("string")
+    steps = F.split(F.try_url_decode(F.replace(reference, F.lit("+"), F.lit("%2B"))), "/")
 
+    def follow(at: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        item = F.get(at.try_cast(_ARRAY), step.try_cast("int"))
+        return F.coalesce(F.try_element_at(at.try_cast(_OBJECT), name), item)
 
-def _keyword(node: Column, name: str, sql_type: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$['{name}']", sql_type)
+    usable = (F.get(steps, 0) == "#") & ~F.array_contains(check["node"]["references"], reference)
+    return F.when(usable, F.aggregate(F.slice(steps, 2, F.size(steps)), root, follow))
 
 
-def _children(node: Column) -> Column:
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+def _finding(check: Column, root: Column) -> Column:
+    """The `texts` that a check reports; those of a `choice` count only once it proves broken."""
+    node, keyword, argument = check["node"], check["keyword"], check["argument"]
+    unusable = {
+        "$ref": _referred(check, root).isNull(),
+        "pattern": ~_compiles(argument.try_cast("string")),
+        "patternProperties": ~F.forall(F.map_keys(argument.try_cast(_OBJECT)), _compiles),
+    }
+    unsupported = F.coalesce(_case(keyword, unusable), keyword.isin(*UNSUPPORTED))
+    present = F.map_keys(node["value"].try_cast(_OBJECT))
+    missing = F.array_except(argument.try_cast("array<string>"), present)
+    is_choice = keyword.isin(*_CHOICES)
 
-    def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items"))
+    def text(*words: Column) -> Column:
+        return F.concat_ws(": ", node["path"], F.concat_ws(" ", *words))
 
-    members = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
-    return _checkable(F.coalesce(members, F.transform(node["value"].try_cast(_ARRAY), item)))
+    texts = (
+        F.when(keyword == "required", F.transform(missing, lambda name: text(keyword, name)))
+        .when(unsupported, F.array(text(F.lit("unsupported"), keyword)))
+        .when(is_choice | _breaks(node, keyword, argument), F.array(text(keyword)))
+    )
+    return _struct(
+        id=check["id"],
+        branch=F.when(unsupported, "").otherwise(node["branch"]),
+        choice=F.when(is_choice, keyword),
+        branches=F.when(is_choice, F.size(argument.try_cast(_ARRAY))),
+        texts=texts,
+    )
 
 
-def _broken_keywords(node: Column) -> Column:
+def _breaks(node: Column, keyword: Column, argument: Column) -> Column:
+    """Whether the value breaks a keyword that looks at it alone; null for all other keywords."""
     value, kind = node["value"], node["kind"]
-    number, text = value.try_cast("double"), value.try_cast("string")
-    measures = {"number": number, "string": F.length(text), "array": F.size(value.try_cast(_ARRAY))}
-    types = F.coalesce(
-        _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
-    )
+    number, text, items = (value.try_cast(sql_type) for sql_type in ("double", "string", _ARRAY))
+    types = F.coalesce(argument.try_cast("array<string>"), F.array(argument.try_cast("string")))
     fits_as_integer = (kind == "number") & (number % 1 == 0) & F.array_contains(types, "integer")
-    choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
-    broken = {
-        "not allowed": ~node["schema"].try_cast("boolean"),
+    limit = argument.try_cast("double")
+    # Decimals where they fit, since no double is a multiple of 0.01.
+    exact = F.try_mod(value.try_cast("decimal(38,18)"), argument.try_cast("decimal(38,18)"))
+
+    def written(values: Column) -> Column:
+        return F.transform(values, lambda one: F.to_json(one))
+
+    repeats = F.size(F.array_distinct(written(items))) < F.size(items)
+    breaks = {
         "type": ~(F.array_contains(types, kind) | fits_as_integer),
-        "enum": ~F.array_contains(choices, F.to_json(value)),
-        "const": F.to_json(_keyword(node, "const")) != F.to_json(value),
-        "pattern": (kind == "string") & ~F.rlike(text, _keyword(node, "pattern", "string")),
+        "enum": ~F.array_contains(written(argument.try_cast(_ARRAY)), F.to_json(value)),
+        "const": F.to_json(argument) != F.to_json(value),
+        "pattern": (kind == "string") & ~_matches(text, argument.try_cast("string")),
+        "multipleOf": (kind == "number") & (F.coalesce(exact, F.try_mod(number, limit)) != 0),
+        "uniqueItems": argument.try_cast("boolean") & repeats,
+        _NOT_ALLOWED: ~argument.try_cast("boolean"),
     }
-    for name, (applies_to, breaks) in _BOUNDS.items():
-        limit = _keyword(node, name, "double")
-        broken[name] = (kind == applies_to) & breaks(measures[applies_to], limit)
-
-    def labelled(label: str, names: Column) -> Column:
-        return F.coalesce(F.transform(names, lambda name: F.concat(F.lit(label), name)), F.array())
-
-    required = _keyword(node, "required", "array<string>")
-    keywords = F.map_keys(node["schema"].try_cast(_OBJECT))
-    found = F.concat(
-        F.array_compact(F.array(*(F.when(holds, name) for name, holds in broken.items()))),
-        labelled("required ", F.array_except(required, F.map_keys(value.try_cast(_OBJECT)))),
-        labelled("unsupported ", F.array_intersect(keywords, F.lit(list(UNSUPPORTED)))),
-    )
-    return F.transform(found, lambda what: F.concat_ws(": ", node["path"], what))
+    measures = {
+        "number": number,
+        "string": F.length(text),
+        "array": F.size(items),
+        "object": F.size(value.try_cast(_OBJECT)),
+    }
+    for name, (applies_to, exceeds) in _BOUNDS.items():
+        breaks[name] = (kind == applies_to) & exceeds(measures[applies_to], limit)
+    return _case(keyword, breaks)
+
+
+def _reported(findings: Column) -> Column:
+    """The texts of the findings outside all branches, without the choices that hold.
+
+    By falling id, a choice comes right after all that was found under it.
+    """
+
+    def is_certain(finding: Column) -> Column:
+        return (finding["branch"] == "") & finding["choice"].isNull()
+
+    def settle(state: Column, finding: Column) -> Column:
+        def failed(index: int) -> Column:
+            return F.array_contains(state["failed"], _id_below(finding, index))
+
+        others = F.filter(state["failed"], lambda branch: ~branch.startswith(finding["id"]))
+        passed = finding["branches"] - (F.size(state["failed"]) - F.size(others))
+        verdicts = {
+            "anyOf": passed == 0,
+            "oneOf": passed != 1,
+            "not": ~failed(0),
+            "if": F.when(failed(0), failed(2)).otherwise(failed(1)),
+        }
+        broken = F.coalesce(_case(finding["choice"], verdicts), F.lit(True))
+        texts = F.when(finding["branch"] == "", F.concat(state["texts"], finding["texts"]))
+        with_it = _struct(
+            failed=F.array_union(others, F.array(finding["branch"])),
+            texts=texts.otherwise(state["texts"]),
+        )
+        return F.when(broken, with_it).otherwise(_struct(failed=others, texts=state["texts"]))
+
+    certain = F.flatten(F.filter(findings, is_certain)["texts"])
+    upwards = F.sort_array(F.filter(findings, lambda finding: ~is_certain(finding)), asc=False)
+    settled = F.aggregate(upwards, _struct(failed=_no_texts(), texts=_no_texts()), settle)
+    return F.sort_array(F.array_union(certain, settled["texts"]))
+
+
+def _compiles(pattern: Column) -> Column:
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+
+def _matches(text: Column, pattern: Column) -> Column:
+    """As `rlike`, but null where an invalid pattern would fail the job."""
+    return F.when(_compiles(pattern), F.rlike(text, pattern))
+
+
+def _case(name: Column, cases: Mapping[str, Column]) -> Column:
+    """The case of that name, or null."""
+    chosen = F.when(F.lit(False), None)
+    for case, result in cases.items():
+        chosen = chosen.when(name == case, result)
+    return chosen
+
+
+def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
+    """The lists that the items expand to, end to end; a null list is empty."""
+    return F.flatten(F.array_compact(F.transform(items, expand)))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _no_texts() -> Column:
+    return F.array().cast("array<string>")

@@ -21,7 +21,8 @@ SCHEMA = {
         "n": {"type": "integer", "minimum": 1, "exclusiveMaximum": 9},
         "tags": {"maxItems": 2, "items": {"properties": {"kind": {"enum": ["a", 1, None]}}}},
         "version": {"const": {"b": 1, "a": 2}},
-        "either": {"anyOf": []},
+        "either": {"anyOf": [{"type": "string"}, {"type": "null"}]},
+        "some": {"contains": {}},
     },
 }
 
@@ -59,7 +60,8 @@ def test_values_are_held_against_nested_schemas(frame):
         '{"q": 5, "n": 0.5}': ["$.n: minimum", "$.n: type", "$.q: type"],
         '{"q": "x", "tags": [{}, {"kind": "1"}, []]}': ["$.tags: maxItems", "$.tags[1].kind: enum"],
         '{"q": "x", "Q": 1, "version": 1}': ["$.Q: not allowed", "$.version: const"],
-        '{"q": "x", "either": 1}': ["$.either: unsupported anyOf"],
+        '{"q": "x", "either": 1}': ["$.either: anyOf"],
+        '{"q": "x", "either": null, "some": []}': ["$.some: unsupported contains"],
         None: [],
     }
     given = frame("given string", *((text,) for text in cases))
