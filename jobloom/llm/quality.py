@@ -129,6 +129,7 @@ def fit_quality(
     positives = sample(measured.join(trusted.select("doc_id"), "doc_id", "left_semi"))
     accepting = np.append(np.zeros(2 * FEATURES), 5.0)
     if len(positives) < 2:
+        release(measured)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), accepting, prior=1.0)
 
     model = QualityModel(positives.mean(axis=0), positives.std(axis=0) + 0.02, accepting, 1.0)
