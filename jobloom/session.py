@@ -29,7 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_BYTES_PER_TASK = 2 << 20
+_FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2 << 20, 64 << 20
 
 
 def build_session(
@@ -55,11 +55,19 @@ def task_count(rows: DataFrame) -> int:
     """Partitions for a step that costs far more than the size of its input suggests.
 
     Adaptive execution merges partitions by bytes, which would leave cores idle in such a step. So
-    it gets every core, and beyond that grows with its input up to the session's partitions.
+    it gets every core, then small tasks up to the session's partitions, and beyond those as many
+    as keep a task's share bounded. There only the bytes that are really scanned count, since Spark
+    estimates a join at the product of its sides.
     """
-    spark, ceiling = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(spark.sparkContext.defaultParallelism, min(estimate // _BYTES_PER_TASK, ceiling))
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    estimate, sources = int(plan.stats().sizeInBytes()), plan.collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    scanned = sum(size for size in sizes if size != spark._jconf.defaultSizeInBytes())
+    return max(
+        spark.sparkContext.defaultParallelism,
+        min(estimate // _FEWEST_BYTES_PER_TASK, shuffle_partitions(spark)),
+        min(estimate, scanned) // _MOST_BYTES_PER_TASK,
+    )
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,10 +1,12 @@
 """The shape of the physical plans: what is pushed down, what is shuffled, what runs twice."""
 
+import os
 import re
 
 import pytest
 
 from jobloom.queries import discovery, keywords, postings, store
+from jobloom.session import shuffle_partitions, task_count
 
 
 def plan_of(result) -> str:
@@ -53,6 +55,18 @@ def test_keyword_lists_shuffle_their_text_once_when_nothing_is_broadcast(spark,
     assert "ShuffledHashJoin" not in plan and "REPARTITION_BY_NUM" not in plan
 
 
+def test_tasks_grow_with_the_scanned_bytes_but_not_with_guesses(spark, data_dir, monkeypatch):
+    path = f"{data_dir}/job_descriptions.parquet"
+    monkeypatch.setattr("jobloom.session._MOST_BYTES_PER_TASK", os.path.getsize(path) // 1000)
+    texts = spark.read.parquet(path)
+    tasks = task_count(texts)
+    assert tasks >= 1000
+    assert task_count(texts.join(texts, "description_path")) <= 2 * tasks + 1
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), "text string")
+    usual = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    assert task_count(of_unknown_size) == usual
+
+
 def test_the_page_lookup_parses_no_response_again_and_cleans_only_needed_pages(spark, data_dir):
     plan = plan_of(postings.selected_postings(spark, data_dir))
     assert "from_json" not in plan
