@@ -64,9 +64,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     start = 1 / max(size, 1)
     ranks = nodes.select("id", F.lit(start).alias("centrality"))
     received = (1 - damping) * start + damping * F.sum(F.col("centrality") * F.col("share"))
+    saved = None
     for done in range(iterations):
         if done and done % ITERATIONS_PER_SAVE == 0:
             ranks = materialize(ranks, "ranks")
+            if saved is not None:
+                release(saved)
+            saved = ranks
         flows = skew_join(arcs, ranks, "id")
         ranks = flows.groupBy("target").agg(received).toDF("id", "centrality")
     return nodes.join(ranks, "id").select("node", "neighbours", "centrality")
