@@ -1,17 +1,20 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Term statistics come from the whole corpus. The BM25 inverted index is sharded by document, and a
-document goes to the shard of its most telling term, where its best neighbours tend to be too. In a
-shard, each seed document asks the index for its unused neighbours, which fill its window in the
-order of their scores. The neighbour that overflows is cut, and its rest seeds the next window.
+Each seed document asks the BM25 index of the whole corpus, with all its terms, for its unused
+neighbours, which fill its window in the order of their scores. The neighbour that overflows is cut,
+and its rest seeds a later window unless another seed takes it first.
+
+Seeds are searched in blocks and then served in turn. One whose hits have gone to earlier seeds asks
+again with the next block, so every choice is the best of all that is unused. The search grows with
+windows times documents, and the process that submits the job holds a few numbers per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -26,18 +29,25 @@ from jobloom.llm.arrays import (
     alphanumeric,
     bounds_of,
     distinct_within,
-    mix,
     owners,
     packed_array,
     ranges,
     slices,
     unpacked,
 )
-from jobloom.llm.corpus import document_texts
+from jobloom.llm.corpus import broadcast_if_small, document_texts
+from jobloom.llm.retrieval import best_neighbours, summable
 from jobloom.llm.tokens import TextEncoder, narrowest_id_type
+from jobloom.sources.scratch import materialize, release
 
 # Text that is tokenised at once; the more, the more often a word repeats within it.
 _BLOCK_BYTES = 4 << 20
+# A block takes no further seed once its documents have so many tokens.
+_SEED_TOKENS = 1 << 23
+_PIECES_PER_WRITE = 1 << 17
+# Two totals are counted along with the terms, under numbers that no term has.
+_DOCUMENTS, _WORDS = -1, -2
+_PLAN = "doc_id long, start long, length long, sequence_id long, offset long, relevance double"
 
 
 @dataclass(frozen=True)
@@ -47,17 +57,17 @@ class PackingSettings:
     Attributes:
         window: tokens in a full sequence.
         end_id: the id that closes each document.
-        query_terms: how many of a seed's heaviest terms form its query.
-        shard_documents, shard_bytes: the average shard holds at most this much.
-        term_slots: document frequencies are counted in a hashed table of this fixed size.
+        block_seeds, block_hits: one pass over the index serves at most so many seeds, which share
+            so many hits. Blocks shrink, and their lists grow, while seeds compete for neighbours.
+        shard_documents, shard_bytes: a task searches this much of the index at a time.
     """
 
     window: int = 2048
     end_id: int = 1
-    query_terms: int = 32
+    block_seeds: int = 4096
+    block_hits: int = 1 << 19
     shard_documents: int = 4096
     shard_bytes: int = 8 << 20
-    term_slots: int = 1 << 22
     k1: float = 1.2
     b: float = 0.75
 
@@ -69,33 +79,44 @@ def pack_documents(
 
     The columns are `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset`, the
     `relevance` to the sequence's seed, and `ids` as little-endian 32-bit numbers. Every id lies in
-    exactly one piece, and all sequences are full but the last of each shard. A null or empty text
-    is its end id alone; ties go to the smaller `doc_id`; for other odd rows see `corpus`.
+    exactly one piece, and all sequences are full but the last. A null or empty text is its end id
+    alone; ties go to the smaller `doc_id`; for other odd rows see `corpus`.
     Only the process that submits the job has to see the tokenizer's file.
     """
-    context = documents.sparkSession.sparkContext
-    texts = document_texts(documents)
-    frequencies, (count, words, size) = _corpus_statistics(texts, settings.term_slots)
+    spark = documents.sparkSession
+    texts = document_texts(documents).withColumn("text", F.make_valid_utf8("text"))
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = narrowest_id_type(definition, settings.end_id)
-    tokenizer = context.broadcast({"definition": definition})
-    router = _Router(
-        settings,
-        frequencies=context.broadcast(frequencies),
-        documents=count,
-        mean_words=max(words, 1) / max(count, 1),
-        shards=max(count // settings.shard_documents, size // settings.shard_bytes) + 1,
-    )
-    parts = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
-        partial(_parts, tokenizer=tokenizer, id_type=id_type, router=router),
-        "shard int, doc_id long, start long, doc_tokens long, ids binary, terms binary, "
-        "weights binary",
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    parts = texts.mapInArrow(
+        partial(_parts, tokenizer=tokenizer, id_type=id_type, settings=settings),
+        "doc_id long, first long, doc_tokens long, ids binary",
     )
-    parts = parts.repartitionById(router.shards, "shard")
-    return parts.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, id_type, settings),
-        "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-        "relevance double, ids binary",
+    parts, index = materialize(parts, "token-ids"), materialize(_index(texts, settings), "index")
+    sizes = parts.where("first = 0").select("doc_id", "doc_tokens").toArrow().sort_by("doc_id")
+    pieces = _pieces(index, sizes["doc_id"].to_numpy(), sizes["doc_tokens"].to_numpy(), settings)
+    plans = [spark.createDataFrame([], _PLAN).limit(0)]
+    while some := list(islice(pieces, _PIECES_PER_WRITE)):
+        table = pa.table([np.array(column) for column in zip(*some)], plans[0].columns)
+        plans.append(materialize(spark.createDataFrame(table), "pieces"))
+    release(index)
+
+    def widened(narrow):
+        values, bounds = unpacked(narrow, id_type)
+        return packed_array(values.astype("<u4"), bounds)
+
+    skipped, width = F.col("start") % settings.window, np.dtype(id_type).itemsize
+    plan = reduce(DataFrame.union, plans).withColumn("first", F.col("start") - skipped)
+    ids = F.substring("ids", skipped * width + 1, F.col("length") * width)
+    return parts.join(broadcast_if_small(plan), ["doc_id", "first"]).select(
+        "doc_id",
+        "start",
+        "length",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        F.when(F.col("offset") > 0, F.col("relevance")).alias("relevance"),
+        F.arrow_udf(widened, "binary")(ids).alias("ids"),
     )
 
 
@@ -118,162 +139,127 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return *distinct_within(words.hashes().astype(np.uint32), words.bounds), np.diff(words.bounds)
 
 
-def _corpus_statistics(texts: DataFrame, slots: int) -> tuple[np.ndarray, list[int]]:
-    """Documents per term slot, and the numbers of documents, words and bytes."""
+def _corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """The sorted terms of several documents, how many have each, and all documents and words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots + 3, np.int64)
+        for block in slices(batches, 4 * _BLOCK_BYTES):
+            found, words = [], 0
+            for batch in slices([block]):
+                terms, _, _, lengths = _term_counts(batch["text"])
+                found.append(terms)
+                words += lengths.sum()
+            terms, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch({"term": terms.astype(np.int64), "count": counts})
+            yield pa.record_batch({"term": [_DOCUMENTS, _WORDS], "count": [block.num_rows, words]})
+
+    totals = texts.select("text").mapInArrow(count, "term long, count long").groupBy("term")
+    totals = totals.agg(F.sum("count").alias("count")).where("count > 1 OR term < 0")
+    terms, counts = (column.to_numpy() for column in totals.toArrow().sort_by("term").columns)
+    real = terms >= 0
+    sums = dict(zip(terms[~real].tolist(), counts[~real].tolist()))
+    return terms[real].astype(np.uint32), counts[real], sums.get(_DOCUMENTS, 0), sums.get(_WORDS, 0)
+
+
+def _index(texts: DataFrame, settings: PackingSettings) -> DataFrame:
+    """Per `doc_id` the `terms` that it shares with another document, and their BM25 `weights`."""
+    *table, documents, words = _corpus_statistics(texts)
+    table = texts.sparkSession.sparkContext.broadcast(table)
+    k1, b, mean_words = settings.k1, settings.b, max(words, 1) / max(documents, 1)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, holders = table.value
         for batch in slices(batches):
-            terms, _, _, lengths = _term_counts(batch["text"])
-            np.add.at(counts, terms % slots, 1)
-            size = pc.sum(pc.binary_length(batch["text"])).as_py()
-            counts[slots:] += (len(lengths), lengths.sum(), size)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used.astype(np.int32), "count": counts[used]})
-
-    totals = texts.select("text").mapInArrow(count, "slot int, count long").groupBy("slot")
-    totals = totals.agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(slots + 3, np.int64)
-    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return counts[:slots].astype(np.float32), counts[slots:].tolist()
-
-
-@dataclass(frozen=True)
-class _Router:
-    """Weighs the terms of documents and deals their parts to the shards."""
-
-    settings: PackingSettings
-    frequencies: Broadcast
-    documents: int
-    mean_words: float
-    shards: int
-
-    def postings(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The terms that each text shares with another, their weights, frequencies and bounds."""
-        terms, counts, bounds, lengths = _term_counts(texts)
-        frequencies = self.frequencies.value[terms % self.settings.term_slots]
-        k1, b = self.settings.k1, self.settings.b
-        damping = np.repeat(k1 * (1 - b + b * lengths / self.mean_words), np.diff(bounds))
-        rarity = np.log1p((np.maximum(self.documents - frequencies, 0) + 0.5) / (frequencies + 0.5))
-        weights = rarity * counts * (k1 + 1) / (counts + damping)
-        shared = np.flatnonzero(frequencies > 1)
-        return terms[shared], weights[shared], frequencies[shared], np.searchsorted(shared, bounds)
-
-    def parts(self, batch: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-        """Cut documents into full windows, which any shard can pass on, and a rest to index."""
-        terms, weights, frequencies, term_bounds = self.postings(batch["text"])
-        doc_ids = batch["doc_id"].to_numpy()
-        routes = mix(doc_ids.view(np.uint64))
-        for row, (start, end) in enumerate(pairwise(term_bounds.tolist())):
-            if start < end:
-                heaviest = start + weights[start:end].argmax()
-                # A term of many documents is salted, so that it fills a small part of any shard.
-                salts = 16 * int(frequencies[heaviest]) // self.settings.shard_documents + 1
-                routes[row] = int(routes[row]) % salts << 32 | int(terms[heaviest])
-
-        sizes = np.diff(bounds)
-        part_bounds = bounds_of(-(-sizes // self.settings.window))
-        owner, rests = owners(part_bounds), part_bounds[1:] - 1
-        starts = ranges(0, np.diff(part_bounds)) * self.settings.window
-        keys = mix(doc_ids[owner].view(np.uint64)) + starts.view(np.uint64)
-        keys[rests] = routes
-        part_terms = np.append(term_bounds[owner], len(terms))
-        return pa.record_batch(
-            {
-                "shard": (mix(keys) % self.shards).astype(np.int32),
-                "doc_id": doc_ids[owner],
-                "start": starts,
-                "doc_tokens": sizes[owner],
-                "ids": packed_array(ids, np.append(bounds[owner] + starts, len(ids))),
-                "terms": packed_array(terms, part_terms),
-                "weights": packed_array(weights.astype(np.float16), part_terms),
-            }
-        )
+            terms, counts, bounds, lengths = _term_counts(batch["text"])
+            places = np.searchsorted(vocabulary, terms)
+            shared = np.flatnonzero(places < len(vocabulary))
+            shared = shared[vocabulary[places[shared]] == terms[shared]]
+            frequencies, counts = holders[places[shared]], counts[shared]
+            bounds = np.searchsorted(shared, bounds)
+            damping = np.repeat(k1 * (1 - b + b * lengths / mean_words), np.diff(bounds))
+            rarity = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
+            weights = rarity * counts * (k1 + 1) / (counts + damping)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "terms": packed_array(terms[shared], bounds),
+                    "weights": packed_array(summable(weights, bounds), bounds),
+                }
+            )
+
+    return texts.mapInArrow(weigh, "doc_id long, terms binary, weights binary")
 
 
 def _parts(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, id_type: type, router: _Router
+    batches: Iterator[pa.RecordBatch],
+    tokenizer: Broadcast,
+    id_type: type,
+    settings: PackingSettings,
 ) -> Iterator[pa.RecordBatch]:
+    """Each document's ids, cut into full windows and a rest."""
     # A worker keeps a broadcast value from task to task, and with it the encoder's known words.
     kept = tokenizer.value
     encoder = kept["encoder"] = kept.get("encoder") or TextEncoder(kept["definition"], id_type)
     for block in slices(batches, _BLOCK_BYTES):
         ids, bounds = encoder.encode(block["text"])
-        ids = np.insert(ids, bounds[1:], router.settings.end_id)
+        ids = np.insert(ids, bounds[1:], settings.end_id)
         bounds = bounds + np.arange(len(bounds))
-        for batch in slices([block]):
-            own, bounds = bounds[: batch.num_rows + 1], bounds[batch.num_rows :]
-            yield router.parts(batch, ids[own[0] : own[-1]], own - own[0])
+        sizes = np.diff(bounds)
+        counts = -(-sizes // settings.window)
+        owner, firsts = owners(bounds_of(counts)), ranges(0, counts) * settings.window
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_id"].to_numpy()[owner],
+                "first": firsts,
+                "doc_tokens": sizes[owner],
+                "ids": packed_array(ids, np.append(bounds[owner] + firsts, len(ids))),
+            }
+        )
         pa.default_memory_pool().release_unused()
 
 
-class ShardIndex:
-    """The inverted index of one shard, from each document's distinct terms and BM25 weights."""
-
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray):
-        keys = terms.astype(np.uint64) << np.uint64(32) | np.arange(len(terms), dtype=np.uint64)
-        order = np.sort(keys).astype(np.uint32)
-        firsts = np.flatnonzero(np.diff(terms[order].astype(np.int64), prepend=-1))
-        sizes = np.diff(firsts, append=len(terms))
-        self._bounds, self._own_weights = bounds, weights.astype(np.float32)
-        self._documents, self._weights = owners(bounds)[order], self._own_weights[order]
-        self._firsts, self._sizes, self._lists = firsts, sizes, np.empty(len(terms), np.int32)
-        self._lists[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), sizes)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's heaviest terms that others here have too."""
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        lists = self._lists[own]
-        if len(lists) > query_terms:
-            useful = self._own_weights[own] * (self._sizes[lists] > 1)
-            lists = lists[np.argsort(-useful, kind="stable")[:query_terms]]
-        postings = ranges(self._firsts[lists], self._sizes[lists])
-        documents = len(self._bounds) - 1
-        return np.bincount(self._documents[postings], self._weights[postings], documents)
-
-
-def _fill_windows(
-    index: ShardIndex, sizes: list[int], settings: PackingSettings
+def _pieces(
+    index: DataFrame, doc_ids: np.ndarray, sizes: np.ndarray, settings: PackingSettings
 ) -> Iterator[tuple[int, int, int, int, int, float]]:
-    """Pieces as (part, start in it, length, sequence, offset, score), window after window."""
-    used = np.zeros(len(sizes))
-    taken = [0] * len(sizes)
-    left, part, sequence = len(sizes), 0, 0
-    while left:
-        seed = part = int(used.argmax()) if used[part] else part
-        offset, scores = 0, None
-        while True:
-            length = min(sizes[part] - taken[part], settings.window - offset)
-            yield part, taken[part], length, sequence, offset, scores[part] if offset else np.nan
-            taken[part] += length
-            offset += length
-            if taken[part] == sizes[part]:
-                used[part], left = -np.inf, left - 1
-            if offset == settings.window or not left:
-                break
-            if scores is None:
-                scores = index.scores(seed, settings.query_terms)
-            part = int((scores + used).argmax())
-        sequence += 1
-
-
-def _pack_shard(shard: pa.Table, id_type: type, settings: PackingSettings) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    ids, bounds = unpacked(shard["ids"], id_type)
-    terms, term_bounds = unpacked(shard["terms"], np.uint32)
-    index = ShardIndex(terms, unpacked(shard["weights"], np.float16)[0], term_bounds)
-    pieces = _fill_windows(index, np.diff(bounds).tolist(), settings)
-    part, start, length, sequence, offset, score = map(np.array, zip(*pieces))
-    cuts = [ids[first : first + size] for first, size in zip(bounds[part] + start, length)]
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].to_numpy()[part],
-            "start": shard["start"].to_numpy()[part] + start,
-            "length": length,
-            "doc_tokens": shard["doc_tokens"].to_numpy()[part],
-            "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
-            "offset": offset,
-            "relevance": pa.array(score, mask=offset == 0),
-            "ids": packed_array(np.concatenate(cuts, dtype="<u4"), bounds_of(length)),
-        }
-    )
+    """Pieces as (document, start in it, length, sequence, offset, score), window after window."""
+    window, sequence = settings.window, 0
+    left = ((sizes - 1) % window + 1).astype(np.int32)
+    for row in np.flatnonzero(sizes > window):
+        for start in range(0, sizes[row] - left[row], window):
+            yield doc_ids[row], start, window, sequence, 0, np.nan
+            sequence += 1
+
+    shared = index.sparkSession.sparkContext.broadcast(doc_ids)
+    begun, tokens, block = np.zeros(len(left), bool), int(left.sum()), settings.block_seeds
+    while tokens:
+        unused = left > 0
+        seeds = np.append(np.flatnonzero(unused & begun), np.flatnonzero(~begun)[:block])[:block]
+        seeds = seeds[bounds_of(sizes[seeds])[:-1] < _SEED_TOKENS]
+        # A seed that asks alone gets enough hits to fill a window with single tokens.
+        depth = min(max(settings.block_hits, window, block) // len(seeds), int(unused.sum()))
+        hits, scores = best_neighbours(
+            index, shared, seeds, unused, depth, settings.shard_documents, settings.shard_bytes
+        )
+        turns = {seed: turn for turn, seed in enumerate(seeds.tolist())}
+        before = sequence
+        for seed in turns:
+            while seed in turns and left[seed]:
+                turn, offset = turns[seed], 0
+                free = (left[hits[turn]] > 0) & (hits[turn] != seed)
+                rows = np.append(seed, hits[turn, free])
+                if left[rows].sum() < min(window, tokens):
+                    break
+                for row, score in zip(rows, np.append(np.nan, scores[turn, free])):
+                    length = min(int(left[row]), window - offset)
+                    yield doc_ids[row], sizes[row] - left[row], length, sequence, offset, score
+                    left[row] -= length
+                    begun[row], offset = True, offset + length
+                    if offset == window:
+                        break
+                seed, sequence, tokens = int(row), sequence + 1, tokens - offset
+        served, waiting = sequence - before, np.count_nonzero(left[seeds])
+        if waiting > 2 * served:
+            block = max(len(seeds) // 2, 1)
+        elif 4 * waiting < served:
+            block = min(2 * block, settings.block_seeds)
+    shared.destroy()

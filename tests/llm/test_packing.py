@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +41,22 @@ def packed(documents, **settings):
     return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
+def plain_bm25(texts):
+    bags = [Counter(text.lower().replace(".", "").split()) for text in texts]
+    holders = Counter(term for bag in bags for term in bag)
+    mean = np.mean([bag.total() for bag in bags])
+
+    def bm25(seed, other):
+        damping = 1.2 * (0.25 + 0.75 * bags[other].total() / mean)
+        return sum(
+            math.log((len(texts) + 1) / (holders[term] + 0.5)) * count * 2.2 / (count + damping)
+            for term, count in bags[other].items()
+            if term in bags[seed]
+        )
+
+    return bm25
+
+
 def test_the_query_packs_every_id_once_with_little_padding(spark, data_dir):
     texts = dict(rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"))
     lengths = assert_round_trip(queries.packed_pieces(spark, data_dir).collect(), texts, 2048)
@@ -64,18 +80,7 @@ def test_ids_are_those_of_the_tokenizer_for_any_text(name):
 
 def test_each_seed_takes_its_best_unused_neighbours_by_bm25(corpus):
     texts = [prose(seed, 10 + seed % 20) for seed in range(200)]
-    bags = [Counter(text.lower().replace(".", "").split()) for text in texts]
-    holders = Counter(term for bag in bags for term in bag)
-    mean = np.mean([bag.total() for bag in bags])
-
-    def bm25(seed, other):
-        damping = 1.2 * (0.25 + 0.75 * bags[other].total() / mean)
-        return sum(
-            math.log(201 / (holders[term] + 0.5)) * count * 2.2 / (count + damping)
-            for term, count in bags[other].items()
-            if term in bags[seed]
-        )
-
+    bm25 = plain_bm25(texts)
     unused = set(range(200))
     for piece in packed(corpus(*texts), window=256).orderBy("sequence_id", "offset").collect():
         if piece.offset == 0:
@@ -90,11 +95,31 @@ def test_many_shards_keep_topics_together_and_split_a_crowd_of_copies(corpus):
     topical = [f"topic{n % 40} " * 3 + "the of and" for n in range(400)]
     texts = dict(enumerate([*topical, *["one hot text"] * 400]))
     pieces = packed(corpus(*texts.values()), window=40, shard_documents=200).collect()
-    assert sum(length < 40 for length in assert_round_trip(pieces, texts, 40)) <= 5
-    shards = defaultdict(set)
+    assert sum(length < 40 for length in assert_round_trip(pieces, texts, 40)) <= 1
+    left = Counter(texts.values())
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        text = texts[piece.doc_id]
+        if piece.offset == 0:
+            topic = text
+        assert text == topic or not left[topic]
+        left[text] -= piece.start + piece.length == piece.doc_tokens
+
+
+@pytest.mark.parametrize("blocks", [{}, {"block_seeds": 64, "block_hits": 1024}])
+def test_whole_seeds_find_their_best_neighbours_in_all_shards(corpus, blocks):
+    texts = [prose(seed, 60 + seed % 30) for seed in range(200)]
+    bm25, unused = plain_bm25(texts), set(range(200))
+    pieces = packed(corpus(*texts).repartition(4), window=1024, shard_documents=16, **blocks)
+    pieces = pieces.orderBy("sequence_id", "offset").collect()
     for piece in pieces:
-        shards[texts[piece.doc_id]].add(piece.sequence_id >> 32)
-    assert len(shards.pop("one hot text")) == 5 and all(len(own) == 1 for own in shards.values())
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            best = pytest.approx(max(bm25(seed, other) for other in unused), rel=2e-3)
+            assert piece.relevance == best and bm25(seed, piece.doc_id) == best
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert sorted(assert_round_trip(pieces, dict(enumerate(texts)), 1024))[1] == 1024
 
 
 def test_sequences_hold_their_pieces_in_order_and_then_padding(corpus):
