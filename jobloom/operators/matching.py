@@ -93,29 +93,58 @@ def best_jobs(
 def likely_best_jobs(
     documents: DataFrame, limit: int = MATCHES_PER_RESUME, effort: float = 0.3
 ) -> DataFrame:
-    """Nearly each résumé's best jobs, with exact scores, at a fixed cost per résumé and keyword.
+    """Each résumé's best jobs with exact scores; of jobs that score the same, any may be chosen.
 
-    For each keyword, all its jobs compete by the score that they can expect from a résumé which
-    has it, given how many résumés have each of their other keywords. A résumé is compared with the
-    leading `effort * limit * jobs ** 0.25` of each of its keywords, since good matches lie slowly
-    further down as jobs grow. Check a sample against `best_jobs` to choose the `effort`.
+    For each keyword, the distinct keyword sets of its jobs compete by the score that they can
+    expect from a résumé which has it, given how many résumés have each of their other keywords. A
+    résumé is first compared with the leading `effort * limit * jobs ** 0.25` of each of its
+    keywords. If any other set could still beat its last match, it goes through `best_jobs`, so
+    `effort` only shifts work between the two steps.
     """
-    jobs = documents.where("is_job").selectExpr("id AS job_id", "keywords AS job_keywords")
+    jobs = documents.where("is_job").select("id", F.sort_array("keywords").alias("keywords"))
+    # Jobs with equal keywords score alike, so only the first `limit` of them can be needed.
+    sets = top_per_group(jobs, ["keywords"], ["id"], limit, "place").groupBy("keywords")
+    sets = sets.agg(F.min("id").alias("set_id"), F.collect_list("id").alias("job_ids"))
+    sets = materialize(sets, "keyword-sets")
     resumes = documents.where("NOT is_job").selectExpr("id AS resume_id", "keywords")
-    resumes = resumes.withColumn("keyword", F.explode("keywords"))
+    resumes = resumes.select("resume_id", F.explode("keywords").alias("keyword"))
     job_count, total = documents.agg(F.count_if("is_job"), F.count("*")).first()
     chances = resumes.groupBy("keyword").agg((F.count("*") / max(total - job_count, 1)).alias("p"))
-    held = jobs.select("job_id", F.size("job_keywords"), F.explode("job_keywords"))
-    held = held.toDF("job_id", "size", "keyword").join(chances, "keyword", "left").fillna({"p": 0})
-    others = F.sum("p").over(Window.partitionBy("job_id")) - F.col("p")
+    held = sets.select("set_id", F.size("keywords"), F.explode("keywords"))
+    held = held.toDF("set_id", "size", "keyword").join(chances, "keyword", "left").fillna({"p": 0})
+    others = F.sum("p").over(Window.partitionBy("set_id")) - F.col("p")
     held = held.withColumn("expected", F.floor((1 + others) / F.col("size") * 1e6 + 0.5))
 
     depth = max(limit, math.ceil(effort * limit * job_count**0.25))
-    by_promise = [F.desc("expected"), "job_id"]
+    by_promise = [F.desc("expected"), "set_id"]
     leading = top_per_group(held.where("p > 0"), ["keyword"], by_promise, depth, "place")
-    pairs = skew_join(resumes, leading, "keyword").select("resume_id", "job_id").distinct()
+    leading = materialize(leading.select("keyword", "set_id"), "leading-sets")
+    pairs = skew_join(resumes, leading, "keyword").select("resume_id", "set_id").distinct()
+    pairs = skew_join(pairs, sets.select("set_id", F.explode("job_ids").alias("job_id")), "set_id")
     by_score = [F.desc("match_score"), "job_id"]
-    return top_per_group(_scored(pairs, documents), ["resume_id"], by_score, limit, "match_rank")
+    scored = _scored(pairs.drop("set_id"), documents)
+    found = top_per_group(scored, ["resume_id"], by_score, limit, "match_rank")
+    found = materialize(found, "first-matches")
+
+    last = found.where(F.col("match_rank") == limit).select("resume_id", "match_score")
+    bounds = _score_bounds(resumes, held.join(leading, ["keyword", "set_id"], "left_anti"))
+    unsure = bounds.join(last, "resume_id", "left").where("coalesce(match_score, 0) < bound")
+    unsure = materialize(unsure.select("resume_id"), "unsure-resumes")
+    again = documents.where("NOT is_job").join(unsure.toDF("id"), "id", "left_semi")
+    exact = best_jobs(documents.where("is_job").unionByName(again), limit)
+    return found.join(unsure, "resume_id", "left_anti").unionByName(exact)
+
+
+def _score_bounds(resumes: DataFrame, passed_over: DataFrame) -> DataFrame:
+    """Per résumé a `bound` on the score of a set that was passed over in each keyword they share.
+
+    A set that shares n keywords is at least as long as the shortest one passed over in each of
+    them, and so at least as long as the nth smallest of those lengths.
+    """
+    shortest = passed_over.groupBy("keyword").agg(F.min("size").alias("size"))
+    shared = F.row_number().over(Window.partitionBy("resume_id").orderBy("size"))
+    reach = resumes.join(shortest, "keyword").withColumn("score", shared / F.col("size"))
+    return reach.groupBy("resume_id").agg(F.least(F.max("score"), F.lit(1.0)).alias("bound"))
 
 
 def jobs_above(documents: DataFrame, bars: DataFrame, max_rests: int = MAX_RESTS) -> DataFrame:

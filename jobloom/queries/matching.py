@@ -58,7 +58,7 @@ def resume_keyword_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_resume_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly each résumé's ten best jobs, from the most promising jobs of each of its keywords."""
+    """Each résumé's ten best jobs, with any choice among jobs that score the same."""
     documents = matching.keyword_documents(*_inputs(spark, data_dir))
     matches = matching.likely_best_jobs(documents)
     return matches.select("resume_id", "job_id", "shared", "match_score")

@@ -80,6 +80,22 @@ def test_likely_best_jobs_have_exact_scores_and_are_mostly_the_best(documents):
     assert hits >= 0.9 * sum(map(len, best.values()))
 
 
+def test_likely_best_jobs_reach_past_copies_and_more_promising_jobs(frame):
+    jobs = [*[["a", "x"], ["b", "x"]] * 20, ["a", "b"], ["c", "d"], ["e"], ["e"], ["e"]]
+    jobs += [[own, common] for own in "cd" for common in "xyz"]
+    resumes = [["a", "b"], ["c", "d"], ["e"], *[["x", "y", "z"]] * 5]
+    documents = frame(
+        "is_job boolean, id bigint, keywords array<string>",
+        *((True, number, words) for number, words in enumerate(jobs)),
+        *((False, number, words) for number, words in enumerate(resumes)),
+    )
+    assert rows(matching.likely_best_jobs(documents, limit=2), "resume_id", "match_score") == [
+        (number, score)
+        for number, words in enumerate(resumes)
+        for score in sorted(len({*job} & {*words}) / len(job) for job in jobs)[-2:]
+    ]
+
+
 @pytest.mark.parametrize("max_rests", [overlap.MAX_RESTS, 2], ids=["unsplit", "split"])
 def test_all_jobs_above_each_resumes_own_bar_are_found(documents, frame, max_rests):
     bars = {resume_id: resume_id % 4 / 4 for resume_id in RESUMES}
