@@ -8,7 +8,8 @@ unbiased risk, held at zero from below (Kiryo et al., NeurIPS 2017).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -36,6 +37,10 @@ FEATURES = 14
 _RANKING_BINS = 64
 # Up to so many standard deviations from the trusted texts, a feature says nothing.
 _USUAL_DEVIATION = 3
+# Up to so many distinct rows of the design are summed in this process, and more by Spark.
+_LOCAL_ROWS = 250_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -43,16 +48,18 @@ class QualitySettings:
     """How the classifier is fitted.
 
     Attributes:
-        max_examples: at most so many trusted documents are used. As many unlabelled ones bring the
-            weights close to their goal; the prior and the last steps cover all documents.
-        steps: gradient steps over those examples.
-        full_steps: further steps, each a pass over the features of all documents.
+        max_examples: at most so many trusted documents are used. Every step covers all the
+            unlabelled ones.
+        steps: gradient steps in one descent.
+        tolerance, max_descents: descents are repeated until one lowers the risk by less than
+            this. A fit that has not settled after so many logs a warning.
         decay: the penalty on squared weights, in examples: it matters less the more there are.
     """
 
     max_examples: int = 50_000
     steps: int = 400
-    full_steps: int = 6
+    tolerance: float = 1e-4
+    max_descents: int = 20
     decay: float = 0.25
 
 
@@ -121,34 +128,21 @@ def fit_quality(
         rows = np.vstack([text_features(part) for part in text_slices(texts)]).astype(np.float32)
         return packed_array(rows.ravel(), np.arange(len(rows) + 1) * FEATURES)
 
-    def sample(rows: DataFrame) -> np.ndarray:
-        return _feature_rows(bounded_sample(rows, settings.max_examples).toArrow()["features"])
-
     features = F.arrow_udf(measure, "binary")("text").alias("features")
     measured = materialize(document_texts(documents).select("doc_id", features), "features")
-    positives = sample(measured.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    known = measured.join(trusted.select("doc_id"), "doc_id", "left_semi")
+    positives = _feature_rows(bounded_sample(known, settings.max_examples).toArrow()["features"])
     accepting = np.append(np.zeros(2 * FEATURES), 5.0)
     if len(positives) < 2:
         release(measured)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), accepting, prior=1.0)
 
     model = QualityModel(positives.mean(axis=0), positives.std(axis=0) + 0.02, accepting, 1.0)
-    good, unlabelled = model.design(positives), model.design(sample(measured))
+    good, unlabelled = model.design(positives), _Unlabelled(measured, model)
     ranking = replace(model, weights=_ranking_weights(good[::2], unlabelled, settings))
     prior = _class_prior(ranking, positives[1::2], measured)
-
-    def gradient(weights: np.ndarray, on_unlabelled: np.ndarray) -> np.ndarray:
-        risk = risk_gradient(mean_score(good, weights), on_unlabelled, prior)
-        return risk + settings.decay / len(good) * np.append(weights[:-1], 0)
-
-    def on_sample(weights: np.ndarray) -> np.ndarray:
-        return gradient(weights, mean_score(unlabelled, weights))
-
-    def on_corpus(weights: np.ndarray) -> np.ndarray:
-        return gradient(weights, _mean_score_of_all(measured, replace(model, weights=weights)))
-
-    weights = minimize(on_sample, ranking.weights, settings.steps, rate=0.1)
-    weights = minimize(on_corpus, weights, settings.full_steps, rate=0.05)
+    weights = _settled_weights(good, unlabelled, ranking.weights, prior, settings)
+    unlabelled.release()
     release(measured)
     return replace(model, weights=weights, prior=prior)
 
@@ -163,10 +157,13 @@ def quality_score(model: QualityModel) -> Column:
     return F.arrow_udf(score, "double")(text_or_empty())
 
 
-def mean_score(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The mean score of rows of a design, followed by its gradient."""
+def mean_score(
+    examples: np.ndarray, weights: np.ndarray, shares: np.ndarray | None = None
+) -> np.ndarray:
+    """The mean score of rows of a design, followed by its gradient; `shares` weigh the rows."""
     scores = sigmoid(examples @ weights)
-    return np.append(scores.sum(), scores * (1 - scores) @ examples) / len(examples)
+    weighed = scores / len(examples) if shares is None else scores * shares
+    return np.append(weighed.sum(), weighed * (1 - scores) @ examples)
 
 
 def risk_gradient(on_good: np.ndarray, on_unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -179,16 +176,69 @@ def risk_gradient(on_good: np.ndarray, on_unlabelled: np.ndarray, prior: float)
     return on_bad[1:] * (on_bad[0] >= 0) - prior * on_good[1:]
 
 
-def _mean_score_of_all(measured: DataFrame, model: QualityModel) -> np.ndarray:
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            means = mean_score(model.design(_feature_rows(batch["features"])), model.weights)
-            yield pa.record_batch({"sums": [batch.num_rows * np.append(means, 1)]})
+class _Unlabelled:
+    """The design of all documents, as its distinct rows with their shares of the documents."""
+
+    def __init__(self, measured: DataFrame, model: QualityModel):
+        def design(features):
+            rows = model.design(_feature_rows(features))
+            return packed_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+        rows = measured.select(F.arrow_udf(design, "binary")("features").alias("row"))
+        shares = rows.groupBy("row").agg((F.count("*") / measured.count()).alias("share"))
+        self._table, self._local = materialize(shares, "design"), None
+        if self._table.count() <= _LOCAL_ROWS:
+            self._local = _design_rows(self._table.toArrow().sort_by("row"))
+
+    def total(self, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of `part(rows, shares)` over the whole design."""
+        if self._local:
+            return part(*self._local)
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if sums := [part(*_design_rows(batch)) for batch in batches]:
+                yield pa.record_batch({"sums": [np.sum(sums, axis=0)]})
+
+        tasks = self._table.mapInArrow(per_task, "sums array<double>").collect()
+        return np.sum([task.sums for task in tasks], axis=0)
+
+    def release(self) -> None:
+        release(self._table)
+
+
+def _settled_weights(
+    good: np.ndarray,
+    unlabelled: _Unlabelled,
+    weights: np.ndarray,
+    prior: float,
+    settings: QualitySettings,
+) -> np.ndarray:
+    """Descend from these weights until the penalised risk over all documents stops falling."""
+    decay = settings.decay / len(good)
+
+    def means(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        on_all = unlabelled.total(lambda rows, shares: mean_score(rows, weights, shares))
+        return mean_score(good, weights), on_all
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return risk_gradient(*means(weights), prior) + decay * np.append(weights[:-1], 0)
+
+    def risk(weights: np.ndarray) -> float:
+        on_good, on_all = (mean[0] for mean in means(weights))
+        penalty = decay / 2 * weights[:-1] @ weights[:-1]
+        return prior * (1 - on_good) + max(0, on_all - prior * on_good) + penalty
+
+    for _ in range(settings.max_descents):
+        before, weights = weights, minimize(gradient, weights, settings.steps, rate=0.1)
+        if (gain := risk(before) - risk(weights)) < settings.tolerance:
+            return weights if gain > 0 else before
+    _log.warning("the quality risk was still falling after %d descents", settings.max_descents)
+    return weights
+
 
-    parts = measured.select("features").mapInArrow(per_batch, "sums array<double>")
-    cells = parts.select(F.posexplode("sums").alias("cell", "value")).groupBy("cell").sum("value")
-    *sums, count = (value for _, value in sorted(cells.collect()))
-    return np.array(sums) / count
+def _design_rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    rows = unpacked(table["row"], np.float64)[0].reshape(-1, 2 * FEATURES + 1)
+    return rows, table["share"].to_numpy()
 
 
 def _feature_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -196,13 +246,13 @@ def _feature_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _ranking_weights(
-    good: np.ndarray, unlabelled: np.ndarray, settings: QualitySettings
+    good: np.ndarray, unlabelled: _Unlabelled, settings: QualitySettings
 ) -> np.ndarray:
     """A logistic regression of trusted against unlabelled, which ranks but is not calibrated."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         towards = sigmoid(-good @ weights) @ good / len(good)
-        away = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
+        away = unlabelled.total(lambda rows, shares: shares * sigmoid(rows @ weights) @ rows)
         return away - towards + np.append(weights[:-1], 0) / len(good)
 
     return minimize(gradient, np.zeros(good.shape[1]), settings.steps, rate=0.1)

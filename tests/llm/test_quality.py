@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from jobloom.llm import queries
+from jobloom.llm import quality, queries
+from jobloom.llm.corpus import bounded_sample
 from jobloom.llm.descent import sigmoid
 from jobloom.llm.quality import (
     QualitySettings,
@@ -36,6 +37,26 @@ def test_the_prior_is_estimated_and_only_unfamiliar_junk_is_rejected(corpus, goo
     assert rows(documents.where(quality_score(model) >= 0.7), "doc_id") == list(range(good))
 
 
+def test_junk_that_a_sample_would_lack_is_learned(corpus):
+    sampled = set(rows(bounded_sample(corpus(*[""] * 1500), 400), "doc_id"))
+    good = [n for n in range(1500) if n in sampled or n % 3]
+    # Made-up junk: lists of numbers.
+    texts = (prose(n) if n in good else " ".join(map(str, range(n, n + 60))) for n in range(1500))
+    documents = corpus(*texts)
+    trusted = documents.where(documents.doc_id.isin(good))
+    model = fit_quality(documents, trusted, QualitySettings(max_examples=400))
+    assert rows(documents.where(quality_score(model) >= 0.7), "doc_id") == good
+
+
+def test_the_fit_is_the_same_wherever_the_design_is_summed(corpus, monkeypatch):
+    # Made-up junk: rows of signs.
+    documents = corpus(*map(prose, range(60)), *("$ " * n for n in range(20)))
+    arguments = (documents, documents.where("doc_id < 40"), QualitySettings(steps=3, tolerance=1))
+    local = fit_quality(*arguments)
+    monkeypatch.setattr(quality, "_LOCAL_ROWS", 0)
+    assert fit_quality(*arguments).weights == pytest.approx(local.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize("shift", [0, -3], ids=["unbiased", "held at zero"])
 def test_the_gradient_is_that_of_the_non_negative_risk(shift):
     generator = np.random.default_rng(1)
