@@ -1,8 +1,8 @@
 """A toxicity classifier that scores text after `deobfuscation` has restored it.
 
-Its cues are words, wherever they stand in a text of whatever length, and word beginnings that a
-text uses densely, which carry over to inflections that no labelled text has. Spark counts every cue
-in toxic and in clean examples; a logistic regression weighs those that lean clearly to toxic.
+Its cues are words, wherever they stand in a text of whatever length, and word beginnings that any
+passage uses densely, which carry over to inflections that no labelled text has. Spark counts every
+cue in toxic and in clean examples; a logistic regression weighs those that lean clearly to toxic.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from jobloom.llm.deobfuscation import fit_character_model, restored_text
 from jobloom.llm.descent import minimize, sigmoid
 from jobloom.sources.scratch import materialize
 
-# Word beginnings have 4 to 7 bytes, and count if they occur twice and once in so many words.
-_SHORTEST_STEM, _STEM_LENGTHS, _DENSE_ONE_IN = 4, 4, 200
+# Word beginnings have 4 to 7 bytes, and count if they occur twice within so many words in a row.
+_SHORTEST_STEM, _STEM_LENGTHS, _PASSAGE_WORDS = 4, 4, 400
 # Curly quotes, dashes, emoji and the like, which part words as their ASCII relatives do.
 _OTHER_SIGN = r"[^\x00-\x7F\pL\pM\pN]"
 
@@ -73,13 +73,18 @@ def text_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(pc.replace_substring_regex(texts, _OTHER_SIGN, " "), alphanumeric)
     present, _, present_bounds = distinct_within(words.hashes(), words.bounds)
     counts = np.clip(words.ends - words.starts - _SHORTEST_STEM, 0, _STEM_LENGTHS)
-    starts = np.repeat(words.starts, counts)
+    word = np.repeat(np.arange(len(counts)), counts)
+    starts = words.starts[word]
     stems = ~hash_ranges(words.data, starts, starts + ranges(_SHORTEST_STEM, counts))
-    stems, uses, stem_bounds = distinct_within(stems, np.searchsorted(starts, words.byte_bounds))
-    needed = np.maximum(np.diff(words.bounds) / _DENSE_ONE_IN, 2)
-    dense = np.flatnonzero(uses >= np.repeat(needed, np.diff(stem_bounds)))
-    dense_bounds = np.searchsorted(dense, stem_bounds)
-    cues = np.insert(present, present_bounds[1:][owners(dense_bounds)], stems[dense])
+    order = np.argsort(stems, kind="stable")
+    stems, word = stems[order], word[order]
+    text = owners(words.bounds)[word]
+    again = (stems[1:] == stems[:-1]) & (np.diff(text) == 0) & (np.diff(word) < _PASSAGE_WORDS)
+    again = np.flatnonzero(again)
+    again = again[np.argsort(text[again])]
+    bounds = np.searchsorted(text[again], np.arange(len(words.bounds)))
+    dense, _, dense_bounds = distinct_within(stems[again], bounds)
+    cues = np.insert(present, present_bounds[1:][owners(dense_bounds)], dense)
     return cues.view(np.int64), present_bounds + dense_bounds
 
 

@@ -10,7 +10,7 @@ import pytest
 from jobloom.llm import deobfuscation, queries
 from jobloom.llm.corpus import in_fold
 from jobloom.llm.deobfuscation import character_grams, restore
-from jobloom.llm.toxicity import fit_toxicity, toxicity_score
+from jobloom.llm.toxicity import fit_toxicity, text_cues, toxicity_score
 from tests.llm.samples import LONG_TEXT, ODD_ROWS
 from tests.samples import rows
 
@@ -75,6 +75,15 @@ def test_disguised_insults_score_like_plain_ones_even_after_a_long_text(model, c
     assert plain == disguised > 0.5 > clean and late > 0.5
 
 
+def test_a_passage_gives_its_word_beginnings_inside_a_text_of_any_length():
+    passage, apart = "moronic moronish", f"moronic {LONG_TEXT} moronish"
+    texts = [passage, f"{LONG_TEXT} {passage} {LONG_TEXT}", apart, "moronic", "moronish"]
+    cues, bounds = text_cues(pa.array(texts))
+    alone, inside, far_apart, first, second = map(set, np.split(cues, bounds[1:-1]))
+    beginnings = alone - first - second
+    assert beginnings and beginnings <= inside and not beginnings & far_apart
+
+
 def test_held_out_documents_are_told_apart(spark, large_data_dir):
     labels = queries.read_table(spark, large_data_dir, "labels")
     scored = queries.toxicity_scores(spark, large_data_dir).where("held_out").join(labels, "doc_id")
