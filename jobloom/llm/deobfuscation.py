@@ -32,7 +32,7 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060"
 # Costs are hundredths of a nat. These are the channel's.
 _SUBSTITUTION, _SIGN_INSIDE_WORD = 200, 500
 _DOUBLED_LETTER, _STRETCHED_LETTER = 700, 30
-_BROKEN_WORD, _SPELT_OUT = 700, 30
+_BROKEN_WORD, _SPELT_OUT, _FURTHER_SPACER = 700, 30, 1
 _IMPOSSIBLE = np.iinfo(np.int16).max
 
 # The model's symbols: 0 between words, a to z, and five for all other letters.
@@ -151,9 +151,13 @@ def _lattice(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
     wordlike = letters | signs
     repeats = wordlike & (codes == np.roll(codes, 1))
     lone = wordlike & ~np.roll(wordlike, 1) & ~np.roll(wordlike & (codes != ord("!")), -1)
-    gaps = spacers & np.roll(lone, 1) & np.roll(lone, -1)
-    spelt_out = gaps & (np.roll(gaps, 2) | np.roll(gaps, -2))
-    breaks = spacers & (codes != ord(" ")) & np.roll(letters, 1) & np.roll(letters, -1)
+    # Spacers are judged run by run, each from its first to the character after its last.
+    firsts, afters = np.flatnonzero(np.diff(spacers, prepend=False)).reshape(-1, 2).T
+    gaps = lone[firsts - 1] & lone[afters]
+    goes_on = gaps & np.roll(gaps, -1) & (np.roll(firsts, -1) == afters + 1)
+    spelt_out, breaks = np.zeros((2, len(codes)), bool)
+    spelt_out[spacers] = np.repeat(goes_on | np.roll(goes_on, 1), afters - firsts)
+    breaks[spacers] = np.repeat(letters[firsts - 1] & letters[afters], afters - firsts)
     places = np.flatnonzero(signs | repeats | spelt_out | breaks)
 
     # Only words with a true letter can be disguised; numbers and rows of signs stay as they are.
@@ -166,9 +170,10 @@ def _lattice(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
 
     as_letters = _READINGS.take(codes[places], axis=0, mode="clip")
     stretched = repeats[places] & (repeats[places - 1] | repeats[places + 1])
+    further = spacers[places] & spacers[places - 1]
     as_padding = np.select(
-        [spelt_out[places], breaks[places], stretched, repeats[places]],
-        [_SPELT_OUT, _BROKEN_WORD, _STRETCHED_LETTER, _DOUBLED_LETTER],
+        [further, spelt_out[places], breaks[places], stretched, repeats[places]],
+        [_FURTHER_SPACER, _SPELT_OUT, _BROKEN_WORD, _STRETCHED_LETTER, _DOUBLED_LETTER],
         _IMPOSSIBLE,
     )
     outputs = np.column_stack([codes[places], as_letters, np.full(len(places), _DROPPED)])

@@ -21,6 +21,11 @@ DISGUISES = {
     "tr@$h": "trash",
     "l o s e r, the": "loser, the",
     "the m.o.r.o.n": "the moron",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "i - d - i - o - t": "idiot",
+    "the stu pid clown": "the stupid clown",
+    "stu - pid": "stupid",
     "stuuuuuupid": "stupid",
     "c-l-0-w-n": "clown",
     "p4theeetic": "pathetic",
@@ -52,6 +57,12 @@ def test_plain_text_is_hardly_touched(model, documents):
     assert np.mean(np.array(words) == restored) > 0.99
 
 
+def test_plain_words_stay_apart(model, documents):
+    text = " ".join(row.text for row in documents.take(300))
+    (restored,) = restore(pa.array([text]), model.character_costs).to_pylist()
+    assert len(restored.split()) > 0.999 * len(text.split())
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     generator, costs = random.Random(2), model.character_costs
     for _ in range(60):
