@@ -1,6 +1,7 @@
 """What a search of the index costs."""
 
 import numpy as np
+import pyarrow as pa
 
 from jobloom.llm import retrieval
 
@@ -21,3 +22,16 @@ def test_the_tasks_that_hand_on_hits_do_not_grow_with_the_index(spark, frame, mo
     hits, _ = retrieval.best_neighbours(index, doc_ids, np.array([0]), eligible, 2, 16, 1 << 20)
     assert hits.tolist() == [[count - 1, count - 2]]
     assert tasks == [cores]
+
+
+def test_thin_batches_are_searched_as_full_shards():
+    index = pa.record_batch({"doc_id": range(10), "terms": [b"term"] * 10})
+    shards = retrieval._full_shards((index[first : first + 3] for first in range(0, 13, 3)), 4, 999)
+    assert [shard["doc_id"].to_pylist() for shard in shards] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+
+
+def test_only_scores_that_can_enter_a_list_are_ranked_and_ties_are_among_them():
+    scores, rows = np.arange(100, dtype=np.float32)[None], ~np.arange(100, dtype=np.uint32)
+    hits = scores.view(np.uint32).astype(np.uint64) << np.uint64(32) | rows
+    tied_with_a_later_row = hits[:, 97:98] - np.uint64(500)
+    assert retrieval._rivals(tied_with_a_later_row, scores, rows).tolist() == hits[:, 97:].tolist()
