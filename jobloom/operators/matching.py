@@ -1,7 +1,9 @@
 """Matching jobs and résumés. A pair scores the share of the job's keywords that the résumé has.
 
 The all-against-all functions take `documents`, the keywords of both sides in one table
-(`is_job`, `id`, `keywords`); `jobloom.operators.overlap` explains how they avoid all pairs.
+(`is_job`, `id`, `keywords`), and count overlaps in bounded tiles (`tiled_overlap`). With
+`max_rests` they find the same rows in keyword groups instead (`overlap`), which needs no Python
+workers but suits only documents that combine their common keywords in few different ways.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.overlap import MAX_RESTS, group_entries, threshold_weight
 from jobloom.operators.rows import skew_join, top_per_group
 from jobloom.operators.scoring import job_keyword_sets, resume_keyword_sets
+from jobloom.operators.tiled_overlap import pairs_above
 from jobloom.sources.scratch import materialize
 
 MATCHES_PER_RESUME = 10
@@ -147,12 +150,17 @@ def _score_bounds(resumes: DataFrame, passed_over: DataFrame) -> DataFrame:
     return reach.groupBy("resume_id").agg(F.least(F.max("score"), F.lit(1.0)).alias("bound"))
 
 
-def jobs_above(documents: DataFrame, bars: DataFrame, max_rests: int = MAX_RESTS) -> DataFrame:
-    """All pairs that score strictly above the `score_to_beat` that `bars` gives their résumé.
+def jobs_above(documents: DataFrame, bars: DataFrame, max_rests: int | None = None) -> DataFrame:
+    """All pairs that score strictly above the `score_to_beat` that `bars` gives their résumé."""
+    if max_rests is None:
+        pairs = pairs_above(documents, bars).drop("match_score")
+    else:
+        pairs = _pairs_above_by_groups(documents, bars, max_rests)
+    return _scored(pairs.distinct(), documents)
 
-    Classes of interchangeable documents are compared first, and only those that clear a bar are
-    unfolded, so the work follows the size of the result.
-    """
+
+def _pairs_above_by_groups(documents: DataFrame, bars: DataFrame, max_rests: int) -> DataFrame:
+    """Compare classes of interchangeable documents, and unfold only those that clear a bar."""
     entries, _ = group_entries(documents, max_rests)
     job_class = ["group", "job_rest", "keyword_count"]
     jobs = entries.where("is_job").withColumnsRenamed({"rest": "job_rest", "id": "job_id"})
@@ -163,8 +171,7 @@ def jobs_above(documents: DataFrame, bars: DataFrame, max_rests: int = MAX_RESTS
     met = skew_join(jobs.select(*job_class).distinct(), lowest, "group")
     met = met.withColumn("seen", seen / F.col("keyword_count")).where("seen > lowest_bar")
     cleared = skew_join(met, resumes, ["group", "rest"]).where("seen > score_to_beat")
-    pairs = skew_join(cleared, jobs, job_class).select("resume_id", "job_id", "score_to_beat")
-    return _scored(pairs.distinct(), documents)
+    return skew_join(cleared, jobs, job_class).select("resume_id", "job_id", "score_to_beat")
 
 
 def _scored(pairs: DataFrame, documents: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact keyword overlap of all jobs with all résumés, without forming all the pairs.
 
 Joining on the keyword would pair a third of the jobs with a third of the résumés for one common
-word. Three steps keep the work in proportion to the number of documents instead:
+word. Three steps avoid that:
 
 1. Keywords are ordered from rare to common. A document enters one *group* per keyword and brings
    only its `rest`: the keywords that are more common. In the group of their rarest shared keyword,
@@ -13,6 +13,7 @@ word. Three steps keep the work in proportion to the number of documents instead
    rest, for the pairs that share nothing more.
 
 Every final group has at most `max_rests` different rests on one side, and no pair is left out.
+Each split copies its documents, and large tables of varied documents need ever deeper splits.
 """
 
 from __future__ import annotations

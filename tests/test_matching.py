@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import matching, overlap
+from jobloom.operators import matching, overlap, tiled_overlap, tiles
 from tests.samples import rows
 
 
@@ -121,3 +121,27 @@ def test_one_resume_is_scored_against_every_job(frame):
     ]
     assert rows(matching.match_one(jobs, frame(schema, (7, []))), "match_score") == [0, 0, 0]
     assert matching.match_one(jobs, frame(schema)).isEmpty()
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    """Several strips on both sides, and no copying of documents into keyword groups."""
+    monkeypatch.setattr(tiled_overlap, "TILE_SIZE", 50)
+    monkeypatch.setattr(matching, "group_entries", lambda *_: pytest.fail("groups were formed"))
+
+
+def test_each_pair_meets_in_one_tile_of_bounded_size(documents):
+    sides = {}
+    for tile, is_job, number in rows(tiles.tiled(documents, 50), "tile", "is_job", "id"):
+        sides.setdefault(tile, ([], []))[is_job].append(number)
+    met = [(resume, job) for resumes, jobs in sides.values() for resume in resumes for job in jobs]
+    assert sorted(met) == [(resume, job) for resume in RESUMES for job in JOBS]
+    assert max(len(side) for both in sides.values() for side in both) < 75
+
+
+def test_jobs_above_a_bar_are_found_across_tiles(documents, frame, small_tiles):
+    bars = {resume_id: resume_id % 8 / 5 - 0.2 for resume_id in RESUMES}
+    table = frame("resume_id bigint, score_to_beat double", *bars.items())
+    assert rows(matching.jobs_above(documents, table), "resume_id", "job_id") == sorted(
+        pair for pair, score in SCORES.items() if score > bars[pair[0]]
+    )
