@@ -17,7 +17,7 @@ from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.overlap import MAX_RESTS, group_entries, threshold_weight
 from jobloom.operators.rows import skew_join, top_per_group
 from jobloom.operators.scoring import job_keyword_sets, resume_keyword_sets
-from jobloom.operators.tiled_overlap import pairs_above
+from jobloom.operators.tiled_overlap import leading_pairs, pairs_above
 from jobloom.sources.scratch import materialize
 
 MATCHES_PER_RESUME = 10
@@ -67,9 +67,23 @@ def match_one(job_sets: DataFrame, resume_set: DataFrame) -> DataFrame:
 
 
 def best_jobs(
-    documents: DataFrame, limit: int = MATCHES_PER_RESUME, max_rests: int = MAX_RESTS
+    documents: DataFrame, limit: int = MATCHES_PER_RESUME, max_rests: int | None = None
 ) -> DataFrame:
     """Each résumé's best jobs by score, then by id, ranked from 1 in `match_rank`."""
+    if max_rests is None:
+        pairs = leading_pairs(documents, limit)
+    else:
+        pairs = _leading_pairs_by_groups(documents, limit, max_rests)
+    return _scored(_ranked(pairs, limit), documents)
+
+
+def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
+    pairs = pairs.groupBy("resume_id", "job_id").agg(F.max("match_score").alias("match_score"))
+    by_score = [F.desc("match_score"), "job_id"]
+    return top_per_group(pairs, ["resume_id"], by_score, limit, "match_rank")
+
+
+def _leading_pairs_by_groups(documents: DataFrame, limit: int, max_rests: int) -> DataFrame:
     entries, _ = group_entries(documents, max_rests)
     # Among jobs with the same rest, shorter lists score higher with every résumé.
     jobs = top_per_group(
@@ -84,13 +98,7 @@ def best_jobs(
     )
     # A group never overrates a pair, so the true best are among the best of some group.
     best_in_group = top_per_group(met, ["group", "rest"], by_score, limit, "place")
-    candidates = (
-        skew_join(best_in_group, resumes, ["group", "rest"])
-        .groupBy("resume_id", "job_id")
-        .agg(F.max("match_score").alias("match_score"))
-    )
-    chosen = top_per_group(candidates, ["resume_id"], by_score, limit, "match_rank")
-    return _scored(chosen, documents)
+    return skew_join(best_in_group, resumes, ["group", "rest"])
 
 
 def likely_best_jobs(

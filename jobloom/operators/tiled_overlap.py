@@ -23,9 +23,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A keyword of over one in so many jobs is added faster as a whole vector than job by job.
 _DENSE_ONE_IN = 64
+_RUN = 512
 _PAIRS = "resume_id bigint, job_id bigint, match_score double"
 
 
+def leading_pairs(documents: DataFrame, limit: int) -> DataFrame:
+    """Each résumé's best `limit` jobs of every tile, by score and then by id."""
+
+    def compare(jobs: pa.RecordBatch, resumes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        by_size = np.argsort(_sizes(jobs), kind="stable")
+        jobs = jobs.take(by_size)
+        counts = _shared_counts(jobs, resumes)
+        return _pairs(jobs, resumes, _leading(counts, _sizes(jobs), by_size, limit))
+
+    return per_tile(_tiles(documents), compare, _PAIRS)
+
+
 def pairs_above(documents: DataFrame, bars: DataFrame) -> DataFrame:
     """The pairs that share a keyword and score above their résumé's `score_to_beat` in `bars`."""
 
@@ -94,6 +107,22 @@ def _sieve(sizes: np.ndarray) -> Callable[[np.ndarray, float], tuple[np.ndarray,
     return reaching
 
 
+def _leading(
+    shared: Iterable[np.ndarray], sizes: np.ndarray, ties: np.ndarray, limit: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per résumé its best jobs and their scores. `sizes` ascend, and the lesser of `ties` wins.
+
+    Jobs are cut into runs of one size. A score that `limit` runs reach bounds the last match.
+    """
+    starts = np.union1d(np.unique(sizes, return_index=True)[1], np.arange(0, len(sizes), _RUN))
+    reaching = _sieve(sizes)
+    for counts in shared:
+        peaks = np.maximum.reduceat(counts, starts) / sizes[starts]
+        rows, scores = reaching(counts, np.sort(peaks)[-limit] if 0 < limit <= len(peaks) else 0)
+        best = np.lexsort((ties[rows], -scores))[:limit]
+        yield rows[best], scores[best]
+
+
 def _pairs(
     jobs: pa.RecordBatch,
     resumes: pa.RecordBatch,

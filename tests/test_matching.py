@@ -145,3 +145,19 @@ def test_jobs_above_a_bar_are_found_across_tiles(documents, frame, small_tiles):
     assert rows(matching.jobs_above(documents, table), "resume_id", "job_id") == sorted(
         pair for pair, score in SCORES.items() if score > bars[pair[0]]
     )
+
+
+@pytest.mark.parametrize("limit", [1, 20])
+def test_best_jobs_are_merged_across_tiles(documents, small_tiles, limit):
+    assert rows(matching.best_jobs(documents, limit), "resume_id", "match_rank", "job_id") == [
+        (resume_id, rank, job_id)
+        for resume_id in RESUMES
+        for rank, job_id in enumerate(true_best(resume_id, limit), start=1)
+    ]
+
+
+def test_overlaps_of_hundreds_of_keywords_are_counted_whole(frame):
+    words = [f"k{number}" for number in range(300)]
+    listed = [(True, 1, ["k0", "other"]), (True, 2, words), (False, 1, words[:260])]
+    documents = frame("is_job boolean, id bigint, keywords array<string>", *listed)
+    assert rows(matching.best_jobs(documents, limit=1), "job_id", "shared") == [(2, 260)]
