@@ -1,147 +1,70 @@
 """Each résumé's exactly nearest jobs among unit-length embeddings.
 
-Each job lies in the cell of its nearest landmark, and a cell's radius is the angle to its farthest
-job. A résumé first visits its own cell, which shows how close its last match is at least. Then it
-visits every other cell that by the triangle inequality could hold a job as close. The number of
-cells therefore decides only the work, never the result.
+With dozens of dimensions, bounds on distances rule out hardly any job. So every résumé meets every
+job, as matrix products within bounded `tiles`. Single precision picks out the runs of jobs that
+can hold one of its closest, and double precision ranks those.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.learning.vectors import matrix_of
 from jobloom.operators.matching import MATCHES_PER_RESUME
-from jobloom.operators.rows import skew_join, top_per_group
+from jobloom.operators.rows import top_per_group
+from jobloom.operators.tiles import TILE_SIZE, gathered, per_tile, tiled
 from jobloom.sources.scratch import materialize
 
-# There are as many cells as the root of the number of jobs. Only past 68 billion jobs does this
-# bound on the broadcast landmarks make the cells fuller instead.
-MAX_LANDMARKS = 1 << 18
-# One task compares about this many jobs with about this many résumés, however full their cell is.
-TILE_SIZE = 2048
-# More than rounding can add to an angle between single-precision vectors.
-_ANGLE_MARGIN = 2e-3
-_POINTS = "is_job boolean, id bigint, embedding array<float>"
+# The sides of one matrix product, which stays in the processor's cache, and the jobs in a run.
+_JOBS_AT_ONCE, _RESUMES_AT_ONCE, _RUN = 512, 256, 32
 
 
 def nearest_jobs(embedded: DataFrame, limit: int = MATCHES_PER_RESUME) -> DataFrame:
     """Each résumé's closest jobs by cosine `similarity` to six places, then by id."""
-    # Of jobs at the same point, only the first `limit` by id can ever be among anyone's best.
-    jobs = top_per_group(embedded.where("is_job"), ["embedding"], ["id"], limit, "copy")
-    cells = min(math.isqrt(embedded.where("is_job").count()), MAX_LANDMARKS)
-    chosen = jobs.where("copy = 1").orderBy(F.xxhash64("id"), "id").limit(cells).toArrow()
-    if not cells:
-        no_pairs = jobs.selectExpr("id AS resume_id", "id AS job_id", "0D AS similarity")
-        return _ranked(no_pairs, limit)
-    landmarks = matrix_of(chosen["embedding"], len(chosen["embedding"][0]))
-    landmarks = embedded.sparkSession.sparkContext.broadcast(landmarks)
-
-    points = jobs.drop("copy").union(embedded.where("NOT is_job"))
-    placed = materialize(_in_own_cells(points, landmarks), "cells")
-    nearby = materialize(_ranked(_compared(placed, limit), limit), "nearby")
-    radii = np.full(len(chosen), -np.inf)
-    for cell, radius in placed.where("is_job").groupBy("cell").max("angle").collect():
-        radii[cell] = radius
-
-    bars = nearby.where(F.col("match_rank") == limit).selectExpr("resume_id AS id", "similarity")
-    seekers = placed.where("NOT is_job").join(bars, "id", "left").fillna({"similarity": -1})
-    visits = materialize(_in_promising_cells(seekers, landmarks, radii), "visits")
-    visitors = seekers.select("is_job", "id", "embedding").join(visits, "id")
-    visitors = visitors.withColumn("cell", F.explode("cells")).drop("cells")
-    further = _compared(placed.where("is_job").drop("angle").unionByName(visitors), limit)
-    return _ranked(nearby.drop("match_rank").unionByName(further), limit)
 
+    def compare(jobs: pa.RecordBatch, resumes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        width = len(jobs["embedding"][0])
+        points, seekers = (matrix_of(side["embedding"], width) for side in (jobs, resumes))
+        for resume_rows, job_rows, similarity in gathered(_closest(points, seekers, limit)):
+            yield pa.record_batch(
+                {
+                    "resume_id": resumes["id"].take(resume_rows),
+                    "job_id": jobs["id"].take(job_rows),
+                    "similarity": similarity,
+                }
+            )
 
-def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
+    # Of jobs at the same point, only the first `limit` by id can ever be among anyone's best.
+    firsts = top_per_group(embedded.where("is_job"), ["embedding"], ["id"], limit, "copy")
+    both = materialize(firsts.drop("copy").union(embedded.where("NOT is_job")), "points")
+    schema = "resume_id bigint, job_id bigint, similarity double"
+    pairs = per_tile(tiled(both, TILE_SIZE), compare, schema)
     closest_first = [F.desc("similarity"), "job_id"]
     ranked = top_per_group(pairs, ["resume_id"], closest_first, limit, "match_rank")
     return ranked.select("resume_id", "match_rank", "job_id", "similarity")
 
 
-def _with_cosines(
-    batches: Iterator[pa.RecordBatch], landmarks: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Parts of the batches, small enough to come with each point's cosine to each landmark."""
-    step = max((1 << 21) // len(landmarks), 1)
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            part = batch.slice(start, step)
-            yield part, matrix_of(part["embedding"], landmarks.shape[1]).astype(float) @ landmarks.T
-
-
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(cosines.clip(-1, 1))
-
-
-def _in_own_cells(points: DataFrame, landmarks: Broadcast) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, cosines in _with_cosines(batches, landmarks.value):
-            part = part.append_column("cell", pa.array(cosines.argmax(axis=1)))
-            yield part.append_column("angle", pa.array(_angles(cosines.max(axis=1))))
-
-    return points.mapInArrow(place, f"{_POINTS}, cell bigint, angle double")
-
-
-def _in_promising_cells(seekers: DataFrame, landmarks: Broadcast, radii: np.ndarray) -> DataFrame:
-    """Per résumé's `id`, the other `cells` that may hold a job with at least its `similarity`."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, cosines in _with_cosines(batches, landmarks.value):
-            reach = _angles(part["similarity"].to_numpy() - 1e-6) + _ANGLE_MARGIN
-            promising = _angles(cosines) - radii <= reach[:, None]
-            promising[np.arange(part.num_rows), part["cell"].to_numpy()] = False
-            cells = pa.array(map(np.flatnonzero, promising), pa.list_(pa.int64()))
-            yield pa.record_batch({"id": part["id"], "cells": cells})
-
-    return seekers.mapInArrow(choose, "id bigint, cells array<bigint>")
-
-
-def _compared(placed: DataFrame, limit: int) -> DataFrame:
-    """Each résumé's closest jobs in each tile of the cells that it is placed in."""
-
-    def closest(tile):
-        tile = tile.sort_by("id")
-        is_job, ids = tile["is_job"].to_numpy(), tile["id"].to_numpy()
-        points = matrix_of(tile["embedding"], len(tile["embedding"][0])).astype(float)
-        similarity = (points[~is_job] @ points[is_job].T).round(6).clip(-1, 1)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :limit]
-        return pa.table(
-            {
-                "resume_id": ids[~is_job].repeat(best.shape[1]),
-                "job_id": ids[is_job][best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
-
-    tiles = _tiles(placed).groupBy("cell", "job_strip", "resume_strip")
-    return tiles.applyInArrow(closest, "resume_id bigint, job_id bigint, similarity double")
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Cut each cell into a grid in which each job meets each visitor in exactly one tile."""
-    is_job = F.col("is_job")
-    grids = placed.groupBy("cell").agg(
-        F.ceil(F.count_if(is_job) / TILE_SIZE).alias("job_strips"),
-        F.ceil(F.count_if(~is_job) / TILE_SIZE).alias("resume_strips"),
-    )
-    own_strips = F.when(is_job, F.col("job_strips")).otherwise(F.col("resume_strips"))
-    other_strips = F.col("job_strips") + F.col("resume_strips") - own_strips
-    own, other = F.pmod(F.xxhash64("id"), own_strips), F.col("other")
-    strips = {
-        "job_strip": F.when(is_job, own).otherwise(other),
-        "resume_strip": F.when(is_job, other).otherwise(own),
-    }
-    return (
-        skew_join(placed, grids.where("job_strips > 0 AND resume_strips > 0"), "cell")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other_strips - 1)))
-        .withColumns(strips)
-        .select("cell", *strips, "is_job", "id", "embedding")
-    )
+def _closest(
+    points: np.ndarray, seekers: np.ndarray, limit: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one seeker after the other, the rows and similarities of its closest points."""
+    padded = np.pad(points, ((0, -len(points) % _RUN), (0, 0)), "edge")
+    parts = np.split(padded, range(_JOBS_AT_ONCE, len(padded), _JOBS_AT_ONCE))
+    # More than single precision and rounding to six places can put between two equal similarities.
+    margin = 2 * points.shape[1] * np.finfo(np.float32).eps + 2e-6
+    for some in np.split(seekers, range(_RESUMES_AT_ONCE, len(seekers), _RESUMES_AT_ONCE)):
+        products = ((part @ some.T).reshape(-1, _RUN, len(some)) for part in parts)
+        peaks = np.hstack([product.max(axis=1).T for product in products])
+        for seeker, own in zip(some.astype(float), np.ascontiguousarray(peaks)):
+            floor = np.partition(own, -limit)[-limit] if 0 < limit <= len(own) else -np.inf
+            runs = np.flatnonzero(own >= floor - margin)
+            rows = (runs[:, None] * _RUN + np.arange(_RUN)).ravel()
+            rows = rows[rows < len(points)]
+            similarity = (points[rows].astype(float) @ seeker).round(6).clip(-1, 1)
+            best = np.argsort(-similarity, kind="stable")[:limit]
+            yield rows[best], similarity[best]

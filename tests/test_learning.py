@@ -218,3 +218,23 @@ def test_semantic_matches_favour_the_trade_that_a_resume_names(spark, data_dir,
     scientists = texts.resume_id[texts.text.str.contains("data scientist", na=False)]
     offered = titles[matches.job_id[matches.resume_id.isin(scientists)]]
     assert offered.str.contains("scientist").mean() > 3 * titles.str.contains("scientist").mean()
+
+
+def test_a_resume_is_sent_to_few_tasks_where_distances_rule_out_nothing(spark, frame, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    points = np.random.default_rng(2).standard_normal((6300, 48)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    embedded = frame(
+        "is_job boolean, id bigint, embedding array<float>",
+        *((number < 6000, number, point.tolist()) for number, point in enumerate(points)),
+    )
+    grouped = type(embedded.groupBy())
+    sent, apply_in_arrow = [], grouped.applyInArrow
+
+    def counted(groups, *arguments):
+        sent.append(sum(group["count"] for group in groups.count().collect()))
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(grouped, "applyInArrow", counted)
+    assert_nearest_by_brute_force(embedded, limit=10)
+    assert sum(sent) <= 6000 + 300 * cores
