@@ -30,6 +30,8 @@ _LANE_BITS = 40
 # For keyword lists, one more row per document goes through all steps, without a term but with the
 # document's id in this column. It names the list, and makes one for a document without keywords.
 _OWNER = "owner"
+# The sorts of a task's token rows take over a hundred times the size of its compressed text.
+_TEXT_BYTES_PER_TASK = 2 << 20
 
 # A term's statistics, from the lists of its occurrences (`seen`), its sentences (`held_by`) and its
 # `left` and `right` neighbours. Most terms come once, and then need no search for repeats.
@@ -162,7 +164,7 @@ def _placed(
     goes first, and may spare the other texts that shuffle, wherever both use as many partitions.
     """
     rows = documents.select(_lane(id_col), id_col, text_col).toDF("lane", "doc", "html")
-    tasks = task_count(documents)
+    tasks = task_count(documents, _TEXT_BYTES_PER_TASK)
     lanes = None if wanted is None else wanted.select(_lane(id_col)).distinct()
     if lanes is None:
         rows = rows.repartition(tasks, "lane")

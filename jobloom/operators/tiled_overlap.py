@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from jobloom.operators.tiles import TILE_SIZE, gathered, per_tile, tiled
+from jobloom.operators.tiles import TILE_SIZE, Tiles, gathered, per_tile, tiled
 
 # Task code travels with its job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,9 +58,10 @@ def pairs_above(documents: DataFrame, bars: DataFrame) -> DataFrame:
     return per_tile(_tiles(both, "score_to_beat"), compare, f"{_PAIRS}, score_to_beat double")
 
 
-def _tiles(documents: DataFrame, *more: str) -> DataFrame:
+def _tiles(documents: DataFrame, *more: str) -> Tiles:
     documents = documents.selectExpr("is_job", "bigint(id) AS id", "keywords", *more)
-    return tiled(documents.where("size(keywords) > 0"), TILE_SIZE).distinct()
+    copies, number = tiled(documents.where("size(keywords) > 0"), TILE_SIZE)
+    return Tiles(copies.distinct(), number)
 
 
 def _sizes(documents: pa.RecordBatch) -> np.ndarray:

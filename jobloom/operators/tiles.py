@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,14 @@ TILE_SIZE = 1 << 17
 _PAIRS_PER_BATCH = 1 << 16
 
 
-def tiled(documents: DataFrame, size: int) -> DataFrame:
+class Tiles(NamedTuple):
+    """Documents with their `tile`, and the number of tiles; each is a partition of its own."""
+
+    documents: DataFrame
+    number: int
+
+
+def tiled(documents: DataFrame, size: int) -> Tiles:
     """Copy documents (`is_job`, `id`) so that each job meets each résumé in exactly one `tile`."""
     is_job = F.col("is_job")
     jobs, resumes = documents.agg(F.count_if(is_job), F.count_if(~is_job)).first()
@@ -39,15 +47,20 @@ def tiled(documents: DataFrame, size: int) -> DataFrame:
     other = F.col("tile")
     tile = F.when(is_job, own * resume_strips + other).otherwise(other * resume_strips + own)
     copies = documents.withColumn("tile", F.explode(others)).withColumn("tile", tile.cast("int"))
-    return copies.repartitionById(job_strips * resume_strips, "tile")
+    number = job_strips * resume_strips
+    return Tiles(copies.repartitionById(number, "tile"), number)
 
 
 def per_tile(
-    tiles: DataFrame,
+    tiles: Tiles,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: str,
+    merged_by: str = "resume_id",
 ) -> DataFrame:
-    """What `compare` makes of the jobs and résumés, in order of id, of each tile that has both."""
+    """What `compare` makes of the jobs and résumés, in order of id, of each tile that has both.
+
+    The rows come partitioned by `merged_by`, so that merging them takes as many tasks as made them.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.concat_batches(list(batches))
@@ -56,7 +69,8 @@ def per_tile(
         if 0 < jobs < tile.num_rows:
             yield from compare(tile[:jobs], tile[jobs:])
 
-    return tiles.groupBy("tile").applyInArrow(apply, schema)
+    found = tiles.documents.groupBy("tile").applyInArrow(apply, schema)
+    return found.repartition(tiles.number, merged_by)
 
 
 def gathered(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:

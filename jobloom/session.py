@@ -51,13 +51,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, most_bytes: int | None = None) -> int:
     """Partitions for a step that costs far more than the size of its input suggests.
 
     Adaptive execution merges partitions by bytes, which would leave cores idle in such a step. So
     it gets every core, then small tasks up to the session's partitions, and beyond those as many
-    as keep a task's share bounded. There only the bytes that are really scanned count, since Spark
-    estimates a join at the product of its sides.
+    as keep a task's share to `most_bytes`. There only the bytes that are really scanned count,
+    since Spark estimates a join at the product of its sides.
     """
     spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
     estimate, sources = int(plan.stats().sizeInBytes()), plan.collectLeaves()
@@ -66,7 +66,7 @@ def task_count(rows: DataFrame) -> int:
     return max(
         spark.sparkContext.defaultParallelism,
         min(estimate // _FEWEST_BYTES_PER_TASK, shuffle_partitions(spark)),
-        min(estimate, scanned) // _MOST_BYTES_PER_TASK,
+        min(estimate, scanned) // (most_bytes or _MOST_BYTES_PER_TASK),
     )
 
 

@@ -91,3 +91,16 @@ def test_any_column_names_will_do_and_every_document_comes_back(frame):
 def test_settings_are_checked():
     with pytest.raises(ValueError):
         KeywordSettings(min_terms=3, max_terms=2)
+
+
+def test_the_text_of_one_task_stays_small_however_much_there_is(spark):
+    def tasks(count):
+        texts = spark.range(count).selectExpr("id", "string(id) AS text")
+        plan = keywords.extract_keywords(texts, "id", "text")._jdf.queryExecution().analyzed()
+        while plan.nodeName() != "RepartitionByExpression":
+            plan = plan.children().head()
+        return plan.numPartitions()
+
+    # Spark sizes a range at eight bytes a row.
+    for count in (10**8, 10**9):
+        assert tasks(count) == 8 * count // (2 << 20)

@@ -1,6 +1,7 @@
 """Matching against a brute-force version that scores every pair."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,7 +133,7 @@ def small_tiles(monkeypatch):
 
 def test_each_pair_meets_in_one_tile_of_bounded_size(documents):
     sides = {}
-    for tile, is_job, number in rows(tiles.tiled(documents, 50), "tile", "is_job", "id"):
+    for tile, is_job, number in rows(tiles.tiled(documents, 50).documents, "tile", "is_job", "id"):
         sides.setdefault(tile, ([], []))[is_job].append(number)
     met = [(resume, job) for resumes, jobs in sides.values() for resume in resumes for job in jobs]
     assert sorted(met) == [(resume, job) for resume in RESUMES for job in JOBS]
@@ -161,3 +162,12 @@ def test_overlaps_of_hundreds_of_keywords_are_counted_whole(frame):
     listed = [(True, 1, ["k0", "other"]), (True, 2, words), (False, 1, words[:260])]
     documents = frame("is_job boolean, id bigint, keywords array<string>", *listed)
     assert rows(matching.best_jobs(documents, limit=1), "job_id", "shared") == [(2, 260)]
+
+
+def test_keyword_gaps_need_no_keyword_groups(documents, small_tiles):
+    wanted = []
+    for resume_id, words in RESUMES.items():
+        lacking = Counter(word for job in true_best(resume_id, 10) for word in JOBS[job] - words)
+        gaps = sorted(lacking.items(), key=lambda gap: (-gap[1], gap[0]))[:5]
+        wanted += [(resume_id, rank, *gap) for rank, gap in enumerate(gaps, start=1)]
+    assert rows(matching.keyword_gaps(matching.best_jobs(documents))) == wanted
