@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.operators.keywords import KeywordSettings
-from jobloom.operators.overlap import MAX_RESTS, group_entries, threshold_weight
+from jobloom.operators.overlap import group_entries, threshold_weight
 from jobloom.operators.rows import skew_join, top_per_group
 from jobloom.operators.scoring import job_keyword_sets, resume_keyword_sets
-from jobloom.operators.tiled_overlap import leading_pairs, pairs_above
+from jobloom.operators.tiled_overlap import good_matches, leading_pairs, pairs_above
 from jobloom.sources.scratch import materialize
 
 MATCHES_PER_RESUME = 10
@@ -194,11 +194,22 @@ def _scored(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def best_resumes(
-    documents: DataFrame, min_score: float = GOOD_MATCH, max_rests: int = MAX_RESTS
+    documents: DataFrame, min_score: float = GOOD_MATCH, max_rests: int | None = None
 ) -> DataFrame:
     """Per job with a résumé that scores at least `min_score`: how many do, and the best of them."""
     if min_score <= 0:
         raise ValueError("min_score must be above 0")
+    if max_rests is not None:
+        return _best_resumes_by_groups(documents, min_score, max_rests)
+    per_job = good_matches(documents, min_score).groupBy("job_id")
+    return per_job.agg(
+        F.sum("good_resumes").alias("good_resumes"),
+        F.min_by("resume_id", F.struct(-F.col("match_score"), "resume_id")).alias("resume_id"),
+        F.max("match_score").alias("match_score"),
+    )
+
+
+def _best_resumes_by_groups(documents: DataFrame, min_score: float, max_rests: int) -> DataFrame:
     entries, max_depth = group_entries(documents, max_rests)
     length = F.col("keyword_count")
     rounded_down = F.floor(length * min_score).cast("int")

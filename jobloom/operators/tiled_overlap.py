@@ -58,6 +58,30 @@ def pairs_above(documents: DataFrame, bars: DataFrame) -> DataFrame:
     return per_tile(_tiles(both, "score_to_beat"), compare, f"{_PAIRS}, score_to_beat double")
 
 
+def good_matches(documents: DataFrame, min_score: float) -> DataFrame:
+    """Per tile and job, its `good_resumes` with at least `min_score` and the best of them."""
+
+    def compare(jobs: pa.RecordBatch, resumes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        reaching = _sieve(_sizes(jobs))
+        good, best = np.zeros((2, jobs.num_rows), np.int64)
+        top = np.zeros(jobs.num_rows)
+        for resume, counts in enumerate(_shared_counts(jobs, resumes)):
+            rows, scores = reaching(counts, min_score)
+            good[rows] += 1
+            better = np.flatnonzero(scores > top[rows])
+            top[rows[better]], best[rows[better]] = scores[better], resume
+        yield pa.record_batch(
+            {
+                "resume_id": resumes["id"].take(best),
+                "job_id": jobs["id"],
+                "match_score": top,
+                "good_resumes": good,
+            }
+        ).filter(good > 0)
+
+    return per_tile(_tiles(documents), compare, f"{_PAIRS}, good_resumes bigint", "job_id")
+
+
 def _tiles(documents: DataFrame, *more: str) -> Tiles:
     documents = documents.selectExpr("is_job", "bigint(id) AS id", "keywords", *more)
     copies, number = tiled(documents.where("size(keywords) > 0"), TILE_SIZE)

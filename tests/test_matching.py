@@ -171,3 +171,13 @@ def test_keyword_gaps_need_no_keyword_groups(documents, small_tiles):
         gaps = sorted(lacking.items(), key=lambda gap: (-gap[1], gap[0]))[:5]
         wanted += [(resume_id, rank, *gap) for rank, gap in enumerate(gaps, start=1)]
     assert rows(matching.keyword_gaps(matching.best_jobs(documents))) == wanted
+
+
+@pytest.mark.parametrize("min_score", [0.2, 1.0])
+def test_good_resumes_are_added_up_across_tiles(documents, small_tiles, min_score):
+    good = {}
+    for (resume_id, job_id), score in SCORES.items():
+        if score >= min_score:
+            good.setdefault(job_id, []).append((-score, resume_id))
+    wanted = [(job_id, len(own), min(own)[1], -min(own)[0]) for job_id, own in sorted(good.items())]
+    assert rows(matching.best_resumes(documents, min_score)) == wanted
