@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.overlap import group_entries, threshold_weight
-from jobloom.operators.rows import skew_join, top_per_group
+from jobloom.operators.rows import computed_once, skew_join, top_per_group
 from jobloom.operators.scoring import job_keyword_sets, resume_keyword_sets
 from jobloom.operators.tiled_overlap import good_matches, leading_pairs, pairs_above
 from jobloom.sources.scratch import materialize
@@ -123,17 +123,24 @@ def likely_best_jobs(
     chances = resumes.groupBy("keyword").agg((F.count("*") / max(total - job_count, 1)).alias("p"))
     held = sets.select("set_id", F.size("keywords"), F.explode("keywords"))
     held = held.toDF("set_id", "size", "keyword").join(chances, "keyword", "left").fillna({"p": 0})
+    # Keywords that no résumé has add nothing. A plain filter would turn the join into an inner
+    # one, whose exploded side Spark underrates and might broadcast.
+    held = computed_once(held, asked=F.col("p") > 0).where("asked").drop("asked")
     others = F.sum("p").over(Window.partitionBy("set_id")) - F.col("p")
     held = held.withColumn("expected", F.floor((1 + others) / F.col("size") * 1e6 + 0.5))
 
     depth = max(limit, math.ceil(effort * limit * job_count**0.25))
     by_promise = [F.desc("expected"), "set_id"]
-    leading = top_per_group(held.where("p > 0"), ["keyword"], by_promise, depth, "place")
+    leading = top_per_group(held, ["keyword"], by_promise, depth, "place")
     leading = materialize(leading.select("keyword", "set_id"), "leading-sets")
-    pairs = skew_join(resumes, leading, "keyword").select("resume_id", "set_id").distinct()
-    pairs = skew_join(pairs, sets.select("set_id", F.explode("job_ids").alias("job_id")), "set_id")
+    leads = leading.groupBy("set_id").agg(F.collect_list("keyword").alias("leads"))
+    offers = sets.join(leads, "set_id").select(
+        F.lit(True).alias("is_job"), F.explode("job_ids").alias("id"), "keywords", "leads"
+    )
+    both = offers.unionByName(documents.where("NOT is_job"), allowMissingColumns=True)
+    pairs = leading_pairs(materialize(both, "offers"), limit, through="leads")
     by_score = [F.desc("match_score"), "job_id"]
-    scored = _scored(pairs.drop("set_id"), documents)
+    scored = _scored(_ranked(pairs, limit).select("resume_id", "job_id"), documents)
     found = top_per_group(scored, ["resume_id"], by_score, limit, "match_rank")
     found = materialize(found, "first-matches")
 

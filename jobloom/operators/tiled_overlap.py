@@ -27,16 +27,24 @@ _RUN = 512
 _PAIRS = "resume_id bigint, job_id bigint, match_score double"
 
 
-def leading_pairs(documents: DataFrame, limit: int) -> DataFrame:
-    """Each résumé's best `limit` jobs of every tile, by score and then by id."""
+def leading_pairs(documents: DataFrame, limit: int, through: str | None = None) -> DataFrame:
+    """Each résumé's best `limit` jobs of every tile, by score and then by id.
+
+    `through` names a second list column of the jobs. A job is then offered only to résumés that
+    have one of those keywords.
+    """
 
     def compare(jobs: pa.RecordBatch, resumes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         by_size = np.argsort(_sizes(jobs), kind="stable")
         jobs = jobs.take(by_size)
         counts = _shared_counts(jobs, resumes)
+        if through:
+            offered = _shared_counts(pa.record_batch({"keywords": jobs[through]}), resumes)
+            counts = (shared * (ways > 0) for shared, ways in zip(counts, offered))
         return _pairs(jobs, resumes, _leading(counts, _sizes(jobs), by_size, limit))
 
-    return per_tile(_tiles(documents), compare, _PAIRS)
+    tiles = _tiles(documents, through) if through else _tiles(documents)
+    return per_tile(tiles, compare, _PAIRS)
 
 
 def pairs_above(documents: DataFrame, bars: DataFrame) -> DataFrame:

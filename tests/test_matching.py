@@ -181,3 +181,18 @@ def test_good_resumes_are_added_up_across_tiles(documents, small_tiles, min_scor
             good.setdefault(job_id, []).append((-score, resume_id))
     wanted = [(job_id, len(own), min(own)[1], -min(own)[0]) for job_id, own in sorted(good.items())]
     assert rows(matching.best_resumes(documents, min_score)) == wanted
+
+
+def test_likely_best_jobs_fetch_keyword_lists_only_for_chosen_pairs(documents, monkeypatch):
+    fetched, scored = [], matching._scored
+
+    def counted(pairs, documents):
+        fetched.append(pairs.count())
+        return scored(pairs, documents)
+
+    monkeypatch.setattr(matching, "_scored", counted)
+    matches = matching.likely_best_jobs(documents, limit=3, effort=2)
+    assert rows(matches, "resume_id", "match_score") == sorted(
+        (resume, SCORES[resume, job]) for resume in RESUMES for job in true_best(resume, 3)
+    )
+    assert max(fetched) <= 3 * len(RESUMES)
