@@ -94,13 +94,14 @@ def find_families(
     Returns every description's `cluster`; null for one that has only very rare terms, or none.
     """
     space = term_vectors(descriptions, [PATH], "description", settings.min_documents)
-    if count := space.documents.count():
-        assigned = _assign(space, _tightest_fit(space, count, settings))
-    else:
-        assigned = DESCRIPTION_CLUSTERS.empty(store.spark)
-    with store.transaction() as transaction:
-        clusters = transaction.replace(DESCRIPTION_CLUSTERS, assigned)
-        transaction.replace(JOB_FAMILIES, _describe(clusters, space))
+    with space.held_in_blocks() as held:
+        if count := space.documents.count():
+            assigned = _assign(held, _tightest_fit(held, count, settings))
+        else:
+            assigned = DESCRIPTION_CLUSTERS.empty(store.spark)
+        with store.transaction() as transaction:
+            clusters = transaction.replace(DESCRIPTION_CLUSTERS, assigned)
+            transaction.replace(JOB_FAMILIES, _describe(clusters, space))
     return descriptions.select(PATH).join(clusters, PATH, "left")
 
 

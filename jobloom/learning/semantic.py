@@ -65,8 +65,11 @@ def embed(
     )
     space = term_vectors(documents, ["is_job", "id"], "text", settings.min_documents)
     width = min(settings.topics, max(-(-space.vocabulary.count() // 4), 1))
-    basis, rotation = _learn_basis(space, width, settings)
+    with space.held_in_blocks() as held:
+        return _embedded(held, width, *_learn_basis(held, width, settings))
 
+
+def _embedded(space: TermVectors, width: int, basis: DataFrame, rotation: np.ndarray) -> DataFrame:
     def embeddings(block: Block, products: np.ndarray) -> pa.Table:
         points = products @ rotation
         points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)

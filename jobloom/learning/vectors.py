@@ -7,12 +7,14 @@ such as cluster centres or topic directions, is a *factor table*: a `term_id` an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from jobloom.functions.text import clean_html, is_stop_word, lower_words
 from jobloom.operators.rows import looked_up_lists, skew_join, with_new_ids
 from jobloom.sources.scratch import materialize
 
-# Words in an average block, which one task holds in memory.
-WORDS_PER_BLOCK = 250_000
+# Words in an average block, which one task holds in memory. Blocks grow once every core has one,
+# since each is sent the factors of all common terms again.
+WORDS_PER_BLOCK, MAX_WORDS_PER_BLOCK = 250_000, 2_000_000
 
 
 def matrix_of(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -70,11 +73,27 @@ class TermVectors:
         documents: the key columns, `block`, `term_ids` and their `values`.
         block_terms: each `block` with each `term_id` that it holds.
         vocabulary: `term`, `term_id`, its `documents` and its `weight`.
+        blocks: the number of blocks.
+        held: a copy of the documents that is partitioned by block, for products to read.
     """
 
     documents: DataFrame
     block_terms: DataFrame
     vocabulary: DataFrame
+    blocks: int
+    held: DataFrame | None = None
+
+    @contextmanager
+    def held_in_blocks(self) -> Iterator[TermVectors]:
+        """The same vectors kept on the executors' disks, so that a product moves only factors."""
+        held = self.documents.repartitionById(self.blocks, "block").sortWithinPartitions("block")
+        held.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Spark relies on the partitioning of a cache only once it is filled.
+            held.count()
+            yield replace(self, held=held)
+        finally:
+            held.unpersist()
 
     def map_products(
         self,
@@ -84,13 +103,15 @@ class TermVectors:
         schema: str,
     ) -> DataFrame:
         """The rows that a function makes of each block and its product with a factor table."""
-        sent = skew_join(self.block_terms, factors, "term_id").groupBy("block")
+        sent = skew_join(self.block_terms, factors, "term_id")
+        sent = sent.repartitionById(self.blocks, "block").groupBy("block")
 
         def apply(documents, rows):
             block = Block(documents)
             return function(block, block.times(rows, width))
 
-        return self.documents.groupBy("block").cogroup(sent).applyInArrow(apply, schema)
+        documents = self.documents if self.held is None else self.held
+        return documents.groupBy("block").cogroup(sent).applyInArrow(apply, schema)
 
     def sum_products(
         self,
@@ -130,9 +151,11 @@ def term_vectors(
 
     length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda sum_, w: sum_ + w * w))
     values = F.zip_with("entries.weight", F.array_repeat(length, F.size("entries")), F.try_divide)
-    block = F.pmod(F.xxhash64(*key), F.lit((size or 0) // WORDS_PER_BLOCK + 1))
+    size, cores = size or 0, documents.sparkSession.sparkContext.defaultParallelism
+    blocks = min(size // WORDS_PER_BLOCK + 1, (size // (MAX_WORDS_PER_BLOCK * cores) + 1) * cores)
+    block = F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int")
     rows = looked_up_lists(bags, key, "words", vocabulary, F.struct("term_id", "weight"))
     rows = rows.where(F.size("entries") > 0).select(*key, block, "entries.term_id", values)
     rows = materialize(rows.toDF(*key, "block", "term_ids", "values"), "vectors")
     block_terms = rows.select("block", F.explode("term_ids").alias("term_id")).distinct()
-    return TermVectors(rows, materialize(block_terms, "block-terms"), vocabulary)
+    return TermVectors(rows, materialize(block_terms, "block-terms"), vocabulary, blocks)

@@ -238,3 +238,18 @@ def test_a_resume_is_sent_to_few_tasks_where_distances_rule_out_nothing(spark, f
     monkeypatch.setattr(grouped, "applyInArrow", counted)
     assert_nearest_by_brute_force(embedded, limit=10)
     assert sum(sent) <= 6000 + 300 * cores
+
+
+def test_a_pass_over_held_vectors_does_not_shuffle_the_documents(frame, monkeypatch):
+    monkeypatch.setattr(vectors, "WORDS_PER_BLOCK", 20)
+    texts = frame("id int, text string", *((n, f"term{n % 5} word{n % 7}") for n in range(35)))
+    space = vectors.term_vectors(texts, ["id"], "text", 1)
+    ones = space.vocabulary.selectExpr("term_id", "array(1D) AS factors")
+    with space.held_in_blocks() as held:
+        ids = held.map_products(ones, 1, lambda block, _: block.documents.select(["id"]), "id int")
+        step = ids._jdf.queryExecution().executedPlan().initialPlan()
+        while not step.children().isEmpty():
+            assert step.nodeName() != "Exchange"
+            step = step.children().head()
+        assert rows(ids, "id") == list(range(35))
+    assert not held.held.storageLevel.useDisk
