@@ -53,12 +53,17 @@ class Findings:
     boards: DataFrame
 
 
+def _never_broadcast(companies: DataFrame) -> DataFrame:
+    """A run joins the companies several times, and each broadcast would collect them anew."""
+    return companies.hint("merge")
+
+
 def find_boards(
     search_pages: DataFrame, companies: DataFrame, max_companies: int = MAX_COMPANIES_PER_SEARCH
 ) -> Findings:
     """Read the pages once. An unreadable page or result simply yields no sighting."""
     pages = materialize(search.linked_pages(search_pages), "linked-pages")
-    kept = search.page_budget(pages, companies, max_companies).where("kept")
+    kept = search.page_budget(pages, _never_broadcast(companies), max_companies).where("kept")
     return Findings(pages, materialize(search.boards_per_role(search.sightings(kept)), "boards"))
 
 
@@ -66,7 +71,7 @@ def save_companies(transaction: Transaction, findings: Findings) -> DataFrame:
     """Upsert the boards, and return all companies with the outcome added, updated or kept."""
     last_id = highest_id(transaction, COMPANIES)
     boards = findings.boards.groupBy(*COMPANY_KEY).agg(F.max("seen_at").alias("seen_at"))
-    upserts = company_upserts(boards, transaction.read(COMPANIES), last_id)
+    upserts = company_upserts(boards, _never_broadcast(transaction.read(COMPANIES)), last_id)
     outcome = F.when(F.col("id") > last_id, "added").otherwise("updated").alias("outcome")
     outcomes = transaction.upsert(COMPANIES, upserts).select("id", outcome)
     companies = transaction.read(COMPANIES)
@@ -78,7 +83,7 @@ def save_report(
     transaction: Transaction, findings: Findings, companies_before: DataFrame, run_time: datetime
 ) -> DataFrame:
     """Write and return the run's report, and leave a notice if any company is new."""
-    tally = search.search_tally(findings.pages, findings.boards, companies_before)
+    tally = search.search_tally(findings.pages, findings.boards, _never_broadcast(companies_before))
     counts = ["companies_added", "companies_updated"]
     lines = tally.withColumns(
         {"is_total": F.lit(False), "line": F.format_string(REPORT_LINE, *search.SEARCHED, *counts)}

@@ -154,3 +154,20 @@ def test_coverage_shows_searches_that_are_missing_or_unplanned(frame):
         ("search_Lever_chef", False, 1, 1, 0),
         ("search_Lever_data_engineer", True, 1, 2, 2),
     ]
+
+
+def test_a_run_does_not_broadcast_the_companies(store, fill, frame, monkeypatch):
+    fill(COMPANIES, company(1, "known", "Lever"))
+    pages = frame(SEARCH_PAGES, search_page(1, 1, "known", "new"))
+    plans, join = [], type(pages).join
+
+    def recorded(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        if isinstance(on, list) and set(on) == {"name", "platform"}:
+            plans.append(joined._jdf.queryExecution().sparkPlan().toString())
+        return joined
+
+    monkeypatch.setattr(type(pages), "join", recorded)
+    companies = discovery.run_discovery(store, pages, day(9)).companies
+    assert rows(companies, "name", "outcome") == [("known", "updated"), ("new", "added")]
+    assert plans and not any("Broadcast" in plan for plan in plans)
