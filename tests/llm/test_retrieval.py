@@ -1,7 +1,10 @@
 """What a search of the index costs."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from jobloom.llm import retrieval
 
@@ -35,3 +38,50 @@ def test_only_scores_that_can_enter_a_list_are_ranked_and_ties_are_among_them():
     hits = scores.view(np.uint32).astype(np.uint64) << np.uint64(32) | rows
     tied_with_a_later_row = hits[:, 97:98] - np.uint64(500)
     assert retrieval._rivals(tied_with_a_later_row, scores, rows).tolist() == hits[:, 97:].tolist()
+
+
+def drawn_index(spark, lengths):
+    """Made-up documents of a few common and many rare terms: one partition, and their entries."""
+    generator = np.random.default_rng(1)
+    terms = [np.unique((100_000 ** generator.random(n)).astype(np.uint32)) for n in lengths]
+    weights = [(generator.integers(1, 40, len(own)) / 4).astype(np.float16) for own in terms]
+    columns = {
+        "doc_id": range(len(terms)),
+        "terms": [own.tobytes() for own in terms],
+        "weights": [own.tobytes() for own in weights],
+    }
+    return spark.createDataFrame(pa.table(columns)).repartition(1), terms, weights
+
+
+def test_a_task_searches_a_full_block_and_shard_in_little_memory(spark, monkeypatch):
+    index, *_ = drawn_index(spark, [400] * 4096)
+    peak, map_in_arrow = spark.sparkContext.accumulator(0), type(index).mapInArrow
+
+    def traced(rows, search, schema):
+        def measured(batches):
+            tracemalloc.start()
+            yield from search(batches)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, measured, schema)
+
+    monkeypatch.setattr(type(index), "mapInArrow", traced)
+    doc_ids, eligible = spark.sparkContext.broadcast(np.arange(4096)), np.ones(4096, bool)
+    retrieval.best_neighbours(index, doc_ids, np.arange(4096), eligible, 128, 4096, 8 << 20)
+    assert 0 < peak.value < 75e6
+
+
+@pytest.mark.parametrize("seeds", [1, 2, 238, 239, 256, 600])
+def test_hits_and_their_ties_are_those_of_comparing_every_pair(spark, seeds):
+    index, terms, weights = drawn_index(spark, [0, 40, 1, 3000, 300, 5] * 100)
+    eligible, doc_ids = np.arange(600) % 7 > 0, spark.sparkContext.broadcast(np.arange(600))
+    found = retrieval.best_neighbours(index, doc_ids, np.arange(seeds), eligible, 9, 300, 8 << 20)
+    vocabulary = np.unique(np.concatenate(terms))
+    table = np.zeros((600, len(vocabulary)), np.float32)
+    for row, own in enumerate(terms):
+        table[row, np.searchsorted(vocabulary, own)] = weights[row]
+    scores = np.where(eligible, np.sign(table[:seeds]) @ table.T, -1)
+    best = np.argsort(-scores, kind="stable")[:, :9]
+    assert found[0].tolist() == best.tolist()
+    assert found[1].tolist() == np.take_along_axis(scores, best, 1).tolist()
