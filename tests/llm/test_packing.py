@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from jobloom.llm import queries
 from jobloom.llm.packing import PackingSettings, assemble_sequences, pack_documents
+from jobloom.llm.retrieval import best_neighbours
 from jobloom.llm.tokens import TextEncoder
 from tests.llm.samples import ODD_TEXTS, prose
 from tests.samples import rows
@@ -122,6 +123,20 @@ def test_whole_seeds_find_their_best_neighbours_in_all_shards(corpus, blocks):
     assert sorted(assert_round_trip(pieces, dict(enumerate(texts)), 1024))[1] == 1024
 
 
+def test_used_documents_leave_the_index_and_no_piece_changes(corpus, monkeypatch):
+    documents, read = corpus(*(prose(seed, 40) for seed in range(96))).coalesce(2), []
+    from_the_whole_index = rows(packed(documents, window=512, block_seeds=6))
+
+    def counted(index, doc_ids, seeds, eligible, *more):
+        read.append((index.count(), eligible.sum()))
+        return best_neighbours(index, doc_ids, seeds, eligible, *more)
+
+    monkeypatch.setattr("jobloom.llm.packing.best_neighbours", counted)
+    pieces = packed(documents, window=512, block_seeds=6, shard_documents=8)
+    assert rows(pieces) == from_the_whole_index
+    assert len(read) > 2 and all(entries <= max(2.5 * unused, 8) for entries, unused in read)
+
+
 def test_sequences_hold_their_pieces_in_order_and_then_padding(corpus):
     (sequence,) = assemble_sequences(packed(corpus("a", None), window=5), 5, padding_id=9).collect()
     (a,) = Tokenizer.from_file(queries.tokenizer_file()).encode("a").ids
