@@ -4,12 +4,15 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import product
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from jobloom.llm import queries
 from jobloom.llm.packing import PackingSettings, assemble_sequences, pack_documents
@@ -79,6 +82,47 @@ def test_ids_are_those_of_the_tokenizer_for_any_text(name):
         ]
 
 
+def assert_same_ids(encoder, tokenizer, texts):
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+    ]
+
+
+def test_words_of_small_letters_get_their_ids_without_the_steps_that_leave_them_alone():
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    encoder = TextEncoder(tokenizer.to_str(), np.uint16)
+    encoder._tokenizer = with_all_steps = Mock(wraps=encoder._tokenizer)
+    assert_same_ids(encoder, tokenizer, ["Some unheardofwords", "größe señor", "ÿz" * 500])
+    with_all_steps.encode_batch_fast.assert_not_called()
+    latin = [chr(code) for code in range(33, 256)]
+    assert_same_ids(encoder, tokenizer, [f"{a}{b} x{a}{b}" for a, b in product(latin, "aßéÿ'7")])
+
+
+@pytest.mark.parametrize("change", ["normalizer", "added token", "normalized added token"])
+def test_a_tokenizer_that_changes_such_words_keeps_all_its_steps(change):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    if change == "normalizer":
+        steps = [normalizers.Lowercase(), normalizers.Replace("olou", "olo")]
+        tokenizer.normalizer = normalizers.Sequence(steps)
+    elif change == "added token":
+        tokenizer.add_tokens([AddedToken("olou", normalized=False)])
+    else:
+        tokenizer.add_tokens([AddedToken("OLOU", normalized=True)])
+    assert_same_ids(TextEncoder(tokenizer.to_str(), np.uint32), tokenizer, ["a colour", "", "so"])
+
+
+def test_texts_are_read_once_for_their_ids_and_once_for_their_terms(spark, corpus):
+    documents, read = corpus("a b", "b c", "c a"), spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    assert len(rows(packed(documents.withColumn("text", F.udf(counted)("text"))))) == 3
+    assert read.value == 2 * 3
+
+
 def test_each_seed_takes_its_best_unused_neighbours_by_bm25(corpus):
     texts = [prose(seed, 10 + seed % 20) for seed in range(200)]
     bm25 = plain_bm25(texts)
