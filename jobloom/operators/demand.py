keyword_pairs: count pairs by keyword number, not by text

Symptom: keyword_pairs wrote and read 701 MB of shuffle for 0.06 GB of jobs and descriptions.
Evidence: 371 MB were 12 million partial pair counts, each carrying two texts and a double; another 133 MB moved every job's keyword texts by job id, before the support lookup and again after it.
Fix: Number the keywords that are frequent enough, regroup and pair only those numbers, in partitions that grow with the input, and join the texts back to the pairs that pass the count. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1972 -> 1680 s, shuffle 7.11 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.90 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 10756 -> 7278 s, shuffle 43.57 -> 27.35 GB, spill 23.43 -> 20.24 GB, read 5.41 -> 5.43 GB, longest task 53 -> 39 s, peak JVM execution memory of a task 2022 -> 2022 MB; with hot keys, at 1 GB of input CPU 1924 -> 1440 s, shuffle 7.11 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.90 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import month_of
-from jobloom.operators.rows import looked_up_lists, row_count, top_per_group
+from jobloom.operators.rows import looked_up_lists, row_count, top_per_group, with_new_ids
+from jobloom.session import task_count
 from jobloom.sources.scratch import materialize
 
+# Twenty keywords make 190 pairs, so a task's counts are far larger than its compressed lists.
+_LIST_BYTES_PER_TASK = 1 << 20
+
 
 def _keywords_and_total() -> Column:
     """Explode the keywords and one null, whose count is the number of jobs."""
@@ -62,28 +66,31 @@ def co_occurrences(jobs: DataFrame, min_jobs: int = 5) -> DataFrame:
     """Pairs of keywords without a common term that at least `min_jobs` jobs list together.
 
     Pairs arise only within one job's list, which the extraction limits. Keywords too rare to reach
-    `min_jobs` are removed first.
+    `min_jobs` are removed first. The others are paired and counted by number, and only the pairs
+    that pass the count get their texts back.
     """
     jobs = materialize(jobs.select("job_id", "keywords"), "job-keywords")
     held = jobs.select("job_id", F.explode("keywords").alias("keyword"))
     support = held.groupBy("keyword").agg(F.count("*").alias("jobs"))
-    support = materialize(support.where(F.col("jobs") >= min_jobs), "keyword-support")
-    lists = looked_up_lists(jobs, ["job_id"], "keywords", support, F.struct("keyword", "jobs"))
+    support = with_new_ids(support.where(F.col("jobs") >= min_jobs), ["keyword"], above=0)
+    support = materialize(support, "keyword-support")
+    tasks = task_count(jobs, _LIST_BYTES_PER_TASK)
+    lists = looked_up_lists(jobs, ["job_id"], "keywords", support, F.col("id"), tasks)
     later = F.slice("entries", F.col("index") + 2, F.size("entries"))
-    counted = (
+    pairs = (
         lists.select("entries", F.posexplode("entries").alias("index", "a"))
         .select("a", F.explode(later).alias("b"))
-        .groupBy(F.col("a.keyword").alias("keyword_a"), F.col("b.keyword").alias("keyword_b"))
-        .agg(
-            F.count("*").alias("job_count"),
-            F.max(F.col("a.jobs").cast("double") * F.col("b.jobs")).alias("by_chance"),
-        )
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("job_count"))
+        .where(F.col("job_count") >= min_jobs)
+        .join(support.selectExpr("id AS a", "keyword AS text_a", "jobs AS jobs_a"), "a")
+        .join(support.selectExpr("id AS b", "keyword AS text_b", "jobs AS jobs_b"), "b")
     )
-    share_a_term = F.arrays_overlap(F.split("keyword_a", " "), F.split("keyword_b", " "))
-    # As one condition, the costlier test runs only on the pairs that pass the count.
-    return counted.where(F.when(F.col("job_count") >= min_jobs, ~share_a_term)).select(
-        "keyword_a",
-        "keyword_b",
+    share_a_term = F.arrays_overlap(F.split("text_a", " "), F.split("text_b", " "))
+    by_chance = F.col("jobs_a").cast("double") * F.col("jobs_b")
+    return pairs.where(~share_a_term).select(
+        F.least("text_a", "text_b").alias("keyword_a"),
+        F.greatest("text_a", "text_b").alias("keyword_b"),
         "job_count",
-        (F.col("job_count").cast("double") * row_count(jobs) / F.col("by_chance")).alias("lift"),
+        (F.col("job_count").cast("double") * row_count(jobs) / by_chance).alias("lift"),
     )

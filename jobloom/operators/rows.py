@@ -42,22 +42,30 @@ def skew_join(
 
 
 def looked_up_lists(
-    rows: DataFrame, key: Sequence[str], items: str, vocabulary: DataFrame, entry: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    items: str,
+    vocabulary: DataFrame,
+    entry: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per key, the sorted `entries` for those of its `items` that the vocabulary has.
 
     The vocabulary's first column is the item, and `entry` is made of its columns. Spark estimates
     exploded rows at the size of their lists and might broadcast them; on the left of an outer join
     it can't.
+
+    The lists are spread by key first, which is the only shuffle if the vocabulary is broadcast.
+    With `tasks`, the entries are spread instead, over that many partitions. That moves less where
+    they are smaller than the items or the vocabulary grows with the rows.
     """
     item = vocabulary.columns[0]
-    return (
-        rows.repartition(task_count(rows), *key)
-        .select(*key, F.explode(items).alias(item))
-        .join(vocabulary.withColumn("_entry", entry), item, "left")
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("_entry")).alias("entries"))
-    )
+    lists = rows if tasks else rows.repartition(task_count(rows), *key)
+    held = lists.select(*key, F.explode(items).alias(item))
+    found = held.join(vocabulary.withColumn("_entry", entry), item, "left")
+    if tasks:
+        found = found.repartition(tasks, *key)
+    return found.groupBy(*key).agg(F.sort_array(F.collect_list("_entry")).alias("entries"))
 
 
 def top_per_group(

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from jobloom.operators import demand
 from jobloom.queries import discovery, keywords, postings, store
 from jobloom.session import shuffle_partitions, task_count
 
@@ -55,6 +56,13 @@ def test_keyword_lists_shuffle_their_text_once_when_nothing_is_broadcast(spark,
     assert "ShuffledHashJoin" not in plan and "REPARTITION_BY_NUM" not in plan
 
 
+def test_keyword_pairs_are_counted_by_number_and_no_list_is_shuffled(frame):
+    jobs = frame("job_id bigint, keywords array<string>", (1, ["sql", "spark"]))
+    plan = plan_of(demand.co_occurrences(jobs, min_jobs=1))
+    assert re.search(r"keys=\[\w+#\d+L, \w+#\d+L\], functions=\[partial_count\(1\)\]", plan)
+    assert plan.rindex("hashpartitioning(job_id") < plan.index("explode(keywords")
+
+
 def test_tasks_grow_with_the_scanned_bytes_but_not_with_guesses(spark, data_dir, monkeypatch):
     path = f"{data_dir}/job_descriptions.parquet"
     monkeypatch.setattr("jobloom.session._MOST_BYTES_PER_TASK", os.path.getsize(path) // 1000)

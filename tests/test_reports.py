@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -115,6 +116,23 @@ def test_keywords_with_a_common_term_are_no_pair(frame):
     ]
 
 
+def test_pairs_are_in_code_point_order_whatever_the_order_of_the_lists(frame):
+    words = ["sql", "Zig", "équipe", "検索", "ａ", "🚀", "ada", ""]
+    jobs = frame("job_id bigint, keywords array<string>", (1, words), (2, words[::-1]))
+    assert rows(demand.co_occurrences(jobs, min_jobs=2)) == [
+        (*pair, 2, 1.0) for pair in combinations(sorted(words), 2)
+    ]
+
+
+def test_pairs_skip_null_keywords_and_pool_the_lists_of_a_repeated_or_null_id(frame):
+    schema, both = "job_id bigint, keywords array<string>", ["sql", None, "ada"]
+    listed = [(1, both), (1, both), (None, ["sql"]), (None, ["ada"]), (2, None), (3, [])]
+    assert rows(demand.co_occurrences(frame(schema, *listed), min_jobs=2)) == [
+        ("ada", "sql", 5, 5 * 6 / (3 * 3))
+    ]
+    assert demand.co_occurrences(frame(schema)).isEmpty()
+
+
 def test_a_job_without_a_known_company_keeps_its_row(frame):
     jobs = frame(JOBS, job(1, company_id=1), job(2, company_id=404), job(3))
     named = applications.jobs_with_company(jobs, frame(COMPANIES, company(1), company(2, "idle")))
