@@ -41,6 +41,14 @@ def skew_join(
     return detached(detached(left).join(detached(right), on, how))
 
 
+def stacked(first: DataFrame, second: DataFrame) -> DataFrame:
+    """A union by name that can be written, partitioned by a constant, without a sort.
+
+    Spark adds later columns to each side of a plain union, and then no longer sees the constant.
+    """
+    return first.unionByName(second).coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+
+
 def looked_up_lists(
     rows: DataFrame,
     key: Sequence[str],

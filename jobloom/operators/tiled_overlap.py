@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from jobloom.operators.tiles import TILE_SIZE, Tiles, gathered, per_tile, tiled
+from jobloom.sources.scratch import materialize
 
 # Task code travels with its job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,6 +63,8 @@ def pairs_above(documents: DataFrame, bars: DataFrame) -> DataFrame:
 
     bars = bars.selectExpr("resume_id AS id", "double(score_to_beat) AS score_to_beat")
     seekers = documents.where("NOT is_job").join(bars.where("score_to_beat < 1"), "id")
+    # Tiling reads its input twice, to count it and to deal it out.
+    seekers = materialize(seekers, "seekers")
     both = documents.where("is_job").unionByName(seekers, allowMissingColumns=True)
     return per_tile(_tiles(both, "score_to_beat"), compare, f"{_PAIRS}, score_to_beat double")
 

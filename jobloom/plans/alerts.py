@@ -11,10 +11,9 @@ from jobloom.functions.times import time_literal
 from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.matching import MATCHES_PER_RESUME, best_jobs, both_sides, jobs_above
 from jobloom.operators.rows import skew_join, top_per_group
-from jobloom.plans.administration import highest_id
 from jobloom.plans.analysis import DESCRIPTION_KEYWORDS, saved_keyword_sets, with_saved_keywords
 from jobloom.plans.collection import Collector, collect
-from jobloom.schemas import DESCRIPTIONS, JOBS, Table
+from jobloom.schemas import DESCRIPTIONS, Table
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store, Transaction
 
@@ -73,16 +72,19 @@ def run_alerts(
             "resume_id", "coalesce(match_score, 0D) AS score_to_beat"
         )
 
-        inserted = collect(transaction, payloads, collector).jobs.withColumnRenamed("id", "job_id")
-        texts = inserted.select("job_id", "description")
-        new_sets = with_saved_keywords(transaction, DESCRIPTION_KEYWORDS, inserted, texts, settings)
-        new_sets = new_sets.withColumn("keywords", F.col("keywords.keyword"))
+        collected = collect(transaction, payloads, collector)
+        inserted = collected.jobs.withColumnRenamed("id", "job_id")
+        ids, texts = inserted.select("job_id"), inserted.select("job_id", "description")
+        new_sets = with_saved_keywords(
+            transaction, DESCRIPTION_KEYWORDS, ids, texts, settings, with_scores=False
+        )
         better = jobs_above(both_sides(new_sets, resume_sets), bars)
         better = better.withColumn("run_time", time_literal(run_time))
         alerts = transaction.append(JOB_ALERTS, skew_join(better, inserted, "job_id"))
 
         # New jobs lose ties by their higher ids, so the alerts are all that can enter a list.
-        _save_matches(transaction, _best(matches, alerts, limit), resume_sets, limit)
+        _save_matches(transaction, _best(matches, alerts, limit), resume_sets)
+        transaction.record(_MATCHED, {"limit": limit, "last_job": collected.last_id})
     return alerts
 
 
@@ -115,10 +117,7 @@ def _current_matches(
     return _best(pairs.join(settled, "resume_id", "left_semi"), found, limit)
 
 
-def _save_matches(
-    transaction: Transaction, matches: DataFrame, resume_sets: DataFrame, limit: int
-) -> None:
+def _save_matches(transaction: Transaction, matches: DataFrame, resume_sets: DataFrame) -> None:
     ranked = F.sort_array(F.collect_list(F.struct("match_rank", "job_id", "match_score")))
     lists = matches.groupBy("resume_id").agg(ranked.alias("matches"))
     transaction.replace(RESUME_MATCHES, resume_sets.join(lists, "resume_id", "left"))
-    transaction.record(_MATCHED, {"limit": limit, "last_job": highest_id(transaction, JOBS)})

@@ -13,7 +13,7 @@ from jobloom.functions.text import digest
 from jobloom.functions.times import run_stamp
 from jobloom.operators.keywords import KeywordSettings, extract_keywords
 from jobloom.operators.matching import MATCHES_PER_RESUME, best_jobs, both_sides
-from jobloom.operators.rows import first_per_group, skew_join
+from jobloom.operators.rows import first_per_group, skew_join, stacked
 from jobloom.operators.scoring import (
     KEYWORDS_FOR_FULL_SCORE,
     PATH,
@@ -61,21 +61,31 @@ def with_saved_keywords(
     rows: DataFrame,
     texts: DataFrame,
     settings: KeywordSettings = KeywordSettings(),
+    with_scores: bool = True,
 ) -> DataFrame:
     """The rows that name one of the `texts` (an id and a text), with its `digest` and `keywords`.
 
     Only texts that have none in the table `saved` are analysed, equal ones once, and added to it.
+    The rows and that table are read once, so give the rows only the columns that are needed.
+    Unless `with_scores`, the returned lists hold just the texts of the keywords.
     """
     id_col, text_col = texts.columns
     content = digest(F.concat_ws("\n", F.lit(repr(settings)), text_col)).alias("digest")
-    digests = texts.select(id_col, content).join(rows.select(id_col).distinct(), id_col)
-    digests = materialize(digests, "digests")
+    keywords = F.col("keywords" if with_scores else "keywords.keyword").alias("keywords")
+
+    def lists(table: DataFrame) -> DataFrame:
+        # Keyword lists compress so well that their size on disk would tempt Spark into a broadcast.
+        return table.select("digest", keywords, F.lit(True).alias("is_saved")).hint("merge")
+
     transaction.create(saved)
-    unsaved = digests.groupBy("digest").agg(F.min(id_col).alias(id_col))
-    unsaved = unsaved.join(transaction.read(saved), "digest", "left_anti")
-    transaction.append(saved, extract_keywords(texts, id_col, text_col, settings, wanted=unsaved))
-    # Keyword lists compress so well that their size on disk would tempt Spark into a broadcast.
-    return skew_join(rows.join(digests, id_col), transaction.read(saved).hint("merge"), "digest")
+    named = rows.join(texts.select(id_col, content), id_col)
+    looked_up = skew_join(named, lists(transaction.read(saved)), "digest", "left")
+    looked_up = materialize(looked_up.fillna({"is_saved": False}), "digests")
+    lacking = looked_up.where("NOT is_saved").drop("keywords", "is_saved")
+    unsaved = lacking.groupBy("digest").agg(F.min(id_col).alias(id_col))
+    extracted = extract_keywords(texts, id_col, text_col, settings, wanted=unsaved)
+    analysed = skew_join(lacking, lists(transaction.append(saved, extracted)), "digest")
+    return stacked(looked_up.where("is_saved"), analysed).drop("is_saved")
 
 
 def latest_keywords(snapshot: Snapshot) -> DataFrame:
@@ -132,8 +142,7 @@ def saved_keyword_sets(
     """The stored jobs and the résumés, each with the `digest` of its text and its `keywords`."""
 
     def sets(saved: Table, rows: DataFrame, texts: DataFrame) -> DataFrame:
-        found = with_saved_keywords(transaction, saved, rows, texts, settings)
-        return found.withColumn("keywords", F.col("keywords.keyword"))
+        return with_saved_keywords(transaction, saved, rows, texts, settings, with_scores=False)
 
     jobs = with_path(transaction.read(JOBS)).select(F.col("id").alias("job_id"), PATH)
     descriptions = transaction.read(DESCRIPTIONS).select(PATH, "description")

@@ -85,11 +85,16 @@ class Collector:
 
 @dataclass(frozen=True)
 class Collected:
-    """A run's selected postings, the jobs inserted with their `description`, and their number."""
+    """A run's selected postings, the jobs inserted with their `description`, and their number.
+
+    `ids_above` is the highest job id that was taken before the run, and `last_id` that after it.
+    """
 
     postings: DataFrame
     jobs: DataFrame
     jobs_added: int
+    ids_above: int
+    last_id: int
 
 
 def work_list(
@@ -123,11 +128,11 @@ def stored_keys(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
     return skew_join(jobs, asked, JOB_KEY, "left_semi").distinct()
 
 
-def unseen_jobs(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
+def unseen_jobs(snapshot: Snapshot, postings: DataFrame, ids_above: int) -> DataFrame:
     """A job row with a new id for each posting that the jobs table lacks."""
     stored = stored_keys(snapshot, postings)
     unseen = first_sightings_as_jobs(postings).join(stored, JOB_KEY, "left_anti")
-    return with_new_ids(unseen, JOB_KEY, highest_id(snapshot, JOBS))
+    return with_new_ids(unseen, JOB_KEY, ids_above)
 
 
 def save_descriptions(transaction: Transaction, jobs: DataFrame) -> None:
@@ -138,15 +143,17 @@ def save_descriptions(transaction: Transaction, jobs: DataFrame) -> None:
 
 def save_new_jobs(transaction: Transaction, postings: DataFrame) -> Collected:
     """Insert the unseen postings with their descriptions. Stored jobs never change."""
-    jobs = materialize(unseen_jobs(transaction, postings), "new-jobs")
-    _, _, added = side_by_side(
+    ids_above = highest_id(transaction, JOBS)
+    jobs = materialize(unseen_jobs(transaction, postings, ids_above), "new-jobs")
+    _, _, (added, last_id) = side_by_side(
         transaction.spark,
         lambda: save_descriptions(transaction, jobs),
         lambda: transaction.append(JOBS, jobs),
-        jobs.count,
+        jobs.agg(F.count("*"), F.max("id")).first,
     )
     log.info("jobs added: %d", added)
-    return Collected(postings, jobs.select(*KEYS_FIRST, "description"), added)
+    inserted = jobs.select(*KEYS_FIRST, "description")
+    return Collected(postings, inserted, added, ids_above, last_id or ids_above)
 
 
 def save_collection(

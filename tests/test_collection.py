@@ -6,12 +6,13 @@ import pytest
 
 from jobloom.operators import history
 from jobloom.plans import alerts, analysis, collection, editing, full_run, listed_collection
-from jobloom.plans.administration import create_tables
+from jobloom.plans.administration import create_tables, highest_id
 from jobloom.plans.collection import Collector
 from jobloom.plans.incremental_collection import WeeklyCollection, finished_runs
 from jobloom.plans.posting_files import POSTING_FILES, company_postings
 from jobloom.plans.quarantine import QUARANTINE
 from jobloom.schemas import (
+    APPLICATIONS,
     COMPANIES,
     DESCRIPTIONS,
     GAZETTEER,
@@ -21,7 +22,7 @@ from jobloom.schemas import (
     SEARCH_PAGES,
 )
 from jobloom.sources.files import read_lines
-from jobloom.sources.store import MissingTablesError
+from jobloom.sources.store import MissingTablesError, Snapshot
 from tests.samples import ashby, company, day, description, fetch, job, rows, search_page
 
 TEXT = "Spark runs SQL. We tune Spark."
@@ -40,6 +41,19 @@ def collector(frame):
     return Collector(frame(GAZETTEER))
 
 
+@pytest.fixture
+def tables_read(monkeypatch):
+    """The store's tables, once for each time that they are asked for."""
+    asked, read = [], Snapshot.read
+
+    def noted(snapshot, table):
+        asked.append(table)
+        return read(snapshot, table)
+
+    monkeypatch.setattr(Snapshot, "read", noted)
+    return asked
+
+
 def test_a_run_inserts_first_sightings_and_a_rerun_nothing(store, fill, frame, collector):
     fill(COMPANIES, company(1), company(2, "idle"))
     stored = [job(1, company_id=1, platform_job_id="stored"), job(2, platform_job_id="new")]
@@ -182,6 +196,51 @@ def test_matching_analyses_only_texts_without_saved_keywords(store, fill, frame)
     assert store.read(analysis.DESCRIPTION_KEYWORDS).count() == 1
 
 
+def test_keyword_sets_go_back_to_neither_the_jobs_nor_the_earlier_keywords(store, fill, frame):
+    fill(JOBS, job(1, description_path="a"))
+    fill(analysis.DESCRIPTION_KEYWORDS, (b"another text", []))
+    transaction, saved = store.begin(), analysis.DESCRIPTION_KEYWORDS
+    jobs = transaction.read(JOBS).select("id", "description_path")
+    stored = {*jobs.inputFiles(), *transaction.read(saved).inputFiles()}
+    texts = frame("description_path string, text string", ("a", "Spark"))
+    found = analysis.with_saved_keywords(transaction, saved, jobs, texts)
+    assert rows(found, "id", "keywords.keyword") == [(1, ["spark"])]
+    assert stored.isdisjoint(found.inputFiles())
+
+
+def test_saved_and_new_keywords_with_null_and_repeated_ids_and_texts(store, frame):
+    transaction, saved = store.begin(), analysis.DESCRIPTION_KEYWORDS
+
+    def look_up(jobs, texts):
+        inputs = frame("id int, path string", *jobs), frame("path string, text string", *texts)
+        found = analysis.with_saved_keywords(transaction, saved, *inputs)
+        return rows(found, "id", "keywords.keyword")
+
+    jobs = [(1, "a"), (1, "a"), (2, "null"), (3, "twice"), (4, "copy"), (5, None), (6, "lost")]
+    texts = [("a", "Spark"), ("null", None), ("copy", "Spark"), (None, "Kafka")]
+    texts += [("twice", "Flink")] * 2
+    wanted = [*[(1, ["spark"])] * 2, (2, []), *[(3, ["flink"])] * 4, (4, ["spark"])]
+    assert look_up(jobs[:3], texts) == wanted[:3]
+    assert look_up(jobs, texts) == wanted
+    assert look_up([], texts) == []
+    assert transaction.read(saved).count() == 4
+
+
+def test_alerts_note_the_highest_job_id_without_asking_the_store_again(
+    store, fill, frame, collector, tables_read
+):
+    fill(COMPANIES, company(1))
+    fill(JOBS, job(1))
+    fill(APPLICATIONS, {"id": 1, "job_id": 900_000})
+    for postings in ([], [ashby("a"), ashby("b")]):
+        tables_read.clear()
+        responses = frame(PAYLOADS, fetch(1, postings))
+        alerts.run_alerts(store, responses, collector, frame(RESUMES), day(0))
+        assert tables_read.count(APPLICATIONS) == 1
+        snapshot = store.snapshot()
+        assert snapshot.progress("resume_matches")["last_job"] == highest_id(snapshot, JOBS)
+
+
 def test_alerts_follow_the_saved_matches_from_run_to_run(store, fill, frame, collector):
     def run(resumes, **texts):
         postings = [ashby(name, descriptionHtml=text) for name, text in texts.items()]

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from jobloom.operators import demand
+from jobloom.operators.rows import stacked
 from jobloom.queries import discovery, keywords, postings, store
 from jobloom.session import shuffle_partitions, task_count
 
@@ -63,6 +64,11 @@ def test_keyword_pairs_are_counted_by_number_and_no_list_is_shuffled(frame):
     assert plan.rindex("hashpartitioning(job_id") < plan.index("explode(keywords")
 
 
+def test_stacked_rows_are_not_sorted_by_a_constant(spark):
+    stamped = stacked(spark.range(2), spark.range(3)).selectExpr("id", "'today' AS stamp")
+    assert "Sort" not in plan_of(stamped.sortWithinPartitions("stamp"))
+
+
 def test_tasks_grow_with_the_scanned_bytes_but_not_with_guesses(spark, data_dir, monkeypatch):
     path = f"{data_dir}/job_descriptions.parquet"
     monkeypatch.setattr("jobloom.session._MOST_BYTES_PER_TASK", os.path.getsize(path) // 1000)
