@@ -67,12 +67,11 @@ def find_boards(
     return Findings(pages, materialize(search.boards_per_role(search.sightings(kept)), "boards"))
 
 
-def save_companies(transaction: Transaction, findings: Findings) -> DataFrame:
+def save_companies(transaction: Transaction, findings: Findings, ids_above: int) -> DataFrame:
     """Upsert the boards, and return all companies with the outcome added, updated or kept."""
-    last_id = highest_id(transaction, COMPANIES)
     boards = findings.boards.groupBy(*COMPANY_KEY).agg(F.max("seen_at").alias("seen_at"))
-    upserts = company_upserts(boards, _never_broadcast(transaction.read(COMPANIES)), last_id)
-    outcome = F.when(F.col("id") > last_id, "added").otherwise("updated").alias("outcome")
+    upserts = company_upserts(boards, _never_broadcast(transaction.read(COMPANIES)), ids_above)
+    outcome = F.when(F.col("id") > ids_above, "added").otherwise("updated").alias("outcome")
     outcomes = transaction.upsert(COMPANIES, upserts).select("id", outcome)
     companies = transaction.read(COMPANIES)
     require_unique(companies, COMPANY_KEY)
@@ -122,10 +121,14 @@ def _save_notice(transaction: Transaction, report: DataFrame, run_time: datetime
 
 @dataclass(frozen=True)
 class Discovered:
-    """All companies after a run with their `outcome`, and the run's report as written."""
+    """All companies after a run with their `outcome`, and the run's report as written.
+
+    `ids_above` is the highest company id that was taken before the run.
+    """
 
     companies: DataFrame
     report: DataFrame
+    ids_above: int
 
 
 def discover(
@@ -135,14 +138,14 @@ def discover(
     max_companies: int = MAX_COMPANIES_PER_SEARCH,
 ) -> Discovered:
     """Do all writes of a discovery run within a transaction."""
-    before = transaction.read(COMPANIES)
+    before, ids_above = transaction.read(COMPANIES), highest_id(transaction, COMPANIES)
     findings = find_boards(search_pages, before, max_companies)
     companies, report = side_by_side(
         transaction.spark,
-        lambda: save_companies(transaction, findings),
+        lambda: save_companies(transaction, findings, ids_above),
         lambda: save_report(transaction, findings, before, run_time),
     )
-    return Discovered(companies, report)
+    return Discovered(companies, report, ids_above)
 
 
 def run_discovery(

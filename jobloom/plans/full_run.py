@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.times import run_stamp
 from jobloom.operators.keywords import KeywordSettings
 from jobloom.operators.search import MAX_COMPANIES_PER_SEARCH
-from jobloom.plans.administration import check_health, highest_id
+from jobloom.plans.administration import check_health
 from jobloom.plans.analysis import JOB_KEYWORDS, score_waiting_jobs
 from jobloom.plans.collection import Collector, collect
 from jobloom.plans.discovery import discover
@@ -55,14 +55,12 @@ class FullRun:
         return f"full_run/{run_stamp(self.run_time)}/{stage}"
 
     def _discover(self, transaction: Transaction) -> dict[str, int]:
-        last_id = highest_id(transaction, COMPANIES)
-        discover(transaction, self.search_pages, self.run_time, self.max_companies)
-        return {"new_ids_above": last_id}
+        discovered = discover(transaction, self.search_pages, self.run_time, self.max_companies)
+        return {"new_ids_above": discovered.ids_above}
 
     def _collect(self, transaction: Transaction) -> dict[str, int]:
-        last_id = highest_id(transaction, JOBS)
         collected = collect(transaction, self.payloads, self.collector)
-        return {"new_ids_above": last_id, "jobs_added": collected.jobs_added}
+        return {"new_ids_above": collected.ids_above, "jobs_added": collected.jobs_added}
 
     def _score(self, transaction: Transaction) -> dict[str, int]:
         descriptions = transaction.read(DESCRIPTIONS)

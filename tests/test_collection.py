@@ -14,6 +14,7 @@ from jobloom.plans.quarantine import QUARANTINE
 from jobloom.schemas import (
     APPLICATIONS,
     COMPANIES,
+    CORE_TABLES,
     DESCRIPTIONS,
     GAZETTEER,
     JOBS,
@@ -43,11 +44,11 @@ def collector(frame):
 
 @pytest.fixture
 def tables_read(monkeypatch):
-    """The store's tables, once for each time that they are asked for."""
+    """The names of the store's tables, once for each time that they are asked for."""
     asked, read = [], Snapshot.read
 
     def noted(snapshot, table):
-        asked.append(table)
+        asked.append(table.name)
         return read(snapshot, table)
 
     monkeypatch.setattr(Snapshot, "read", noted)
@@ -236,7 +237,7 @@ def test_alerts_note_the_highest_job_id_without_asking_the_store_again(
         tables_read.clear()
         responses = frame(PAYLOADS, fetch(1, postings))
         alerts.run_alerts(store, responses, collector, frame(RESUMES), day(0))
-        assert tables_read.count(APPLICATIONS) == 1
+        assert tables_read.count(APPLICATIONS.name) == 1
         snapshot = store.snapshot()
         assert snapshot.progress("resume_matches")["last_job"] == highest_id(snapshot, JOBS)
 
@@ -277,6 +278,24 @@ def test_the_full_run_writes_nothing_to_an_incomplete_store(store, fill, weekly_
     assert store.snapshot().version == 1
 
 
+def test_the_full_run_looks_for_the_highest_ids_once(store, weekly_run, tables_read):
+    create_tables(store, CORE_TABLES)
+    weekly_run.run()
+    # The health check and the highest job id.
+    assert tables_read.count(APPLICATIONS.name) == 2
+    # Also the highest company id, the stored keys, the waiting jobs and the summary.
+    assert tables_read.count(JOBS.name) == 6
+
+
+def test_the_full_run_gives_no_company_the_jobs_with_a_null_or_unknown_one(fill, weekly_run):
+    fill(COMPANIES, company(1, "old"))
+    fill(JOBS, *[job(1, company_id=1, score=-1)] * 2, job(2), job(3, company_id=900_000))
+    fill(APPLICATIONS, {"id": 1}, {"id": 2, "job_id": 900_000})
+    added, old = rows(weekly_run.run().drop("keyword_total"))
+    assert added == ("acme", "Lever", True, 1, 1, 1, 0)
+    assert old == ("old", "Ashby", False, 0, 2, 0, 2)
+
+
 def test_a_stopped_full_run_resumes_with_the_open_stage(store, fill, weekly_run, monkeypatch):
     fill(JOBS, *(job(number, company_id=number) for number in range(1, 70_000, 7)))
     create_tables(store)
